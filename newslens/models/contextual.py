@@ -1,0 +1,97 @@
+"""Running a supplied neural encoder over texts, for token vectors that depend on their context."""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from newslens.models.arrays import to_lists
+from newslens.models.encoder import PAD
+from newslens.models.subwords import MAX_INPUT_LENGTH, Subwords
+from newslens.sources import storage
+
+# Takes input ids and attention mask, both texts x positions, and returns texts x positions x width.
+Encoder = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+MAX_MODEL_BYTES = 900 * 2**20
+
+
+class _Passage(NamedTuple):
+    row: int
+    start: int
+    pieces: list[str]
+
+
+def onnx_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """A loader for a BERT-style ONNX file whose first output is the hidden states. Needs ``onnxruntime``."""
+    if storage.size_in_bytes(spark, path) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to broadcast; pass a loader that opens it on the executors")
+    model = spark.sparkContext.broadcast(bytes(spark.read.load(path, format="binaryFile").first()["content"]))
+
+    def load() -> Encoder:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(model.value, options)
+        expected = [model_input.name for model_input in session.get_inputs()]
+
+        def encode(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+            inputs = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            return session.run(None, {name: inputs[name] for name in expected})[0]
+
+        return encode
+
+    return load
+
+
+def contextual_embeddings(
+    rows: DataFrame,
+    key: str,
+    subwords: Subwords,
+    load_encoder: Callable[[], Encoder],
+    batch_size: int = 32,
+    max_length: int = MAX_INPUT_LENGTH,
+) -> DataFrame:
+    """One row per word piece of each ``text``: the key, ``position`` from 1, ``token`` and ``vector``.
+
+    The encoder is loaded once per task. A text longer than its input is encoded passage by passage, so none of it
+    is lost, and passages of like length are batched together to keep padding small.
+    """
+    stride = max_length - 2
+
+    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder()
+        for batch in batches:
+            passages = [
+                _Passage(row, start, pieces[start : start + stride])
+                for row, pieces in enumerate(map(subwords.cut, batch["text"].to_pylist()))
+                for start in range(0, len(pieces), stride)
+            ]
+            passages.sort(key=lambda passage: len(passage.pieces))
+            for first in range(0, len(passages), batch_size):
+                owners, *columns = _encode(passages[first : first + batch_size], subwords, encoder)
+                yield pa.record_batch([batch[key].take(owners), *columns], [key, "position", "token", "vector"])
+
+    schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, position int, token string, vector array<float>"
+    return rows.select(key, "text").dropna(subset="text").mapInArrow(embed, schema)
+
+
+def _encode(passages: list[_Passage], subwords: Subwords, encoder: Encoder) -> tuple[pa.Array, ...]:
+    """For each piece of the passages: its row, its position, itself and its vector."""
+    rows, starts, pieces = zip(*passages)
+    lengths = np.array([len(passage) for passage in pieces])
+    places = np.arange(lengths.max() + 2)
+    mask = places < lengths[:, None] + 2
+    ids = np.full(mask.shape, subwords.ids[PAD], np.int64)
+    ids[mask] = [piece_id for passage in pieces for piece_id in subwords.marked_ids(passage)]
+    passage, place = np.nonzero((places > 0) & (places <= lengths[:, None]))
+    vectors = encoder(ids, mask.astype(np.int64))[passage, place]
+    return (
+        pa.array(np.take(rows, passage)),
+        pa.array(np.take(starts, passage) + place, pa.int32()),
+        pa.array(pieces).flatten(),
+        to_lists(vectors.astype(np.float32)),
+    )
