@@ -1,9 +1,11 @@
 """Dates and times. No result depends on the session's time zone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newslens.functions.columns import ColumnOrName, empty_as_null
+from newslens.functions.columns import ColumnOrName
 
 SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -11,9 +13,9 @@ SECONDS_PER_DAY = 24 * 60 * 60
 MONTHS = "January February March April May June July August September October November December".split()
 
 _ISO_DATE = r"\A(\d{4}-\d\d-\d\d)(?:[ T]\d\d?:\d\d.*)?\z"
-_SLASHED_DATE = r"\A(\d\d?/\d\d?/\d{4})\z"
-_MONTH_NAME = "|".join(MONTHS + [month[:3] for month in MONTHS])
-_SPELLED_DATE = rf"\A((?:{_MONTH_NAME}) \d\d?(?:st|nd|rd|th)?, \d{{4}})\z"
+_SLASHED_DATE = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
+_MONTH_NAMES = MONTHS + [month[:3] for month in MONTHS]
+_SPELLED_DATE = rf"\A({'|'.join(_MONTH_NAMES)}) (\d\d?)(?:st|nd|rd|th)?, (\d{{4}})\z"
 _UTC_INSTANT = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ)\z"
 
 
@@ -23,11 +25,15 @@ def parse_mixed_date(text: ColumnOrName) -> Column:
     The format is chosen per value. Anything else, and impossible days, give null.
     """
     trimmed = F.trim(text)
-    spelled = F.regexp_extract(trimmed, _SPELLED_DATE, 1)
+
+    def month_first(pattern: str, month_number: Callable[[Column], Column]) -> Column:
+        month, day, year = (F.regexp_extract(trimmed, pattern, group) for group in (1, 2, 3))
+        return F.concat_ws("-", year, month_number(month), day).try_cast("date")
+
     return F.coalesce(
         F.regexp_extract(trimmed, _ISO_DATE, 1).try_cast("date"),
-        F.try_to_date(empty_as_null(F.regexp_extract(trimmed, _SLASHED_DATE, 1)), "M/d/yyyy"),
-        F.try_to_date(empty_as_null(F.regexp_replace(spelled, r"(\w{3})\w* (\d+)\w*,", "$1 $2")), "MMM d yyyy"),
+        month_first(_SLASHED_DATE, lambda digits: digits),
+        month_first(_SPELLED_DATE, lambda name: (F.find_in_set(name, F.lit(",".join(_MONTH_NAMES))) - 1) % 12 + 1),
     )
 
 

@@ -7,9 +7,9 @@ from newslens.functions.columns import ColumnOrName
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TOKEN = WORD + r"|\P{IsWhite_Space}"
-# A run of capitalised words. The quantifiers are possessive because Java matches a greedy group by recursion,
-# which overflows the stack on a long text in Title Case.
-ENTITY = r"\p{Lu}[\p{L}\p{N}]*+(?: \p{Lu}[\p{L}\p{N}]*+)*+"
+# A run of capitalised words. The group is possessive because Java matches a greedy one by recursion, which
+# overflows the stack on a long text in Title Case.
+ENTITY = r"\p{Lu}[\p{L}\p{N}]*(?: \p{Lu}[\p{L}\p{N}]*)*+"
 
 _QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
 _QUOTED_LIST = rf"\A\s*+\[\s*+{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+\s*+\]\s*+\z"
@@ -31,7 +31,7 @@ def tokens(text: ColumnOrName) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """Lower-cased runs of letters, marks and numbers, repeats kept. These are the features of every model."""
-    return F.transform(_matches(text, WORD), lambda word: F.lower(word))
+    return _matches(F.lower(text), WORD)
 
 
 def entities(text: ColumnOrName) -> Column:
@@ -44,7 +44,8 @@ def entities(text: ColumnOrName) -> Column:
 
 def normalize_entities(names: ColumnOrName) -> Column:
     """Join a list of entities into one lower-case string of ASCII letters, digits and spaces."""
-    return F.regexp_replace(F.lower(F.array_join(names, " ")), "[^a-z0-9 ]", "")
+    # Joining what stays is several times faster in Spark than replacing what goes.
+    return F.array_join(_matches(F.lower(F.array_join(names, " ")), "[a-z0-9 ]+"), "")
 
 
 def split_words(text: ColumnOrName) -> Column:

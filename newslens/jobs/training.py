@@ -83,9 +83,8 @@ def train_bias(spark: SparkSession, corpus: str, model: str) -> Training:
 
 def train_sentiment(spark: SparkSession, examples: str, model: str) -> Training:
     """Learn the sentiment on 90% of a headerless CSV of sentiment, text and, optionally, a numeric id."""
-    rows = read_csv(spark, examples, header=False)
-    rows = rows.toDF(*["sentiment", "text", "example_id"][: len(rows.columns)])
-    return train_classifier(_split_by_id(rows, "example_id", label="sentiment", text="text"), model)
+    rows = _named_by_position(read_csv(spark, examples, header=False))
+    return train_classifier(_split_by_id(rows, "example_id", label="label", text="text"), model)
 
 
 def train_category(spark: SparkSession, train: str, test: str, encoder: str, model: str, epochs: int = 3) -> DataFrame:
@@ -94,9 +93,11 @@ def train_category(spark: SparkSession, train: str, test: str, encoder: str, mod
     Both files are CSV with a header and the columns label, text and, optionally, a numeric id. Epochs are kept in
     a folder beside the model, from which a stopped training goes on.
     """
-    train_rows, test_rows = run_together(spark, [partial(_read_category_file, spark, path) for path in (train, test)])
-    examples = train_rows.withColumn("split", F.lit(TRAIN))
-    examples = materialize(examples.unionByName(test_rows.withColumn("split", F.lit(TEST)), allowMissingColumns=True))
+    train_rows, test_rows = (
+        _named_by_position(read_csv_inferred(spark, path)).withColumn("split", F.lit(split))
+        for split, path in ((TRAIN, train), (TEST, test))
+    )
+    examples = materialize(train_rows.unionByName(test_rows, allowMissingColumns=True))
     vocabulary = WordTable.collect(read_parquet(spark, encoder, SCHEMAS["encoder_vocab"]))
     history = train_category_head(examples, vocabulary, f"{model.rstrip('/')}-epochs", epochs, MAX_INPUT_LENGTH)
     weights = np.array(history[-1].weights)
@@ -120,11 +121,12 @@ def train_category_head(
     """
     cut = words("text") if max_tokens is None else F.slice(words("text"), 1, max_tokens)
     embedded = drop_missing(examples).select("split", "label", encoder.embed(cut)["embedding"].alias("embedding"))
-    features = materialize(embedded).dropna()
-    labels = collect_bounded(features.where(F.col("split") == TRAIN).select("label").distinct(), MAX_LABELS, "labels")
-    if not len(labels):
-        raise ValueError("there are no labelled examples to train on")
-    return train_head(features, sorted(labels["label"].to_pylist()), encoder.vectors.shape[1], epochs, folder)
+    features = materialize(embedded)
+    per_label = features.where(F.col("split") == TRAIN).groupBy("label").agg(F.count("embedding").alias("usable"))
+    classes = _records(per_label, "label")
+    if not any(row["usable"] for row in classes):
+        raise ValueError("there are no labelled examples with a known word to train on")
+    return train_head(features.dropna(), [row["label"] for row in classes], encoder.vectors.shape[1], epochs, folder)
 
 
 def learning_curve(history: list[Epoch]) -> list[dict]:
@@ -171,10 +173,13 @@ def _split_by_id(rows: DataFrame, id_column: str, label: str, text: str) -> Data
     return train_test_split(as_examples(rows, label, text, keep=[id_column]), [id_column])
 
 
-def _read_category_file(spark: SparkSession, path: str) -> DataFrame:
+def _named_by_position(rows: DataFrame) -> DataFrame:
+    """A training file's columns as ``label``, ``text`` and, if there is a third, ``example_id``."""
+    if len(rows.columns) not in (2, 3):
+        raise ValueError(f"expected a label, a text and optionally an id, but found the columns {rows.columns}")
     types = {"label": "string", "text": "string", "example_id": "bigint"}
-    rows = read_csv_inferred(spark, path, list(types))
-    return rows.select([F.col(name).cast(types[name]) for name in rows.columns])
+    named = rows.toDF(*list(types)[: len(rows.columns)])
+    return named.select([F.col(name).cast(types[name]) for name in named.columns])
 
 
 def _records(report: DataFrame, *order: str) -> list[dict]:

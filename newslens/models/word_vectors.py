@@ -35,8 +35,7 @@ def train_word_vectors(texts: DataFrame, width: int = 32, window: int = 2, min_c
     sentences = materialize(texts.select(words("text").alias("words")))
     counts = sentences.select(F.explode("words").alias("token")).groupBy("token").count()
     vocabulary = materialize(counts.where(F.col("count") >= min_count))
-    profiles = _context_profiles(sentences, vocabulary, window).withColumn("deck", F.lit(0))
-    profiles = number_rows(profiles, "deck", [F.desc("count"), "token"])
+    profiles = number_rows(_context_profiles(sentences, vocabulary, window), [F.desc("count"), "token"])
     basis = _principal_contexts(profiles.select("profile"), min(CONTEXT_WORDS, vocabulary.count()), width, seed)
 
     @F.arrow_udf("array<float>")

@@ -38,13 +38,12 @@ def train_test_split(rows: DataFrame, keys: Sequence[str], train_share: float =
 
 def seeded_shuffle(rows: DataFrame, key: str, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Add ``position``: each ``split`` in a reproducible random order, numbered from 1. ``key`` must be unique."""
-    return number_rows(rows, "split", [_draw(seed, [key]), key])
+    return number_rows(rows, [_draw(seed, [key]), key], group="split")
 
 
 def group_folds(rows: DataFrame, group: str, folds: int, seed: int = SPLIT_SEED) -> DataFrame:
     """Deal the distinct values of ``group`` to the folds in a reproducible random order, so that none stays empty."""
-    groups = rows.select(group).distinct().withColumn("deck", F.lit(0))
-    dealt = number_rows(groups, "deck", [_draw(seed, [group]), group])
+    dealt = number_rows(rows.select(group).distinct(), [_draw(seed, [group]), group])
     return dealt.select(group, ((F.col("position") - 1) % folds).cast("int").alias("fold"))
 
 
@@ -62,8 +61,8 @@ def class_balance(examples: DataFrame, dataset: str) -> DataFrame:
 
 def label_dictionary(examples: DataFrame) -> DataFrame:
     """Give the distinct non-empty labels dense ids from 0, in code point order."""
-    labels = examples.select("label").where(is_filled("label")).distinct().withColumn("deck", F.lit(0))
-    return number_rows(labels, "deck", ["label"]).select("label", (F.col("position") - 1).cast("int").alias("label_id"))
+    labels = examples.select("label").where(is_filled("label")).distinct()
+    return number_rows(labels, ["label"]).select("label", (F.col("position") - 1).cast("int").alias("label_id"))
 
 
 def encode_labels(examples: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 Hub nodes are salted, and lineage is cut every few steps with a table in the shared work folder.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,9 @@ from pyspark.sql import functions as F
 from newslens.operators.skew import Salting, salted_join
 from newslens.sources.workspace import materialize
 
-STEPS_PER_TABLE = 5
+STEPS_PER_TABLE = 8
+# Four numbers for each of this many nodes make a broadcast of about 100 MB.
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,42 +77,67 @@ def group_pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float =
 
     Returns ``member``, ``strength`` (its summed link weights) and ``score``, proven to be within the relative
     ``tolerance`` of the exact one. The links are never listed: a member receives its groups' sums less its own
-    part, so a step is linear in the memberships. Chebyshev acceleration needs under a third of the steps of plain
-    power iteration.
+    part, so a step is linear in the memberships.
     """
-    memberships = materialize(
+    listed = materialize(
         groups.where(F.size("members") > 1)
         .withColumns({"group": F.monotonically_increasing_id(), "others": F.size("members") - 1})
         .select("group", "weight", "others", F.explode("members").alias("member"))
     )
-    salting = Salting.of(memberships, ["member"])
-    strength = F.sum(F.col("weight") * F.col("others"))
-    # The state is each member's score per unit of strength, with the scores scaled to a mean of 1.
-    state = memberships.groupBy("member").agg((1 / strength).alias("share"), (1 / strength).alias("previous"))
-    received = F.col("weight") * (F.sum("share").over(Window.partitionBy("group")) - F.col("share"))
-    for step, factor in enumerate(_chebyshev_factors(damping), start=1):
-        flows = salting.join(memberships, state.select("member", "share", "previous")).withColumn("received", received)
-        scored = flows.groupBy("member").agg(
-            strength.alias("strength"),
-            (1 - damping + damping * F.sum("received")).alias("score"),
-            F.max("share").alias("previous"),
-            F.max("previous").alias("earlier"),
-        )
-        state = scored.withColumn("share", factor * F.col("score") / F.col("strength") + (1 - factor) * F.col("earlier"))
-        if step % STEPS_PER_TABLE == 0:
-            state = materialize(state)
-            if _relative_error_bound(state, damping) < tolerance:
-                break
-    return state.select("member", "strength", (F.col("score") / state.agg(F.count("*")).scalar()).alias("score"))
+    strengths = listed.groupBy("member").agg(F.sum(F.col("weight") * F.col("others")).alias("strength"))
+    nodes = materialize(strengths.withColumn("node", F.monotonically_increasing_id()))
+    memberships = materialize(salted_join(listed, nodes, ["member"]).select("group", "weight", "node"))
+    node_count = nodes.count()
+    with _joined_to(memberships, node_count) as with_state:
+        scores = _iterate_pagerank(with_state, nodes, damping, tolerance).select("node", "score")
+    return nodes.join(scores, "node").select("member", "strength", (F.col("score") / node_count).alias("score"))
+
 
+@contextmanager
+def _joined_to(memberships: DataFrame, node_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """The cheapest way to join a few numbers per node to the memberships, again and again.
 
-def _chebyshev_factors(damping: float) -> Iterator[float]:
-    """How far each step overshoots, for a symmetric graph whose damped eigenvalues lie within ``±damping``."""
-    yield 1.0
-    factor = 2.0
-    while True:
-        factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
+    With few nodes the numbers are broadcast, and the memberships stay where they are, clustered by group.
+    """
+    if node_count > MAX_BROADCAST_NODES:
+        yield partial(Salting.of(memberships, ["node"]).join, memberships)
+        return
+    clustered = memberships.repartition("group").sortWithinPartitions("group").persist()
+    try:
+        clustered.count()
+        yield lambda state: clustered.join(F.broadcast(state), "node")
+    finally:
+        clustered.unpersist()
+
+
+def _iterate_pagerank(
+    with_state: Callable[[DataFrame], DataFrame], nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Scores with a mean of 1. What is iterated is ``share``, a node's score per unit of strength.
+
+    Each step overshoots by the factor that is best for a symmetric graph (second-order Richardson iteration),
+    which takes under a third of the steps of plain power iteration.
+    """
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    received = F.col("weight") * (F.sum("share").over(Window.partitionBy("group")) - F.col("share"))
+    next_share = overshoot * F.col("score") / F.col("strength") + (1 - overshoot) * F.col("earlier")
+    per_node = [
+        (1 - damping + damping * F.sum("received")).alias("score"),
+        F.max("strength").alias("strength"),
+        F.max("share").alias("previous"),
+        F.max("previous").alias("earlier"),
+    ]
+    state = nodes.withColumns({"share": 1 / F.col("strength"), "previous": 1 / F.col("strength")})
+    error = math.inf
+    while error >= tolerance:
+        # The error shrinks by a known factor per step, which tells how many are still needed.
+        remaining = 2 * math.log(error / tolerance) / -math.log(overshoot - 1)
+        for _ in range(math.ceil(min(STEPS_PER_TABLE, remaining + 1))):
+            flows = with_state(state).withColumn("received", received)
+            state = flows.groupBy("node").agg(*per_node).withColumn("share", next_share)
+        state = materialize(state)
+        error = _relative_error_bound(state, damping)
+    return state
 
 
 def _relative_error_bound(state: DataFrame, damping: float) -> float:
@@ -121,7 +151,7 @@ def _relative_error_bound(state: DataFrame, damping: float) -> float:
     change = F.abs(F.col("score") - F.col("previous") * F.col("strength"))
     ratios = state.select((change / ((1 - damping) * (1 + smallest_share * F.col("strength")))).alias("ratio"))
     worst = ratios.agg(F.max("ratio")).first()[0] or 0.0
-    return 2 * worst / (1 - worst) if worst < 1 else float("inf")
+    return 2 * worst / (1 - worst) if worst < 1 else math.inf
 
 
 def propagate_means(links: DataFrame, known: DataFrame, steps: int) -> DataFrame:

@@ -104,4 +104,5 @@ def pickups(headlines: DataFrame, posts: DataFrame, within: timedelta) -> DataFr
         posts.withColumn("slot", F.explode(F.array(post_slot - width, post_slot))),
         ["source", "text", "slot"],
     )
-    return nearby.where((posted - sent).between(0, width)).drop("slot")
+    in_time = nearby.where((posted - sent).between(0, width))
+    return in_time.select("item_id", "message_id", "source", "sent_at", "posted_at")

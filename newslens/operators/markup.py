@@ -1,13 +1,15 @@
-"""A forgiving element tree over the standard library's HTML parser, for use inside tasks."""
+"""A small, forgiving HTML element tree for use inside tasks.
 
+Reading pages is the whole cost of the corpus jobs. Tags are therefore cut by one pattern instead of by
+``html.parser``, which takes over twice as long, and an element's attributes are read only when asked for.
+"""
+
+import html
 import re
-from collections.abc import Iterator
-from contextlib import suppress
-from html.parser import HTMLParser
+from collections.abc import Collection, Iterator
 
-# HTML's elements without content, and the elements whose content is never shown.
+# HTML's elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN_TAGS = frozenset({"script", "style"})
 # End tags that HTML lets authors omit: a start tag ends these open elements, unless one of those lies in between.
 IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"table"}),
@@ -18,79 +20,99 @@ IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
 }
 
+# Some text and the markup after it. Markup that is cut off runs to the end of the page.
+_PIECE = re.compile(
+    r"""((?:[^<]++|<(?![a-z/!?]))*+)
+        (?: <!--.*?(?:-->|\Z)
+          | <(script|style)(?=[\s/>]).*?(?:</\2\s*>|\Z)
+          | <(/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+) (>?)
+          | <[^>]*+>?
+          | \Z )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# In an address, "&copy=1" is a parameter and not a sign, so only escapes that end in a semicolon are decoded.
+_ESCAPE = re.compile(r"&#?\w+;")
 # Python's \s is Unicode white space plus four control characters.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 class Element:
-    """An element with its attributes and children. A search that finds nothing gives an empty element."""
+    """An element with its children. A search that finds nothing gives an empty element."""
+
+    __slots__ = ("tag", "attributes", "children")
 
-    def __init__(self, tag: str = "", attributes: dict[str, str | None] | None = None):
+    def __init__(self, tag: str = "", attributes: str = ""):
         self.tag = tag
-        self.attributes = attributes or {}
-        self.names = {tag, *(f".{name}" for name in (self.attributes.get("class") or "").split())}
+        self.attributes = attributes
         self.children: list[Element | str] = []
 
-    def _descendants(self) -> Iterator["Element | str"]:
-        pending = self.children[::-1]
-        while pending:
-            node = pending.pop()
-            yield node
-            if isinstance(node, Element):
-                pending += node.children[::-1]
+    def get(self, attribute: str) -> str | None:
+        """An attribute's decoded value, or None if the element lacks it."""
+        for name, *values in _ATTRIBUTE.findall(self.attributes):
+            if name.lower() == attribute:
+                return _ESCAPE.sub(lambda escape: _decode(escape[0]), "".join(values))
+        return None
 
     def all(self, name: str) -> Iterator["Element"]:
         """The descendants with a tag (``"h1"``) or class (``".card"``), in document order."""
-        return (node for node in self._descendants() if isinstance(node, Element) and name in node.names)
+        elements = (node for node in self._descendants() if isinstance(node, Element))
+        if not name.startswith("."):
+            return (element for element in elements if element.tag == name)
+        name = name[1:]
+        return (e for e in elements if name in e.attributes and name in (e.get("class") or "").split())
 
     def first(self, name: str) -> "Element":
         """The first descendant with a tag or class."""
         return next(self.all(name), None) or Element()
 
     def text(self) -> str | None:
-        """The shown text with white space collapsed and trimmed, or None if there is none."""
-        shown = "".join(node for node in self._descendants() if isinstance(node, str))
+        """The shown text, decoded, with white space collapsed and trimmed; None if there is none."""
+        shown = "".join(_decode(node) for node in self._descendants() if isinstance(node, str))
         return _WHITE_SPACE.sub(" ", shown).strip(" ") or None
 
+    def _descendants(self) -> Iterator["Element | str"]:
+        pending = self.children[::-1]
+        while pending:
+            node = pending.pop()
+            yield node
+            if isinstance(node, Element):
+                pending += node.children[::-1]
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.open = [Element()]
 
-    def handle_starttag(self, tag, attrs):
+def parse_html(page: str | None) -> Element:
+    """A page without its comments, scripts and styles. Unclosed elements end with it; half a tag is dropped."""
+    path = [Element()]
+    for text, _, is_end, tag, attributes, is_whole in _PIECE.findall(page or ""):
+        if text:
+            path[-1].children.append(text)
+        if not is_whole:
+            continue
+        tag = tag.lower()
+        if is_end:
+            _close(path, (tag,))
+            continue
         if tag in IMPLIED_ENDS:
-            self._end(*IMPLIED_ENDS[tag])
-        element = Element(tag, dict(reversed(attrs)))
-        self.open[-1].children.append(element)
+            _close(path, *IMPLIED_ENDS[tag])
+        element = Element(tag, attributes)
+        path[-1].children.append(element)
         if tag not in VOID_TAGS:
-            self.open.append(element)
-
-    def handle_endtag(self, tag):
-        self._end((tag,), ())
-
-    def handle_data(self, data):
-        if self.open[-1].tag not in HIDDEN_TAGS:
-            self.open[-1].children.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Skip ``<![...>`` as browsers do; the base class raises on sections that it does not know."""
-        return self.parse_bogus_comment(i)
-
-    def _end(self, tags, barriers):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in barriers:
-                return
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-
-
-def parse_html(html: str | None) -> Element:
-    """Parse as much of a page as can be read. Unclosed elements end with it, and a tag cut in half is dropped."""
-    builder = _TreeBuilder()
-    with suppress(ValueError):
-        builder.feed(html or "")
-        if not builder.rawdata.startswith("<"):
-            builder.close()
-    return builder.open[0]
+            path.append(element)
+    return path[0]
+
+
+def _close(path: list[Element], tags: Collection[str], barriers: Collection[str] = ()) -> None:
+    """End the innermost open element with one of the tags, and all within it."""
+    for depth in range(len(path) - 1, 0, -1):
+        if path[depth].tag in tags:
+            del path[depth:]
+            return
+        if path[depth].tag in barriers:
+            return
+
+
+def _decode(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:  # A numeric escape with thousands of digits.
+        return text

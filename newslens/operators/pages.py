@@ -42,7 +42,7 @@ def _extract(read: Callable[[Element, str], object], ddl: str) -> Column:
 
 def _target(link: Element, page_url: str) -> str | None:
     """Where a link leads. An absolute address is kept as written; a missing or unreadable one gives None."""
-    href = (link.attributes.get("href") or "").strip().translate(_WITHOUT_BREAKS)
+    href = (link.get("href") or "").strip().translate(_WITHOUT_BREAKS)
     if not href:
         return None
     try:
@@ -57,7 +57,7 @@ def _read_story_links(page: Element, url: str) -> list[str]:
 
 
 def _read_last_page_link(page: Element, url: str) -> str | None:
-    return page.first(".pager-last").first("a").attributes.get("href")
+    return page.first(".pager-last").first("a").get("href")
 
 
 def _read_card(card: Element, url: str) -> dict:
@@ -67,7 +67,7 @@ def _read_card(card: Element, url: str) -> dict:
         "heading": card.first(".news-title").text(),
         "source": card.first(".source-area").first("span").text(),
         "text": card.first(".news-body").first(".body-contents").text(),
-        "image": rating_link.first("img").attributes.get("src"),
+        "image": rating_link.first("img").get("src"),
     }
 
 
@@ -110,6 +110,13 @@ def listing_page_urls(listings: DataFrame, first_page: int = 2) -> DataFrame:
     )
 
 
+def missed_listing_pages(listings: DataFrame, first_page: int = 2) -> DataFrame:
+    """Those of ``listing_page_urls`` that were never fetched with a story link on them."""
+    read = listings.where(F.size(_extract(_read_story_links, "array<string>")) > 0)
+    done = read.select(without_query("url").alias("listing"), page_number("url").alias("page_no")).distinct()
+    return listing_page_urls(listings, first_page).join(done, ["listing", "page_no"], "left_anti")
+
+
 def story_headers(stories: DataFrame) -> DataFrame:
     """Each fetch's story ``title``, parsed ``date`` and ``tags``."""
     return _with_story(stories, "card", max_cards=0).select(

@@ -33,22 +33,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return reduced.select(*keys, "winner.*", *others).select(rows.columns)
 
 
-def number_rows(rows: DataFrame, group: str, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
-    """Number the rows of a few huge groups from 1, as ``row_number`` would if a group fitted in one task.
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], group: str | None = None) -> DataFrame:
+    """Add ``position`` from 1, over all rows or within a few huge groups, as ``row_number`` would in one task.
 
     The rows are range-sorted across the cluster and counted within each partition. Only the size of each
     partition's run of a group is gathered, to shift the local numbers into place.
     """
     ordered = materialize(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .withColumn("_run", F.struct(group, F.spark_partition_id().alias("_partition")))
+        rows.withColumn("_group", F.col(group) if group else F.lit(0))
+        .repartitionByRange("_group", *order)
+        .sortWithinPartitions("_group", *order)
+        .withColumn("_run", F.struct("_group", F.spark_partition_id().alias("_partition")))
         .withColumn("_local", F.monotonically_increasing_id())
     )
     runs = ordered.groupBy("_run").agg(F.count("*").alias("size"), F.max("_local").alias("last"))
-    run_end = F.sum("size").over(Window.partitionBy(F.col("_run")[group]).orderBy("_run._partition"))
+    run_end = F.sum("size").over(Window.partitionBy("_run._group").orderBy("_run._partition"))
     shifts = runs.select("_run", (run_end - F.col("last")).alias("_shift"))
-    gathered = collect_bounded(shifts, _MAX_SORTED_RUNS, f"sorted runs of {group}; use a window for many groups")
-    return ordered.join(F.broadcast(rows.sparkSession.createDataFrame(gathered, shifts.schema)), "_run").select(
-        *rows.columns, (F.col("_local") + F.col("_shift")).alias(name)
-    )
+    gathered = collect_bounded(shifts, _MAX_SORTED_RUNS, "sorted runs; use a window to number many small groups")
+    shifted = ordered.join(F.broadcast(rows.sparkSession.createDataFrame(gathered, shifts.schema)), "_run")
+    return shifted.select(*rows.columns, (F.col("_local") + F.col("_shift")).alias("position"))

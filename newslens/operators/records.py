@@ -62,6 +62,7 @@ def count_records(records: DataFrame) -> DataFrame:
     return counts.select("run_id", "batch_no", "written_at", "word", "count")
 
 
-def final_counts(records: DataFrame) -> DataFrame:
-    """Each word's last ``count`` among the records of a single run, in which totals only grow."""
-    return count_records(records).groupBy("word").agg(F.max("count").alias("count"))
+def final_counts(messages: DataFrame) -> DataFrame:
+    """Each word's last ``count`` among the messages of a single run of this library's jobs, where totals only grow."""
+    counts = messages.where(F.col("payload").startswith('{"word"'))
+    return count_records(decode_records(counts)).groupBy("word").agg(F.max("count").alias("count"))

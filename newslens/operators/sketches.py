@@ -1,6 +1,6 @@
 """Small, mergeable summaries of the headline history."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 import pyarrow as pa
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.dates import utc_day
-from newslens.sources.workspace import materialize
 
 # A sketch keeps at most 2**13 hashes (64 KB), for a standard error of 1.1%; below that it is exact.
 SKETCH_LOG_SIZE = 13
@@ -68,13 +67,15 @@ class FrequentWords:
 
     def add(self, counts: DataFrame) -> Self:
         """The summary after also seeing a batch's ``word`` and ``count`` rows. Only the leaders leave the cluster."""
-        known = self._to_frame(counts.sparkSession)
-        counts = materialize(counts)
-        merged = counts.unionByName(known).groupBy("word").agg(F.sum("count").alias("count"))
-        leaders = merged.orderBy(F.desc("count"), "word").take(self.capacity + 1)
-        floor = leaders[-1]["count"] if len(leaders) > self.capacity else 0
-        total = self.total + (counts.agg(F.sum("count")).first()[0] or 0)
-        return type(self)(self.capacity, total, {word: count - floor for word, count in leaders if count > floor})
+        merged = counts.unionByName(self._to_frame(counts.sparkSession)).rollup("word").agg(F.sum("count").alias("n"))
+        # The rollup's grand total, whose word is null, sorts first.
+        ranked = merged.orderBy(F.desc("n"), "word").take(self.capacity + 2)
+        if not ranked:
+            return self
+        (_, merged_total), *leaders = ranked
+        floor = leaders[-1]["n"] if len(leaders) > self.capacity else 0
+        kept = {word: count - floor for word, count in leaders if count > floor}
+        return replace(self, total=self.total + merged_total - sum(self.counts.values()), counts=kept)
 
     def frequent(self, spark: SparkSession, min_share: float) -> DataFrame:
         """``word``, ``estimate`` and ``total_words`` for every word whose true share may reach ``min_share``."""

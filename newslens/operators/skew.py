@@ -63,6 +63,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join where a key may be hot on either side or both: each piece of one meets each of the other."""
     by_left, by_right = Salting.of(left, keys), Salting.of(right, keys)
+    if not by_right.pieces_by_hash:
+        return by_left.join(left, right)
     left = by_right.replicate(by_left.scatter(left, "_row"), "_column")
     right = by_left.replicate(by_right.scatter(right, "_column"), "_row")
     return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ def queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def sql_statements() -> dict[str, str]:
-    """By query name, one self-contained DuckDB statement over views that are named after the tables.
+    """By query name, one self-contained DuckDB statement over views that are named after the tables."""
+    return {name: with_shared_steps(sql) for name, sql in _read_sql("sql").items()}
 
-    The files in ``sql/views`` are shared steps; each statement is prefixed with those that it needs.
-    """
+
+def with_shared_steps(sql: str) -> str:
+    """Prefix a statement with those of the steps in ``sql/views`` that it reads, directly or through others."""
     views = _read_sql("sql/views")
 
     def needed(statement: str) -> dict[str, str]:
@@ -36,12 +39,11 @@ def sql_statements() -> dict[str, str]:
                 steps |= needed(views[name]) | {name: f"{name} AS (\n{views[name]})"}
         return steps
 
-    return {
-        name: "WITH " + ",\n".join(steps.values()) + f"\nSELECT * FROM (\n{sql})" if (steps := needed(sql)) else sql
-        for name, sql in _read_sql("sql").items()
-    }
+    steps = ",\n".join(needed(sql).values())
+    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
 
 
+@cache
 def _read_sql(folder: str) -> dict[str, str]:
     found = sorted((files(__package__) / folder).iterdir(), key=lambda file: file.name)
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found if file.name.endswith(".sql")}

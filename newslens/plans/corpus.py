@@ -21,6 +21,11 @@ def listing_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.listing_page_urls(read_table(spark, data_dir, "listing_pages", spread=True))
 
 
+def missed_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned listing pages from which no fetch has yielded a story link, whose stories the corpus lacks."""
+    return pages.missed_listing_pages(read_table(spark, data_dir, "listing_pages", spread=True))
+
+
 def collect_story_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story links of all fetched listing pages, as saved for the crawler."""
     return crawl.save_story_links(spark, table_path(data_dir, "listing_pages"), work_folder(spark, "links"))
@@ -37,6 +42,16 @@ def scrape_story_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return stories.scrape_stories(spark, table_path(data_dir, "story_pages"), *inputs.fresh_run(spark, "scrape"))
 
 
+def story_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outlet card of the fetched story pages, also those beyond the three that a roundup features."""
+    return pages.story_cards(read_table(spark, data_dir, "story_pages", spread=True), max_cards=None)
+
+
+def story_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title, date and tags that each fetch of a story page showed, which reveals edits between fetches."""
+    return pages.story_headers(read_table(spark, data_dir, "story_pages", spread=True))
+
+
 def story_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each story's title, date and tags according to its newest fetch that has a title."""
     catalog = stories.keep_catalog(spark, table_path(data_dir, "story_pages"), *inputs.fresh_run(spark, "catalog"))
@@ -61,6 +76,11 @@ def drop_false_center_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("row_id", "url", "heading", "bias_rating")
 
 
+def headline_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct headings and story titles that a replay or backfill of the corpus would send."""
+    return corpus.headline_pool(_shards(spark, data_dir))
+
+
 def corpus_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each backup file, how many rows cleaning keeps and why it drops the others."""
     return corpus.shard_audit(_shards(spark, data_dir))

@@ -24,10 +24,9 @@ def enrich_news_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, [partial(train_classifier, rows, f"{models}/{task}") for task, rows in examples.items()])
 
     topic = enrich.enrich(spark, table_path(data_dir, "news_messages"), models, *inputs.fresh_run(spark, "enrich"))
-    published = records.decode_records(topic.read())
-    totals = records.final_counts(published).withColumn("kind", F.lit(records.COUNT))
-    labelled = published.where(F.col("kind") == records.HEADLINE).select("kind", *records.RECORD_FIELDS)
-    return labelled.unionByName(totals, allowMissingColumns=True)
+    labelled = records.decode_records(topic.read()).where(F.col("kind") == records.HEADLINE)
+    totals = records.final_counts(topic.read()).withColumn("kind", F.lit(records.COUNT))
+    return labelled.select("kind", *records.RECORD_FIELDS).unionByName(totals, allowMissingColumns=True)
 
 
 def label_stream_with_supplied_models(spark: SparkSession, data_dir: str) -> DataFrame:

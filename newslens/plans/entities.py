@@ -27,9 +27,14 @@ def tagged_named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.tag_headlines(spark, topic, f"{folder}/model", f"{folder}/entities")
 
 
+def entity_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entity word's count over the stored headlines, against which the running totals can be reconciled."""
+    return entities.entity_word_counts(inputs.headlines(spark, data_dir))
+
+
 def top_entity_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 words that occur most often inside the entities of the stored headlines."""
-    return entities.top_words(entities.entity_word_counts(inputs.headlines(spark, data_dir)))
+    return entities.top_words(entity_word_count(spark, data_dir))
 
 
 def trending_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,18 +55,18 @@ def entity_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_entity_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last total that the running word count published for each entity word."""
     topic = enrich.count_words(spark, table_path(data_dir, "news_messages"), *inputs.fresh_run(spark, "words"))
-    return records.final_counts(records.decode_records(topic.read()))
+    return records.final_counts(topic.read())
 
 
 def backfill_corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word totals after the corpus was fed in on top of the live ones, and how much of each it added."""
     live, corpus = table_path(data_dir, "news_messages"), table_path(data_dir, "corpus_shards")
     output, run = inputs.fresh_run(spark, "backfill")
-    before = materialize(records.final_counts(records.decode_records(enrich.count_words(spark, live, output, run).read())))
+    before = materialize(records.final_counts(enrich.count_words(spark, live, output, run).read()))
     # Even a small corpus is taken in several batches.
     batch_size = min(DEFAULT_BATCH_SIZE, read_table(spark, data_dir, "corpus_shards").count() // 2 + 1)
     topic = enrich.backfill_words(spark, corpus, live, output, run, batch_size)
-    both = records.final_counts(records.decode_records(topic.read())).join(before.toDF("word", "live"), "word", "left")
+    both = records.final_counts(topic.read()).join(before.toDF("word", "live"), "word", "left")
     return both.select("word", "count", (F.col("count") - F.coalesce("live", F.lit(0))).alias("backfilled"))
 
 

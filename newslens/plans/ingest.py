@@ -32,6 +32,16 @@ def collect_all_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.collect_all(spark, responses, posts, *inputs.fresh_run(spark, "collect")).read_as_text()
 
 
+def feed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed feed flattened to one row per listed article, valid or not, for looking at what it delivers."""
+    return feeds.feed_articles(_responses(spark, data_dir))
+
+
+def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid headline that feed and forum offered, keyed by host, before the collector removes repeats."""
+    return feeds.merge_feeds(_responses(spark, data_dir), read_table(spark, data_dir, "forum_posts"))
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined feed responses (position 0) and articles, each with the reason why it cannot be used."""
     quarantine = f"{work_folder(spark, 'rejects')}/quarantine"
@@ -48,6 +58,11 @@ def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.delay_percentiles(feeds.valid_articles(feeds.feed_articles(_responses(spark, data_dir))))
 
 
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline topic with its key and value bytes as readable ``source`` and ``text``."""
+    return inputs.headlines(spark, data_dir, spread=False)
+
+
 def first_seen_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history reduced to the first message of each (publisher, headline), with its number of copies."""
     return headlines.first_seen(inputs.headlines(spark, data_dir, spread=False))

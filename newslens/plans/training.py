@@ -49,11 +49,16 @@ def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.seeded_shuffle(examples, "example_id")
 
 
+def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the category model gives to the labels of its training file."""
+    examples = read_table(spark, data_dir, "category_examples")
+    return datasets.label_dictionary(examples.where(F.col("split") == datasets.TRAIN))
+
+
 def encode_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category examples with their labels replaced by ids from the stored dictionary of the train labels."""
     examples = read_table(spark, data_dir, "category_examples")
-    dictionary = datasets.label_dictionary(examples.where(F.col("split") == datasets.TRAIN))
-    stored = save_table(dictionary, f"{work_folder(spark, 'labels')}/dictionary")
+    stored = save_table(label_dictionary(spark, data_dir), f"{work_folder(spark, 'labels')}/dictionary")
     return datasets.encode_labels(examples, stored).select("example_id", "split", "label_id", "text")
 
 

@@ -29,3 +29,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not storage.exists(spark, folder):
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(folder)
+
+
+def read_batch(spark: SparkSession, folder: str, schema: str, batch: Batch) -> DataFrame:
+    """The rows of one appended batch."""
+    return spark.read.schema(schema).parquet(f"{folder}/batch={batch}")

@@ -63,15 +63,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def first_line(spark: SparkSession, uri: str) -> str | None:
-    """The first line of a UTF-8 file, compressed or not, given as by ``DataFrame.inputFiles``."""
+def read_head(spark: SparkSession, uri: str, size: int) -> str:
+    """The first ``size`` bytes of a UTF-8 file, compressed or not, that is named as by ``DataFrame.inputFiles``."""
     settings = spark._jsc.hadoopConfiguration()
     location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
-    stream = location.getFileSystem(settings).open(location)
+    raw = location.getFileSystem(settings).open(location)
     codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(location)
-    decoded = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
-    with closing(_java(spark, "java.io.BufferedReader")(decoded)) as lines:
-        return lines.readLine()
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        return bytes(stream.readNBytes(size)).decode("utf-8-sig", errors="replace")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

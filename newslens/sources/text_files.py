@@ -1,6 +1,7 @@
 """CSV files and link lists. What these functions write, they read back unharmed."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ CSV_WRITE_OPTIONS = {
 }
 
 _HEADER_READERS = 16
+_HEADER_BYTES, _RECORD_BYTES = 2**13, 2**17
+_ENDS_IN_CARRIAGE_RETURN = re.compile(r'(?:"[^"]*+"|[^"\r\n])*+\r')
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = COMMA, header: bool = True) -> None:
@@ -42,15 +45,13 @@ def read_csv(
     header: bool = True,
 ) -> DataFrame:
     """Read CSV with multi-line fields. A schema names the columns by position; without one, all are strings."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema, sep=sep, header=header)
+    line_end = None if header else _line_end(spark, path)
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema, sep=sep, header=header, lineSep=line_end)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read CSV with a header and inferred types, renaming by position. The files may lack trailing columns."""
-    rows = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True, inferSchema=True)
-    if len(rows.columns) > len(names):
-        raise ValueError(f"{path} has the columns {rows.columns}, expected at most {list(names)}")
-    return rows.toDF(*names[: len(rows.columns)])
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header and multi-line fields, inferring the types in a pass of its own."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True, inferSchema=True)
 
 
 def read_csv_by_name(spark: SparkSession, paths: Sequence[str], sep: str = COMMA) -> DataFrame:
@@ -62,9 +63,9 @@ def read_csv_by_name(spark: SparkSession, paths: Sequence[str], sep: str = COMMA
     files = sorted(spark.read.option("recursiveFileLookup", "true").text(list(paths)).inputFiles())
     by_header = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(files, pool.map(lambda file: storage.first_line(spark, file), files)):
-            if line:
-                by_header[_column_names(line, sep)].append(storage.escape_glob(unquote(file)))
+        for file, names in zip(files, pool.map(lambda file: _column_names(spark, file, sep), files)):
+            if names:
+                by_header[names].append(storage.escape_glob(unquote(file)))
     if not by_header:
         raise FileNotFoundError(f"no CSV file with a header in {list(paths)}")
     scans = [
@@ -74,12 +75,21 @@ def read_csv_by_name(spark: SparkSession, paths: Sequence[str], sep: str = COMMA
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
-def _column_names(header: str, sep: str) -> tuple[str, ...]:
-    """The names in a header line. A nameless column, such as a saved index, is named as pandas would name it."""
-    cells = next(csv.reader([header.removeprefix("\ufeff")], delimiter=sep))
+def _column_names(spark: SparkSession, file: str, sep: str) -> tuple[str, ...]:
+    """The names in a file's header. A nameless column, such as a saved index, is named as pandas would name it."""
+    cells = next(csv.reader(storage.read_head(spark, file, _HEADER_BYTES).splitlines(), delimiter=sep), [])
     return tuple(cell or f"Unnamed: {place}" for place, cell in enumerate(cells))
 
 
+def _line_end(spark: SparkSession, path: str | list[str]) -> str | None:
+    """The line feed, unless the first record ends otherwise.
+
+    Left to itself, Spark takes the first line break for the record end even if it lies inside a quoted field.
+    """
+    files = sorted(spark.read.text(path).inputFiles())
+    return None if files and _ENDS_IN_CARRIAGE_RETURN.match(storage.read_head(spark, files[0], _RECORD_BYTES)) else "\n"
+
+
 def write_link_list(links: DataFrame, path: str) -> None:
     """Write the column ``url`` to a new folder as text, one link per line, repeats kept."""
     links.select("url").write.text(path)

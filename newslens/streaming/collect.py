@@ -19,21 +19,21 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
 
 
-def collect_feed(spark: SparkSession, responses: str, topic: str, run: StreamRun) -> HeadlineTopic:
+def collect_feed(spark: SparkSession, responses: str, output: str, run: StreamRun) -> HeadlineTopic:
     """Publish the valid articles of landed feed responses, each (publisher, headline) once."""
-    return _publish_once(feed_headlines(_responses(spark, responses, run)), topic, run)
+    return _publish_once(feed_headlines(_responses(spark, responses, run)), output, run)
 
 
-def collect_forum(spark: SparkSession, posts: str, topic: str, run: StreamRun, forum: str = DEFAULT_FORUM) -> HeadlineTopic:
+def collect_forum(spark: SparkSession, posts: str, output: str, run: StreamRun, forum: str = DEFAULT_FORUM) -> HeadlineTopic:
     """Publish the titles of one forum's landed posts, each item once."""
-    return _publish_once(forum_headlines(_posts(spark, posts, run), forum), topic, run)
+    return _publish_once(forum_headlines(_posts(spark, posts, run), forum), output, run)
 
 
 def collect_all(
-    spark: SparkSession, responses: str, posts: str, topic: str, run: StreamRun, forum: str = DEFAULT_FORUM
+    spark: SparkSession, responses: str, posts: str, output: str, run: StreamRun, forum: str = DEFAULT_FORUM
 ) -> HeadlineTopic:
     """Publish the headlines of both feeds, each (publisher, headline) once, whichever feed has it first."""
-    return _publish_once(merge_feeds(_responses(spark, responses, run), _posts(spark, posts, run), forum), topic, run)
+    return _publish_once(merge_feeds(_responses(spark, responses, run), _posts(spark, posts, run), forum), output, run)
 
 
 def _responses(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:

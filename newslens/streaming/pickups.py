@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newslens.functions.dates import utc_day
 from newslens.functions.urls import hostname
 from newslens.operators.headlines import pickups
-from newslens.sources.batches import Batch, append_batch, read_batches
+from newslens.sources.batches import Batch, append_batch, read_batch, read_batches
 from newslens.sources.tables import SCHEMAS, stream_parquet
 from newslens.streaming.enrich import stream_headlines
 from newslens.streaming.runner import StreamRun
@@ -30,7 +30,7 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
 
     def match(arrivals: DataFrame, batch: Batch) -> bool:
         append_batch(arrivals, history, batch)
-        return append_batch(_new_matches(read_batches(spark, history, _ARRIVAL_SCHEMA), batch), output, batch)
+        return append_batch(_new_matches(spark, history, batch), output, batch)
 
     messages = stream_headlines(spark, topic, run, spread=False)
     items = stream_parquet(spark, posts, SCHEMAS["forum_posts"], run.batch_limit)
@@ -44,20 +44,24 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
     return read_batches(spark, output, MATCH_SCHEMA).drop("batch")
 
 
-def _new_matches(history: DataFrame, batch: Batch) -> DataFrame:
+def _new_matches(spark: SparkSession, history: str, batch: Batch) -> DataFrame:
     """The matches in which the post, the message or both came with this batch."""
-    is_new = F.col("batch") == str(batch)
-    first_day, last_day = history.where(is_new).agg(F.min("day"), F.max("day")).fillna(0).first()
+    arrived = read_batch(spark, history, _ARRIVAL_SCHEMA, batch)
+    new_messages, landed_posts = _messages_and_posts(arrived)
+    if batch.number == 0:
+        return pickups(new_messages, landed_posts, WITHIN)
     reach = math.ceil(WITHIN / timedelta(days=1))
-    nearby = history.where(F.col("day").between(first_day - reach, last_day + reach))
-    messages = nearby.where(~F.col("is_post")).select(
-        F.col("id").alias("message_id"), F.col("at").alias("sent_at"), "source", "text", is_new.alias("new_message")
-    )
-    # An item that landed again is not new; its copies have its time, so they are all among the nearby days.
-    posts = (
-        nearby.where("is_post")
-        .groupBy(F.col("id").alias("item_id"), F.col("at").alias("posted_at"), "source", "text")
-        .agg(F.bool_and(is_new).alias("new_post"))
+    days = {day + shift for (day,) in arrived.select("day").distinct().collect() for shift in range(-reach, reach + 1)}
+    earlier = read_batches(spark, history, _ARRIVAL_SCHEMA).where(F.col("batch") != str(batch))
+    old_messages, old_posts = _messages_and_posts(earlier.where(F.col("day").isin(days)))
+    new_posts = landed_posts.join(old_posts, "item_id", "left_anti")
+    return pickups(new_messages.union(old_messages), new_posts, WITHIN).union(pickups(new_messages, old_posts, WITHIN))
+
+
+def _messages_and_posts(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides again. An item that landed twice counts once."""
+    messages, posts = (arrivals.where(F.col("is_post") == side).select("id", "at", "source", "text") for side in (False, True))
+    return (
+        messages.toDF("message_id", "sent_at", "source", "text"),
+        posts.toDF("item_id", "posted_at", "source", "text").distinct(),
     )
-    matches = pickups(messages, posts, WITHIN).where(F.col("new_message") | F.col("new_post"))
-    return matches.select("item_id", "message_id", "source", "sent_at", "posted_at")

@@ -20,17 +20,21 @@ QUIET_TIME = "24 hours"
 KEPT_SCHEMA = "message_id bigint, source string, text string, sent_at timestamp"
 
 
-def suppress_repeats(spark: SparkSession, topic: str, output: str, run: StreamRun, max_lateness: str = "14 days") -> DataFrame:
-    """Append to a table the messages that do not repeat their publisher's headline of the day before.
+def suppress_repeats(
+    spark: SparkSession, topic: str, output: str, run: StreamRun, max_lateness: str = "14 days"
+) -> DataFrame:
+    """Append to a table the messages that do not repeat what their publisher sent in the 24 hours before.
 
-    ``max_lateness`` trades memory for tolerance: Spark skips a message that is later than that and a quiet day,
-    and reports it in the query's progress.
+    ``max_lateness`` trades memory for tolerance. Up to it, arrival order does not matter. A message that is later
+    still meets no memory of its time; Spark counts those that it skips in the query's progress.
     """
     messages = stream_headlines(spark, topic, run, spread=False).where(F.col("text").isNotNull())
-    # The time is stored as a number so that the state does not hold a second event-time column.
-    first = F.min(F.struct(F.unix_micros("sent_at").alias("micros"), "message_id"))
-    bursts = messages.withWatermark("sent_at", max_lateness).groupBy("source", "text", F.session_window("sent_at", QUIET_TIME))
-    query = run.to_sink(_first_messages(bursts.agg(first.alias("first"))), "parquet", path=output)
+    bursts = (
+        messages.withWatermark("sent_at", max_lateness)
+        .groupBy("source", "text", F.session_window("sent_at", QUIET_TIME))
+        .agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
+    )
+    query = run.to_sink(_first_messages(bursts), "parquet", path=output)
     skipped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
     if skipped:
         log.warning("%d bursts came over %s late and were skipped; raise max_lateness", skipped, max_lateness)
@@ -38,13 +42,13 @@ def suppress_repeats(spark: SparkSession, topic: str, output: str, run: StreamRu
 
 
 def kept_messages(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """Every message kept so far: the settled ones in the table, and those of the bursts still held as state."""
+    """Every message that a stopped job has kept: the settled ones in its table, and those still held as state."""
     settled = spark.read.schema(KEPT_SCHEMA).parquet(output)
-    if not storage.exists(spark, f"{checkpoint}/state"):
+    if not storage.find(spark, checkpoint, "commits/[0-9]*"):
         return settled
     held = spark.read.load(checkpoint, format="statestore").select("value.*").toDF("source", "text", "burst", "first")
     return settled.unionByName(_first_messages(held))
 
 
 def _first_messages(bursts: DataFrame) -> DataFrame:
-    return bursts.select("first.message_id", "source", "text", F.timestamp_micros("first.micros").alias("sent_at"))
+    return bursts.select("first.message_id", "source", "text", "first.sent_at")

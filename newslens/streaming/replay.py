@@ -55,7 +55,7 @@ class Backlog:
 
 
 def replay_corpus(
-    spark: SparkSession, corpus: str, topic: str, run: StreamRun, batch_size: int = DEFAULT_BATCH_SIZE
+    spark: SparkSession, corpus: str, output: str, run: StreamRun, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> HeadlineTopic:
     """Publish each distinct heading and story title of a pipe-separated corpus once.
 
@@ -63,7 +63,7 @@ def replay_corpus(
     """
     backlog = Backlog(spark, f"{run.checkpoint}/backlog", batch_size)
     backlog.add(headline_pool(read_csv_by_name(spark, [corpus], PIPE)), "corpus")
-    target = HeadlineTopic(spark, topic)
-    target.create()
-    run.to_batches(backlog.stream().withColumn("source", F.lit(REPLAYED)), target.publish)
-    return target
+    topic = HeadlineTopic(spark, output)
+    topic.create()
+    run.to_batches(backlog.stream().withColumn("source", F.lit(REPLAYED)), topic.publish)
+    return topic

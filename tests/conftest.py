@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from newslens.session import get_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,37 @@ def small_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["tables", "odd_tables"])
+def any_tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, setting):
+    """Makes small inputs take the paths meant for large ones: salted keys, no broadcasts, many Arrow batches."""
+    monkeypatch.setattr("newslens.operators.skew.ROWS_PER_PIECE", 3)
+    monkeypatch.setattr("newslens.operators.graphs.MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr("newslens.models.neighbours.TILE_ROWS", 25)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

@@ -7,12 +7,14 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newslens.plans.catalog import with_shared_steps
 from newslens.sources.tables import SCHEMAS, table_path
 
 START = datetime(2024, 7, 1, tzinfo=UTC)
@@ -52,6 +54,16 @@ def duck(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may read the catalog's shared steps."""
+    return rows_of(duck(data_dir, with_shared_steps(sql)))
+
+
+def gain_over_guessing(predictions: pd.DataFrame) -> float:
+    """By how much the accuracy of ``prediction`` exceeds the share of the commonest ``label``."""
+    return (predictions.label == predictions.prediction).mean() - predictions.label.value_counts(normalize=True).max()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in a fixed order. Times are in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
