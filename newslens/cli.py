@@ -69,6 +69,7 @@ JOBS: dict[str, Callable] = {
     "train-sentiment": training.train_sentiment,
     "train-category": training.train_category,
     "pages-to-model": training.pages_to_bias_model,
+    "score": language.score_table,
     "train-vectors": language.learn_vocabulary,
     "train-tagger": language.train_tagger,
     "tag": language.tag_headlines,

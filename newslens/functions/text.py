@@ -1,16 +1,22 @@
 """Tokens, words and named entities of a text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+WORD = f"[{WORD_CHARACTERS}]+"
 TOKEN = WORD + r"|\P{IsWhite_Space}"
 # A run of capitalised words. The group is possessive because Java matches a greedy one by recursion, which
 # overflows the stack on a long text in Title Case.
 ENTITY = r"\p{Lu}[\p{L}\p{N}]*(?: \p{Lu}[\p{L}\p{N}]*)*+"
 
+# Lists the distinct entities of a text.
+Extractor = Callable[[ColumnOrName], Column]
+
 _QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
 _QUOTED_LIST = rf"\A\s*+\[\s*+{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+\s*+\]\s*+\z"
 
@@ -53,9 +59,9 @@ def split_words(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def entity_words(text: ColumnOrName) -> Column:
+def entity_words(text: ColumnOrName, extract: Extractor = entities) -> Column:
     """The normalised words inside a text's entities; a word is listed once for each entity that holds it."""
-    return split_words(normalize_entities(entities(text)))
+    return split_words(normalize_entities(extract(text)))
 
 
 def parse_tags(tags: ColumnOrName) -> Column:

@@ -13,10 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.text import is_blank, words
+from newslens.functions.text import is_blank
 from newslens.models import evaluation, naive_bayes
-from newslens.models.classifier import FALLBACK_CATEGORY, MAX_LABELS, TextClassifier
+from newslens.models.classifier import MAX_LABELS, TextClassifier
 from newslens.models.encoder import WordTable
+from newslens.models.labelling import FALLBACK_CATEGORY
 from newslens.models.softmax import Epoch, train_head
 from newslens.models.subwords import MAX_INPUT_LENGTH
 from newslens.operators.corpus import DEFAULT_CUTOFF, clean
@@ -119,9 +120,8 @@ def train_category_head(
 
     The vectors are computed once. Rows without a label or without a known word are left out.
     """
-    cut = words("text") if max_tokens is None else F.slice(words("text"), 1, max_tokens)
-    embedded = drop_missing(examples).select("split", "label", encoder.embed(cut)["embedding"].alias("embedding"))
-    features = materialize(embedded)
+    embedding = encoder.embed("text", max_tokens)["embedding"].alias("embedding")
+    features = materialize(drop_missing(examples).select("split", "label", embedding))
     per_label = features.where(F.col("split") == TRAIN).groupBy("label").agg(F.count("embedding").alias("usable"))
     classes = _records(per_label, "label")
     if not any(row["usable"] for row in classes):

@@ -1,8 +1,7 @@
-"""Linear text classifiers, and the three of them that label a headline."""
+"""Linear text classifiers: those that this library trains, and ready-made ones on the frozen encoder."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -12,16 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName, argmax
-from newslens.functions.text import is_blank, words
 from newslens.models.arrays import to_lists, to_matrix
-from newslens.models.encoder import WORD_TABLE_SCHEMA, WordTable
-from newslens.session import run_together
+from newslens.models.encoder import WORD_TABLE_SCHEMA, WordTable, cut_words
 from newslens.sources import storage
-from newslens.sources.tables import read_table, table_path
+from newslens.sources.tables import read_table
 from newslens.sources.workspace import collect_bounded
 
 TASKS = ("sentiment", "category", "bias")
-FALLBACK_CATEGORY = "General"
 MAX_LABELS = 128
 
 
@@ -51,36 +47,33 @@ class TextClassifier:
         word_scores = WordTable(encoder.words, np.column_stack([encoder.vectors @ row for row in weights]))
         return cls(list(labels), word_scores, [float(value) for value in intercepts], averaged=True, **options)
 
-    def score_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For lists of words: the matrix of label scores, and which rows the model abstains from."""
-        if self.max_tokens is not None:
-            texts = pc.list_slice(texts, 0, self.max_tokens)
-        pooled, known = self.word_scores.pool(texts, self.averaged)
-        scores = pooled + self.intercepts if pooled.size else np.tile(self.intercepts, (len(texts), 1))
+    def score_batch(self, word_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The matrix of label scores, and which rows the model abstains from."""
+        pooled, known = self.word_scores.pool(word_lists, self.averaged, self.max_tokens)
+        scores = pooled + self.intercepts if pooled.size else np.tile(self.intercepts, (len(word_lists), 1))
         return scores, (known == 0) & self.abstains
 
-    def predict_batch(self, texts: pa.Array) -> pa.Array:
-        """For lists of words: the best label, or null where the model abstains."""
-        scores, abstained = self.score_batch(texts)
+    def predict_batch(self, word_lists: pa.ListArray) -> pa.Array:
+        """The best label of each row, or null where the model abstains."""
+        scores, abstained = self.score_batch(word_lists)
         return pa.array(self.labels).take(pa.array(scores.argmax(axis=1), mask=abstained))
 
     def predict(self, text: ColumnOrName) -> Column:
         """The best label for a text."""
+        return predict_together({"label": self}, text)["label"]
 
-        @F.arrow_udf("string")
-        def best_label(texts: pa.Array) -> pa.Array:
-            return self.predict_batch(texts)
-
-        return best_label(words(text))
+    def with_prediction(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the best label for ``text`` as the column ``name``."""
+        return rows.withColumn(name, self.predict("text"))
 
     def with_scores(self, rows: DataFrame, text: str, fallback: str) -> DataFrame:
         """Add ``scores`` per label, the ``best_index`` and the ``prediction``, which is ``fallback`` without scores."""
 
         @F.arrow_udf("array<double>")
-        def label_scores(texts: pa.Array) -> pa.Array:
-            return to_lists(*self.score_batch(texts))
+        def label_scores(lowered: pa.Array) -> pa.Array:
+            return to_lists(*self.score_batch(cut_words(lowered)))
 
-        scored = rows.withColumn("scores", label_scores(words(text))).withColumn("best_index", argmax("scores"))
+        scored = rows.withColumn("scores", label_scores(F.lower(text))).withColumn("best_index", argmax("scores"))
         return scored.withColumn("prediction", F.coalesce(F.get(F.lit(self.labels), "best_index"), F.lit(fallback)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -98,41 +91,25 @@ class TextClassifier:
         return cls(word_scores=WordTable.from_arrow(table), **settings)
 
 
+def predict_together(models: dict[str, TextClassifier], text: ColumnOrName) -> Column:
+    """A struct with each model's best label under the model's name. The text is cut into words only once."""
+
+    @F.arrow_udf(", ".join(f"{name} string" for name in models))
+    def best_labels(lowered: pa.Array) -> pa.Array:
+        word_lists = cut_words(lowered)
+        return pa.StructArray.from_arrays([model.predict_batch(word_lists) for model in models.values()], list(models))
+
+    return best_labels(F.lower(text))
+
+
 def supplied_classifiers(spark: SparkSession, folder: str) -> dict[str, TextClassifier]:
     """By task, the ready-made classifiers in a folder with the tables ``supplied_models`` and ``encoder_vocab``."""
     encoder = WordTable.collect(read_table(spark, folder, "encoder_vocab"))
     rows = collect_bounded(read_table(spark, folder, "supplied_models"), len(TASKS) * MAX_LABELS, "model classes")
-    classifiers = {}
-    for task in pc.unique(rows["task"]).to_pylist():
+
+    def classifier(task: str) -> TextClassifier:
         model = rows.filter(pc.equal(rows["task"], task)).sort_by("label")
         labels, intercepts = model["label"].to_pylist(), model["intercept"].to_pylist()
-        classifiers[task] = TextClassifier.on_encoder(encoder, labels, to_matrix(model["weights"]), intercepts, abstains=True)
-    return classifiers
-
-
-def load_classifiers(spark: SparkSession, folder: str) -> dict[str, TextClassifier]:
-    """The classifier of each task, from a folder of ready-made models or one with a saved model per task."""
-    if storage.exists(spark, table_path(folder, "supplied_models")):
-        return supplied_classifiers(spark, folder)
-    return dict(zip(TASKS, run_together(spark, [partial(TextClassifier.load, spark, f"{folder}/{task}") for task in TASKS])))
-
-
-def label_headlines(headlines: DataFrame, classifiers: dict[str, TextClassifier]) -> DataFrame:
-    """Rename ``text`` to ``heading`` and add ``sentiment``, ``category`` and ``bias_rating``.
-
-    Sentiment and rating are lists of one label. A blank heading, or one that a model abstains from, gets an empty
-    list and the fallback category. Each heading is cut into words once for all three models.
-    """
+        return TextClassifier.on_encoder(encoder, labels, to_matrix(model["weights"]), intercepts, abstains=True)
 
-    @F.arrow_udf(", ".join(f"{task} string" for task in TASKS))
-    def best_labels(texts: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([classifiers[task].predict_batch(texts) for task in TASKS], TASKS)
-
-    labelled = headlines.withColumn("labels", F.when(~is_blank("text"), best_labels(words("text"))))
-    return labelled.select(
-        *[name for name in headlines.columns if name != "text"],
-        F.col("text").alias("heading"),
-        F.array_compact(F.array("labels.sentiment")).alias("sentiment"),
-        F.coalesce("labels.category", F.lit(FALLBACK_CATEGORY)).alias("category"),
-        F.array_compact(F.array("labels.bias")).alias("bias_rating"),
-    )
+    return {task: classifier(task) for task in pc.unique(rows["task"]).to_pylist()}

@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.columns import evaluated_once
-from newslens.functions.text import tokens, words
+from newslens.functions.columns import ColumnOrName, evaluated_once
+from newslens.functions.text import WORD_CHARACTERS, tokens, words
 from newslens.models.arrays import list_owners, sparse_product, to_lists, to_matrix
 from newslens.operators.skew import salted_join
 
@@ -21,6 +21,15 @@ WORD_TABLE_SCHEMA = "token string, vector array<double>"
 MAX_TABLE_NUMBERS = 2**25
 
 
+def cut_words(lowered: pa.Array) -> pa.ListArray:
+    """``functions.text.words`` for a batch of lower-cased texts inside a task; null where a text has no word.
+
+    Cutting here takes under half the time of cutting in the JVM and sending the lists.
+    """
+    spaced = pc.ascii_trim_whitespace(pc.replace_substring_regex(lowered, f"[^{WORD_CHARACTERS} ]+", " "))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(spaced, ""), None, spaced))
+
+
 @dataclass(frozen=True, eq=False)
 class WordTable:
     """A row of numbers for each word of a bounded vocabulary, held inside tasks."""
@@ -42,26 +51,31 @@ class WordTable:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The table as rows of ``WORD_TABLE_SCHEMA``."""
-        return spark.createDataFrame(pa.table({"token": self.words, "vector": to_lists(self.vectors)}), WORD_TABLE_SCHEMA)
+        table = pa.table({"token": self.words, "vector": to_lists(self.vectors)})
+        return spark.createDataFrame(table, WORD_TABLE_SCHEMA)
 
-    def pool(self, texts: pa.Array, average: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    def pool(
+        self, word_lists: pa.ListArray, average: bool = True, max_tokens: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each list of words: the mean (or sum) of its known words' vectors, zero if none, and their number."""
-        places = pc.index_in(texts.flatten(), value_set=self.words).fill_null(-1).to_numpy()
-        owners = list_owners(texts)[places >= 0]
-        known = np.bincount(owners, minlength=len(texts))
-        sums = sparse_product(owners, places[places >= 0], 1.0, len(texts), self.vectors)
+        if max_tokens is not None:
+            word_lists = pc.list_slice(word_lists, 0, max_tokens)
+        places = pc.index_in(word_lists.flatten(), value_set=self.words).fill_null(-1).to_numpy()
+        owners = list_owners(word_lists)[places >= 0]
+        known = np.bincount(owners, minlength=len(word_lists))
+        sums = sparse_product(owners, places[places >= 0], 1.0, len(word_lists), self.vectors)
         return (sums / np.maximum(known, 1)[:, None] if average else sums), known
 
-    def embed(self, word_lists: Column) -> Column:
-        """A struct of ``known_words`` and their mean vector, ``embedding``, which is null if no word is known."""
+    def embed(self, text: ColumnOrName, max_tokens: int | None = None) -> Column:
+        """A struct of a text's ``known_words`` and their mean vector, ``embedding``, null if no word is known."""
 
         @F.arrow_udf("known_words int, embedding array<double>")
-        def mean_vector(texts: pa.Array) -> pa.Array:
-            means, known = self.pool(texts)
+        def mean_vector(lowered: pa.Array) -> pa.Array:
+            means, known = self.pool(cut_words(lowered), max_tokens=max_tokens)
             fields = [pa.array(known, pa.int32()), to_lists(means, missing=known == 0)]
             return pa.StructArray.from_arrays(fields, ["known_words", "embedding"])
 
-        return mean_vector(word_lists)
+        return mean_vector(F.lower(text))
 
 
 def fits_in_tasks(vocabulary: DataFrame) -> bool:
@@ -77,7 +91,7 @@ def with_embedding(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFra
     if not fits_in_tasks(vocabulary):
         return _with_joined_embedding(rows, text, vocabulary)
     table = WordTable.from_arrow(vocabulary.select("token", "vector").toArrow())
-    return rows.select("*", evaluated_once(table.embed(words(text))).alias("pooled")).select(*rows.columns, "pooled.*")
+    return rows.select("*", evaluated_once(table.embed(text)).alias("pooled")).select(*rows.columns, "pooled.*")
 
 
 def _with_joined_embedding(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
@@ -104,5 +118,6 @@ def token_embeddings(rows: DataFrame, key: str, text: str, vocabulary: DataFrame
     else:
         joined = salted_join(occurrences, vectors, ["token"], "left")
     unknown = vectors.where(F.col("token") == UNKNOWN).select("vector").scalar()
-    vector = F.col("vector")
-    return joined.select(key, "position", "token", vector.isNotNull().alias("known"), F.coalesce(vector, unknown).alias("vector"))
+    return joined.select(
+        key, "position", "token", F.isnotnull("vector").alias("known"), F.coalesce("vector", unknown).alias("vector")
+    )

@@ -1,0 +1,131 @@
+"""An entity tagger that is trained on unlabelled headlines, from the way they use capitals."""
+
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newslens.functions.dates import MONTHS
+from newslens.models.arrays import list_owners
+from newslens.models.tagger import WORD_END
+from newslens.sources.tables import read_parquet
+from newslens.sources.workspace import collect_bounded
+
+PERSON, PLACE, ORGANIZATION, OUTSIDE = "PER", "LOC", "ORG", "O"
+LEXICON_SCHEMA = "word string, tag string"
+LEXICON_SIZE = 500_000
+
+# English words that give away the type of the name they are in, that announce a place, or that name a time.
+ORGANIZATION_WORDS = """agency airlines association bank club college commission committee company corp council court
+    department federation foundation group holdings inc institute labs league ltd ministry motors party society sons
+    union united university""".split()
+PLACE_WORDS = """bay cape city county east fort island islands lake lower mount new north port republic river south
+    states upper valley west""".split()
+PLACE_PREPOSITIONS = "across from in inside near outside".split()
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
+_NAME = rf"\p{{Lu}}{WORD_END}"
+_LAST = r"(?! \p{Lu})"
+_SENTENCE_CASE = r" \p{Ll}{5}"
+# What a sentence-case headline tells about the word in each pattern's group.
+_EVIDENCE = {
+    "lower_case": rf"(?:\A| )(\p{{Ll}}{WORD_END})",
+    "opening": rf"\A\P{{L}}*({_NAME})",
+    "capitalised": rf" (?<=[\p{{L}}\p{{N}},&] )({_NAME})",
+    PLACE: rf" (?:{'|'.join(PLACE_PREPOSITIONS)}) ({_NAME}){_LAST}",
+    PERSON: rf" {_NAME} ({_NAME}){_LAST}",
+    ORGANIZATION: rf"(?:\A| )({_NAME}) (?:& )?(?:{'|'.join(map(str.title, ORGANIZATION_WORDS))})\b",
+}
+# A word that opened this many headlines without ever being capitalised inside one is no name.
+_OPENINGS_OF_A_COMMON_WORD = 3
+
+
+def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> DataFrame:
+    """Learn from sentence-case headlines which frequent words are ordinary ones, and what the others name.
+
+    Returns rows of ``LEXICON_SCHEMA``, where ``tag`` is an entity type or ``O``.
+    """
+
+    def votes(kind: str) -> Column:
+        return F.count_if(F.col("evidence") == kind)
+
+    sightings = [
+        F.struct(F.lit(kind).alias("evidence"), F.regexp_extract_all("text", F.lit(pattern), 1).alias("words"))
+        for kind, pattern in _EVIDENCE.items()
+    ]
+    only_opens = (votes("capitalised") == 0) & (votes("opening") >= _OPENINGS_OF_A_COMMON_WORD)
+    ordinary = (votes("lower_case") > votes("capitalised")) | only_opens
+    tallies = [F.struct(votes(kind).alias("votes"), F.lit(kind).alias("tag")) for kind in (PLACE, PERSON, ORGANIZATION)]
+    return (
+        texts.where(F.col("text").rlike(_SENTENCE_CASE))
+        .select(F.inline(F.array(*sightings)))
+        .select("evidence", F.explode("words").alias("word"))
+        .groupBy(F.lower("word").alias("word"))
+        .agg(F.when(ordinary, OUTSIDE).otherwise(F.greatest(*tallies)["tag"]).alias("tag"), F.count("*").alias("seen"))
+        .orderBy(F.desc("seen"), "word")
+        .limit(size)
+        .drop("seen")
+    )
+
+
+@dataclass(frozen=True)
+class LexiconTagger:
+    """Tags runs of capitalised words that the lexicon does not know as ordinary words.
+
+    It finds names also at a sentence's start and in Title Case. Their types are a rougher guess, from cue words and
+    the way a name is used elsewhere; supply a supervised tagger where types matter.
+    """
+
+    lexicon: dict[str, str]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """From a stored table made by ``learn_lexicon``."""
+        table = collect_bounded(read_parquet(spark, path, LEXICON_SCHEMA), LEXICON_SIZE, "words in the lexicon")
+        times = {word.lower(): OUTSIDE for word in WEEKDAYS + MONTHS}
+        return cls(dict(zip(table["word"].to_pylist(), table["tag"].to_pylist())) | times)
+
+    def __call__(self, token_lists: pa.ListArray) -> pa.Array:
+        token, rows = self._describe(token_lists.flatten()), list_owners(token_lists)
+        follows, precedes = np.diff(rows, prepend=-1) == 0, np.diff(rows, append=-1) == 0
+
+        def neighbours_in(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return follows & np.roll(flags, 1), precedes & np.roll(flags, -1)
+
+        named = token.capitalised & (token.tag != OUTSIDE)
+        after_name, before_name = neighbours_in(named)
+        named |= token.ampersand & after_name & before_name
+        named |= token.capitalised & (after_name & token.organization_word | before_name & token.place_word)
+
+        after_name, before_name = neighbours_in(named)
+        first, last = np.flatnonzero(named & ~after_name), np.flatnonzero(named & ~before_name)
+        tags = np.full(len(rows), OUTSIDE, object)
+        types = np.repeat(_name_types(token, first, last), last - first + 1)
+        tags[named] = np.where(after_name[named], "I-", "B-") + types
+        return pa.array(tags, pa.string())
+
+    def _describe(self, tokens: pa.Array) -> np.recarray:
+        """What each token says by itself. It is worked out once per distinct token."""
+        distinct = tokens.dictionary_encode()
+        spellings = distinct.dictionary.to_pylist()
+        lowered = [spelling.lower() for spelling in spellings]
+        facts = {
+            "tag": np.array([self.lexicon.get(word, PERSON) for word in lowered], "U3"),
+            "capitalised": np.array([spelling[0].isupper() for spelling in spellings], bool),
+            "acronym": np.array([spelling.isupper() for spelling in spellings], bool),
+            "ampersand": np.array([spelling == "&" for spelling in spellings], bool),
+            "organization_word": np.array([word in ORGANIZATION_WORDS for word in lowered], bool),
+            "place_word": np.array([word in PLACE_WORDS for word in lowered], bool),
+        }
+        return np.rec.fromarrays(facts.values(), names=list(facts)).take(distinct.indices.to_numpy())
+
+
+def _name_types(token: np.recarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The type of each name, given the places of its first and last token. The first rule that fits decides."""
+    ampersands = np.cumsum(token.ampersand)
+    is_organization = token.organization_word[last] | token.acronym[first] | (ampersands[last] > ampersands[first])
+    is_place = token.place_word[first] | token.place_word[last]
+    return np.select([is_organization, is_place, first == last], [ORGANIZATION, PLACE, token.tag[first]], PERSON)

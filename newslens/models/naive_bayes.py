@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import words
 from newslens.models.classifier import MAX_LABELS, TextClassifier
-from newslens.models.encoder import WordTable
+from newslens.models.encoder import WordTable, cut_words
 from newslens.session import run_together
 from newslens.sources.workspace import collect_bounded, materialize
 
@@ -42,15 +42,15 @@ def cross_predict(examples: DataFrame, folds: int) -> DataFrame:
     models = run_together(examples.sparkSession, [partial(fit_without, fold) for fold in range(folds)])
 
     @F.arrow_udf("string")
-    def held_out_label(row_folds: pa.Array, texts: pa.Array) -> pa.Array:
-        labels = np.full(len(texts), None)
+    def held_out_label(row_folds: pa.Array, lowered: pa.Array) -> pa.Array:
+        word_lists, labels = cut_words(lowered), np.full(len(lowered), None)
         for fold, model in enumerate(models):
             rows = np.flatnonzero(row_folds.to_numpy() == fold)
             if model is not None:
-                labels[rows] = model.predict_batch(texts.take(rows)).to_numpy(zero_copy_only=False)
+                labels[rows] = model.predict_batch(word_lists.take(rows)).to_numpy(zero_copy_only=False)
         return pa.array(labels, pa.string())
 
-    return examples.withColumn("prediction", held_out_label("fold", words("text")))
+    return examples.withColumn("prediction", held_out_label("fold", F.lower("text")))
 
 
 def _from_counts(documents: DataFrame, occurrences: DataFrame, vocabulary_size: int) -> TextClassifier:

@@ -1,163 +1,77 @@
-"""Named entities from a supplied tagger, and a simple tagger that is trained on unlabelled headlines."""
+"""Named entities from a supplied tagger. ``lexicon.LexiconTagger`` is one that needs no labelled data."""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from typing import Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newslens.functions.dates import MONTHS
-from newslens.sources.workspace import collect_bounded
-
-# Takes a text's tokens and gives each an IOB tag, such as "B-PER", "I-PER" or "O".
-Tagger = Callable[[list[str]], list[str]]
-
-PERSON, PLACE, ORGANIZATION, OUTSIDE = "PER", "LOC", "ORG", "O"
-# The output column for each entity type, as the common tag sets spell them.
-TYPE_COLUMNS = {
-    "PER": "people",
-    "PERSON": "people",
-    "LOC": "places",
-    "LOCATION": "places",
-    "GPE": "places",
-    "ORG": "organizations",
-    "ORGANIZATION": "organizations",
-}
-LEXICON_SCHEMA = "word string, tag string"
-LEXICON_SIZE = 500_000
-
-# English words that give away the type of the name they are in, that announce a place, or that name a time.
-ORGANIZATION_WORDS = """agency airlines association bank club college commission committee company corp council court
-    department federation foundation group holdings inc institute labs league ltd ministry motors party society sons
-    union united university""".split()
-PLACE_WORDS = """bay cape city county east fort island islands lake lower mount new north port republic river south
-    states upper valley west""".split()
-PLACE_PREPOSITIONS = "across from in inside near outside".split()
-WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
-
-# Unlike ``functions.text.tokens``, this keeps hyphenated words and O'Names whole, and splits off a possessive 's.
-_WORD_END = r"[\p{L}\p{M}\p{N}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}\p{N}]++)*+"
-_TOKEN = rf"[\p{{L}}\p{{N}}]{_WORD_END}|['’][sS]\b|\P{{IsWhite_Space}}"
-_NAME = rf"\p{{Lu}}{_WORD_END}"
-_LAST = r"(?! \p{Lu})"
-# What a sentence-case headline tells about the word in each pattern's group.
-_EVIDENCE = {
-    "lower_case": rf"(?:\A| )(\p{{Ll}}{_WORD_END})",
-    "opening": rf"\A\P{{L}}*({_NAME})",
-    "capitalised": rf"(?<=[\p{{L}}\p{{N}},&] )({_NAME})",
-    PLACE: rf"\b(?:{'|'.join(PLACE_PREPOSITIONS)}) ({_NAME}){_LAST}",
-    PERSON: rf" {_NAME} ({_NAME}){_LAST}",
-    ORGANIZATION: rf"(?:\A| )({_NAME}) (?:& )?(?:{'|'.join(map(str.title, ORGANIZATION_WORDS))})\b",
-}
-# A word that opened this many headlines without ever being capitalised inside one is no name.
-_OPENINGS_OF_A_COMMON_WORD = 3
+from newslens.functions.columns import ColumnOrName
+from newslens.models.arrays import list_owners
 
+# Takes a batch of token lists and returns one IOB tag, such as "B-PER", "I-PER" or "O", per token of the batch.
+Tagger = Callable[[pa.ListArray], pa.Array]
 
-def tag_entities(rows: DataFrame, load_tagger: Callable[[], Tagger]) -> DataFrame:
-    """Add the distinct ``entities`` of each ``text`` in order, and its ``people``, ``places`` and ``organizations``.
-
-    The tagger is loaded once per task, and any library's can be wrapped as one.
-    """
-    columns = ["entities", *dict.fromkeys(TYPE_COLUMNS.values())]
-    result_type = pa.struct([(name, pa.list_(pa.string())) for name in columns])
-
-    def by_column(chunks: list[tuple[str, str]]) -> dict[str, list[str]]:
-        return {
-            column: list(dict.fromkeys(name for name, kind in chunks if column in ("entities", TYPE_COLUMNS[kind])))
-            for column in columns
-        }
+# The entity types of each output column, as the common tag sets spell them. Other types are ignored.
+TYPES_BY_COLUMN = {
+    "people": ("PER", "PERSON"),
+    "places": ("LOC", "LOCATION", "GPE"),
+    "organizations": ("ORG", "ORGANIZATION"),
+}
 
-    @F.arrow_udf(", ".join(f"{name} array<string>" for name in columns))
-    def tagged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tagger = load_tagger()
-        for texts in batches:
-            chunks = (_chunks(tokens, tagger(tokens)) if tokens else [] for tokens in texts.to_pylist())
-            yield pa.array(map(by_column, chunks), result_type)
+# Unlike ``functions.text.tokens``, this keeps hyphenated words and O'Names whole, and splits off a possessive 's.
+WORD_END = r"[\p{L}\p{M}\p{N}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}\p{N}]++)*+"
+_TOKEN = rf"[\p{{L}}\p{{N}}]{WORD_END}|['’][sS]\b|\P{{IsWhite_Space}}"
+_COLUMN_NUMBERS = {kind: number for number, kinds in enumerate(TYPES_BY_COLUMN.values()) for kind in kinds}
 
-    found = tagged(F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    return rows.withColumn("found", found).select(*rows.columns, "found.*")
 
+def per_sentence(tag: Callable[[list[str]], list[str]]) -> Tagger:
+    """Adapt a tagger that takes one text's tokens at a time, as those of most language libraries do."""
+    return lambda batch: pa.array([one for tokens in batch.to_pylist() if tokens for one in tag(tokens)], pa.string())
 
-def _chunks(tokens: list[str], tags: list[str]) -> list[tuple[str, str]]:
-    """The names that IOB tags mark, each with its type. Types outside ``TYPE_COLUMNS`` are left out."""
-    chunks, open_kind = [], None
-    for token, tag in zip(tokens, tags, strict=True):
-        kind = tag.partition("-")[2]
-        if kind in TYPE_COLUMNS:
-            if tag.startswith("B") or kind != open_kind:
-                chunks.append(([], kind))
-            chunks[-1][0].append(token)
-        open_kind = kind
-    return [(" ".join(parts), kind) for parts, kind in chunks]
 
+def tagged_entities(text: ColumnOrName, load_tagger: Callable[[], Tagger]) -> Column:
+    """A text's distinct names in order of first appearance; it can stand in for ``functions.text.entities``."""
+    return F.array_distinct(_mentions(text, load_tagger)["name"])
 
-def learn_lexicon(texts: DataFrame, size: int = LEXICON_SIZE) -> DataFrame:
-    """Learn from sentence-case headlines which frequent words are ordinary ones, and what the others name.
 
-    Returns rows of ``LEXICON_SCHEMA``, where ``tag`` is an entity type or ``O``.
-    """
+def tag_entities(rows: DataFrame, load_tagger: Callable[[], Tagger]) -> DataFrame:
+    """Add the distinct ``entities`` of each ``text`` in order, and its ``people``, ``places`` and ``organizations``."""
 
-    def votes(kind: str) -> Column:
-        return F.count_if(F.col("evidence") == kind)
+    def names_in(number: int) -> Column:
+        return F.array_distinct(F.filter("mentions", lambda mention: mention["column"] == number)["name"])
 
-    sightings = F.create_map(
-        *[part for kind, pattern in _EVIDENCE.items() for part in (F.lit(kind), F.regexp_extract_all("text", F.lit(pattern), 1))]
-    )
-    only_opens = (votes("capitalised") == 0) & (votes("opening") >= _OPENINGS_OF_A_COMMON_WORD)
-    ordinary = (votes("lower_case") > votes("capitalised")) | only_opens
-    tallies = [F.struct(votes(kind).alias("votes"), F.lit(kind).alias("tag")) for kind in (PLACE, PERSON, ORGANIZATION)]
-    return (
-        texts.where(F.col("text").rlike(r" \p{Ll}{5}"))
-        .select(F.explode(sightings).alias("evidence", "words"))
-        .select("evidence", F.explode("words").alias("word"))
-        .groupBy(F.lower("word").alias("word"))
-        .agg(F.when(ordinary, OUTSIDE).otherwise(F.greatest(*tallies)["tag"]).alias("tag"), F.count("*").alias("seen"))
-        .orderBy(F.desc("seen"), "word")
-        .limit(size)
-        .drop("seen")
+    return rows.withColumn("mentions", _mentions("text", load_tagger)).select(
+        *rows.columns,
+        F.array_distinct("mentions.name").alias("entities"),
+        *[names_in(number).alias(column) for number, column in enumerate(TYPES_BY_COLUMN)],
     )
 
 
-@dataclass(frozen=True)
-class LexiconTagger:
-    """Tags runs of capitalised words that the lexicon does not know as ordinary words.
-
-    It finds names well, also at a sentence's start and in Title Case. Their types are a rougher guess, from cue
-    words and the way a name is used elsewhere; supply a supervised tagger where types matter.
-    """
-
-    lexicon: dict[str, str]
-
-    @classmethod
-    def collect(cls, lexicon: DataFrame) -> Self:
-        """From a table made by ``learn_lexicon``."""
-        table = collect_bounded(lexicon, LEXICON_SIZE, "words in the lexicon")
-        times = {word.lower(): OUTSIDE for word in WEEKDAYS + MONTHS}
-        return cls(dict(zip(table["word"].to_pylist(), table["tag"].to_pylist())) | times)
-
-    def __call__(self, tokens: list[str]) -> list[str]:
-        named = [token[0].isupper() and self.lexicon.get(token.lower()) != OUTSIDE for token in tokens]
-        for place, token in enumerate(tokens):
-            after_name, before_name = place > 0 and named[place - 1], any(named[place + 1 : place + 2])
-            if token == "&":
-                named[place] = after_name and before_name
-            elif token[0].isupper() and not named[place]:
-                word = token.lower()
-                named[place] = (after_name and word in ORGANIZATION_WORDS) or (before_name and word in PLACE_WORDS)
-        tags = []
-        for is_name, run in groupby(zip(named, tokens), key=lambda pair: pair[0]):
-            parts = [token for _, token in run]
-            kind = self._type_of(parts) if is_name else None
-            tags += [f"B-{kind}", *[f"I-{kind}"] * (len(parts) - 1)] if kind else [OUTSIDE] * len(parts)
-        return tags
-
-    def _type_of(self, parts: list[str]) -> str:
-        first, last = parts[0].lower(), parts[-1].lower()
-        if last in ORGANIZATION_WORDS or "&" in parts or parts[0].isupper():
-            return ORGANIZATION
-        if first in PLACE_WORDS or last in PLACE_WORDS:
-            return PLACE
-        return self.lexicon.get(first, PERSON) if len(parts) == 1 else PERSON
+def _mentions(text: ColumnOrName, load_tagger: Callable[[], Tagger]) -> Column:
+    """Each ``name`` in a text with the number of its output ``column``. The tagger is loaded once per task."""
+
+    @F.arrow_udf("array<struct<name: string, column: bigint>>")
+    def tagged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tagger = load_tagger()
+        for token_lists in batches:
+            yield _chunk(token_lists, tagger(token_lists))
+
+    return tagged(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+
+
+def _chunk(token_lists: pa.ListArray, tags: pa.Array) -> pa.ListArray:
+    """Join tagged tokens into names. A name starts at a B tag, at a change of type, or with a new text."""
+    tokens, rows, distinct = token_lists.flatten(), list_owners(token_lists), tags.dictionary_encode()
+    if len(tags) != len(tokens):
+        raise ValueError(f"the tagger gave {len(tags)} tags for {len(tokens)} tokens")
+    numbers = [_COLUMN_NUMBERS.get(tag.partition("-")[2], -1) for tag in distinct.dictionary.to_pylist()]
+    columns = np.array(numbers, np.int64)[distinct.indices.to_numpy()]
+    begins = np.asarray(pc.starts_with(tags, "B"))
+    named = columns >= 0
+    starts = named & (begins | (np.diff(columns, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0))
+    parts = pa.ListArray.from_arrays(np.append(np.flatnonzero(starts[named]), named.sum()), tokens.filter(named))
+    mentions = pa.StructArray.from_arrays([pc.binary_join(parts, " "), columns[starts]], ["name", "column"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[starts], np.arange(len(token_lists) + 1)), mentions)

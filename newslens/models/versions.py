@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from newslens.models.classifier import TextClassifier
+from newslens.models.labelling import Classifier, load_classifier
 from newslens.sources import storage
 
 
@@ -25,9 +26,9 @@ def save_next_version(spark: SparkSession, model: TextClassifier, folder: str) -
         model.save(spark, draft)
 
 
-def load_latest(spark: SparkSession, folder: str) -> tuple[int, TextClassifier]:
+def load_latest(spark: SparkSession, folder: str) -> tuple[int, Classifier]:
     """The newest version's number and classifier."""
     version = _latest_version(spark, folder)
     if not version:
         raise FileNotFoundError(f"{folder} holds no model version")
-    return version, TextClassifier.load(spark, _version_folder(folder, version))
+    return version, load_classifier(spark, _version_folder(folder, version))

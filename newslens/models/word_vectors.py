@@ -9,9 +9,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newslens.functions.columns import evaluated_once
 from newslens.functions.text import words
 from newslens.models.arrays import list_owners, sparse_product, sum_over_batches, to_lists, unit_rows
 from newslens.models.encoder import END, PAD, START, UNKNOWN
@@ -26,7 +27,9 @@ SVD_OVERSAMPLING = 16
 MARKS = (PAD, UNKNOWN, START, END)
 
 
-def train_word_vectors(texts: DataFrame, width: int = 32, window: int = 2, min_count: int = 3, seed: int = 0) -> DataFrame:
+def train_word_vectors(
+    texts: DataFrame, width: int = 32, window: int = 2, min_count: int = 3, seed: int = 0
+) -> DataFrame:
     """An encoder vocabulary, ``token``, ``token_id`` and ``vector``, for the words of the column ``text``.
 
     Words that are used among the same neighbours get vectors with a high cosine. Ids follow frequency, after the
@@ -36,7 +39,8 @@ def train_word_vectors(texts: DataFrame, width: int = 32, window: int = 2, min_c
     counts = sentences.select(F.explode("words").alias("token")).groupBy("token").count()
     vocabulary = materialize(counts.where(F.col("count") >= min_count))
     profiles = number_rows(_context_profiles(sentences, vocabulary, window), [F.desc("count"), "token"])
-    basis = _principal_contexts(profiles.select("profile"), min(CONTEXT_WORDS, vocabulary.count()), width, seed)
+    contexts = min(CONTEXT_WORDS, vocabulary.count())
+    basis = _principal_contexts(profiles.select("profile", "count"), contexts, width, seed)
 
     @F.arrow_udf("array<float>")
     def projected(rows: pa.Array) -> pa.Array:
@@ -50,29 +54,43 @@ def train_word_vectors(texts: DataFrame, width: int = 32, window: int = 2, min_c
     return texts.sparkSession.createDataFrame(marks).unionByName(learned)
 
 
+def _neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
+    """How often each ``token`` has each ``neighbour`` within the window. Both directions are counted as one."""
+    following = F.array(*[F.get("words", F.col("place") + offset) for offset in range(1, window + 1)])
+    counts = (
+        sentences.select("words", F.posexplode("words").alias("place", "word"))
+        .select("word", F.explode(following).alias("next"))
+        .dropna()
+        .groupBy(F.least("word", "next").alias("low"), F.greatest("word", "next").alias("high"))
+        .count()
+        .where(F.col("low") != F.col("high"))
+    )
+    directions = F.stack(F.lit(2), "low", "high", "high", "low").alias("token", "neighbour")
+    return counts.select(directions, F.col("count").alias("together"))
+
+
 def _context_profiles(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
     """Add to each word its ``profile``: the context words that it attracts, at most ``CONTEXT_WORDS`` entries."""
+
+    def information(met: Column) -> Column:
+        value = F.log(met["together"] / F.col("total") / met["chance"])
+        return F.struct(met["context"].alias("context"), value.alias("value"))
+
     contexts = top(vocabulary, [F.desc("count"), "token"], CONTEXT_WORDS).select(
-        F.col("token").alias("neighbour"), (F.col("rank") - 1).alias("context"), F.pow("count", CONTEXT_SMOOTHING).alias("mass")
+        F.col("token").alias("neighbour"),
+        (F.col("rank") - 1).alias("context"),
+        F.pow("count", CONTEXT_SMOOTHING).alias("mass"),
     )
     contexts = contexts.withColumn("chance", F.col("mass") / contexts.agg(F.sum("mass")).scalar())
-    offsets = [offset for offset in range(-window, window + 1) if offset]
-    neighbours = F.array(*[F.get("words", F.col("place") + offset) for offset in offsets])
     rows = (
-        sentences.select("words", F.posexplode("words").alias("place", "token"))
-        .select("token", F.explode(neighbours).alias("neighbour"))
+        _neighbour_counts(sentences, window)
         .join(F.broadcast(contexts), "neighbour")
-        .groupBy("token", "context", "chance")
-        .agg(F.count("*").alias("together"))
         .groupBy("token")
         .agg(F.collect_list(F.struct("context", "chance", "together")).alias("met"), F.sum("together").alias("total"))
     )
-    information = F.transform(
-        "met",
-        lambda met: F.struct(met["context"].alias("context"), F.log(met["together"] / F.col("total") / met["chance"]).alias("value")),
-    )
-    profile = F.sort_array(F.filter(information, lambda entry: entry["value"] > 0))
-    return vocabulary.join(rows.select("token", profile.alias("profile")), "token").where(F.size("profile") > 0)
+    profile = F.sort_array(F.filter(F.transform("met", information), lambda entry: entry["value"] > 0))
+    profiles = rows.select("token", evaluated_once(profile).alias("profile")).where(F.size("profile") > 0)
+    return vocabulary.join(profiles, "token")
 
 
 def _entries(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,8 +100,14 @@ def _entries(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _gram_product(basis: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
+    """A batch's part of ``P.T @ P @ basis``, where each profile weighs as the square root of its word's count.
+
+    Unweighted, the many rare names would claim the basis for themselves, the more so the more text there is.
+    """
     rows, columns, values = _entries(batch["profile"])
-    return [sparse_product(columns, rows, values, len(basis), sparse_product(rows, columns, values, len(batch), basis))]
+    weights = np.sqrt(batch["count"].to_numpy()) / np.bincount(rows, values**2)
+    projected = sparse_product(rows, columns, values, len(batch), basis) * weights[:, None]
+    return [sparse_product(columns, rows, values, len(basis), projected)]
 
 
 def _principal_contexts(profiles: DataFrame, contexts: int, width: int, seed: int) -> np.ndarray:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.dates import utc_day
-from newslens.functions.text import entities, entity_words
+from newslens.functions.text import Extractor, entities, entity_words
 from newslens.operators.graphs import group_pagerank
 from newslens.operators.headlines import distinct_texts
 from newslens.operators.ranking import top, top_per_group
@@ -15,9 +15,9 @@ from newslens.sources.workspace import materialize
 BLOCK_SIZE = 128
 
 
-def entity_word_counts(headlines: DataFrame) -> DataFrame:
+def entity_word_counts(headlines: DataFrame, extract: Extractor = entities) -> DataFrame:
     """``word`` and ``count`` of the words inside entities. On a stream these are running totals."""
-    return headlines.select(F.explode(entity_words("text")).alias("word")).groupBy("word").count()
+    return headlines.select(F.explode(entity_words("text", extract)).alias("word")).groupBy("word").count()
 
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:

@@ -58,6 +58,13 @@ def running_entity_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.final_counts(topic.read())
 
 
+def tagged_entity_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running word count with a trained tagger, in which sentence starts and Title Case do not count as names."""
+    topic, model = table_path(data_dir, "news_messages"), f"{work_folder(spark, 'tagger')}/model"
+    language.train_tagger(spark, topic, model)
+    return records.final_counts(enrich.count_words(spark, topic, *inputs.fresh_run(spark, "words"), model).read())
+
+
 def backfill_corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word totals after the corpus was fed in on top of the live ones, and how much of each it added."""
     live, corpus = table_path(data_dir, "news_messages"), table_path(data_dir, "corpus_shards")

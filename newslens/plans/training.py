@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import evaluated_once
 from newslens.jobs import training
 from newslens.models import evaluation
-from newslens.models.classifier import FALLBACK_CATEGORY, supplied_classifiers
+from newslens.models.classifier import supplied_classifiers
 from newslens.models.encoder import WordTable
+from newslens.models.labelling import FALLBACK_CATEGORY
 from newslens.operators import datasets
 from newslens.plans import inputs
 from newslens.sources.tables import read_table, table_path

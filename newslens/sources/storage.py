@@ -80,16 +80,21 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small document, such as a model's settings."""
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by ``write_json``."""
-    files, location = _resolve(spark, path)
-    with closing(files.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+    """Read a small document."""
+    return json.loads(read_bytes(spark, path))
 
 
 @contextmanager

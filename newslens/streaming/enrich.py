@@ -1,11 +1,18 @@
-"""The jobs between the two topics: they label headlines and count the words inside their entities."""
+"""The jobs between the two topics: they label headlines and count the words inside their entities.
+
+Entities are runs of capitalised words, unless a job is given the location of a trained ``tagger``.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.payloads import count_json, headline_json
-from newslens.functions.text import is_blank
-from newslens.models.classifier import label_headlines, load_classifiers
+from newslens.functions.text import Extractor, entities, is_blank
+from newslens.models.labelling import label_headlines, load_classifiers
+from newslens.models.lexicon import LexiconTagger
+from newslens.models.tagger import tagged_entities
 from newslens.models.versions import load_latest
 from newslens.operators.corpus import headline_pool
 from newslens.operators.entities import entity_word_counts
@@ -22,14 +29,16 @@ def stream_headlines(spark: SparkSession, topic: str, run: StreamRun, spread: bo
     return decode_messages(HeadlineTopic(spark, topic).stream(run.batch_limit, spread))
 
 
-def enrich(spark: SparkSession, topic: str, models: str, output: str, run: StreamRun) -> ProcessedTopic:
+def enrich(
+    spark: SparkSession, topic: str, models: str, output: str, run: StreamRun, tagger: str | None = None
+) -> ProcessedTopic:
     """The main job: publish every headline with its three labels, and the new total of every word that changed.
 
     Labelling is stateless; the only state is one count per word.
     """
-    classifiers = load_classifiers(spark, models)
     headlines = stream_headlines(spark, topic, run)
-    return _publish(multiplex(label_headlines(headlines, classifiers), entity_word_counts(headlines)), output, run)
+    labelled = label_headlines(headlines, load_classifiers(spark, models))
+    return _publish(multiplex(labelled, entity_word_counts(headlines, _extractor(spark, tagger))), output, run)
 
 
 def label(spark: SparkSession, topic: str, models: str, output: str, run: StreamRun) -> ProcessedTopic:
@@ -38,9 +47,11 @@ def label(spark: SparkSession, topic: str, models: str, output: str, run: Stream
     return _publish(labelled.select("message_id", headline_json().alias("payload")), output, run)
 
 
-def count_words(spark: SparkSession, topic: str, output: str, run: StreamRun) -> ProcessedTopic:
+def count_words(
+    spark: SparkSession, topic: str, output: str, run: StreamRun, tagger: str | None = None
+) -> ProcessedTopic:
     """Keep running totals of the words inside entities, and publish those that each batch changes."""
-    return _count_words(topic, Backlog(spark, f"{run.checkpoint}/backlog"), output, run)
+    return _count_words(topic, Backlog(spark, f"{run.checkpoint}/backlog"), output, run, tagger)
 
 
 def backfill_words(
@@ -51,6 +62,7 @@ def backfill_words(
     run: StreamRun,
     batch_size: int = DEFAULT_BATCH_SIZE,
     name: str = "corpus",
+    tagger: str | None = None,
 ) -> ProcessedTopic:
     """Resume a stopped word count, and add a stored corpus's headings and titles to its totals.
 
@@ -58,7 +70,7 @@ def backfill_words(
     """
     backlog = Backlog(spark, f"{run.checkpoint}/backlog", batch_size)
     backlog.add(headline_pool(read_corpus(spark, corpus)), name)
-    return _count_words(topic, backlog, output, run)
+    return _count_words(topic, backlog, output, run, tagger)
 
 
 def label_sentiment(spark: SparkSession, topic: str, models: str, output: str, run: StreamRun) -> DataFrame:
@@ -68,19 +80,27 @@ def label_sentiment(spark: SparkSession, topic: str, models: str, output: str, r
     one in, save it as the next version and restart the job.
     """
     version, model = load_latest(spark, models)
-    labelled = stream_headlines(spark, topic, run).select(
+    labelled = model.with_prediction(stream_headlines(spark, topic, run)).select(
         "message_id",
         F.lit(version).alias("model_version"),
-        F.when(~is_blank("text"), model.predict("text")).alias("sentiment"),
+        F.when(~is_blank("text"), F.col("prediction")).alias("sentiment"),
     )
     run.to_sink(labelled, "parquet", path=output)
     return spark.read.schema(labelled.schema).parquet(output)
 
 
-def _count_words(topic: str, backlog: Backlog, output: str, run: StreamRun) -> ProcessedTopic:
+def _count_words(topic: str, backlog: Backlog, output: str, run: StreamRun, tagger: str | None) -> ProcessedTopic:
     """A checkpoint cannot gain a source later, so the count reads its backlog from the start, even while empty."""
     texts = stream_headlines(backlog.spark, topic, run).select("text").union(backlog.stream())
-    return _publish(entity_word_counts(texts).select(count_json().alias("payload")), output, run)
+    counts = entity_word_counts(texts, _extractor(backlog.spark, tagger))
+    return _publish(counts.select(count_json().alias("payload")), output, run)
+
+
+def _extractor(spark: SparkSession, tagger: str | None) -> Extractor:
+    if tagger is None:
+        return entities
+    trained = LexiconTagger.load(spark, tagger)
+    return partial(tagged_entities, load_tagger=lambda: trained)
 
 
 def _publish(records: DataFrame, location: str, run: StreamRun) -> ProcessedTopic:

@@ -4,6 +4,7 @@ import random
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.ml import Pipeline
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import words
 from newslens.jobs import language
-from newslens.models import contextual, evaluation, kmeans, naive_bayes, neighbours, tagger
+from newslens.models import evaluation, kmeans, naive_bayes, neighbours, networks, tagger
 from newslens.models.classifier import TextClassifier
 from newslens.models.encoder import with_embedding
 from newslens.models.subwords import Subwords
@@ -100,8 +101,9 @@ def test_subword_batches_equal_brute_force(spark, any_tables):
 
 def test_a_word_over_the_length_limit_is_unknown(spark, odd_tables):
     subwords = Subwords.collect(read_table(spark, odd_tables, "encoder_vocab"))
-    assert subwords.cut("s" * 100) == ["s", *["##s"] * 99]
-    assert subwords.cut("s" * 101 + " CÓRVO\x1f") == ["[UNK]", "corv", "##o", "[UNK]"]
+    cut = subwords.cut(pa.array(["s" * 100, None, "s" * 101 + " CÓRVO\x1f"]))
+    pieces = [subwords.pieces.take(places.values).to_pylist() for places in cut]
+    assert pieces == [["s", *["##s"] * 99], [], ["[UNK]", "corv", "##o", "[UNK]"]]
 
 
 def test_a_long_text_is_encoded_whole_passage_by_passage(spark, odd_tables):
@@ -111,7 +113,7 @@ def test_a_long_text_is_encoded_whole_passage_by_passage(spark, odd_tables):
 
     subwords = Subwords.collect(read_table(spark, odd_tables, "encoder_vocab"))
     texts = frame(spark, "id string, text string", [("long", "Alba meets Corvo, Dune"), ("short", "wins"), ("none", None), ("blank", " ")])
-    encoded = contextual.contextual_embeddings(texts.coalesce(1), "id", subwords, load_encoder, batch_size=2, max_length=6)
+    encoded = networks.contextual_embeddings(texts.coalesce(1), "id", subwords, load_encoder, max_length=6)
     pieces = zip(["alba", "meets", "corv", "##o", ",", "[UNK]"], [[1, 6], [2, 6], [3, 6], [4, 6], [1, 4], [2, 4]])
     assert_rows(encoded, [("short", 1, "wins", [1, 3]), *[("long", place, *piece) for place, piece in enumerate(pieces, 1)]])
 
@@ -228,5 +230,6 @@ def test_the_trained_tagger_is_not_misled_by_sentence_starts_or_title_case(spark
 
 def test_any_iob_tagger_can_be_supplied(spark):
     tags = ["B-PERSON", "I-PERSON", "B-PERSON", "O", "I-GPE", "B-DATE"]
-    tagged = tagger.tag_entities(frame(spark, "text string", [("ada brill ben in corvo today",)]), lambda: lambda tokens: tags)
+    texts = frame(spark, "text string", [("ada brill ben in corvo today",)])
+    tagged = tagger.tag_entities(texts, lambda: tagger.per_sentence(lambda tokens: tags))
     assert_rows(tagged.drop("text"), [(["ada brill", "ben", "corvo"], ["ada brill", "ben"], ["corvo"], [])])
