@@ -95,7 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             if parameter.annotation is StreamRun:
                 _add_stream_options(command)
@@ -111,7 +112,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         presence = {"required": True}
     else:
         presence = {"default": parameter.default, "help": "default: %(default)s"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **presence, **_OPTION_TYPES.get(parameter.annotation, {}))
+    flag = f"--{parameter.name.replace('_', '-')}"
+    command.add_argument(flag, **presence, **_OPTION_TYPES.get(parameter.annotation, {}))
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:

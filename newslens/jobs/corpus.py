@@ -14,7 +14,9 @@ from newslens.sources.upserts import UpsertTable
 from newslens.sources.workspace import save_table
 
 
-def merge_and_clean(spark: SparkSession, shards: list[str], output: str, cutoff: date = operators.DEFAULT_CUTOFF) -> DataFrame:
+def merge_and_clean(
+    spark: SparkSession, shards: list[str], output: str, cutoff: date = operators.DEFAULT_CUTOFF
+) -> DataFrame:
     """Append CSV backup files by column name into ``output/merged``, then write ``output/clean`` as CSV.
 
     The merged corpus is Parquet, because multi-line CSV cannot be split among tasks and should be parsed only once.
@@ -27,7 +29,7 @@ def merge_and_clean(spark: SparkSession, shards: list[str], output: str, cutoff:
 
 def export_for_training(spark: SparkSession, corpus: str, output: str) -> DataFrame:
     """Write a corpus as the pipe-separated CSV that training and replay read, and return it as read back."""
-    rows = read_corpus(spark, corpus).drop(*operators.SAVED_INDEX_COLUMNS)
+    rows = read_corpus(spark, corpus, spread=True).drop(*operators.SAVED_INDEX_COLUMNS)
     write_csv(rows, output, PIPE)
     return read_csv(spark, output, rows.schema, PIPE)
 
@@ -54,6 +56,7 @@ def load_shards(spark: SparkSession, shards: str, output: str, loads: int = 3) -
     ranges = lines.groupBy(step).agg(F.min("shard_id"), F.max("shard_id"), F.bit_xor(F.xxhash64("row_id")))
     for _, first, last, checksum in sorted(ranges.collect()):
         rows, name = lines.where(F.col("shard_id").between(first, last)), f"{first}-{last}-{checksum % 2**64:x}"
-        storage.write_once(spark, f"{output}/set_aside/load={name}", rows.where(~is_filled("title", "url")).write.parquet)
+        nameless = rows.where(~is_filled("title", "url"))
+        storage.write_once(spark, f"{output}/set_aside/load={name}", nameless.write.parquet)
         table.upsert(operators.article_versions(rows), name)
     return table

@@ -5,11 +5,10 @@ A model's folder appears only once it is complete, and holds ``training_log.json
 
 import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +19,9 @@ from newslens.models.encoder import WordTable
 from newslens.models.labelling import FALLBACK_CATEGORY
 from newslens.models.softmax import Epoch, train_head
 from newslens.models.subwords import MAX_INPUT_LENGTH
+from newslens.operators import datasets
 from newslens.operators.corpus import DEFAULT_CUTOFF, clean
-from newslens.operators.datasets import TEST, TRAIN, as_examples, class_balance, drop_missing, group_folds, train_test_split
+from newslens.operators.datasets import TEST, TRAIN, as_examples, drop_missing, train_test_split
 from newslens.operators.skew import salted_join
 from newslens.session import run_together
 from newslens.sources import storage
@@ -56,11 +56,11 @@ def train_classifier(examples: DataFrame, folder: str) -> Training:
     tested = usable.where(F.col("split") == TEST)
 
     def report(model: TextClassifier) -> list[dict]:
-        rows = evaluation.classification_report(tested.withColumn("prediction", model.predict("text")))
-        return _records(rows, "kind", "label")
+        return _records(evaluation.classification_report(model.with_prediction(tested)), "kind", "label")
 
     fit = partial(naive_bayes.fit, usable.where(F.col("split") == TRAIN))
-    model, balance = run_together(spark, [fit, partial(_records, class_balance(usable, "split"), "split", "rank")])
+    count_classes = partial(_records, datasets.class_balance(usable, "split"), "split", "rank")
+    model, balance = run_together(spark, [fit, count_classes])
     with storage.drafted(spark, folder) as draft:
         model.save(spark, draft)
         reloaded = TextClassifier.load(spark, draft)
@@ -101,16 +101,15 @@ def train_category(spark: SparkSession, train: str, test: str, encoder: str, mod
     examples = materialize(train_rows.unionByName(test_rows, allowMissingColumns=True))
     vocabulary = WordTable.collect(read_parquet(spark, encoder, SCHEMAS["encoder_vocab"]))
     history = train_category_head(examples, vocabulary, f"{model.rstrip('/')}-epochs", epochs, MAX_INPUT_LENGTH)
-    weights = np.array(history[-1].weights)
-    head = TextClassifier.on_encoder(vocabulary, history[-1].labels, weights[:, :-1], weights[:, -1], max_tokens=MAX_INPUT_LENGTH)
+    row_counts = dict(examples.groupBy("split").count().collect())
     with storage.drafted(spark, model) as draft:
-        head.save(spark, draft)
-        _write_log(spark, draft, {"rows": dict(examples.groupBy("split").count().collect()), "epochs": learning_curve(history)})
+        history[-1].as_classifier(vocabulary, MAX_INPUT_LENGTH).save(spark, draft)
+        _write_log(spark, draft, {"rows": row_counts, "epochs": [epoch.figures() for epoch in history]})
 
     saved = TextClassifier.load(spark, model)
-    label_id = F.nullif(F.array_position(F.lit(saved.labels), F.col("label")), F.lit(0)) - 1
+    label_id = (F.nullif(F.array_position(F.lit(saved.labels), F.col("label")), F.lit(0)) - 1).cast("int")
     prediction = F.when(is_blank("text"), FALLBACK_CATEGORY).otherwise(saved.predict("text"))
-    return examples.where(F.col("split") == TEST).withColumns({"label_id": label_id.cast("int"), "prediction": prediction})
+    return examples.where(F.col("split") == TEST).withColumns({"label_id": label_id, "prediction": prediction})
 
 
 def train_category_head(
@@ -129,11 +128,6 @@ def train_category_head(
     return train_head(features.dropna(), [row["label"] for row in classes], encoder.vectors.shape[1], epochs, folder)
 
 
-def learning_curve(history: list[Epoch]) -> list[dict]:
-    """The figures of each epoch, without its weights."""
-    return [{name: value for name, value in asdict(epoch).items() if name not in ("labels", "weights")} for epoch in history]
-
-
 def pages_to_bias_model(spark: SparkSession, pages: str, output: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Go from fetched story pages to a saved bias model, and return the usable cards with its predictions.
 
@@ -157,8 +151,9 @@ def pages_to_bias_model(spark: SparkSession, pages: str, output: str, cutoff: da
 
 def validate_on_unseen_outlets(corpus: DataFrame, folds: int = 5) -> tuple[DataFrame, list[dict]]:
     """Predict each row's rating with a model that never saw its outlet; return the rows and each fold's accuracy."""
-    usable = drop_missing(as_examples(corpus, "bias_rating", "heading", keep=["row_id", "source"]), ["label", "text", "source"])
-    examples = salted_join(usable, materialize(group_folds(usable, "source", folds)), ["source"])
+    rated = as_examples(corpus, "bias_rating", "heading", keep=["row_id", "source"])
+    usable = drop_missing(rated, ["label", "text", "source"])
+    examples = salted_join(usable, materialize(datasets.group_folds(usable, "source", folds)), ["source"])
     predictions = materialize(naive_bayes.cross_predict(examples, folds).drop("text"))
     per_fold = _records(evaluation.accuracy(predictions, "fold"), "fold")
     log.info("accuracy on unseen outlets, per fold: %s", json.dumps(per_fold))

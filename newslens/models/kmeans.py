@@ -23,12 +23,12 @@ _DISTANCES_AT_ONCE = 2**22
 
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
-    """For each vector, the numbers of its ``n`` nearest centres, nearest first."""
+    """For each vector, the numbers of its ``n`` nearest centres."""
     half_norms = (centres**2).sum(axis=1) / 2
     ranked = []
     for chunk in np.array_split(vectors, 1 + len(vectors) * len(centres) // _DISTANCES_AT_ONCE):
         remoteness = half_norms - chunk @ centres.T
-        ranked.append(remoteness.argmin(axis=1)[:, None] if n == 1 else remoteness.argsort(axis=1)[:, :n])
+        ranked.append(remoteness.argmin(axis=1)[:, None] if n == 1 else remoteness.argpartition(n - 1, axis=1)[:, :n])
     return np.concatenate(ranked)
 
 
@@ -45,8 +45,12 @@ def centres_of_sample(sample: np.ndarray, k: int, seed: int = 0) -> np.ndarray:
     chosen, gaps = [sample[0]], np.full(len(sample), np.inf)
     while len(chosen) < k and (gaps := np.minimum(gaps, ((sample - chosen[-1]) ** 2).sum(axis=1))).any():
         chosen.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
-    centres = np.array(chosen)
-    for _ in range(SAMPLE_PASSES):
+    return refine(np.array(chosen), sample, SAMPLE_PASSES)
+
+
+def refine(centres: np.ndarray, sample: np.ndarray, passes: int) -> np.ndarray:
+    """Move each centre, a few times over, to the mean of the sample's vectors that are nearest to it."""
+    for _ in range(passes):
         centres = _means(*_totals(sample, nearest_centres(sample, centres)[:, 0], len(centres)), sample)
     return centres
 

@@ -1,11 +1,11 @@
 """Nearest neighbours by cosine between two large sets of ``text`` and ``embedding``.
 
-The targets are divided into cells around k-means centres, and a query is compared only with the targets of its
-nearest cells. How many cells that takes is measured, not guessed: a sample of the queries is answered exactly.
+The N targets are divided into about sqrt(N) cells, and a query is compared only with the targets of its nearest
+cells. How many cells that takes is measured, not guessed: a sample of the queries is answered exactly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from newslens.functions.ratings import side
 from newslens.models.arrays import to_lists, to_matrix, unit_rows
-from newslens.models.encoder import with_embedding
-from newslens.models.kmeans import centres_of_sample, nearest_centres, sample_vectors
+from newslens.models.encoder import MAX_TABLE_NUMBERS, with_embedding
+from newslens.models.kmeans import nearest_centres, refine, sample_vectors
 from newslens.session import run_together
 from newslens.sources.workspace import materialize
 
-MAX_CELLS = 4096
+# The centres are sampled targets. Up to this many are also refined by k-means on a larger sample.
+MAX_REFINED_CELLS = 4096
 SAMPLE_PER_CELL = 32
+REFINING_PASSES = 10
 TRIAL_QUERIES = 500
 # A crowded cell is cut into tiles of about this many queries by this many targets, each its own group.
 TILE_ROWS = 20_000
 
 _QUERIES_AT_ONCE = 256
+_ROUNDING = 1e-9
 _MATCH_SCHEMA = "text string, match string, similarity double"
 
 
@@ -50,18 +53,17 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, slack: float = 0.
     For about ``recall`` of the queries no target is more than ``slack`` closer. Both inputs are read several
     times, so they should be stored tables.
     """
-    cells = min(MAX_CELLS, math.isqrt(targets.count()))
-    trial = queries.orderBy(F.xxhash64("text")).limit(TRIAL_QUERIES).select("embedding").toArrow()
-    if not cells or not len(trial):
+    trial = queries.orderBy(F.xxhash64("text")).limit(TRIAL_QUERIES).select("embedding")
+    trial, target_count = unit_rows(to_matrix(trial.toArrow()["embedding"])), targets.count()
+    if not target_count or not len(trial):
         return queries.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    centres = centres_of_sample(unit_rows(sample_vectors(targets, cells * SAMPLE_PER_CELL)), cells)
+    centres = _centres(targets, min(math.isqrt(target_count), MAX_TABLE_NUMBERS // trial.shape[1]))
     # Targets with one vector are interchangeable, so one of them stands for all.
     distinct = targets.groupBy("embedding").agg(F.min("text").alias("text"))
     indexed = materialize(distinct.withColumn("cell", _cells(centres, np.arange(len(centres)), 1)[0]))
     target_tiles = _tiles_per_cell(indexed, len(centres))
     occupied = np.flatnonzero(target_tiles)
-    needed = _cells_needed(indexed, unit_rows(to_matrix(trial["embedding"])), centres, occupied, slack)
-    probes = int(np.quantile(needed, recall, method="higher"))
+    probes = int(np.quantile(_cells_needed(indexed, trial, centres, occupied, slack), recall, method="higher"))
 
     routed = materialize(queries.select("text", "embedding", _cells(centres, occupied, probes).alias("cell")))
     routed = routed.withColumn("cell", F.explode("cell"))
@@ -74,6 +76,13 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, slack: float = 0.
     return best.select("text", "best.match", "best.similarity")
 
 
+def _centres(targets: DataFrame, cells: int) -> np.ndarray:
+    if cells > MAX_REFINED_CELLS:
+        return unit_rows(sample_vectors(targets, cells))
+    sample = unit_rows(sample_vectors(targets, cells * SAMPLE_PER_CELL))
+    return refine(sample[:cells], sample, REFINING_PASSES)
+
+
 def _cells(centres: np.ndarray, among: np.ndarray, n: int) -> Column:
     """The ``n`` cells out of ``among`` that are nearest to each row's embedding."""
 
@@ -84,24 +93,32 @@ def _cells(centres: np.ndarray, among: np.ndarray, n: int) -> Column:
     return nearest_cells("embedding")
 
 
-def _cells_needed(indexed: DataFrame, trial: np.ndarray, centres: np.ndarray, occupied: np.ndarray, slack: float) -> np.ndarray:
-    """For each trial query, how many of its nearest cells hold a target within ``slack`` of its very best."""
+def _cells_needed(
+    indexed: DataFrame, trial: np.ndarray, centres: np.ndarray, occupied: np.ndarray, slack: float
+) -> list[int]:
+    """For each trial query, how many of its nearest cells it takes to meet a target within ``slack`` of its best."""
+
+    def nearness(cells: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        return centres[cells] @ asked.T - (centres[cells] ** 2).sum(axis=1, keepdims=True) / 2
+
+    def nearness_if_good(vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        return np.where(vectors @ trial.T >= best - slack, nearness(cells, trial), -np.inf)
 
-    def best_per_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(centres), len(trial)), -np.inf)
+    best = _greatest_over_targets(indexed, lambda vectors, _: vectors @ trial.T)
+    enough = _greatest_over_targets(indexed, nearness_if_good)
+    return [(nearness(occupied, query[None]) >= least - _ROUNDING).sum() for query, least in zip(trial, enough)]
+
+
+def _greatest_over_targets(indexed: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The column maxima of a targets x trial queries matrix, which ``measure`` computes from vectors and cells."""
+
+    def batch_maxima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, vectors = batch["cell"].to_numpy(), unit_rows(to_matrix(batch["embedding"]))
-            for cell in np.unique(own):
-                best[cell] = np.maximum(best[cell], (vectors[own == cell] @ trial.T).max(axis=0))
-        cell, query = np.nonzero(np.isfinite(best) & (best >= best.max(axis=0) - slack))
-        yield pa.record_batch({"query": query, "cell": cell, "similarity": best[cell, query]})
-
-    found = indexed.select("cell", "embedding").mapInArrow(best_per_cell, "query bigint, cell bigint, similarity double")
-    query, cell, similarity = found.groupBy("query", "cell").max("similarity").toArrow().columns
-    best = np.full((len(trial), len(centres)), -np.inf)
-    best[query.to_numpy(), cell.to_numpy()] = similarity.to_numpy()
-    in_probe_order = np.take_along_axis(best, occupied[nearest_centres(trial, centres[occupied], len(occupied))], 1)
-    return (in_probe_order >= best.max(axis=1, keepdims=True) - slack).argmax(axis=1) + 1
+            values = measure(unit_rows(to_matrix(batch["embedding"])), batch["cell"].to_numpy()).max(axis=0)
+            yield pa.record_batch({"query": np.arange(len(values)), "value": values})
+
+    maxima = indexed.select("cell", "embedding").mapInArrow(batch_maxima, "query bigint, value double")
+    return maxima.groupBy("query").max("value").toArrow().sort_by("query")[1].to_numpy()
 
 
 def _tiles_per_cell(rows: DataFrame, cells: int) -> np.ndarray:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.models.arrays import sum_over_batches, to_matrix
+from newslens.models.classifier import TextClassifier
+from newslens.models.encoder import WordTable
 from newslens.operators.datasets import TRAIN
 from newslens.sources import storage
 
@@ -35,6 +37,15 @@ class Epoch:
     labels: list[str]
     weights: list[list[float]]
 
+    def figures(self) -> dict:
+        """This epoch's point on the learning curve."""
+        return {name: value for name, value in vars(self).items() if name not in ("labels", "weights")}
+
+    def as_classifier(self, encoder: WordTable, max_tokens: int | None = None) -> TextClassifier:
+        """The head joined to the encoder whose vectors it was trained on."""
+        weights = np.array(self.weights)
+        return TextClassifier.on_encoder(encoder, self.labels, weights[:, :-1], weights[:, -1], max_tokens=max_tokens)
+
 
 def train_head(features: DataFrame, labels: list[str], width: int, epochs: int, folder: str) -> list[Epoch]:
     """Train on rows of ``split``, ``label`` and ``embedding``; return every epoch from 0, the untrained head.

@@ -28,7 +28,7 @@ MARKS = (PAD, UNKNOWN, START, END)
 
 
 def train_word_vectors(
-    texts: DataFrame, width: int = 32, window: int = 2, min_count: int = 3, seed: int = 0
+    texts: DataFrame, width: int = 32, window: int = 5, min_count: int = 3, seed: int = 0
 ) -> DataFrame:
     """An encoder vocabulary, ``token``, ``token_id`` and ``vector``, for the words of the column ``text``.
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newslens.functions.columns import empty_as_null, evaluated_once, is_filled
 from newslens.functions.dates import parse_mixed_date
@@ -54,7 +55,7 @@ def drop_false_center(shards: DataFrame) -> DataFrame:
 def article_versions(shards: DataFrame) -> DataFrame:
     """The rows that name a story and an article, in the columns of ``ARTICLE_SCHEMA``."""
     named = shards.where(is_filled("title", "url")).withColumn("first_shard_id", F.col("shard_id"))
-    return named.select("title", "url", "row_id", "heading", "source", "text", "bias_rating", "first_shard_id", "shard_id")
+    return named.select(StructType.fromDDL(ARTICLE_SCHEMA).names)
 
 
 def current_articles(versions: DataFrame) -> DataFrame:
@@ -62,6 +63,12 @@ def current_articles(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["title", "url"], ["shard_id", "row_id"], first_shard_id=F.min("first_shard_id"))
 
 
+def date_audit(shards: DataFrame) -> DataFrame:
+    """Each distinct ``date_text`` with its number of ``articles`` and the ``date`` it is read as, null if none."""
+    written = shards.groupBy("date_text").agg(F.count("*").alias("articles"))
+    return written.withColumn("date", parse_mixed_date("date_text"))
+
+
 def shard_audit(shards: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Per shard: how many rows cleaning keeps, why it drops the others, and how many urls came in earlier shards."""
     day = F.col("day")

@@ -65,7 +65,8 @@ def marker_words(corpus: DataFrame, k: int = 20) -> DataFrame:
     ranked = top_per_group(counts, ["bias_rating"], [odds.desc(), "word"], k)
     sizes = pairs.groupBy("bias_rating").agg(F.count("*").alias("size"))
     lift = odds * (sizes.agg(F.sum("size")).scalar() - F.col("size") + 2) / (F.col("size") + 2)
-    return ranked.join(sizes, "bias_rating").select("bias_rating", "rank", "word", "inside", "outside", lift.alias("lift"))
+    lifted = ranked.join(sizes, "bias_rating").withColumn("lift", lift)
+    return lifted.select("bias_rating", "rank", "word", "inside", "outside", "lift")
 
 
 def story_threads(shards: DataFrame) -> DataFrame:
@@ -103,10 +104,11 @@ def propagate_leans(headlines: DataFrame, leans: DataFrame, steps: int = 10) ->
     Returns ``source``, ``rated`` and ``lean`` for every publisher that shares a headline with another.
     """
     published = headlines.where(is_publisher("source") & F.col("text").isNotNull())
-    # A digest stands for the text, so that long headlines are not carried through every step.
-    carried = materialize(published.select(F.col("source").alias("node"), F.sha2("text", 256).alias("item")).distinct())
-    shared = carried.groupBy("item").count().where(F.col("count") > 1)
-    links = materialize(salted_join(carried, shared, ["item"], "left_semi"))
+    carried = materialize(published.select(F.col("source").alias("node"), "text").distinct())
+    shared = carried.groupBy("text").count().where(F.col("count") > 1)
+    # A number stands for the text, so that long headlines are not carried through every step.
+    items = materialize(shared.select("text", F.monotonically_increasing_id().alias("item")))
+    links = materialize(salted_join(carried, items, ["text"]).drop("text"))
     known = leans.select(F.col("source").alias("node"), F.col("lean").alias("value"))
     estimates = propagate_means(links, known, steps).withColumnRenamed("value", "estimate")
     publishers = links.select("node").distinct().join(known, "node", "left").join(estimates, "node", "left")

@@ -47,7 +47,9 @@ def source_bias_profile(headlines: DataFrame) -> DataFrame:
         *[F.count_if(rating == name).alias(column) for name, column in columns.items()],
         F.avg(lean(rating)).alias("lean"),
     )
-    by_frequency = [F.struct((-F.col(column)).alias("n"), F.lit(name).alias("name")) for name, column in columns.items()]
+    by_frequency = [
+        F.struct((-F.col(column)).alias("n"), F.lit(name).alias("name")) for name, column in columns.items()
+    ]
     return profile.withColumn("main_rating", F.least(*by_frequency)["name"])
 
 

@@ -30,7 +30,9 @@ def drop_missing(rows: DataFrame, columns: Sequence[str] = ("label", "text")) ->
     return rows.where(is_filled(*columns))
 
 
-def train_test_split(rows: DataFrame, keys: Sequence[str], train_share: float = 0.9, seed: int = SPLIT_SEED) -> DataFrame:
+def train_test_split(
+    rows: DataFrame, keys: Sequence[str], train_share: float = 0.9, seed: int = SPLIT_SEED
+) -> DataFrame:
     """Add ``split``: each key falls into ``train`` with chance ``train_share``, else into ``test``. No shuffle."""
     in_train = F.pmod(_draw(seed, keys), _DRAWS) < train_share * _DRAWS
     return rows.withColumn("split", F.when(in_train, TRAIN).otherwise(TEST))
@@ -66,7 +68,7 @@ def label_dictionary(examples: DataFrame) -> DataFrame:
 
 
 def encode_labels(examples: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``label_id``, null for a label outside the dictionary. Spark broadcasts a stored dictionary if it is small."""
+    """Add ``label_id``, null for a label outside the dictionary. Spark broadcasts a small stored dictionary."""
     return examples.join(dictionary, "label", "left")
 
 

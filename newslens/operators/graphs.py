@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from newslens.operators.skew import Salting, salted_join
 from newslens.sources.workspace import materialize
 
-STEPS_PER_TABLE = 8
+# Adaptive execution plans all remaining steps anew after each shuffle, so long chains cost more than they save.
+STEPS_PER_TABLE = 4
 # Four numbers for each of this many nodes make a broadcast of about 100 MB.
 MAX_BROADCAST_NODES = 1_000_000
 
@@ -87,9 +88,11 @@ def group_pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float =
     strengths = listed.groupBy("member").agg(F.sum(F.col("weight") * F.col("others")).alias("strength"))
     nodes = materialize(strengths.withColumn("node", F.monotonically_increasing_id()))
     memberships = materialize(salted_join(listed, nodes, ["member"]).select("group", "weight", "node"))
-    node_count = nodes.count()
+    node_count, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
+    # In an undirected graph the scores are roughly in proportion to the strengths.
+    start = nodes.withColumn("share", (1 - damping) / F.col("strength") + damping / F.lit(mean_strength))
     with _joined_to(memberships, node_count) as with_state:
-        scores = _iterate_pagerank(with_state, nodes, damping, tolerance).select("node", "score")
+        scores = _iterate_pagerank(with_state, start, damping, tolerance).select("node", "score")
     return nodes.join(scores, "node").select("member", "strength", (F.col("score") / node_count).alias("score"))
 
 
@@ -111,7 +114,7 @@ def _joined_to(memberships: DataFrame, node_count: int) -> Iterator[Callable[[Da
 
 
 def _iterate_pagerank(
-    with_state: Callable[[DataFrame], DataFrame], nodes: DataFrame, damping: float, tolerance: float
+    with_state: Callable[[DataFrame], DataFrame], start: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
     """Scores with a mean of 1. What is iterated is ``share``, a node's score per unit of strength.
 
@@ -127,7 +130,7 @@ def _iterate_pagerank(
         F.max("share").alias("previous"),
         F.max("previous").alias("earlier"),
     ]
-    state = nodes.withColumns({"share": 1 / F.col("strength"), "previous": 1 / F.col("strength")})
+    state = start.withColumn("previous", F.col("share"))
     error = math.inf
     while error >= tolerance:
         # The error shrinks by a known factor per step, which tells how many are still needed.
@@ -164,7 +167,10 @@ def propagate_means(links: DataFrame, known: DataFrame, steps: int) -> DataFrame
     open_links = valued.where(F.col("value").isNull()).drop("value")
     # What the known nodes give an item never changes, so only the links of the other nodes are iterated.
     anchors = materialize(
-        valued.dropna(subset="value").groupBy("item").agg(F.sum("value").alias("value"), F.count("*").alias("nodes"))
+        valued.groupBy("item")
+        .agg(F.sum("value").alias("value"), F.count("value").alias("nodes"), F.count("*").alias("links"))
+        .where(F.col("nodes").between(1, F.col("links") - 1))
+        .drop("links")
     )
     by_node, by_item = Salting.of(open_links, ["node"]), Salting.of(open_links, ["item"])
     estimates = known.limit(0)

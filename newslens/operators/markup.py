@@ -7,6 +7,8 @@ Reading pages is the whole cost of the corpus jobs. Tags are therefore cut by on
 import html
 import re
 from collections.abc import Collection, Iterator
+from itertools import islice
+from typing import NamedTuple
 
 # HTML's elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -37,78 +39,94 @@ _ESCAPE = re.compile(r"&#?\w+;")
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-class Element:
-    """An element with its children. A search that finds nothing gives an empty element."""
+class _Page:
+    """A page as parallel lists with one place per piece of markup.
 
-    __slots__ = ("tag", "attributes", "children")
+    ``texts`` holds the text before each piece. A start tag has its name in ``tags``, and in ``ends`` the place
+    where its element ends.
+    """
 
-    def __init__(self, tag: str = "", attributes: str = ""):
-        self.tag = tag
-        self.attributes = attributes
-        self.children: list[Element | str] = []
+    def __init__(self, source: str):
+        self.texts, _, is_end, names, self.attributes, is_whole = zip(*_PIECE.findall(source))
+        self.tags: list[str | None] = [None] * len(names)
+        self.ends = [len(names)] * len(names)
+        self._open: list[int] = []
+        for place, tag in enumerate(map(str.lower, names)):
+            if is_whole[place] and is_end[place]:
+                self._close(place, (tag,))
+            elif is_whole[place]:
+                self._start(place, tag)
+
+    def _start(self, place: int, tag: str) -> None:
+        if tag in IMPLIED_ENDS:
+            self._close(place, *IMPLIED_ENDS[tag])
+        self.tags[place] = tag
+        if tag in VOID_TAGS:
+            self.ends[place] = place
+        else:
+            self._open.append(place)
+
+    def _close(self, place: int, tags: Collection[str], barriers: Collection[str] = ()) -> None:
+        """End the innermost open element with one of the tags, and all within it."""
+        for start in reversed(self._open):
+            if self.tags[start] in tags:
+                while self.ends[start] != place:
+                    self.ends[self._open.pop()] = place
+                return
+            if self.tags[start] in barriers:
+                return
+
+
+class Element(NamedTuple):
+    """The stretch of a page that an element covers. A search that finds nothing gives an empty element."""
+
+    page: _Page
+    start: int = 0
+    end: int = 0
+    tag: str = ""
+    attributes: str = ""
 
     def get(self, attribute: str) -> str | None:
         """An attribute's decoded value, or None if the element lacks it."""
-        for name, *values in _ATTRIBUTE.findall(self.attributes):
-            if name.lower() == attribute:
-                return _ESCAPE.sub(lambda escape: _decode(escape[0]), "".join(values))
-        return None
+        return _attribute(self.attributes, attribute)
 
     def all(self, name: str) -> Iterator["Element"]:
         """The descendants with a tag (``"h1"``) or class (``".card"``), in document order."""
-        elements = (node for node in self._descendants() if isinstance(node, Element))
-        if not name.startswith("."):
-            return (element for element in elements if element.tag == name)
-        name = name[1:]
-        return (e for e in elements if name in e.attributes and name in (e.get("class") or "").split())
-
-    def first(self, name: str) -> "Element":
-        """The first descendant with a tag or class."""
-        return next(self.all(name), None) or Element()
+        tags, attributes = self.page.tags, self.page.attributes
+        inside = range(self.start + 1, self.end)
+        if name.startswith("."):
+            name = name[1:]
+            found = (at for at in inside if name in attributes[at] and tags[at] and name in _classes(attributes[at]))
+        else:
+            found = (at for at in inside if tags[at] == name)
+        for at in found:
+            yield Element(self.page, at, self.page.ends[at], tags[at], attributes[at])
+
+    def first(self, name: str, skip: int = 0) -> "Element":
+        """The first descendant with a tag or class, after skipping some."""
+        return next(islice(self.all(name), skip, None), None) or Element(self.page)
 
     def text(self) -> str | None:
         """The shown text, decoded, with white space collapsed and trimmed; None if there is none."""
-        shown = "".join(_decode(node) for node in self._descendants() if isinstance(node, str))
+        shown = "".join(map(_decode, self.page.texts[self.start + 1 : self.end + 1]))
         return _WHITE_SPACE.sub(" ", shown).strip(" ") or None
 
-    def _descendants(self) -> Iterator["Element | str"]:
-        pending = self.children[::-1]
-        while pending:
-            node = pending.pop()
-            yield node
-            if isinstance(node, Element):
-                pending += node.children[::-1]
 
-
-def parse_html(page: str | None) -> Element:
+def parse_html(source: str | None) -> Element:
     """A page without its comments, scripts and styles. Unclosed elements end with it; half a tag is dropped."""
-    path = [Element()]
-    for text, _, is_end, tag, attributes, is_whole in _PIECE.findall(page or ""):
-        if text:
-            path[-1].children.append(text)
-        if not is_whole:
-            continue
-        tag = tag.lower()
-        if is_end:
-            _close(path, (tag,))
-            continue
-        if tag in IMPLIED_ENDS:
-            _close(path, *IMPLIED_ENDS[tag])
-        element = Element(tag, attributes)
-        path[-1].children.append(element)
-        if tag not in VOID_TAGS:
-            path.append(element)
-    return path[0]
-
-
-def _close(path: list[Element], tags: Collection[str], barriers: Collection[str] = ()) -> None:
-    """End the innermost open element with one of the tags, and all within it."""
-    for depth in range(len(path) - 1, 0, -1):
-        if path[depth].tag in tags:
-            del path[depth:]
-            return
-        if path[depth].tag in barriers:
-            return
+    page = _Page(source or "")
+    return Element(page, -1, len(page.tags))
+
+
+def _attribute(attributes: str, wanted: str) -> str | None:
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return _ESCAPE.sub(lambda escape: _decode(escape[0]), "".join(values))
+    return None
+
+
+def _classes(attributes: str) -> list[str]:
+    return (_attribute(attributes, "class") or "").split()
 
 
 def _decode(text: str) -> str:

@@ -19,6 +19,7 @@ from newslens.functions.dates import parse_mixed_date
 from newslens.functions.ratings import bias_from_image
 from newslens.functions.urls import page_number, without_fragment, without_query
 from newslens.operators.markup import Element, parse_html
+from newslens.sources.workspace import materialize
 
 _STORY = (
     "struct<title: string, date: string, tags: array<string>, "
@@ -60,14 +61,17 @@ def _read_last_page_link(page: Element, url: str) -> str | None:
     return page.first(".pager-last").first("a").get("href")
 
 
+def _read_listing(page: Element, url: str) -> dict:
+    return {"last_link": _read_last_page_link(page, url), "stories": len(_read_story_links(page, url))}
+
+
 def _read_card(card: Element, url: str) -> dict:
-    article_link, rating_link, *_ = *islice(card.all("a"), 2), Element(), Element()
     return {
-        "url": _target(article_link, url),
+        "url": _target(card.first("a"), url),
         "heading": card.first(".news-title").text(),
         "source": card.first(".source-area").first("span").text(),
         "text": card.first(".news-body").first(".body-contents").text(),
-        "image": rating_link.first("img").get("src"),
+        "image": card.first("a", skip=1).first("img").get("src"),
     }
 
 
@@ -93,30 +97,34 @@ def story_links(listings: DataFrame) -> DataFrame:
 
 def listing_page_urls(listings: DataFrame, first_page: int = 2) -> DataFrame:
     """For each story list, the pages from ``first_page`` to the greatest last page that any fetch announced."""
-    last_page = page_number(_extract(_read_last_page_link, "string"))
+    return _planned_pages(listings.withColumn("last_link", _extract(_read_last_page_link, "string")), first_page)
+
+
+def missed_listing_pages(listings: DataFrame, first_page: int = 2) -> DataFrame:
+    """Those of ``listing_page_urls`` that were never fetched with a story link on them."""
+    read = listings.withColumn("read", _extract(_read_listing, "struct<last_link: string, stories: int>"))
+    fetches = materialize(read.select("url", "read.*"))
+    done = fetches.where(F.col("stories") > 0).select(without_query("url"), page_number("url"))
+    page = ["listing", "page_no"]
+    return _planned_pages(fetches, first_page).join(done.toDF(*page).distinct(), page, "left_anti")
+
+
+def _planned_pages(fetches: DataFrame, first_page: int) -> DataFrame:
     lists = (
-        listings.select(without_query("url").alias("listing"), last_page.alias("last"))
-        .groupBy("listing")
-        .agg(F.max("last").cast("bigint").alias("last"))
+        fetches.groupBy(without_query("url").alias("listing"))
+        .agg(F.max(page_number("last_link")).cast("bigint").alias("last"))
         .where(F.col("last") >= first_page)
     )
     # A very long list is enumerated in stretches, so that no array and no task has to hold all of it.
     stretches = lists.withColumn("start", F.explode(F.sequence(F.lit(first_page), "last", F.lit(_PAGES_PER_TASK))))
     numbers = F.sequence("start", F.least("last", F.col("start") + _PAGES_PER_TASK - 1)).cast("array<int>")
     return (
-        stretches.repartition(listings.sparkSession.sparkContext.defaultParallelism, "listing", "start")
+        stretches.repartition(fetches.sparkSession.sparkContext.defaultParallelism, "listing", "start")
         .select("listing", F.explode(numbers).alias("page_no"))
         .withColumn("url", F.concat("listing", F.lit("?page="), "page_no"))
     )
 
 
-def missed_listing_pages(listings: DataFrame, first_page: int = 2) -> DataFrame:
-    """Those of ``listing_page_urls`` that were never fetched with a story link on them."""
-    read = listings.where(F.size(_extract(_read_story_links, "array<string>")) > 0)
-    done = read.select(without_query("url").alias("listing"), page_number("url").alias("page_no")).distinct()
-    return listing_page_urls(listings, first_page).join(done, ["listing", "page_no"], "left_anti")
-
-
 def story_headers(stories: DataFrame) -> DataFrame:
     """Each fetch's story ``title``, parsed ``date`` and ``tags``."""
     return _with_story(stories, "card", max_cards=0).select(
@@ -146,7 +154,9 @@ def story_cards(stories: DataFrame, card_class: str = "card", max_cards: int | N
 def crawl_frontier(links: DataFrame, stories: DataFrame) -> DataFrame:
     """The listed stories without a successful fetch. Addresses are compared without query and fragment."""
     address = without_query(without_fragment("url")).alias("url")
-    listed = links.groupBy(address).agg(F.count("*").alias("times_listed"), F.min("fetched_at").alias("first_listed_at"))
+    listed = links.groupBy(address).agg(
+        F.count("*").alias("times_listed"), F.min("fetched_at").alias("first_listed_at")
+    )
     tried = stories.groupBy(address).agg(F.count("*").alias("failed_fetches"), F.count("html").alias("successes"))
     remaining = listed.join(tried, "url", "left").fillna(0, ["failed_fetches", "successes"]).where("successes = 0")
     return remaining.select("url", "failed_fetches", "times_listed", "first_listed_at")

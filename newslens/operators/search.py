@@ -46,12 +46,15 @@ def search(headlines: DataFrame, queries: Sequence[str], k: int = 20) -> DataFra
 
 def _tokenize(spark: SparkSession, queries: Sequence[str]) -> dict[str, list[str]]:
     """Each query's distinct terms, cut by the very expression that cuts the headings."""
-    return dict(zip(queries, spark.range(0, 1, 1, 1).select([F.array_distinct(words(F.lit(q))) for q in queries]).first()))
+    terms = [F.array_distinct(words(F.lit(query))) for query in queries]
+    return dict(zip(queries, spark.range(1, numPartitions=1).select(terms).first()))
 
 
 def _term_frequencies(headlines: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per distinct heading. The heading itself is kept only if it holds one of the terms."""
     cut = headlines.select("heading").dropna().distinct().withColumn("words", words("heading"))
     frequencies = F.array(*[F.size("words") - F.size(F.array_remove("words", term)) for term in terms])
-    counted = cut.select("heading", F.size("words").alias("length"), frequencies.cast("array<int>").alias("frequencies"))
+    counted = cut.select(
+        "heading", F.size("words").alias("length"), frequencies.cast("array<int>").alias("frequencies")
+    )
     return counted.withColumn("heading", F.when(F.array_max("frequencies") > 0, F.col("heading")))

@@ -72,7 +72,8 @@ def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_false_center_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus without the left-rated cards that an early crawl filed a second time as center."""
-    repaired = corpus_jobs.repair(spark, table_path(data_dir, "corpus_shards"), f"{work_folder(spark, 'repair')}/corpus")
+    output = f"{work_folder(spark, 'repair')}/corpus"
+    repaired = corpus_jobs.repair(spark, table_path(data_dir, "corpus_shards"), output)
     return repaired.select("row_id", "url", "heading", "bias_rating")
 
 
@@ -86,6 +87,11 @@ def corpus_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.shard_audit(_shards(spark, data_dir))
 
 
+def parse_mixed_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date as the backup files write it, how cleaning reads it, and in how many rows: shows formats it misses."""
+    return corpus.date_audit(_shards(spark, data_dir))
+
+
 def story_coverage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many left, center and right outlets cover each story, and which side, if any, ignores it."""
     return coverage.story_balance(_shards(spark, data_dir))

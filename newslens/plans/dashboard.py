@@ -53,7 +53,9 @@ def entity_tone_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.entity_tone_by_side(inputs.labelled_headlines(spark, data_dir))
 
 
-def headline_search(spark: SparkSession, data_dir: str, queries: Sequence[str] = SAVED_SEARCHES, k: int = 20) -> DataFrame:
+def headline_search(
+    spark: SparkSession, data_dir: str, queries: Sequence[str] = SAVED_SEARCHES, k: int = 20
+) -> DataFrame:
     """The ``k`` headlines that best match each keyword query."""
     return search.search(inputs.labelled_headlines(spark, data_dir), queries, k)
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.jobs.training import train_classifier
+from newslens.models.labelling import label_headlines, load_classifiers
 from newslens.operators import records
 from newslens.operators.datasets import train_test_split
+from newslens.operators.entities import entity_word_counts
 from newslens.plans import inputs
 from newslens.session import run_together
 from newslens.sources.tables import table_path
@@ -17,9 +19,11 @@ from newslens.streaming import enrich, index
 
 def enrich_news_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three models, run the main job, and return every labelled headline and each word's final count."""
-    examples = inputs.examples_by_task(spark, data_dir)
-    examples["bias"] = train_test_split(examples["bias"], ["row_id"])
-    examples["sentiment"] = train_test_split(examples["sentiment"], ["example_id"])
+    examples = {
+        "sentiment": train_test_split(inputs.examples(spark, data_dir, "sentiment"), ["example_id"]),
+        "category": inputs.examples(spark, data_dir, "category"),
+        "bias": train_test_split(inputs.examples(spark, data_dir, "bias"), ["row_id"]),
+    }
     models = work_folder(spark, "models")
     run_together(spark, [partial(train_classifier, rows, f"{models}/{task}") for task, rows in examples.items()])
 
@@ -37,6 +41,13 @@ def label_stream_with_supplied_models(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def multiplex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's JSON for the whole stored history in one batch, to refill a processed topic without a stream."""
+    headlines = inputs.headlines(spark, data_dir)
+    labelled = label_headlines(headlines, load_classifiers(spark, data_dir))
+    return records.multiplex(labelled, entity_word_counts(headlines)).toDF("value")
+
+
 def index_processed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index built from the processed topic: one typed record per message, undecodable ones marked as such."""
     stored = index.index_records(spark, table_path(data_dir, "processed_messages"), *inputs.fresh_run(spark, "index"))

@@ -85,4 +85,5 @@ def stream_sliding_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_entity_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words with about 0.2% or more of all entity words, tracked over the stream in fixed memory."""
     _, run = inputs.fresh_run(spark, "frequent")
-    return monitor.track_frequent_words(spark, table_path(data_dir, "news_messages"), run).frequent(spark, FREQUENT_SHARE)
+    summary = monitor.track_frequent_words(spark, table_path(data_dir, "news_messages"), run)
+    return summary.frequent(spark, FREQUENT_SHARE)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newslens.functions.urls import hostname
 from newslens.jobs import history
 from newslens.operators import feeds, headlines, sketches
 from newslens.plans import inputs
@@ -37,6 +38,11 @@ def feed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_articles(_responses(spark, data_dir))
 
 
+def valid_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's articles that have a link and a title and were not withdrawn, each with its publisher host."""
+    return feeds.valid_articles(feed_page_scan(spark, data_dir)).withColumn("source", hostname("url"))
+
+
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid headline that feed and forum offered, keyed by host, before the collector removes repeats."""
     return feeds.merge_feeds(_responses(spark, data_dir), read_table(spark, data_dir, "forum_posts"))
@@ -55,7 +61,7 @@ def feed_poll_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher, how many seconds its articles take from publication to collection."""
-    return feeds.delay_percentiles(feeds.valid_articles(feeds.feed_articles(_responses(spark, data_dir))))
+    return feeds.delay_percentiles(valid_articles(spark, data_dir))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +110,8 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publisher's bursts of activity, which end at a silence of over 30 minutes."""
-    return panels.keep_sessions(spark, table_path(data_dir, "news_messages"), *inputs.fresh_run(spark, "sessions")).read()
+    topic = table_path(data_dir, "news_messages")
+    return panels.keep_sessions(spark, topic, *inputs.fresh_run(spark, "sessions")).read()
 
 
 def stream_forum_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,13 @@ from newslens.sources.tables import read_table
 from newslens.sources.workspace import work_folder
 from newslens.streaming.runner import StreamRun
 
+# By task: the table of examples, its label and text columns, and the column that decides a row's split.
+_EXAMPLES = {
+    "sentiment": ("sentiment_examples", "sentiment", "text", "example_id"),
+    "category": ("category_examples", "label", "text", "split"),
+    "bias": ("corpus_shards", "bias_rating", "heading", "row_id"),
+}
+
 
 def headlines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The headline history as ``message_id``, ``sent_at``, ``source`` and ``text``."""
@@ -25,13 +32,10 @@ def word_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_records(decode_records(read_table(spark, data_dir, "processed_messages", spread=True)))
 
 
-def examples_by_task(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Each classifier's examples as ``label`` and ``text``, with their id or their given split."""
-    return {
-        "bias": as_examples(read_table(spark, data_dir, "corpus_shards"), "bias_rating", "heading", ["row_id"]),
-        "sentiment": as_examples(read_table(spark, data_dir, "sentiment_examples"), "sentiment", "text", ["example_id"]),
-        "category": as_examples(read_table(spark, data_dir, "category_examples"), "label", "text", ["split"]),
-    }
+def examples(spark: SparkSession, data_dir: str, task: str, spread: bool = True) -> DataFrame:
+    """A classifier's examples as ``label`` and ``text``, with their id or their given split."""
+    table, label, text, kept = _EXAMPLES[task]
+    return as_examples(read_table(spark, data_dir, table, spread), label, text, [kept])
 
 
 def fresh_run(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:

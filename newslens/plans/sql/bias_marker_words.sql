@@ -1,8 +1,10 @@
 WITH pairs AS (
-    SELECT *, count(*) OVER (PARTITION BY bias_rating) AS n, count(*) OVER () - count(*) OVER (PARTITION BY bias_rating) AS m
+    SELECT *, count(*) OVER (PARTITION BY bias_rating) AS n,
+           count(*) OVER () - count(*) OVER (PARTITION BY bias_rating) AS m
     FROM (SELECT DISTINCT heading, bias_rating FROM corpus_shards WHERE heading <> '' AND bias_rating <> '')
 ), counts AS (
-    SELECT bias_rating, word, n, m, count(*) AS inside, (sum(count(*)) OVER (PARTITION BY word) - count(*))::BIGINT AS outside
+    SELECT bias_rating, word, n, m, count(*) AS inside,
+           (sum(count(*)) OVER (PARTITION BY word) - count(*))::BIGINT AS outside
     FROM (SELECT *, unnest(list_distinct(regexp_extract_all(lower(heading), '[\p{L}\p{M}\p{N}]+'))) AS word FROM pairs)
     GROUP BY bias_rating, word, n, m
 )

@@ -1,5 +1,6 @@
 SELECT entity, count(*) FILTER (score < 0) AS left_headlines, count(*) FILTER (score > 0) AS right_headlines,
-       avg(tone) FILTER (score < 0) AS left_tone, avg(tone) FILTER (score > 0) AS right_tone, left_tone - right_tone AS gap
+       avg(tone) FILTER (score < 0) AS left_tone, avg(tone) FILTER (score > 0) AS right_tone,
+       left_tone - right_tone AS gap
 FROM (
     SELECT score, tone,
            unnest(list_distinct(regexp_extract_all(heading, '\p{Lu}[\p{L}\p{N}]*( \p{Lu}[\p{L}\p{N}]*)*'))) AS entity

@@ -1,5 +1,8 @@
 WITH firsts AS (
-    SELECT first(poll_id ORDER BY fetched_at, response_id) AS poll_id FROM listed_articles WHERE is_valid GROUP BY source, title
+    SELECT first(poll_id ORDER BY fetched_at, response_id) AS poll_id
+    FROM listed_articles
+    WHERE is_valid
+    GROUP BY source, title
 )
 SELECT poll_id,
        count(*) AS responses,

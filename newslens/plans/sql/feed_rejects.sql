@@ -1,5 +1,6 @@
 SELECT response_id, 0 AS position,
-       CASE WHEN page IS NULL THEN 'unreadable' WHEN (page ->> 'status') = 'error' THEN 'error' ELSE 'no_list' END AS reason
+       CASE WHEN page IS NULL THEN 'unreadable'
+            WHEN (page ->> 'status') = 'error' THEN 'error' ELSE 'no_list' END AS reason
 FROM feed_pages
 WHERE (page ->> 'articles') IS NULL
 UNION ALL

@@ -4,7 +4,8 @@ WITH headings AS (
     WHERE heading IS NOT NULL
 ), postings AS (
     SELECT heading, term, size, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
-    FROM (SELECT heading, len(terms) / (SELECT avg(len(terms)) FROM headings) AS size, unnest(terms) AS term FROM headings)
+    FROM (SELECT heading, len(terms) / (SELECT avg(len(terms)) FROM headings) AS size, unnest(terms) AS term
+          FROM headings)
     GROUP BY heading, term, size
 ), scores AS (
     SELECT query, heading,

@@ -1,4 +1,5 @@
 SELECT message_id, source, text, sent_at
 FROM messages
 WHERE text IS NOT NULL
-QUALIFY coalesce(sent_at - lag(sent_at) OVER (PARTITION BY source, text ORDER BY sent_at, message_id) > INTERVAL 24 HOURS, true)
+WINDOW copies AS (PARTITION BY source, text ORDER BY sent_at, message_id)
+QUALIFY coalesce(sent_at - lag(sent_at) OVER copies > INTERVAL 24 HOURS, true)

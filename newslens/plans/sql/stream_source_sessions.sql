@@ -4,5 +4,6 @@ WITH gaps AS (
     WHERE source IS NOT NULL
 )
 SELECT source, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS messages
-FROM (SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTES) OVER (PARTITION BY source ORDER BY sent_at) AS session FROM gaps)
+FROM (SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTES) OVER (PARTITION BY source ORDER BY sent_at) AS session
+      FROM gaps)
 GROUP BY source, session

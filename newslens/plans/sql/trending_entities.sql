@@ -9,6 +9,7 @@ WITH daily AS (
     LEFT JOIN daily AS earlier ON earlier.entity = today.entity AND today.day - earlier.day BETWEEN 1 AND 7
     GROUP BY today.day, today.entity, today.mentions
 )
-SELECT day, (row_number() OVER (PARTITION BY day ORDER BY lift DESC, entity))::INT AS rank, entity, mentions, prior, lift
+SELECT day, (row_number() OVER (PARTITION BY day ORDER BY lift DESC, entity))::INT AS rank,
+       entity, mentions, prior, lift
 FROM compared
 QUALIFY rank <= 10

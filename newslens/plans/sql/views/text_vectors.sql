@@ -6,7 +6,8 @@ FROM (
         SELECT text, lower(unnest(regexp_extract_all(text, '[\p{L}\p{M}\p{N}]+'))) AS token
         FROM (SELECT text FROM examples UNION SELECT text FROM messages UNION SELECT title FROM collected)
     )
-    JOIN (SELECT token, unnest(vector) AS number, generate_subscripts(vector, 1) AS place FROM encoder_vocab) USING (token)
+    JOIN (SELECT token, unnest(vector) AS number, generate_subscripts(vector, 1) AS place FROM encoder_vocab)
+        USING (token)
     GROUP BY text, place
 )
 GROUP BY text

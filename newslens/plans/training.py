@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import evaluated_once
 from newslens.jobs import training
 from newslens.models import evaluation
-from newslens.models.classifier import supplied_classifiers
+from newslens.models.classifier import TASKS, supplied_classifiers
 from newslens.models.encoder import WordTable
 from newslens.models.labelling import FALLBACK_CATEGORY
 from newslens.operators import datasets
@@ -21,7 +21,7 @@ from newslens.sources.workspace import save_table, work_folder
 def _judged_by_supplied_model(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     """``label`` and ``prediction`` of those labelled examples of a task in which the encoder knows a word."""
     prediction = supplied_classifiers(spark, data_dir)[task].predict("text")
-    examples = datasets.drop_missing(inputs.examples_by_task(spark, data_dir)[task])
+    examples = datasets.drop_missing(inputs.examples(spark, data_dir, task))
     return examples.select("label", evaluated_once(prediction).alias("prediction")).dropna()
 
 
@@ -32,9 +32,11 @@ def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and class counts of every training and test dataset, ranked with the commonest label first."""
-    examples = inputs.examples_by_task(spark, data_dir)
     names = {"bias": F.lit("bias"), "sentiment": F.lit("sentiment"), "category": F.concat(F.lit("category_"), "split")}
-    named = [examples[task].select(name.alias("dataset"), "label", "text") for task, name in names.items()]
+    named = [
+        inputs.examples(spark, data_dir, task, spread=False).select(name.alias("dataset"), "label", "text")
+        for task, name in names.items()
+    ]
     return datasets.class_balance(datasets.drop_missing(reduce(DataFrame.union, named)), "dataset")
 
 
@@ -71,7 +73,7 @@ def pages_to_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_model_unseen_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated heading as predicted by a model that never saw its outlet, to tell bias from an outlet's style."""
-    predictions, _ = training.validate_on_unseen_outlets(read_table(spark, data_dir, "corpus_shards"))
+    predictions, _ = training.validate_on_unseen_outlets(read_table(spark, data_dir, "corpus_shards", spread=True))
     return predictions.select("row_id", "source", "label", "fold", "prediction")
 
 
@@ -79,9 +81,9 @@ def category_head_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category head's learning curve: train loss and test accuracy before training and after each of 3 epochs."""
     encoder = WordTable.collect(read_table(spark, data_dir, "encoder_vocab"))
     examples = read_table(spark, data_dir, "category_examples", spread=True)
-    curve = training.learning_curve(training.train_category_head(examples, encoder, work_folder(spark, "epochs")))
+    history = training.train_category_head(examples, encoder, work_folder(spark, "epochs"))
     schema = "epoch int, train_rows bigint, test_rows bigint, train_loss double, test_accuracy double"
-    return spark.createDataFrame(pa.Table.from_pylist(curve), schema)
+    return spark.createDataFrame(pa.Table.from_pylist([epoch.figures() for epoch in history]), schema)
 
 
 def batch_score_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +105,11 @@ def bias_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplied_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of each ready-made model, beside that of always guessing the commonest label."""
-    models, examples = supplied_classifiers(spark, data_dir), inputs.examples_by_task(spark, data_dir)
+    models = supplied_classifiers(spark, data_dir)
+    examples = {task: datasets.drop_missing(inputs.examples(spark, data_dir, task)) for task in TASKS}
     examples["category"] = examples["category"].where(F.col("split") == datasets.TEST)
     judged = [
-        datasets.drop_missing(rows).select(F.lit(task).alias("task"), "label", models[task].predict("text").alias("prediction"))
+        models[task].with_prediction(rows).select(F.lit(task).alias("task"), "label", "prediction")
         for task, rows in examples.items()
     ]
     return evaluation.accuracy(reduce(DataFrame.union, judged), "task")

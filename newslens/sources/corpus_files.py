@@ -9,13 +9,13 @@ from newslens.sources.text_files import read_csv_by_name
 CORPUS_COLUMNS = ("url", "date", "title", "tags", "heading", "source", "text", "bias_rating")
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """A Parquet table with the lines of the crawl's backup files."""
-    return read_parquet(spark, path, SCHEMAS["corpus_shards"])
+    return read_parquet(spark, path, SCHEMAS["corpus_shards"], spread)
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """A corpus with unparsed dates: from a table of backup lines if ``path`` ends in ``.parquet``, else from CSV."""
     if path.rstrip("/").endswith(".parquet"):
-        return read_shards(spark, path).withColumnRenamed("date_text", "date").select("row_id", *CORPUS_COLUMNS)
+        return read_shards(spark, path, spread).withColumnRenamed("date_text", "date").select("row_id", *CORPUS_COLUMNS)
     return read_csv_by_name(spark, [path])

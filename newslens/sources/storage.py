@@ -4,10 +4,12 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from itertools import islice
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, name: str) -> JavaClass:
@@ -63,12 +65,23 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def read_head(spark: SparkSession, uri: str, size: int) -> str:
-    """The first ``size`` bytes of a UTF-8 file, compressed or not, that is named as by ``DataFrame.inputFiles``."""
-    settings = spark._jsc.hadoopConfiguration()
-    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
-    raw = location.getFileSystem(settings).open(location)
-    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(location)
+def input_files(rows: DataFrame) -> list[str]:
+    """The sorted paths of the files that a DataFrame reads."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
+def row_group_sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
+    """The stored sizes in bytes of a Parquet file's first ``limit`` row groups, from its footer."""
+    files, location = _resolve(spark, path)
+    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(files.getConf(), location)) as reader:
+        return [group.getCompressedSize() for group in islice(reader.getRowGroups(), limit)]
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> str:
+    """The first ``size`` bytes of a UTF-8 file, compressed or not."""
+    files, location = _resolve(spark, path)
+    raw = files.open(location)
+    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf()).getCodec(location)
     with closing(codec.createInputStream(raw) if codec else raw) as stream:
         return bytes(stream.readNBytes(size)).decode("utf-8-sig", errors="replace")
 

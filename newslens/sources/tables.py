@@ -23,9 +23,8 @@ SCHEMAS = {
     "supplied_models": "task string, label string, weights array<float>, intercept double",
 }
 
-# Below the first size a task is not worth starting; from the second on, Spark's own file splits fill a core.
+# With less to read, a task is not worth starting.
 _MIN_BYTES_PER_TASK = 64 * 1024
-_SPLIT_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,20 +32,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _spread(rows: DataFrame, path: str, files: int) -> DataFrame:
-    """Deal a small table in few files out to the idle cores. A large table is never shuffled for this."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if files >= cores or not storage.exists(rows.sparkSession, path):
+def _spread(rows: DataFrame, files: list[str]) -> DataFrame:
+    """Deal a table out to all cores if its scan would leave most of them idle, as a row group is read by one task.
+
+    The first file stands for all. A table with enough row groups, as every large one has, is never shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) <= cores // 2:
         return rows
-    size = storage.size_in_bytes(rows.sparkSession, path)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > files and size < cores * _SPLIT_BYTES_PER_CORE else rows
+    sizes = storage.row_group_sizes(spark, files[0], limit=cores) * len(files)
+    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if 0 < len(sizes) <= tasks // 2 else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
     """Read a file or folder. Ask for ``spread`` when each row takes much work, as parsing does."""
     rows = spark.read.schema(schema).parquet(path)
-    return _spread(rows, path, len(rows.inputFiles())) if spread else rows
+    return _spread(rows, storage.input_files(rows)) if spread else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -66,4 +69,4 @@ def stream_parquet(
     # A file stream takes a folder or a pattern, so a single file is named by a pattern with one alternative.
     folder, slash, name = storage.escape_glob(path).rpartition("/")
     rows = reader.parquet(f"{folder}{slash}{{{name}}}")
-    return _spread(rows, path, files=1) if spread else rows
+    return _spread(rows, [path]) if spread else rows

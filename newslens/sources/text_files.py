@@ -6,7 +6,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +59,12 @@ def read_csv_by_name(spark: SparkSession, paths: Sequence[str], sep: str = COMMA
     Spark would force the first file's header on all of them. Here only the first line of each file is looked at
     beforehand, and the files are read in one scan per distinct header, however many there are.
     """
-    files = sorted(spark.read.option("recursiveFileLookup", "true").text(list(paths)).inputFiles())
+    files = storage.input_files(spark.read.option("recursiveFileLookup", "true").text(list(paths)))
     by_header = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, names in zip(files, pool.map(lambda file: _column_names(spark, file, sep), files)):
             if names:
-                by_header[names].append(storage.escape_glob(unquote(file)))
+                by_header[names].append(storage.escape_glob(file))
     if not by_header:
         raise FileNotFoundError(f"no CSV file with a header in {list(paths)}")
     scans = [
@@ -86,8 +85,9 @@ def _line_end(spark: SparkSession, path: str | list[str]) -> str | None:
 
     Left to itself, Spark takes the first line break for the record end even if it lies inside a quoted field.
     """
-    files = sorted(spark.read.text(path).inputFiles())
-    return None if files and _ENDS_IN_CARRIAGE_RETURN.match(storage.read_head(spark, files[0], _RECORD_BYTES)) else "\n"
+    files = storage.input_files(spark.read.text(path))
+    head = storage.read_head(spark, files[0], _RECORD_BYTES) if files else ""
+    return None if _ENDS_IN_CARRIAGE_RETURN.match(head) else "\n"
 
 
 def write_link_list(links: DataFrame, path: str) -> None:

@@ -1,12 +1,13 @@
 """The two message topics: plain headlines going in, JSON records coming out.
 
 A location is ``kafka://host:port[,host:port]/topic`` or the path of a Parquet file or folder that stands for the
-topic. A folder takes every batch exactly once. Kafka takes it at least once, and needs Spark's Kafka connector.
+topic. A folder takes every batch exactly once. Kafka takes it at least once, and needs Spark's Kafka connector,
+whose options may follow the topic, as in ``?startingOffsets=latest&kafka.security.protocol=SSL``.
 """
 
 import logging
 from abc import ABC, abstractmethod
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ log = logging.getLogger(__name__)
 _OFFSET_BITS = 47
 
 
-def kafka_address(location: str) -> tuple[str, str] | None:
-    """The brokers and the topic name of a ``kafka://`` location; None for a path."""
+def kafka_address(location: str) -> tuple[str, dict[str, str]] | None:
+    """The topic name and the connector options of a ``kafka://`` location; None for a path."""
     parts = urlsplit(location)
     if parts.scheme != "kafka":
         return None
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return parts.netloc, name
+    return name, {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
 
 def _kafka_message_id() -> Column:
@@ -82,7 +83,7 @@ class Topic(ABC):
         """Follow the topic from its start, taking at most ``batch_limit`` files or Kafka offsets per batch."""
         if self._kafka:
             limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
-            return self.from_kafka(self.spark.readStream.load(format="kafka", **self._subscription(), **limit))
+            return self.from_kafka(self.spark.readStream.load(format="kafka", **(self._subscription() | limit)))
         partitioned = f"{self.schema}, batch string"
         return stream_parquet(self.spark, self.location, partitioned, batch_limit, spread).drop("batch")
 
@@ -91,8 +92,8 @@ class Topic(ABC):
         counter = Observation()
         messages = self.encode(rows, batch).observe(counter, F.count("*").alias("messages"))
         if self._kafka:
-            brokers, name = self._kafka
-            self.to_kafka(messages).write.option("kafka.bootstrap.servers", brokers).save(format="kafka", topic=name)
+            name, options = self._kafka
+            self.to_kafka(messages).write.save(format="kafka", mode="append", topic=name, **options)
         elif not append_batch(messages, self.location, batch):
             return False
         self.sent += counter.get["messages"]
@@ -100,8 +101,8 @@ class Topic(ABC):
         return True
 
     def _subscription(self) -> dict[str, str]:
-        brokers, name = self._kafka
-        return {"kafka.bootstrap.servers": brokers, "subscribe": name, "startingOffsets": "earliest"}
+        name, options = self._kafka
+        return {"subscribe": name, "startingOffsets": "earliest", **options}
 
 
 class HeadlineTopic(Topic):
@@ -111,7 +112,7 @@ class HeadlineTopic(Topic):
 
     def read_as_text(self) -> DataFrame:
         """The ``key`` and ``value`` of every message published so far, decoded."""
-        return self.read().select(F.col("msg_key").cast("string").alias("key"), F.col("msg_value").cast("string").alias("value"))
+        return self.to_kafka(self.read()).select(F.col("key").cast("string"), F.col("value").cast("string"))
 
     @staticmethod
     def from_kafka(records: DataFrame) -> DataFrame:

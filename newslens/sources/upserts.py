@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.sources import storage
 
+# What reading one more load costs apart from its rows, as Spark reckons it for a file.
+_OPEN_COST_BYTES = 4 * 2**20
+_TOLERATED_READ_COST = 1.25
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -14,9 +18,9 @@ class UpsertTable:
 
     ``merge`` reduces any rows of the table's schema to one current row per key, and must not care how they are
     ordered or grouped. A load writes only its own merged rows, so it costs what it changes, not what the table
-    holds; reading merges the loads. After ``compact_after`` loads they are folded into the base of a new
-    generation. Nothing is overwritten, so a failed load leaves the table as it was. Only the last generation is
-    read: earlier ones may be expired by a retention rule.
+    holds; reading merges the loads. Once there are ``compact_after`` of them and they add a quarter to the cost of
+    reading, they are folded into the base of a new generation. Nothing is overwritten, so a failed load leaves the
+    table as it was. Only the last generation is read: earlier ones may be expired by a retention rule.
     """
 
     spark: SparkSession
@@ -29,7 +33,7 @@ class UpsertTable:
         """Merge ``rows`` into the table; return False, changing nothing, if a load of that name is in it."""
         if self._find_load(load):
             return False
-        if len(self._parts()) >= self.compact_after:
+        if self._is_worth_compacting():
             self.compact()
         target = f"{self._folder(self._generation())}/load-{load}"
         return storage.write_once(self.spark, target, self.merge(rows).write.parquet)
@@ -51,6 +55,14 @@ class UpsertTable:
         with storage.drafted(self.spark, self._folder(self._generation() + 1)) as draft:
             self.read().write.parquet(f"{draft}/base")
 
+    def _is_worth_compacting(self) -> bool:
+        """Sizes are looked at every ``compact_after`` loads, so a large base is not rewritten for a few small ones."""
+        parts, folder = len(self._parts()), self._folder(self._generation())
+        if not parts or parts % self.compact_after:
+            return False
+        base = sum(storage.size_in_bytes(self.spark, path) for path in storage.find(self.spark, folder, "base"))
+        return storage.size_in_bytes(self.spark, folder) + parts * _OPEN_COST_BYTES > base * _TOLERATED_READ_COST
+
     def _folder(self, generation: int) -> str:
         return f"{self.path}/generation-{generation:08d}"
 

@@ -24,7 +24,9 @@ def collect_feed(spark: SparkSession, responses: str, output: str, run: StreamRu
     return _publish_once(feed_headlines(_responses(spark, responses, run)), output, run)
 
 
-def collect_forum(spark: SparkSession, posts: str, output: str, run: StreamRun, forum: str = DEFAULT_FORUM) -> HeadlineTopic:
+def collect_forum(
+    spark: SparkSession, posts: str, output: str, run: StreamRun, forum: str = DEFAULT_FORUM
+) -> HeadlineTopic:
     """Publish the titles of one forum's landed posts, each item once."""
     return _publish_once(forum_headlines(_posts(spark, posts, run), forum), output, run)
 

@@ -34,7 +34,13 @@ def index_records(spark: SparkSession, topic: str, output: str, run: StreamRun,
 
 
 def feeds_to_index(
-    spark: SparkSession, responses: str, posts: str, models: str, output: str, run: StreamRun, forum: str = DEFAULT_FORUM
+    spark: SparkSession,
+    responses: str,
+    posts: str,
+    models: str,
+    output: str,
+    run: StreamRun,
+    forum: str = DEFAULT_FORUM,
 ) -> DataFrame:
     """Run the live chain: collect both feeds, label the headlines and index them.
 

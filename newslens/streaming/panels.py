@@ -1,6 +1,7 @@
 """Tables behind the live dashboard, updated batch by batch.
 
-None of these streams has a watermark: a row counts however late it arrives.
+A row counts however late it arrives. The windowed jobs therefore keep every window as state, unless they are given
+a ``max_lateness``, such as ``"7 days"``, after which a window is closed and forgotten.
 """
 
 from datetime import timedelta
@@ -23,23 +24,33 @@ TOP_WORDS_WINDOW, TOP_WORDS_SLIDE = "24 hours", "6 hours"
 TOP_WORDS = 10
 SESSION_GAP = timedelta(minutes=30)
 
+_HOURLY_SCHEMA = (
+    "hour_start timestamp, category string, bias_rating string, headlines bigint, positive bigint, negative bigint"
+)
+_PEAK_SCHEMA = "word string, run_id bigint, count bigint, written_at timestamp"
+
+
+def _closing_after(rows: DataFrame, time: str, max_lateness: str | None) -> DataFrame:
+    return rows.withWatermark(time, max_lateness) if max_lateness else rows
+
 
 def hourly_counts_table(spark: SparkSession, path: str) -> UpsertTable:
     """Headlines per hour, category and rating. Counts only grow, so the greatest is the current one."""
-    schema = "hour_start timestamp, category string, bias_rating string, headlines bigint, positive bigint, negative bigint"
     merge = partial(latest_per_key, keys=["hour_start", "category", "bias_rating"], order=["headlines"])
-    return UpsertTable(spark, path, schema, merge)
+    return UpsertTable(spark, path, _HOURLY_SCHEMA, merge)
 
 
-def keep_hourly_counts(spark: SparkSession, topic: str, output: str, run: StreamRun) -> UpsertTable:
+def keep_hourly_counts(
+    spark: SparkSession, topic: str, output: str, run: StreamRun, max_lateness: str | None = None
+) -> UpsertTable:
     """Keep hourly counts of the processed topic's headlines by category, bias rating and sentiment."""
-    headlines = headline_records(stream_records(spark, topic, run))
-    counts = headlines.groupBy(F.window("written_at", "1 hour")["start"].alias("hour_start"), "category", "bias_rating").agg(
+    headlines = _closing_after(headline_records(stream_records(spark, topic, run)), "written_at", max_lateness)
+    counts = headlines.groupBy(F.window("written_at", "1 hour"), "category", "bias_rating").agg(
         F.count("*").alias("headlines"),
         *[F.count_if(F.col("sentiment") == name).alias(name) for name in ("positive", "negative")],
     )
     table = hourly_counts_table(spark, output)
-    run.to_batches(counts, table.upsert, mode="update")
+    run.to_batches(counts.withColumn("hour_start", F.col("window.start")).drop("window"), table.upsert, mode="update")
     return table
 
 
@@ -57,12 +68,19 @@ def top_words_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, "window_start timestamp, rank int, word string, count bigint", merge)
 
 
-def keep_top_words(spark: SparkSession, topic: str, output: str, run: StreamRun) -> UpsertTable:
+def keep_top_words(
+    spark: SparkSession, topic: str, output: str, run: StreamRun, max_lateness: str | None = None
+) -> UpsertTable:
     """Keep the headline topic's top entity words for windows of a day that start every six hours."""
-    mentions = stream_headlines(spark, topic, run).select("sent_at", F.explode(entity_words("text")).alias("word"))
-    window_start = F.window("sent_at", TOP_WORDS_WINDOW, TOP_WORDS_SLIDE)["start"].alias("window_start")
+    counts = (
+        _closing_after(stream_headlines(spark, topic, run), "sent_at", max_lateness)
+        .select("sent_at", F.explode(entity_words("text")).alias("word"))
+        .groupBy(F.window("sent_at", TOP_WORDS_WINDOW, TOP_WORDS_SLIDE), "word")
+        .count()
+        .select(F.col("window.start").alias("window_start"), "word", "count")
+    )
     table = top_words_table(spark, output)
-    run.to_batches(mentions.groupBy(window_start, "word").count(), table.upsert, mode="update")
+    run.to_batches(counts, table.upsert, mode="update")
     return table
 
 
@@ -79,15 +97,17 @@ def keep_word_totals(spark: SparkSession, topic: str, output: str, run: StreamRu
     """
 
     def greatest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("word", "run_id").agg(F.max("count").alias("count"), F.max("written_at").alias("written_at"))
+        return rows.groupBy("word", "run_id").agg(*[F.max(name).alias(name) for name in ("count", "written_at")])
 
-    peaks = UpsertTable(spark, f"{output}/runs", "word string, run_id bigint, count bigint, written_at timestamp", greatest)
+    peaks = UpsertTable(spark, f"{output}/runs", _PEAK_SCHEMA, greatest)
     totals = word_totals_table(spark, output)
 
     def update(counts: DataFrame, batch: Batch) -> bool:
         peaks.upsert(counts, batch)
         changed = peaks.read().join(peaks.read_load(batch), "word", "left_semi").groupBy("word")
-        sums = changed.agg(F.sum("count").alias("total"), F.count("*").alias("runs"), F.max("written_at").alias("updated_at"))
+        sums = changed.agg(
+            F.sum("count").alias("total"), F.count("*").alias("runs"), F.max("written_at").alias("updated_at")
+        )
         return totals.upsert(sums, batch)
 
     run.to_batches(count_records(stream_records(spark, topic, run)), update)

@@ -60,7 +60,8 @@ def _new_matches(spark: SparkSession, history: str, batch: Batch) -> DataFrame:
 
 def _messages_and_posts(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides again. An item that landed twice counts once."""
-    messages, posts = (arrivals.where(F.col("is_post") == side).select("id", "at", "source", "text") for side in (False, True))
+    columns = ["id", "at", "source", "text"]
+    messages, posts = arrivals.where("NOT is_post").select(columns), arrivals.where("is_post").select(columns)
     return (
         messages.toDF("message_id", "sent_at", "source", "text"),
         posts.toDF("item_id", "posted_at", "source", "text").distinct(),

@@ -67,7 +67,15 @@ DATES = [
     "Sept 3, 2019",
     "April 31st, 2022",
 ]
-TAGS = [None, "", "[]", "Budget", "['Budget'", "['Budget', 'budget', 'Budget']", """["Workers' Rights",'Tax, "Jobs"']"""]
+TAGS = [
+    None,
+    "",
+    "[]",
+    "Budget",
+    "['Budget'",
+    "['Budget', 'budget', 'Budget']",
+    """["Workers' Rights",'Tax, "Jobs"']""",
+]
 NOT_OBJECTS = [
     None,
     "",
@@ -151,7 +159,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "news_messages": [(n - 5, time(), encoded(pick(SOURCES)), encoded(pick(TEXTS))) for n in range(900)],
         "feed_responses": responses + draw.choices(responses, k=20),
         "forum_posts": posts + draw.choices(posts, k=80),
-        "processed_messages": [(n, pick([1, 2, 3]), draw.randrange(4), time(), text) for n, text in enumerate(payloads)],
+        "processed_messages": [
+            (n, pick([1, 2, 3]), draw.randrange(4), time(), text) for n, text in enumerate(payloads)
+        ],
         "corpus_shards": [(n, pick([1, 2, 5, 40]), n, *pick(cards), pick(RATINGS)) for n in range(500)],
         "sentiment_examples": [(n, pick(SENTIMENTS), pick(TEXTS)) for n in range(150)],
         "category_examples": [(n, pick(["train", "test"]), pick(CATEGORIES), pick(TEXTS)) for n in range(150)],

@@ -28,7 +28,8 @@ def at(**offset: float) -> datetime:
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows, as tuples or as dicts without their null fields, in a DDL schema or in that of a named table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:

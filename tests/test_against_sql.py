@@ -6,7 +6,13 @@ from newslens.plans import catalog
 from tests.support import assert_rows, duck
 
 QUERIES, STATEMENTS = catalog.queries(), catalog.sql_statements()
-SALTED = ["drop_false_center_rows", "entity_cooccurrence", "source_lean_propagation", "story_threads", "stream_forum_pickups"]
+SALTED = [
+    "drop_false_center_rows",
+    "entity_cooccurrence",
+    "source_lean_propagation",
+    "story_threads",
+    "stream_forum_pickups",
+]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

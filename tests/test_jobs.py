@@ -34,7 +34,8 @@ def models(spark, tables, tmp_path_factory):
     run_command("train-bias", corpus=files / "corpus", model=folder / "bias")
     run_command("train-sentiment", examples=files / "sentiment", model=folder / "sentiment")
     encoder = f"{tables}/encoder_vocab.parquet"
-    run_command("train-category", train=files / "train", test=files / "test", encoder=encoder, model=folder / "category")
+    splits = {"train": files / "train", "test": files / "test"}
+    run_command("train-category", **splits, encoder=encoder, model=folder / "category")
     return folder
 
 
@@ -90,7 +91,8 @@ def test_the_main_job_labels_every_message_and_counts_every_word(spark, any_tabl
     assert_rows(headlines.select("source", "heading"), sql_rows(any_tables, "SELECT source, text FROM messages"))
     labelled = rows_of(headlines.select("heading", "sentiment", "category", "bias_rating").distinct())
     assert len(labelled) == len({heading for heading, *_ in labelled})
-    known = set(sql_rows(any_tables, "SELECT task, label FROM examples WHERE label <> '' AND split IS DISTINCT FROM 'test'"))
+    trained = "SELECT task, label FROM examples WHERE label <> '' AND split IS DISTINCT FROM 'test'"
+    known = set(sql_rows(any_tables, trained))
     for heading, sentiment, category, rating in labelled:
         if (heading or "").strip():
             assert {("sentiment", *sentiment), ("category", category), ("bias", *rating)} <= known
@@ -100,8 +102,9 @@ def test_the_main_job_labels_every_message_and_counts_every_word(spark, any_tabl
 
 def test_backup_files_become_a_clean_corpus_and_a_training_file(spark, tmp_path):
     (tmp_path / "1.csv").write_text(',date,heading,text\n0,"June 30th, 2020"," ","a|b\n""c"""\n1,2020-01-01,,x\n')
-    (tmp_path / "2.csv").write_text("heading,date,tags\nlate,2020-07-01,[]\nbad,junk,[]\nkept,7/4/2019,\nkept,7/4/2019,\n")
-    cli.main(["clean-corpus", "--cutoff=2020-07-01", f"--output={tmp_path}/out", "--shards", *map(str, tmp_path.glob("*.csv"))])
+    (tmp_path / "2.csv").write_text("heading,date,tags\nlate,2020-07-01,[]\nbad,junk,[]\n" + "kept,7/4/2019,\n" * 2)
+    shards = map(str, tmp_path.glob("*.csv"))
+    cli.main(["clean-corpus", "--cutoff=2020-07-01", f"--output={tmp_path}/out", "--shards", *shards])
     assert spark.read.parquet(f"{tmp_path}/out/merged").count() == 6
     corpus.export_for_training(spark, f"{tmp_path}/out/clean", f"{tmp_path}/training")
     exported = read_csv(spark, f"{tmp_path}/training", sep=PIPE)
@@ -123,7 +126,7 @@ def test_stopped_training_resumes_to_the_same_curve(spark, tables, tmp_path):
     examples = read_table(spark, tables, "category_examples").repartition(5)
     training.train_category_head(examples, encoder, str(tmp_path), epochs=1)
     saved_at = (tmp_path / "epoch-0001.json").stat().st_mtime_ns
-    curve = training.learning_curve(training.train_category_head(examples, encoder, str(tmp_path), epochs=3))
+    curve = [epoch.figures() for epoch in training.train_category_head(examples, encoder, str(tmp_path), epochs=3)]
     assert (tmp_path / "epoch-0001.json").stat().st_mtime_ns == saved_at
     assert_rows(training_queries.category_head_epochs(spark, tables), [tuple(epoch.values()) for epoch in curve])
     losses = [epoch["train_loss"] for epoch in curve]
@@ -147,7 +150,8 @@ def test_pages_become_a_model_and_finished_stages_are_not_redone(spark, tables,
 
 def test_the_bias_model_carries_over_to_unseen_outlets(spark, tables):
     rows = training_queries.bias_model_unseen_outlets(spark, tables).toPandas()
-    usable = sql_rows(tables, "SELECT row_id FROM corpus_shards WHERE heading <> '' AND source <> '' AND bias_rating <> ''")
+    filled = "heading <> '' AND source <> '' AND bias_rating <> ''"
+    usable = sql_rows(tables, f"SELECT row_id FROM corpus_shards WHERE {filled}")
     assert [(row_id,) for row_id in sorted(rows.row_id)] == usable
     assert set(rows.fold) == set(range(5)) and rows.groupby("source").fold.nunique().max() == 1
     assert gain_over_guessing(rows) > 0.2

@@ -2,6 +2,7 @@
 
 import random
 import unicodedata
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +17,35 @@ from newslens.functions.text import words
 from newslens.jobs import language
 from newslens.models import evaluation, kmeans, naive_bayes, neighbours, networks, tagger
 from newslens.models.classifier import TextClassifier
-from newslens.models.encoder import with_embedding
+from newslens.models.encoder import cut_words, with_embedding
 from newslens.models.subwords import Subwords
 from newslens.models.word_vectors import MARKS, train_word_vectors
 from newslens.operators.datasets import drop_missing
 from newslens.plans import embeddings, entities, inputs
 from newslens.sources.tables import read_table
+from tests.odd_tables import TEXTS
 from tests.support import arrow_table, assert_rows, at, frame, land, rows_of, sql_rows
 
 EXAMPLES = "label string, text string"
+HEADING_VECTORS = "SELECT heading, embedding FROM corpus JOIN text_vectors v ON v.text = heading"
+
+
+def test_words_are_cut_alike_inside_and_outside_tasks(spark):
+    rows = frame(spark, "text string", [(text,) for text in [*TEXTS, "?", "a\x00b_c ²½ İ", " ΟΔΟΣ. "]])
+    lowered, expected = rows.select(F.lower("text"), words("text")).toArrow().columns
+    assert [found or [] for found in cut_words(lowered.combine_chunks()).to_pylist()] == expected.to_pylist()
 
 
 def test_naive_bayes_agrees_with_mllib(spark, tables):
-    examples = drop_missing(inputs.examples_by_task(spark, tables)["sentiment"]).withColumn("words", words("text"))
+    examples = drop_missing(inputs.examples(spark, tables, "sentiment")).withColumn("words", words("text"))
     stages = [
         CountVectorizer(inputCol="words", outputCol="features"),
         StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
         NaiveBayes(labelCol="class", predictionCol="best_index"),
     ]
-    expected = Pipeline(stages=stages).fit(examples).transform(examples).select("example_id", F.col("best_index").cast("int"))
-    assert_rows(naive_bayes.fit(examples).with_scores(examples, "text", "").select("example_id", "best_index"), expected)
+    expected = Pipeline(stages=stages).fit(examples).transform(examples)
+    scored = naive_bayes.fit(examples).with_scores(examples, "text", "")
+    assert_rows(scored.select("example_id", "best_index"), expected.select("example_id", "best_index"))
 
 
 @pytest.mark.parametrize("texts", [("alba wins", "brill", "brill"), ("?", "!", " ")])
@@ -81,7 +91,10 @@ def pieces_by_brute_force(text: str, vocabulary: dict[str, int]) -> list[str]:
         cut, rest = [], word if len(word) <= 100 else None
         while rest:
             fitting = [rest[:end] for end in range(1, len(rest) + 1) if "##" * bool(cut) + rest[:end] in vocabulary]
-            cut, rest = (cut + ["##" * bool(cut) + fitting[-1]], rest.removeprefix(fitting[-1])) if fitting else ([], None)
+            if not fitting:
+                cut = []
+                break
+            cut, rest = cut + ["##" * bool(cut) + fitting[-1]], rest.removeprefix(fitting[-1])
         pieces += cut or ["[UNK]"]
     return pieces
 
@@ -89,9 +102,13 @@ def pieces_by_brute_force(text: str, vocabulary: dict[str, int]) -> list[str]:
 def test_subword_batches_equal_brute_force(spark, any_tables):
     ids, expected = dict(sql_rows(any_tables, "SELECT token, token_id FROM encoder_vocab")), []
     for split in ("train", "test"):
-        texts = sql_rows(any_tables, f"SELECT example_id, text FROM category_examples WHERE split = '{split}' AND text NOT NULL")
+        usable = f"split = '{split}' AND text NOT NULL"
+        texts = sql_rows(any_tables, f"SELECT example_id, text FROM category_examples WHERE {usable}")
         for start in range(0, len(texts), 8):
-            batch = {key: ["[CLS]", *pieces_by_brute_force(text, ids)[:510], "[SEP]"] for key, text in texts[start : start + 8]}
+            batch = {
+                key: ["[CLS]", *pieces_by_brute_force(text, ids)[:510], "[SEP]"]
+                for key, text in texts[start : start + 8]
+            }
             for key, pieces in batch.items():
                 padding = max(map(len, batch.values())) - len(pieces)
                 input_ids = [ids[piece] for piece in pieces + ["[PAD]"] * padding]
@@ -112,10 +129,12 @@ def test_a_long_text_is_encoded_whole_passage_by_passage(spark, odd_tables):
         return lambda ids, mask: np.stack([mask.cumsum(axis=1) - 1, mask * mask.sum(axis=1, keepdims=True)], axis=2)
 
     subwords = Subwords.collect(read_table(spark, odd_tables, "encoder_vocab"))
-    texts = frame(spark, "id string, text string", [("long", "Alba meets Corvo, Dune"), ("short", "wins"), ("none", None), ("blank", " ")])
+    rows = [("long", "Alba meets Corvo, Dune"), ("short", "wins"), ("none", None), ("blank", " ")]
+    texts = frame(spark, "id string, text string", rows)
     encoded = networks.contextual_embeddings(texts.coalesce(1), "id", subwords, load_encoder, max_length=6)
     pieces = zip(["alba", "meets", "corv", "##o", ",", "[UNK]"], [[1, 6], [2, 6], [3, 6], [4, 6], [1, 4], [2, 4]])
-    assert_rows(encoded, [("short", 1, "wins", [1, 3]), *[("long", place, *piece) for place, piece in enumerate(pieces, 1)]])
+    long = [("long", place, *piece) for place, piece in enumerate(pieces, 1)]
+    assert_rows(encoded, [("short", 1, "wins", [1, 3]), *long])
 
 
 def test_topic_clusters_are_settled_and_repeatable(spark, tables, setting):
@@ -158,7 +177,7 @@ def assert_nearly_nearest(found: list[tuple], queries: dict, targets: dict) -> N
 
 def test_other_side_headlines_are_nearly_the_nearest(spark, any_tables):
     sides = {
-        side: dict(sql_rows(any_tables, f"SELECT heading, embedding FROM corpus JOIN text_vectors v ON v.text = heading WHERE {test}"))
+        side: dict(sql_rows(any_tables, f"{HEADING_VECTORS} WHERE {test}"))
         for side, test in (("left", "score < 0"), ("right", "score > 0"))
     }
     found = rows_of(embeddings.other_side_headlines(spark, any_tables))
@@ -166,7 +185,9 @@ def test_other_side_headlines_are_nearly_the_nearest(spark, any_tables):
         assert_nearly_nearest([row[1:] for row in found if row[0] == own], sides[own], sides[other])
 
 
-def test_neighbours_among_structureless_vectors_with_a_crowded_cell(spark, as_if_large):
+@pytest.mark.parametrize("refined_cells", [0, neighbours.MAX_REFINED_CELLS])
+def test_neighbours_among_structureless_vectors_with_a_crowded_cell(spark, as_if_large, monkeypatch, refined_cells):
+    monkeypatch.setattr(neighbours, "MAX_REFINED_CELLS", refined_cells)
     vectors = np.random.default_rng(0).standard_normal((1800, 16))
     vectors[::3] = 1 + vectors[::3] / 1000
     queries, targets = ({str(n): vectors[n].tolist() for n in range(side, 1800, 2)} for side in (0, 1))
@@ -194,7 +215,7 @@ def test_words_used_alike_get_the_closest_vectors(spark):
 
 
 def test_vectors_learned_from_the_headlines_tell_categories_apart(spark, tables):
-    examples = drop_missing(inputs.examples_by_task(spark, tables)["category"])
+    examples = drop_missing(inputs.examples(spark, tables, "category"))
     rows = with_embedding(examples, "text", embeddings.train_word_vectors(spark, tables)).dropna().toPandas()
     features, train, labels = np.stack(rows.embedding), rows.split == "train", rows.label.unique()
     weights = np.linalg.lstsq(features[train], rows.label[train].to_numpy()[:, None] == labels)[0]
@@ -233,3 +254,15 @@ def test_any_iob_tagger_can_be_supplied(spark):
     texts = frame(spark, "text string", [("ada brill ben in corvo today",)])
     tagged = tagger.tag_entities(texts, lambda: tagger.per_sentence(lambda tokens: tags))
     assert_rows(tagged.drop("text"), [(["ada brill", "ben", "corvo"], ["ada brill", "ben"], ["corvo"], [])])
+
+
+def test_a_name_never_runs_from_one_text_into_the_next(spark):
+    texts = frame(spark, "text string", [("ada brill",), ("",), ("ben",)]).coalesce(1)
+    all_inside = tagger.per_sentence(lambda tokens: ["I-PER"] * len(tokens))
+    assert_rows(texts.select(tagger.tagged_entities("text", lambda: all_inside)), [(["ada brill"],), ([],), (["ben"],)])
+
+
+def test_the_running_count_takes_its_words_from_the_tagged_names(spark, any_tables):
+    tagged = rows_of(entities.tagged_named_entities(spark, any_tables).select("entities"))
+    expected = Counter(regex.sub("[^a-z0-9 ]", "", " ".join(" ".join(names) for (names,) in tagged).lower()).split())
+    assert_rows(entities.tagged_entity_word_counts(spark, any_tables), expected.items())

@@ -40,7 +40,7 @@ def test_a_hot_key_is_cut_into_even_pieces(spark):
 
 def test_a_grid_join_equals_the_plain_one(spark, as_if_large):
     left = spark.range(60).selectExpr("if(id < 40, id % 2, id) AS key", "id AS a")
-    right = spark.range(60).selectExpr("CASE WHEN id < 20 THEN 0 WHEN id < 40 THEN 41 ELSE id - 39 END AS key", "id AS b")
+    right = spark.range(60).selectExpr("if(id < 20, 0, if(id < 40, 41, id - 39)) AS key", "id AS b")
     assert_rows(skew.grid_join(left, right, ["key"]), left.join(right, "key"))
 
 
@@ -82,7 +82,8 @@ def test_entity_centrality_solves_the_linear_system(spark, small_tables):
 def test_the_split_is_fair_and_depends_only_on_key_and_seed(spark, tables):
     result = training.train_test_split(spark, tables)
     rows = result.toPandas()
-    for part in [rows, *[part for _, part in rows.groupby("sentiment")], rows[rows.example_id < rows.example_id.median()]]:
+    lower_half = rows[rows.example_id < rows.example_id.median()]
+    for part in [rows, lower_half, *[part for _, part in rows.groupby("sentiment")]]:
         assert abs((part.split == "test").sum() - len(part) / 10) <= 4 * math.sqrt(0.09 * len(part)) + 1
     shuffled = result.drop("split").repartition(7)
     assert_rows(datasets.train_test_split(shuffled, ["example_id"]), result)
@@ -124,7 +125,8 @@ def test_distinct_estimates_are_close(spark, any_tables):
     exact = sql_rows(
         any_tables,
         """SELECT scope, member, count(*), count(DISTINCT text)
-           FROM (SELECT unnest(['source', 'day', 'all']) AS scope, unnest([source, sent_at::DATE::TEXT, '']) AS member, text
+           FROM (SELECT unnest(['source', 'day', 'all']) AS scope,
+                        unnest([source, sent_at::DATE::TEXT, '']) AS member, text
                  FROM messages WHERE source IS NOT NULL AND text IS NOT NULL)
            GROUP BY ALL""",
     )

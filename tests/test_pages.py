@@ -69,7 +69,8 @@ LISTINGS = [
 
 
 def test_story_cards(spark):
-    stories = frame(spark, "story_pages", [(1, f"{SITE}/story/1", at(), STORY), (2, SITE, at(), None), (3, SITE, at(), "")])
+    fetches = [(1, f"{SITE}/story/1", at(), STORY), (2, SITE, at(), None), (3, SITE, at(), "")]
+    stories = frame(spark, "story_pages", fetches)
     header = ("June 30th, 2024", "Council passes budget", ["Economy", "Parks & Roads"])
     featured = [
         (1, 1, f"{SITE}/out?a=1&b=2&copy=3", *header, "Café wins", "Daily", "It was close. 1 < 2", "leaning left"),
@@ -82,7 +83,8 @@ def test_story_cards(spark):
 
 
 def test_story_headers(spark, tmp_path):
-    land(tmp_path / "story_pages.parquet", arrow_table("story_pages", [(1, SITE, at(), STORY), (2, SITE, at(), "<p>404")]))
+    fetches = [(1, SITE, at(), STORY), (2, SITE, at(), "<p>404")]
+    land(tmp_path / "story_pages.parquet", arrow_table("story_pages", fetches))
     assert_rows(
         corpus.story_header(spark, str(tmp_path)).select("page_id", "title", "date", "tags"),
         [(1, "Council passes budget", date(2024, 6, 30), ["Economy", "Parks & Roads"]), (2, None, None, [])],
@@ -98,7 +100,8 @@ def test_story_links_are_extracted_and_saved(spark, tmp_path):
 
 def test_the_frontier_holds_the_stories_without_a_successful_fetch(spark, tmp_path):
     fetches = [("1#comments", None), ("1?from=list", ""), ("2", None), ("2?again", None), ("9", None)]
-    stories = arrow_table("story_pages", [(n, f"{SITE}/story/{name}", at(), page) for n, (name, page) in enumerate(fetches)])
+    rows = [(n, f"{SITE}/story/{name}", at(), page) for n, (name, page) in enumerate(fetches)]
+    stories = arrow_table("story_pages", rows)
     listings = land(tmp_path / "listings", arrow_table("listing_pages", LISTINGS))
     frontier = crawl.save_frontier(spark, listings, land(tmp_path / "stories", stories), str(tmp_path))
     assert_rows(frontier, [(f"{SITE}/story/2", 2, 3, at(hours=1)), (f"{SITE}/story/3", 0, 1, at(hours=1))])
@@ -119,10 +122,11 @@ def test_a_very_long_list_is_enumerated_whole(spark):
 
 
 def test_the_sample_listings_give_the_links_that_a_pattern_finds(spark, tables):
+    first_link = r"""(?i)views-field">(?:<span>)?<a [^>]*href=["']([^"']*)"""
     expected = [
         (page["page_id"], position, urljoin(page["url"], html.unescape(href)))
         for page in duck(tables, "SELECT * FROM listing_pages WHERE html IS NOT NULL").to_pylist()
-        for position, href in enumerate(re.findall(r"""(?i)views-field">(?:<span>)?<a [^>]*href=["']([^"']*)""", page["html"]), 1)
+        for position, href in enumerate(re.findall(first_link, page["html"]), 1)
     ]
     assert_rows(corpus.collect_story_links(spark, tables), expected)
 
@@ -150,7 +154,8 @@ class StandardReading(HTMLParser):
 
 
 def test_the_sample_pages_read_as_with_the_standard_parser(tables):
-    for page in duck(tables, "SELECT html FROM story_pages UNION SELECT html FROM listing_pages")[0].drop_null().to_pylist():
+    fetched = duck(tables, "SELECT html FROM story_pages UNION SELECT html FROM listing_pages")
+    for page in fetched["html"].drop_null().to_pylist():
         expected, tree = StandardReading(page), parse_html(page)
         assert (tree.text() or "") == " ".join(expected.shown.split())
         assert [link.get("href") for link in tree.all("a")] == expected.targets

@@ -38,7 +38,9 @@ def test_json_is_read_and_parsed_once(plan_of, name):
     assert (plan.count("FileScan"), plan.count("from_json")) == (1, 1)
 
 
-@pytest.mark.parametrize("name", ["sentence_embeddings", "batch_score_category", "classification_report", "story_cards"])
+@pytest.mark.parametrize(
+    "name", ["sentence_embeddings", "batch_score_category", "classification_report", "story_cards", "multiplex"]
+)
 def test_python_sees_each_row_once_and_in_batches(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("ArrowEvalPython"), plan.count("BatchEvalPython")) == (1, 0)

@@ -6,12 +6,14 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from newslens.operators.ranking import latest_per_key
-from newslens.sources import storage, text_files, workspace
+from newslens.sources import storage, tables, text_files, workspace
 from newslens.sources.batches import Batch
 from newslens.sources.topics import HeadlineTopic, ProcessedTopic, kafka_address
 from newslens.sources.upserts import UpsertTable
@@ -80,7 +82,9 @@ def test_a_folder_topic_takes_each_batch_once(spark, tmp_path):
 
 
 def test_kafka_addresses():
-    assert kafka_address("kafka://one:9092,two:9092/news") == ("one:9092,two:9092", "news")
+    brokers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
+    assert kafka_address("kafka://one:9092,two:9092/news") == ("news", brokers)
+    assert kafka_address("kafka://one:9092,two:9092/news?minPartitions=9") == ("news", brokers | {"minPartitions": "9"})
     assert kafka_address("hdfs://cluster/topics/news") is None
     with pytest.raises(ValueError, match="expected kafka"):
         kafka_address("kafka://one:9092")
@@ -89,28 +93,61 @@ def test_kafka_addresses():
 def test_messages_survive_the_mapping_to_and_from_kafka_records(spark):
     def through_kafka(topic, rows):
         records = topic.to_kafka(topic.encode(rows, Batch(77, 3)))
-        return topic.from_kafka(records.selectExpr("*", "2 AS partition", "5L AS offset", "timestamp_seconds(0) AS timestamp"))
+        from_broker = ["2 AS partition", "5L AS offset", "timestamp_seconds(0) AS timestamp"]
+        return topic.from_kafka(records.selectExpr("*", *from_broker))
 
     message_id, epoch = (2 << 47) + 5, datetime.fromtimestamp(0, at().tzinfo)
     headline = through_kafka(HeadlineTopic, frame(spark, "source string, text string", [("a", "É")]))
     assert_rows(headline, [(message_id, epoch, b"a", "É".encode())])
-    assert_rows(through_kafka(ProcessedTopic, frame(spark, "payload string", [("{}",)])), [(message_id, 77, 3, epoch, "{}")])
+    processed = through_kafka(ProcessedTopic, frame(spark, "payload string", [("{}",)]))
+    assert_rows(processed, [(message_id, 77, 3, epoch, "{}")])
+
+
+def newest_versions(rows):
+    return latest_per_key(rows, ["key"], ["version"])
 
 
 def test_upserts_survive_compaction_retries_and_failed_loads(spark, tmp_path):
     schema = "key string, version int"
-    table = UpsertTable(spark, str(tmp_path), schema, partial(latest_per_key, keys=["key"], order=["version"]), compact_after=2)
+    table = UpsertTable(spark, str(tmp_path), schema, newest_versions, compact_after=2)
     assert_rows(table.read(), [])
     loads = [[("a", 1), ("a", 2)], [("b", 5)], [("a", 3), ("b", 4)], [(None, 1)], [("c", 1)]]
     for name, rows in enumerate(loads):
         assert table.upsert(frame(spark, schema, rows), name)
     assert not table.upsert(frame(spark, schema, [("a", 9)]), 0)
     with pytest.raises(Exception, match="executor lost"):
-        table.upsert(spark.range(9).selectExpr("'a' AS key", "if(id < 8, 9, raise_error('executor lost')) AS version"), 5)
+        failing = "if(id < 8, 9, raise_error('executor lost')) AS version"
+        table.upsert(spark.range(9).selectExpr("'a' AS key", failing), 5)
     assert len(list(tmp_path.glob("generation-*"))) > 1
     assert_rows(table.read(), [("a", 3), ("b", 5), ("c", 1), (None, 1)])
 
 
+def test_a_large_base_is_rewritten_only_once_the_loads_matter(spark, tmp_path, monkeypatch):
+    def versions(keys: int, version: int):
+        return spark.range(keys).selectExpr("md5(string(id)) AS key", f"{version} AS version")
+
+    monkeypatch.setattr("newslens.sources.upserts._OPEN_COST_BYTES", 0)
+    table = UpsertTable(spark, str(tmp_path), "key string, version int", newest_versions, compact_after=2)
+    table.upsert(versions(5000, 0), "first")
+    table.compact()
+    generations = []
+    for version, keys in enumerate([1, 1, 5000, 1], start=1):
+        table.upsert(versions(keys, version), version)
+        generations.append(len(list(tmp_path.glob("generation-*"))))
+    assert generations == [2, 2, 2, 3]
+    assert_rows(table.read().groupBy("version").count(), [(3, 4999), (4, 1)])
+
+
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(200_000, True), (500, False)])
+def test_a_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, capsys, rows_per_group, shuffled):
+    path = tmp_path / "a 100%.parquet"
+    pq.write_table(pa.table({"id": range(200_000)}), path, row_group_size=rows_per_group)
+    rows = tables.read_parquet(spark, str(path), "id bigint", spread=True)
+    rows.explain()
+    assert ("RoundRobinPartitioning" in capsys.readouterr().out) == shuffled
+    assert rows.count() == 200_000
+
+
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(workspace.work_folder(spark, "test")).parent == Path(shared)

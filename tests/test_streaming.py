@@ -119,7 +119,8 @@ def test_the_main_job_publishes_headlines_and_only_the_changed_counts(spark, tmp
         return enrich.enrich(spark, topic, str(models), str(tmp_path / "output"), run)
 
     def headline(heading, sentiment, category, rating):
-        return {"source": "a.example", "heading": heading, "sentiment": sentiment, "category": category, "bias_rating": rating}
+        labels = {"sentiment": sentiment, "category": category, "bias_rating": rating}
+        return {"source": "a.example", "heading": heading, **labels}
 
     run_after_landing("Alba wins", "Brill loses")
     lose_last_commits(tmp_path / "checkpoint")
@@ -178,7 +179,8 @@ def test_settled_bursts_are_written_and_forgotten(spark, tmp_path, run, caplog):
         kept = repeats.suppress_repeats(spark, topic, str(tmp_path / "kept"), run, max_lateness="3 days")
         return [number for (number,) in rows_of(kept.select("message_id"))]
 
-    assert run_after_landing((1, at(), "a"), (2, at(hours=48), "a"), (3, at(hours=72, microseconds=1), "a")) == [1, 2, 3]
+    apart = [(1, at(), "a"), (2, at(hours=48), "a"), (3, at(hours=72, microseconds=1), "a")]
+    assert run_after_landing(*apart) == [1, 2, 3]
     assert run_after_landing((4, at(hours=24), "a")) == [1, 3]
     assert run_after_landing((5, at(days=20), "b")) == [1, 3, 5]
     assert_rows(spark.read.parquet(str(tmp_path / "kept")).select("message_id"), [(1,), (3,)])
@@ -188,18 +190,38 @@ def test_settled_bursts_are_written_and_forgotten(spark, tmp_path, run, caplog):
     assert "raise max_lateness" in caplog.text
 
 
+@pytest.mark.parametrize(("max_lateness", "mentions"), [(None, 2), ("2 days", 1)])
+def test_a_window_closes_only_if_a_greatest_lateness_is_given(spark, tmp_path, run, max_lateness, mentions):
+    for arrivals in [messages((1, at(), "Alba"), (2, at(days=9), "Brill")), messages((3, at(), "Alba"))]:
+        table = panels.keep_top_words(spark, land(tmp_path / "topic", arrivals), f"{tmp_path}/top", run, max_lateness)
+    assert_rows(table.read().where("word = 'alba'").select("count"), [(mentions,)] * 4)
+
+
+def test_frequent_words_survive_a_retry_and_a_restart(spark, tmp_path, run):
+    monitor.track_frequent_words(spark, land(tmp_path / "topic", messages((1, at(), "Alba and Brill"))), run)
+    lose_last_commits(tmp_path / "checkpoint")
+    summary = monitor.track_frequent_words(spark, land(tmp_path / "topic", messages((2, at(), "Alba"))), run)
+    assert (summary.total, summary.counts) == (3, {"alba": 2, "brill": 1})
+
+
 def story(page_id: int, url: str, hour: int, html: str | None):
     return page_id, f"https://site.example/{url}", at(hours=hour), html
 
 
 def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path, run):
     def run_after_landing(*rows: tuple):
-        return stories.keep_catalog(spark, land(tmp_path / "pages", arrow_table("story_pages", rows)), str(tmp_path / "out"), run)
+        pages = land(tmp_path / "pages", arrow_table("story_pages", rows))
+        return stories.keep_catalog(spark, pages, str(tmp_path / "out"), run)
 
     dated = "<h1>New</h1><p class=date-display-single>6/30/2024</p><p class=page-tags><a>Tag</a>"
     run_after_landing(story(1, "a", 5, dated), story(2, "b", 1, dated))
     lose_last_commits(tmp_path / "checkpoint")
-    later = [story(3, "a", 4, "<h1>Old"), story(4, "a", 9, "<h1> </h1>"), story(5, "b", 1, "<h1>Tie"), story(6, "c", 1, None)]
+    later = [
+        story(3, "a", 4, "<h1>Old"),
+        story(4, "a", 9, "<h1> </h1>"),
+        story(5, "b", 1, "<h1>Tie"),
+        story(6, "c", 1, None),
+    ]
     assert_rows(
         run_after_landing(*later).read().select("page_id", "title", "date", "tags"),
         [(1, "New", date(2024, 6, 30), ["Tag"]), (5, "Tie", None, [])],
@@ -208,7 +230,8 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, tmp_path, run):
 
 def test_scraping_resumes_without_doubling_pages(spark, tmp_path, run):
     def run_after_landing(*rows: tuple):
-        return stories.scrape_stories(spark, land(tmp_path / "pages", arrow_table("story_pages", rows)), str(tmp_path / "out"), run)
+        pages = land(tmp_path / "pages", arrow_table("story_pages", rows))
+        return stories.scrape_stories(spark, pages, str(tmp_path / "out"), run)
 
     page = """<p class=page-tags><a>"Tax", \\ Jobs</a><a></a></p><p class=card><i class=news-title>A "quote", here"""
     run_after_landing(story(1, "a", 0, page), story(2, "b", 0, None))
@@ -230,7 +253,8 @@ def test_the_live_chain_keeps_running_with_an_interval(spark, odd_tables, tmp_pa
     finally:
         for query in spark.streams.active:
             query.stop()
-    assert_rows(index.read_index(spark, str(tmp_path / "index")).select("source", "heading"), [("a.example", "Alba wins")])
+    indexed = index.read_index(spark, str(tmp_path / "index"))
+    assert_rows(indexed.select("source", "heading"), [("a.example", "Alba wins")])
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path, run):
