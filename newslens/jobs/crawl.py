@@ -1,6 +1,7 @@
 """The lists that steer the crawl. Fetching the pages is left to a crawler."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from newslens.operators import pages
 from newslens.sources.tables import SCHEMAS, read_parquet
@@ -12,12 +13,16 @@ def _listed_links(spark: SparkSession, listings: str) -> DataFrame:
     return pages.story_links(read_parquet(spark, listings, SCHEMAS["listing_pages"], spread=True))
 
 
+def _checksum(links: DataFrame) -> Row:
+    """Equal for the same links in any order, and found without a shuffle of them."""
+    return links.agg(F.count("*"), F.sum(F.xxhash64("url").cast("decimal(20)"))).first()
+
+
 def save_story_links(spark: SparkSession, listings: str, output: str) -> DataFrame:
     """Extract the story links of fetched listing pages into ``output/table`` and, one per line, ``output/list``."""
     links = save_table(_listed_links(spark, listings).drop("fetched_at"), f"{output}/table")
     write_link_list(links, f"{output}/list")
-    saved, expected = read_link_list(spark, f"{output}/list"), links.select("url")
-    if not saved.exceptAll(expected).union(expected.exceptAll(saved)).isEmpty():
+    if _checksum(read_link_list(spark, f"{output}/list")) != _checksum(links):
         raise OSError(f"the list in {output}/list does not hold the links that were written to it")
     return links
 

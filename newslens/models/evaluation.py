@@ -32,11 +32,15 @@ def classification_report(predictions: DataFrame) -> DataFrame:
         )
     )
     # Every row of the report is a weighted mean over classes: one of them, all alike, or all by support.
-    kind = F.col("kind")
-    weight = F.when(kind == "weighted", F.col("support")).otherwise(1)
+    # A weightless row that is no class keeps the two means in the report when there are no examples.
+    no_class = predictions.sparkSession.range(1, numPartitions=1).toDF("support")
+    kind, is_class = F.col("kind"), F.col("class").isNotNull()
+    weight = F.when(kind == "weighted", F.col("support")).otherwise(is_class.cast("int"))
     means = [_ratio(F.sum(F.col(name) * weight), F.sum(weight)).alias(name) for name in _MEASURES]
     return (
-        classes.withColumn("kind", F.explode(F.lit(["class", "macro", "weighted"])))
+        classes.unionByName(no_class, allowMissingColumns=True)
+        .withColumn("kind", F.explode(F.lit(["class", "macro", "weighted"])))
+        .where(is_class | (kind != "class"))
         .groupBy("kind", F.when(kind == "class", F.col("class")).otherwise("").alias("label"))
         .agg(*means, F.sum("support").alias("support"))
     )

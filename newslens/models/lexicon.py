@@ -18,13 +18,14 @@ PERSON, PLACE, ORGANIZATION, OUTSIDE = "PER", "LOC", "ORG", "O"
 LEXICON_SCHEMA = "word string, tag string"
 LEXICON_SIZE = 500_000
 
-# English words that give away the type of the name they are in, that announce a place, or that name a time.
+# English words that give away the type of the name they are in, announce a place, join a name or name a time.
 ORGANIZATION_WORDS = """agency airlines association bank club college commission committee company corp council court
-    department federation foundation group holdings inc institute labs league ltd ministry motors party society sons
-    union united university""".split()
+    department federation foundation gazette group herald holdings inc institute journal labs league ledger ltd
+    ministry motors observer party society sons times tribune union united university""".split()
 PLACE_WORDS = """bay cape city county east fort island islands lake lower mount new north port republic river south
     states upper valley west""".split()
 PLACE_PREPOSITIONS = "across from in inside near outside".split()
+NAME_PARTICLES = "al bin da de del der di van von".split()
 WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
 _NAME = rf"\p{{Lu}}{WORD_END}"
@@ -97,7 +98,7 @@ class LexiconTagger:
 
         named = token.capitalised & (token.tag != OUTSIDE)
         after_name, before_name = neighbours_in(named)
-        named |= token.ampersand & after_name & before_name
+        named |= (token.ampersand | token.particle) & after_name & before_name
         named |= token.capitalised & (after_name & token.organization_word | before_name & token.place_word)
 
         after_name, before_name = neighbours_in(named)
@@ -117,6 +118,7 @@ class LexiconTagger:
             "capitalised": np.array([spelling[0].isupper() for spelling in spellings], bool),
             "acronym": np.array([spelling.isupper() for spelling in spellings], bool),
             "ampersand": np.array([spelling == "&" for spelling in spellings], bool),
+            "particle": np.array([word in NAME_PARTICLES for word in lowered], bool),
             "organization_word": np.array([word in ORGANIZATION_WORDS for word in lowered], bool),
             "place_word": np.array([word in PLACE_WORDS for word in lowered], bool),
         }

@@ -1,4 +1,4 @@
-"""Multinomial naive Bayes with add-one smoothing. Training is counting, so it takes two aggregations."""
+"""Multinomial naive Bayes with add-one smoothing. Training is counting, so it takes only aggregations."""
 
 from functools import partial
 
@@ -15,12 +15,15 @@ from newslens.sources.workspace import collect_bounded, materialize
 
 # The model knows the most frequent words only, which keeps its size fixed however large the training data is.
 VOCABULARY_SIZE = 2**18
+# Naive Bayes takes each copy of a text for new evidence, so a much-copied one would drown out the rest of its class.
+# All copies of one example therefore weigh at most this share of the examples.
+COPIES_WEIGHT = 0.01
 
 
 def fit(examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> TextClassifier:
     """Learn ``label`` from ``text``."""
-    counted = examples.withColumn("count", F.lit(1))
-    return _from_counts(counted, counted.withColumn("token", F.explode(words("text"))), vocabulary_size)
+    documents = examples.withColumn("count", F.lit(1))
+    return _from_counts(documents, _occurrences(examples.select("label", "text")), vocabulary_size)
 
 
 def cross_predict(examples: DataFrame, folds: int) -> DataFrame:
@@ -30,8 +33,8 @@ def cross_predict(examples: DataFrame, folds: int) -> DataFrame:
     the prediction is null.
     """
     documents = materialize(examples.groupBy("fold", "label").count())
-    occurrences = examples.select("fold", "label", F.explode(words("text")).alias("token"))
-    occurrences = materialize(occurrences.groupBy("fold", "label", "token").count())
+    occurrences = _occurrences(examples.select("fold", "label", "text"))
+    occurrences = materialize(occurrences.groupBy("fold", "label", "token").agg(F.sum("count").alias("count")))
 
     def fit_without(fold: int) -> TextClassifier | None:
         others = F.col("fold") != fold
@@ -53,6 +56,17 @@ def cross_predict(examples: DataFrame, folds: int) -> DataFrame:
     return examples.withColumn("prediction", held_out_label("fold", F.lower("text")))
 
 
+def _occurrences(examples: DataFrame) -> DataFrame:
+    """One row per word of each example, as ``token``, with the example's weight as ``count``."""
+    keyed = examples.withColumn("example", F.xxhash64(*examples.columns))
+    copies = keyed.groupBy("example").agg(F.count("*").alias("copies"))
+    heaviest = copies.agg(F.greatest(F.sum("copies") * COPIES_WEIGHT, F.lit(1))).scalar()
+    weights = copies.select("example", (heaviest / F.col("copies")).alias("count"))
+    # Fewer than 1 / COPIES_WEIGHT examples can have so many copies.
+    weighted = keyed.join(F.broadcast(weights.where(F.col("count") < 1)), "example", "left").fillna(1.0, ["count"])
+    return weighted.withColumn("token", F.explode(words("text")))
+
+
 def _from_counts(documents: DataFrame, occurrences: DataFrame, vocabulary_size: int) -> TextClassifier:
     """The model for the ``count`` of texts by ``label``, and of word occurrences by ``label`` and ``token``."""
     classes = collect_bounded(documents.groupBy("label").sum("count"), MAX_LABELS, "labels").sort_by("label")

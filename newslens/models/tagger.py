@@ -21,9 +21,9 @@ TYPES_BY_COLUMN = {
     "organizations": ("ORG", "ORGANIZATION"),
 }
 
-# Unlike ``functions.text.tokens``, this keeps hyphenated words and O'Names whole, and splits off a possessive 's.
+# Unlike ``functions.text.tokens``, this keeps hyphenated words, O'Names and U.N. whole, and splits off a final 's.
 WORD_END = r"[\p{L}\p{M}\p{N}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}\p{N}]++)*+"
-_TOKEN = rf"[\p{{L}}\p{{N}}]{WORD_END}|['’][sS]\b|\P{{IsWhite_Space}}"
+_TOKEN = rf"(?:\p{{Lu}}\.){{2,}}+|[\p{{L}}\p{{N}}]{WORD_END}|['’][sS]\b|\P{{IsWhite_Space}}"
 _COLUMN_NUMBERS = {kind: number for number, kinds in enumerate(TYPES_BY_COLUMN.values()) for kind in kinds}
 
 

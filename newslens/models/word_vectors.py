@@ -35,7 +35,7 @@ def train_word_vectors(
     Words that are used among the same neighbours get vectors with a high cosine. Ids follow frequency, after the
     encoder's four marks, whose vectors are zero.
     """
-    sentences = materialize(texts.select(words("text").alias("words")))
+    sentences = materialize(texts.select(words("text").alias("words")), spread=True)
     counts = sentences.select(F.explode("words").alias("token")).groupBy("token").count()
     vocabulary = materialize(counts.where(F.col("count") >= min_count))
     profiles = number_rows(_context_profiles(sentences, vocabulary, window), [F.desc("count"), "token"])

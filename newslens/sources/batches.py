@@ -17,10 +17,14 @@ class Batch:
     def __str__(self) -> str:
         return f"{self.run_id:x}-{self.number:08d}"
 
+    def folder_in(self, table: str) -> str:
+        """This batch's partition of a table."""
+        return f"{table}/batch={self}"
+
 
 def append_batch(rows: DataFrame, folder: str, batch: Batch) -> bool:
     """Add a batch to a Parquet table as its own partition; return False if an earlier attempt already did."""
-    return storage.write_once(rows.sparkSession, f"{folder}/batch={batch}", rows.write.parquet)
+    return storage.write_once(rows.sparkSession, batch.folder_in(folder), rows.write.parquet)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -29,8 +33,3 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not storage.exists(spark, folder):
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(folder)
-
-
-def read_batch(spark: SparkSession, folder: str, schema: str, batch: Batch) -> DataFrame:
-    """The rows of one appended batch."""
-    return spark.read.schema(schema).parquet(f"{folder}/batch={batch}")

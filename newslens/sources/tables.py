@@ -1,6 +1,7 @@
 """The service's Parquet tables, read with declared schemas as batches or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from newslens.sources import storage
 
@@ -46,7 +47,7 @@ def _spread(rows: DataFrame, files: list[str]) -> DataFrame:
     return rows.repartition(tasks) if 0 < len(sizes) <= tasks // 2 else rows
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str, spread: bool = False) -> DataFrame:
     """Read a file or folder. Ask for ``spread`` when each row takes much work, as parsing does."""
     rows = spark.read.schema(schema).parquet(path)
     return _spread(rows, storage.input_files(rows)) if spread else rows

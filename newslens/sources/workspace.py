@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.sources import storage
+from newslens.sources.tables import read_parquet
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,18 +25,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return storage.make_temporary_folder(spark, _shared_folder(spark), f"newslens-{purpose}")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
+def save_table(rows: DataFrame, path: str, spread: bool = False) -> DataFrame:
+    """Write a new Parquet table and return it as ``read_parquet`` reads it back."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema, spread)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     """Compute ``rows`` now and cut their lineage.
 
     A written table, unlike an RDD checkpoint, tells the optimizer its true size and can be read column by column.
     """
-    return save_table(rows, f"{work_folder(rows.sparkSession, 'table')}/rows")
+    return save_table(rows, f"{work_folder(rows.sparkSession, 'table')}/rows", spread)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:

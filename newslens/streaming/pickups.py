@@ -1,7 +1,8 @@
 """Matching forum posts to the publishers' headlines that they repeat.
 
 A stream-stream join must either drop late rows or keep both whole streams as state. This job appends both to a
-Parquet history instead, and joins each batch only with the days of it that the batch's own rows can reach.
+Parquet history instead, and joins each batch only with the days of it that the batch's own rows can reach. The
+history has a folder per day, so a batch's cost does not grow with it, and old days can be expired.
 """
 
 import math
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from newslens.functions.dates import utc_day
 from newslens.functions.urls import hostname
 from newslens.operators.headlines import pickups
-from newslens.sources.batches import Batch, append_batch, read_batch, read_batches
+from newslens.sources import storage
+from newslens.sources.batches import Batch, read_batches
 from newslens.sources.tables import SCHEMAS, stream_parquet
 from newslens.streaming.enrich import stream_headlines
 from newslens.streaming.runner import StreamRun
@@ -21,7 +23,7 @@ from newslens.streaming.runner import StreamRun
 WITHIN = timedelta(hours=24)
 MATCH_SCHEMA = "item_id bigint, message_id bigint, source string, sent_at timestamp, posted_at timestamp"
 
-_ARRIVAL_SCHEMA = "is_post boolean, id bigint, at timestamp, source string, text string, day int"
+_HISTORY_SCHEMA = "is_post boolean, id bigint, at timestamp, source string, text string, batch_no int"
 
 
 def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run: StreamRun) -> DataFrame:
@@ -29,8 +31,11 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
     history = f"{run.checkpoint}/history"
 
     def match(arrivals: DataFrame, batch: Batch) -> bool:
-        append_batch(arrivals, history, batch)
-        return append_batch(_new_matches(spark, history, batch), output, batch)
+        def write(path: str) -> None:
+            _new_matches(arrivals, _nearby_history(arrivals, history, batch)).write.parquet(path)
+            arrivals.withColumn("batch_no", F.lit(batch.number)).write.parquet(history, "append", partitionBy="day")
+
+        return storage.write_once(spark, batch.folder_in(output), write)
 
     messages = stream_headlines(spark, topic, run, spread=False)
     items = stream_parquet(spark, posts, SCHEMAS["forum_posts"], run.batch_limit)
@@ -44,25 +49,34 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
     return read_batches(spark, output, MATCH_SCHEMA).drop("batch")
 
 
-def _new_matches(spark: SparkSession, history: str, batch: Batch) -> DataFrame:
-    """The matches in which the post, the message or both came with this batch."""
-    arrived = read_batch(spark, history, _ARRIVAL_SCHEMA, batch)
-    new_messages, landed_posts = _messages_and_posts(arrived)
-    if batch.number == 0:
+def _nearby_history(arrivals: DataFrame, history: str, batch: Batch) -> DataFrame | None:
+    """What earlier batches brought on the days within reach of this one's rows; None if nothing."""
+    spark, reach = arrivals.sparkSession, math.ceil(WITHIN / timedelta(days=1))
+    stored = {int(folder.rpartition("=")[2]): folder for folder in storage.find(spark, history, "day=*")}
+    if not stored:
+        return None
+    reached = arrivals.select(F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach)).alias("day"))
+    folders = [stored[day] for (day,) in reached.where(F.col("day").isin(*stored)).distinct().collect()]
+    if not folders:
+        return None
+    return spark.read.schema(_HISTORY_SCHEMA).parquet(*folders).where(F.col("batch_no") < batch.number)
+
+
+def _new_matches(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The matches in which the post, the message or both have just arrived."""
+    new_messages, landed_posts = _messages(arrivals), _posts(arrivals)
+    if earlier is None:
         return pickups(new_messages, landed_posts, WITHIN)
-    reach = math.ceil(WITHIN / timedelta(days=1))
-    days = {day + shift for (day,) in arrived.select("day").distinct().collect() for shift in range(-reach, reach + 1)}
-    earlier = read_batches(spark, history, _ARRIVAL_SCHEMA).where(F.col("batch") != str(batch))
-    old_messages, old_posts = _messages_and_posts(earlier.where(F.col("day").isin(days)))
+    # A batch that failed halfway and was retried is in the history twice.
+    old_messages, old_posts = _messages(earlier).distinct(), _posts(earlier)
     new_posts = landed_posts.join(old_posts, "item_id", "left_anti")
     return pickups(new_messages.union(old_messages), new_posts, WITHIN).union(pickups(new_messages, old_posts, WITHIN))
 
 
-def _messages_and_posts(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two sides again. An item that landed twice counts once."""
-    columns = ["id", "at", "source", "text"]
-    messages, posts = arrivals.where("NOT is_post").select(columns), arrivals.where("is_post").select(columns)
-    return (
-        messages.toDF("message_id", "sent_at", "source", "text"),
-        posts.toDF("item_id", "posted_at", "source", "text").distinct(),
-    )
+def _messages(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("NOT is_post").selectExpr("id AS message_id", "at AS sent_at", "source", "text")
+
+
+def _posts(arrivals: DataFrame) -> DataFrame:
+    """An item that landed twice counts once."""
+    return arrivals.where("is_post").selectExpr("id AS item_id", "at AS posted_at", "source", "text").distinct()

@@ -12,6 +12,7 @@ from newslens.sources import storage
 from newslens.sources.tables import stream_parquet
 from newslens.sources.text_files import PIPE, read_csv_by_name
 from newslens.sources.topics import HeadlineTopic
+from newslens.sources.workspace import materialize
 from newslens.streaming.runner import StreamRun
 
 DEFAULT_BATCH_SIZE = 1_000_000
@@ -42,8 +43,9 @@ class Backlog:
         per_file = self.batch_size // self._files_per_batch
 
         def write(path: str) -> None:
-            files = max(1, math.ceil(texts.count() / per_file))
-            texts.select("text").repartition(files).write.option("maxRecordsPerFile", per_file).parquet(path)
+            stored = materialize(texts.select("text"))
+            files = max(1, math.ceil(stored.count() / per_file))
+            stored.repartition(files).write.option("maxRecordsPerFile", per_file).parquet(path)
 
         storage.write_once(self.spark, f"{self.folder}/name={name}", write)
         return self.spark.read.schema("text string").parquet(f"{self.folder}/name={name}")

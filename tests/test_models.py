@@ -20,11 +20,11 @@ from newslens.models.classifier import TextClassifier
 from newslens.models.encoder import cut_words, with_embedding
 from newslens.models.subwords import Subwords
 from newslens.models.word_vectors import MARKS, train_word_vectors
-from newslens.operators.datasets import drop_missing
+from newslens.operators.datasets import drop_missing, train_test_split
 from newslens.plans import embeddings, entities, inputs
 from newslens.sources.tables import read_table
 from tests.odd_tables import TEXTS
-from tests.support import arrow_table, assert_rows, at, frame, land, rows_of, sql_rows
+from tests.support import arrow_table, assert_rows, at, frame, gain_over_guessing, land, rows_of, sql_rows
 
 EXAMPLES = "label string, text string"
 HEADING_VECTORS = "SELECT heading, embedding FROM corpus JOIN text_vectors v ON v.text = heading"
@@ -48,6 +48,16 @@ def test_naive_bayes_agrees_with_mllib(spark, tables):
     assert_rows(scored.select("example_id", "best_index"), expected.select("example_id", "best_index"))
 
 
+def test_a_text_copied_into_a_third_of_the_rows_does_not_spoil_the_model(spark, tables):
+    examples = train_test_split(drop_missing(inputs.examples(spark, tables, "sentiment")), ["example_id"])
+    train, test = (examples.where(F.col("split") == split).select("label", "text") for split in ("train", "test"))
+    copies = frame(spark, EXAMPLES, [("neutral", "As the officials wait, the plan is on hold")] * (train.count() // 2))
+    plain, flooded = naive_bayes.fit(train), naive_bayes.fit(train.union(copies))
+    gains = [gain_over_guessing(model.with_prediction(test).toPandas()) for model in (plain, flooded)]
+    assert gains[1] == pytest.approx(gains[0], abs=0.05)
+    assert flooded.with_prediction(copies).first().prediction == "neutral"
+
+
 @pytest.mark.parametrize("texts", [("alba wins", "brill", "brill"), ("?", "!", " ")])
 def test_a_saved_classifier_predicts_as_before(spark, tmp_path, texts):
     model = naive_bayes.fit(frame(spark, EXAMPLES, zip(["a.`b", "É", "É"], texts)))
@@ -84,6 +94,11 @@ def test_the_report_on_a_worked_example(spark):
     assert_rows(evaluation.accuracy(predictions), [(4, 2, 0.5, 0.5)])
 
 
+def test_a_report_without_examples_still_has_its_means(spark):
+    report = evaluation.classification_report(frame(spark, "label string, prediction string", []))
+    assert_rows(report, [(kind, "", 0.0, 0.0, 0.0, 0) for kind in ("macro", "weighted")])
+
+
 def pieces_by_brute_force(text: str, vocabulary: dict[str, int]) -> list[str]:
     bare = regex.sub(r"\p{Mn}", "", unicodedata.normalize("NFD", text.lower()))
     pieces = []
@@ -235,6 +250,7 @@ def test_the_trained_tagger_is_not_misled_by_sentence_starts_or_title_case(spark
         "Exclusive: Ada O'Brill's Party Praises New Budget Plan Near New Alba With Fenn Party On Monday",
         "O'Brill praises Corvo, Corvo praises O'Brill",
         None,
+        "Ben van Gale rejects U.N. budget",
     ]
     rows = [(n, at(), None, text and text.encode()) for n, text in enumerate(probes + history)]
     land(tmp_path / "news_messages.parquet", arrow_table("news_messages", rows))
@@ -245,6 +261,7 @@ def test_the_trained_tagger_is_not_misled_by_sentence_starts_or_title_case(spark
             (1, ["Ada O'Brill", "New Alba", "Fenn Party"], ["Ada O'Brill"], ["New Alba"], ["Fenn Party"]),
             (2, ["O'Brill", "Corvo"], ["O'Brill"], ["Corvo"], []),
             (3, [], [], [], []),
+            (4, ["Ben van Gale", "U.N."], ["Ben van Gale"], [], ["U.N."]),
         ],
     )
 

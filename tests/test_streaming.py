@@ -204,6 +204,21 @@ def test_frequent_words_survive_a_retry_and_a_restart(spark, tmp_path, run):
     assert (summary.total, summary.counts) == (3, {"alba": 2, "brill": 1})
 
 
+def test_a_pickup_batch_that_fails_after_storing_its_history_is_matched_once(spark, tmp_path, run):
+    def run_after_landing(sent: list[tuple], posted: list[int]):
+        topic = land(tmp_path / "topic", messages(*sent))
+        items = [(hour, at(hours=hour), "news", "a.example/1", "Alba wins") for hour in posted]
+        posts = land(tmp_path / "posts", arrow_table("forum_posts", items))
+        return pickups.match_pickups(spark, topic, posts, f"{tmp_path}/matches", run)
+
+    run_after_landing([(1, at(hours=20), "Alba wins")], [21])
+    [published] = (tmp_path / "matches").glob("batch=*")
+    published.rename(published.with_name("_unfinished"))
+    lose_last_commits(tmp_path / "checkpoint")
+    matches = run_after_landing([(2, at(hours=-3), "Alba wins")], [21, 44, 45])
+    assert_rows(matches.select("item_id", "message_id"), [(21, 1), (21, 2), (44, 1)])
+
+
 def story(page_id: int, url: str, hour: int, html: str | None):
     return page_id, f"https://site.example/{url}", at(hours=hour), html
 
