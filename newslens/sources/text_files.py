@@ -26,7 +26,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_HEADER_READERS = 16
+_HEADER_READERS = 64
 _HEADER_BYTES, _RECORD_BYTES = 2**13, 2**17
 _ENDS_IN_CARRIAGE_RETURN = re.compile(r'(?:"[^"]*+"|[^"\r\n])*+\r')
 
@@ -59,9 +59,14 @@ def read_csv_by_name(spark: SparkSession, paths: Sequence[str], sep: str = COMMA
     Spark would force the first file's header on all of them. Here only the first line of each file is looked at
     beforehand, and the files are read in one scan per distinct header, however many there are.
     """
-    files = storage.input_files(spark.read.option("recursiveFileLookup", "true").text(list(paths)))
+
+    def files_in(path: str) -> list[str]:
+        # Only for a single path does Spark heed a stream's log, and so leave out the files of its failed batches.
+        return storage.input_files(spark.read.text(path, recursiveFileLookup=True))
+
     by_header = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        files = sorted(set().union(*pool.map(files_in, paths)))
         for file, names in zip(files, pool.map(lambda file: _column_names(spark, file, sep), files)):
             if names:
                 by_header[names].append(storage.escape_glob(file))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newslens.models import naive_bayes, versions
 from newslens.operators import records
 from newslens.plans import catalog
-from newslens.sources.text_files import PIPE, write_csv
+from newslens.sources.text_files import PIPE, read_csv_by_name, write_csv
 from newslens.streaming import collect, enrich, index, monitor, panels, pickups, repeats, replay, stories
 from newslens.streaming.runner import StreamRun
 from tests.odd_tables import TEXTS
@@ -253,6 +253,10 @@ def test_scraping_resumes_without_doubling_pages(spark, tmp_path, run):
     lose_last_commits(tmp_path / "checkpoint")
     corpus = run_after_landing(story(3, "a", 1, page)).select("page_id", "tags", "heading")
     assert_rows(corpus, [(page_id, ['"Tax", \\ Jobs', None], 'A "quote", here') for page_id in (1, 3)])
+    (tmp_path / "out" / "left-by-a-failed-batch.csv").write_text("page_id\n9\n")
+    (tmp_path / "backup.csv").write_text("page_id\n4\n")
+    merged = read_csv_by_name(spark, [f"{tmp_path}/out", f"{tmp_path}/backup.csv"])
+    assert_rows(merged.select("page_id"), [("1",), ("3",), ("4",)])
 
 
 def test_the_live_chain_keeps_running_with_an_interval(spark, odd_tables, tmp_path, setting):
