@@ -87,6 +87,45 @@ _OPTION_TYPES = {
     date: {"type": date.fromisoformat},
     list[str]: {"nargs": "+"},
 }
+# A parameter means the same in every job that has it.
+_OPTION_HELP = {
+    "batch_size": "most stored texts in one batch",
+    "capacity": "number of word counters",
+    "card_class": "HTML class of an outlet's card",
+    "centres": "centres.json, as saved by find-topics",
+    "clusters": "number of topics",
+    "corpus": "stored corpus of rated articles",
+    "cutoff": "keep articles before this day, as YYYY-MM-DD",
+    "data": "folder with NAME.parquet for each table",
+    "echo": "also print the start of each batch",
+    "encoder": "Parquet table of token, token_id and vector",
+    "epochs": "passes over the training rows",
+    "examples": "CSV of labelled texts",
+    "forum": "name of the forum to follow",
+    "listings": "Parquet table of fetched listing pages",
+    "loads": "number of steps in which the shards are merged",
+    "max_lateness": 'how late a row may arrive, such as "7 days"',
+    "memory": "folder for the fingerprints of published headlines",
+    "model": "folder of the model",
+    "models": "folder that holds the models",
+    "name": "name under which the corpus is taken once",
+    "network": "ONNX file of a BERT-style encoder",
+    "output": "where the job writes",
+    "pages": "Parquet table of fetched story pages",
+    "posts": "Parquet table of landed forum posts",
+    "queries": "keyword queries",
+    "responses": "Parquet table of landed feed responses",
+    "results": "headlines per query",
+    "rows": "rows to print",
+    "shards": "the crawl's backups",
+    "stories": "Parquet table of fetched story pages",
+    "table": "Parquet table to read",
+    "tagger": "model saved by train-tagger",
+    "test": "CSV of test examples",
+    "topic": "topic to read: a folder, or kafka://host:port/topic",
+    "train": "CSV of training examples",
+    "width": "numbers per vector",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -108,10 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    meaning = _OPTION_HELP[parameter.name]
     if parameter.default is parameter.empty:
-        presence = {"required": True}
+        presence = {"required": True, "help": meaning}
     else:
-        presence = {"default": parameter.default, "help": "default: %(default)s"}
+        presence = {"default": parameter.default, "help": f"{meaning} (default: %(default)s)"}
     flag = f"--{parameter.name.replace('_', '-')}"
     command.add_argument(flag, **presence, **_OPTION_TYPES.get(parameter.annotation, {}))
 

@@ -60,7 +60,7 @@ class WordTable:
         """For each list of words: the mean (or sum) of its known words' vectors, zero if none, and their number."""
         if max_tokens is not None:
             word_lists = pc.list_slice(word_lists, 0, max_tokens)
-        places = pc.index_in(word_lists.flatten(), value_set=self.words).fill_null(-1).to_numpy()
+        places = self._places_of(word_lists.flatten())
         owners = list_owners(word_lists)[places >= 0]
         known = np.bincount(owners, minlength=len(word_lists))
         sums = sparse_product(owners, places[places >= 0], 1.0, len(word_lists), self.vectors)
@@ -77,6 +77,14 @@ class WordTable:
 
         return mean_vector(F.lower(text))
 
+    def _places_of(self, occurrences: pa.Array) -> np.ndarray:
+        """Each word's row, or -1. The hash table is built of the batch's few distinct words, not of the vocabulary."""
+        distinct = occurrences.dictionary_encode()
+        in_batch = pc.index_in(self.words, value_set=distinct.dictionary)
+        places = np.full(len(distinct.dictionary), -1)
+        places[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        return places[distinct.indices.to_numpy()]
+
 
 def fits_in_tasks(vocabulary: DataFrame) -> bool:
     """Whether a vocabulary table is small enough for every task to hold a copy."""

@@ -9,6 +9,7 @@ from newslens.operators.graphs import group_pagerank
 from newslens.operators.headlines import distinct_texts
 from newslens.operators.ranking import top, top_per_group
 from newslens.operators.skew import salted_join
+from newslens.session import shuffle_partitions
 from newslens.sources.workspace import materialize
 
 # A text with more entities than this is cut into blocks, whose pairs are counted in different tasks.
@@ -101,6 +102,6 @@ def _tiles(sets: DataFrame, frequent: DataFrame) -> DataFrame:
         .withColumn("left_start", starts(F.lit(1)))
         .withColumn("right_start", starts(F.col("left_start")))
         .select(block(F.col("left_start")).alias("left"), block(F.col("right_start")).alias("right"), "weight")
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism, "left", "right")
+        .repartition(shuffle_partitions(sets.sparkSession), "left", "right")
     )
     return wide.union(narrow.select("members", "members", "weight"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.operators.skew import Salting, salted_join
-from newslens.sources.workspace import materialize
+from newslens.session import shuffle_partitions
+from newslens.sources.workspace import cached, materialize
 
 # Adaptive execution plans all remaining steps anew after each shuffle, so long chains cost more than they save.
 STEPS_PER_TABLE = 4
@@ -105,12 +106,10 @@ def _joined_to(memberships: DataFrame, node_count: int) -> Iterator[Callable[[Da
     if node_count > MAX_BROADCAST_NODES:
         yield partial(Salting.of(memberships, ["node"]).join, memberships)
         return
-    clustered = memberships.repartition("group").sortWithinPartitions("group").persist()
-    try:
+    partitions = shuffle_partitions(memberships.sparkSession)
+    with cached(memberships.repartition(partitions, "group").sortWithinPartitions("group")) as clustered:
         clustered.count()
         yield lambda state: clustered.join(F.broadcast(state), "node")
-    finally:
-        clustered.unpersist()
 
 
 def _iterate_pagerank(

@@ -7,8 +7,7 @@ Reading pages is the whole cost of the corpus jobs. Tags are therefore cut by on
 import html
 import re
 from collections.abc import Collection, Iterator
-from itertools import islice
-from typing import NamedTuple
+from dataclasses import dataclass
 
 # HTML's elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -77,7 +76,8 @@ class _Page:
                 return
 
 
-class Element(NamedTuple):
+@dataclass(slots=True)
+class Element:
     """The stretch of a page that an element covers. A search that finds nothing gives an empty element."""
 
     page: _Page
@@ -88,28 +88,31 @@ class Element(NamedTuple):
 
     def get(self, attribute: str) -> str | None:
         """An attribute's decoded value, or None if the element lacks it."""
-        return _attribute(self.attributes, attribute)
+        value = _written_value(self.attributes, attribute)
+        return value and _ESCAPE.sub(lambda escape: _decode(escape[0]), value)
+
+    def first(self, name: str, after: "Element | None" = None) -> "Element":
+        """The first descendant with a tag (``"h1"``) or class (``".card"``), or the first that starts after another."""
+        page, class_name = self.page, name[1:] if name[0] == "." else None
+        tags, attributes = page.tags, page.attributes
+        for at in range(max(self.start, after.start if after else -1) + 1, self.end):
+            if tags[at] == name or (class_name and tags[at] and _has_class(attributes[at], class_name)):
+                return Element(page, at, page.ends[at], tags[at], attributes[at])
+        return Element(page)
 
     def all(self, name: str) -> Iterator["Element"]:
-        """The descendants with a tag (``"h1"``) or class (``".card"``), in document order."""
-        tags, attributes = self.page.tags, self.page.attributes
-        inside = range(self.start + 1, self.end)
-        if name.startswith("."):
-            name = name[1:]
-            found = (at for at in inside if name in attributes[at] and tags[at] and name in _classes(attributes[at]))
-        else:
-            found = (at for at in inside if tags[at] == name)
-        for at in found:
-            yield Element(self.page, at, self.page.ends[at], tags[at], attributes[at])
-
-    def first(self, name: str, skip: int = 0) -> "Element":
-        """The first descendant with a tag or class, after skipping some."""
-        return next(islice(self.all(name), skip, None), None) or Element(self.page)
+        """The descendants with a tag or class, in document order."""
+        found = self.first(name)
+        while found.tag:
+            yield found
+            found = self.first(name, after=found)
 
     def text(self) -> str | None:
         """The shown text, decoded, with white space collapsed and trimmed; None if there is none."""
         shown = "".join(map(_decode, self.page.texts[self.start + 1 : self.end + 1]))
-        return _WHITE_SPACE.sub(" ", shown).strip(" ") or None
+        if "  " in shown or not shown.isprintable():
+            shown = _WHITE_SPACE.sub(" ", shown)
+        return shown.strip(" ") or None
 
 
 def parse_html(source: str | None) -> Element:
@@ -118,15 +121,15 @@ def parse_html(source: str | None) -> Element:
     return Element(page, -1, len(page.tags))
 
 
-def _attribute(attributes: str, wanted: str) -> str | None:
-    for name, *values in _ATTRIBUTE.findall(attributes):
+def _written_value(attributes: str, wanted: str) -> str | None:
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _ESCAPE.sub(lambda escape: _decode(escape[0]), "".join(values))
+            return double_quoted or single_quoted or bare
     return None
 
 
-def _classes(attributes: str) -> list[str]:
-    return (_attribute(attributes, "class") or "").split()
+def _has_class(attributes: str, name: str) -> bool:
+    return name in attributes and name in (_written_value(attributes, "class") or "").split()
 
 
 def _decode(text: str) -> str:

@@ -19,6 +19,7 @@ from newslens.functions.dates import parse_mixed_date
 from newslens.functions.ratings import bias_from_image
 from newslens.functions.urls import page_number, without_fragment, without_query
 from newslens.operators.markup import Element, parse_html
+from newslens.session import shuffle_partitions
 from newslens.sources.workspace import materialize
 
 _STORY = (
@@ -53,8 +54,8 @@ def _target(link: Element, page_url: str) -> str | None:
 
 
 def _read_story_links(page: Element, url: str) -> list[str]:
-    rows = dict.fromkeys(row for body in page.all("tbody") for row in body.all("tr"))
-    return [target for row in rows if (target := _target(row.first("td").first("a"), url))]
+    rows = {row.start: row for body in page.all("tbody") for row in body.all("tr")}
+    return [target for row in rows.values() if (target := _target(row.first("td").first("a"), url))]
 
 
 def _read_last_page_link(page: Element, url: str) -> str | None:
@@ -66,12 +67,13 @@ def _read_listing(page: Element, url: str) -> dict:
 
 
 def _read_card(card: Element, url: str) -> dict:
+    article_link = card.first("a")
     return {
-        "url": _target(card.first("a"), url),
+        "url": _target(article_link, url),
         "heading": card.first(".news-title").text(),
         "source": card.first(".source-area").first("span").text(),
         "text": card.first(".news-body").first(".body-contents").text(),
-        "image": card.first("a", skip=1).first("img").get("src"),
+        "image": card.first("a", after=article_link).first("img").get("src"),
     }
 
 
@@ -119,7 +121,7 @@ def _planned_pages(fetches: DataFrame, first_page: int) -> DataFrame:
     stretches = lists.withColumn("start", F.explode(F.sequence(F.lit(first_page), "last", F.lit(_PAGES_PER_TASK))))
     numbers = F.sequence("start", F.least("last", F.col("start") + _PAGES_PER_TASK - 1)).cast("array<int>")
     return (
-        stretches.repartition(fetches.sparkSession.sparkContext.defaultParallelism, "listing", "start")
+        stretches.repartition(shuffle_partitions(fetches.sparkSession), "listing", "start")
         .select("listing", F.explode(numbers).alias("page_no"))
         .withColumn("url", F.concat("listing", F.lit("?page="), "page_no"))
     )

@@ -62,7 +62,17 @@ def count_records(records: DataFrame) -> DataFrame:
     return counts.select("run_id", "batch_no", "written_at", "word", "count")
 
 
+def decode_headlines(messages: DataFrame) -> DataFrame:
+    """``headline_records`` straight from messages. Those that open with a word are skipped without being parsed."""
+    return headline_records(decode_records(messages.where(~F.col("payload").startswith('{"word":"'))))
+
+
+def decode_counts(messages: DataFrame) -> DataFrame:
+    """``count_records`` straight from messages. Only those that can hold the key, plain or escaped, are parsed."""
+    payload = F.col("payload")
+    return count_records(decode_records(messages.where(payload.contains('"word"') | payload.contains("\\u00"))))
+
+
 def final_counts(messages: DataFrame) -> DataFrame:
     """Each word's last ``count`` among the messages of a single run of this library's jobs, where totals only grow."""
-    counts = messages.where(F.col("payload").startswith('{"word"'))
-    return count_records(decode_records(counts)).groupBy("word").agg(F.max("count").alias("count"))
+    return decode_counts(messages).groupBy("word").agg(F.max("count").alias("count"))

@@ -94,7 +94,7 @@ def approx_distinct_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def syndicated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines that several publishers carry: who had each first, and how long it kept spreading."""
-    return headlines.syndicated(inputs.headlines(spark, data_dir))
+    return headlines.syndicated(inputs.headlines(spark, data_dir, spread=False))
 
 
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators.datasets import as_examples
 from newslens.operators.headlines import decode_messages
-from newslens.operators.records import count_records, decode_records, headline_records
+from newslens.operators.records import decode_counts, decode_headlines
 from newslens.sources.tables import read_table
 from newslens.sources.workspace import work_folder
 from newslens.streaming.runner import StreamRun
@@ -24,12 +24,12 @@ def headlines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFr
 
 def labelled_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline records of the processed topic."""
-    return headline_records(decode_records(read_table(spark, data_dir, "processed_messages", spread=True)))
+    return decode_headlines(read_table(spark, data_dir, "processed_messages", spread=True))
 
 
 def word_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count records of the processed topic."""
-    return count_records(decode_records(read_table(spark, data_dir, "processed_messages", spread=True)))
+    return decode_counts(read_table(spark, data_dir, "processed_messages", spread=True))
 
 
 def examples(spark: SparkSession, data_dir: str, task: str, spread: bool = True) -> DataFrame:

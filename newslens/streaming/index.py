@@ -10,9 +10,9 @@ from newslens.streaming.enrich import label
 from newslens.streaming.runner import StreamRun
 
 
-def stream_records(spark: SparkSession, topic: str, run: StreamRun) -> DataFrame:
-    """The processed topic as a stream of decoded records."""
-    return decode_records(ProcessedTopic(spark, topic).stream(run.batch_limit, spread=True))
+def stream_processed(spark: SparkSession, topic: str, run: StreamRun) -> DataFrame:
+    """The processed topic as a stream of messages that are about to be decoded."""
+    return ProcessedTopic(spark, topic).stream(run.batch_limit, spread=True)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def index_records(spark: SparkSession, topic: str, output: str, run: StreamRun,
     The table is partitioned by ``kind``, so that a panel reads only headlines or only counts. ``echo`` also prints
     the start of each batch.
     """
-    records = stream_records(spark, topic, run)
+    records = decode_records(stream_processed(spark, topic, run))
     run.stage("table").to_sink(records, "parquet", partition_by=("kind",), path=output)
     if echo:
         run.stage("echo").to_sink(records, "console", truncate="false")

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from newslens.functions.text import entity_words
 from newslens.operators.headlines import activity_spans, merge_sessions
 from newslens.operators.ranking import latest_per_key, top_per_group
-from newslens.operators.records import count_records, headline_records
+from newslens.operators.records import decode_counts, decode_headlines
 from newslens.sources.batches import Batch
 from newslens.sources.upserts import UpsertTable
 from newslens.streaming.enrich import stream_headlines
-from newslens.streaming.index import stream_records
+from newslens.streaming.index import stream_processed
 from newslens.streaming.runner import StreamRun
 
 TOP_WORDS_WINDOW, TOP_WORDS_SLIDE = "24 hours", "6 hours"
@@ -44,7 +44,7 @@ def keep_hourly_counts(
     spark: SparkSession, topic: str, output: str, run: StreamRun, max_lateness: str | None = None
 ) -> UpsertTable:
     """Keep hourly counts of the processed topic's headlines by category, bias rating and sentiment."""
-    headlines = _closing_after(headline_records(stream_records(spark, topic, run)), "written_at", max_lateness)
+    headlines = _closing_after(decode_headlines(stream_processed(spark, topic, run)), "written_at", max_lateness)
     counts = headlines.groupBy(F.window("written_at", "1 hour"), "category", "bias_rating").agg(
         F.count("*").alias("headlines"),
         *[F.count_if(F.col("sentiment") == name).alias(name) for name in ("positive", "negative")],
@@ -110,7 +110,7 @@ def keep_word_totals(spark: SparkSession, topic: str, output: str, run: StreamRu
         )
         return totals.upsert(sums, batch)
 
-    run.to_batches(count_records(stream_records(spark, topic, run)), update)
+    run.to_batches(decode_counts(stream_processed(spark, topic, run)), update)
     return totals
 
 

@@ -17,6 +17,7 @@ from newslens.operators.headlines import pickups
 from newslens.sources import storage
 from newslens.sources.batches import Batch, read_batches
 from newslens.sources.tables import SCHEMAS, stream_parquet
+from newslens.sources.workspace import cached
 from newslens.streaming.enrich import stream_headlines
 from newslens.streaming.runner import StreamRun
 
@@ -35,7 +36,8 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
             _new_matches(arrivals, _nearby_history(arrivals, history, batch)).write.parquet(path)
             arrivals.withColumn("batch_no", F.lit(batch.number)).write.parquet(history, "append", partitionBy="day")
 
-        return storage.write_once(spark, batch.folder_in(output), write)
+        with cached(arrivals):
+            return storage.write_once(spark, batch.folder_in(output), write)
 
     messages = stream_headlines(spark, topic, run, spread=False)
     items = stream_parquet(spark, posts, SCHEMAS["forum_posts"], run.batch_limit)

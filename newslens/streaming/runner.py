@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from newslens.session import fallback_settings
+from newslens.session import fallback_settings, shuffle_partitions
 from newslens.sources.batches import Batch
 
 # Stores a micro-batch, and returns False if an earlier attempt had stored it already.
@@ -63,8 +63,8 @@ class StreamRun:
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A checkpoint fixes the number of state partitions for good, and Spark's default of 200 ignores the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # A checkpoint fixes the number of state partitions for good.
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
         with fallback_settings(spark, STATE_SETTINGS | partitions):
             query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
         if not self.interval:

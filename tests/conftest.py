@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+            # Thousands of tiny jobs spend their time on compiling, not on rows.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -151,7 +151,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     responses = [(number, number % 9, 1, time(), text) for number, text in enumerate(bodies)]
     forums = [None, "news", "news", "News"]
     posts = [(number, pick([None, *[time()] * 9]), pick(forums), pick(URLS), pick(TEXTS)) for number in range(400)]
-    payloads = [*NOT_OBJECTS, "{}", *[payload() for _ in range(900)]]
+    payloads = [*NOT_OBJECTS, "{}", r'{"count":3,"w\u006frd":"escaped"}', *[payload() for _ in range(900)]]
     cards = [card() for _ in range(200)]
     classes = {"bias": RATINGS[3:6], "sentiment": SENTIMENTS[2:5], "category": CATEGORIES[2:]}
     tied = vector()
