@@ -38,7 +38,7 @@ def train_word_vectors(
     sentences = materialize(texts.select(words("text").alias("words")), spread=True)
     counts = sentences.select(F.explode("words").alias("token")).groupBy("token").count()
     vocabulary = materialize(counts.where(F.col("count") >= min_count))
-    profiles = number_rows(_context_profiles(sentences, vocabulary, window), [F.desc("count"), "token"])
+    profiles = materialize(_context_profiles(sentences, vocabulary, window))
     contexts = min(CONTEXT_WORDS, vocabulary.count())
     basis = _principal_contexts(profiles.select("profile", "count"), contexts, width, seed)
 
@@ -46,26 +46,30 @@ def train_word_vectors(
     def projected(rows: pa.Array) -> pa.Array:
         return to_lists(unit_rows(sparse_product(*_entries(rows), len(rows), basis)).astype(np.float32))
 
-    learned = profiles.select(
-        "token", (F.col("position") - 1 + len(MARKS)).alias("token_id"), projected("profile").alias("vector")
-    )
+    vectors = materialize(profiles.select("token", "count", projected("profile").alias("vector")))
+    token_id = (F.col("position") - 1 + len(MARKS)).alias("token_id")
+    learned = number_rows(vectors, [F.desc("count"), "token"]).select("token", token_id, "vector")
     zeros = to_lists(np.zeros((len(MARKS), width), np.float32))
     marks = pa.table({"token": MARKS, "token_id": np.arange(len(MARKS)), "vector": zeros})
     return texts.sparkSession.createDataFrame(marks).unionByName(learned)
 
 
 def _neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
-    """How often each ``token`` has each ``neighbour`` within the window. Both directions are counted as one."""
+    """How often each ``word`` has each ``neighbour`` within the window.
+
+    Words are counted as their 64-bit hashes, and both directions of a pair under one key, to keep the shuffle small.
+    """
     following = F.array(*[F.get("words", F.col("place") + offset) for offset in range(1, window + 1)])
     counts = (
-        sentences.select("words", F.posexplode("words").alias("place", "word"))
+        sentences.select(F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
+        .select("words", F.posexplode("words").alias("place", "word"))
         .select("word", F.explode(following).alias("next"))
         .dropna()
         .groupBy(F.least("word", "next").alias("low"), F.greatest("word", "next").alias("high"))
         .count()
         .where(F.col("low") != F.col("high"))
     )
-    directions = F.stack(F.lit(2), "low", "high", "high", "low").alias("token", "neighbour")
+    directions = F.stack(F.lit(2), "low", "high", "high", "low").alias("word", "neighbour")
     return counts.select(directions, F.col("count").alias("together"))
 
 
@@ -77,7 +81,7 @@ def _context_profiles(sentences: DataFrame, vocabulary: DataFrame, window: int)
         return F.struct(met["context"].alias("context"), value.alias("value"))
 
     contexts = top(vocabulary, [F.desc("count"), "token"], CONTEXT_WORDS).select(
-        F.col("token").alias("neighbour"),
+        F.xxhash64("token").alias("neighbour"),
         (F.col("rank") - 1).alias("context"),
         F.pow("count", CONTEXT_SMOOTHING).alias("mass"),
     )
@@ -85,12 +89,12 @@ def _context_profiles(sentences: DataFrame, vocabulary: DataFrame, window: int)
     rows = (
         _neighbour_counts(sentences, window)
         .join(F.broadcast(contexts), "neighbour")
-        .groupBy("token")
+        .groupBy("word")
         .agg(F.collect_list(F.struct("context", "chance", "together")).alias("met"), F.sum("together").alias("total"))
     )
     profile = F.sort_array(F.filter(F.transform("met", information), lambda entry: entry["value"] > 0))
-    profiles = rows.select("token", evaluated_once(profile).alias("profile")).where(F.size("profile") > 0)
-    return vocabulary.join(profiles, "token")
+    profiles = rows.select("word", evaluated_once(profile).alias("profile")).where(F.size("profile") > 0)
+    return vocabulary.join(profiles, F.xxhash64("token") == F.col("word")).drop("word")
 
 
 def _entries(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newslens.operators.skew import Salting, salted_join
 from newslens.session import shuffle_partitions
-from newslens.sources.workspace import cached, materialize
+from newslens.sources.workspace import materialize
 
 # Adaptive execution plans all remaining steps anew after each shuffle, so long chains cost more than they save.
 STEPS_PER_TABLE = 4
@@ -107,9 +107,12 @@ def _joined_to(memberships: DataFrame, node_count: int) -> Iterator[Callable[[Da
         yield partial(Salting.of(memberships, ["node"]).join, memberships)
         return
     partitions = shuffle_partitions(memberships.sparkSession)
-    with cached(memberships.repartition(partitions, "group").sortWithinPartitions("group")) as clustered:
+    clustered = memberships.repartition(partitions, "group").sortWithinPartitions("group").persist()
+    try:
         clustered.count()
         yield lambda state: clustered.join(F.broadcast(state), "node")
+    finally:
+        clustered.unpersist()
 
 
 def _iterate_pagerank(

@@ -4,7 +4,6 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
-from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
@@ -70,11 +69,11 @@ def input_files(rows: DataFrame) -> list[str]:
     return sorted(map(unquote, rows.inputFiles()))
 
 
-def row_group_sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
-    """The stored sizes in bytes of a Parquet file's first ``limit`` row groups, from its footer."""
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of a Parquet file's row groups, from its footer."""
     files, location = _resolve(spark, path)
     with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(files.getConf(), location)) as reader:
-        return [group.getCompressedSize() for group in islice(reader.getRowGroups(), limit)]
+        return len(reader.getRowGroups())
 
 
 def read_head(spark: SparkSession, path: str, size: int) -> str:

@@ -1,5 +1,7 @@
 """The service's Parquet tables, read with declared schemas as batches or as streams."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,8 @@ SCHEMAS = {
 
 # With less to read, a task is not worth starting.
 _MIN_BYTES_PER_TASK = 64 * 1024
+# By default, Spark cuts no file into smaller splits than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,17 +38,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _spread(rows: DataFrame, files: list[str]) -> DataFrame:
-    """Deal a table out to all cores if its scan would leave most of them idle, as a row group is read by one task.
+    """Deal a table out to all cores if its scan would leave most of them idle.
 
-    The first file stands for all. A table with enough row groups, as every large one has, is never shuffled.
+    A scan has at most one busy task per split and per row group, which is judged by the first file. A table with
+    enough of both, as every large one has, is never shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) <= cores // 2:
         return rows
-    sizes = storage.row_group_sizes(spark, files[0], limit=cores) * len(files)
-    tasks = min(cores, sum(sizes) // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if 0 < len(sizes) <= tasks // 2 else rows
+    size = storage.size_in_bytes(spark, files[0])
+    busy = len(files) * min(storage.row_group_count(spark, files[0]), math.ceil(size / _MIN_SPLIT_BYTES))
+    wanted = min(cores, len(files) * size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(wanted) if 0 < busy <= wanted // 2 else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str, spread: bool = False) -> DataFrame:

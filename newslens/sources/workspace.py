@@ -1,8 +1,6 @@
 """Intermediate results. They are kept in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +39,6 @@ def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     return save_table(rows, f"{work_folder(rows.sparkSession, 'table')}/rows", spread)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of the block. Lineage stays, so lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a table that is meant to be small, such as a model's labels; fail if it has over ``limit`` rows."""
     table = rows.limit(limit + 1).toArrow()

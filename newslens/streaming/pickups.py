@@ -6,9 +6,10 @@ history has a folder per day, so a batch's cost does not grow with it, and old d
 """
 
 import math
+import uuid
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.dates import utc_day
@@ -17,14 +18,13 @@ from newslens.operators.headlines import pickups
 from newslens.sources import storage
 from newslens.sources.batches import Batch, read_batches
 from newslens.sources.tables import SCHEMAS, stream_parquet
-from newslens.sources.workspace import cached
 from newslens.streaming.enrich import stream_headlines
 from newslens.streaming.runner import StreamRun
 
 WITHIN = timedelta(hours=24)
 MATCH_SCHEMA = "item_id bigint, message_id bigint, source string, sent_at timestamp, posted_at timestamp"
 
-_HISTORY_SCHEMA = "is_post boolean, id bigint, at timestamp, source string, text string, batch_no int"
+_HISTORY_SCHEMA = "is_post boolean, id bigint, at timestamp, source string, text string, batch_no int, attempt string"
 
 
 def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run: StreamRun) -> DataFrame:
@@ -33,11 +33,9 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
 
     def match(arrivals: DataFrame, batch: Batch) -> bool:
         def write(path: str) -> None:
-            _new_matches(arrivals, _nearby_history(arrivals, history, batch)).write.parquet(path)
-            arrivals.withColumn("batch_no", F.lit(batch.number)).write.parquet(history, "append", partitionBy="day")
+            _new_matches(*_add_to_history(arrivals, history, batch)).write.parquet(path)
 
-        with cached(arrivals):
-            return storage.write_once(spark, batch.folder_in(output), write)
+        return storage.write_once(spark, batch.folder_in(output), write)
 
     messages = stream_headlines(spark, topic, run, spread=False)
     items = stream_parquet(spark, posts, SCHEMAS["forum_posts"], run.batch_limit)
@@ -51,17 +49,17 @@ def match_pickups(spark: SparkSession, topic: str, posts: str, output: str, run:
     return read_batches(spark, output, MATCH_SCHEMA).drop("batch")
 
 
-def _nearby_history(arrivals: DataFrame, history: str, batch: Batch) -> DataFrame | None:
-    """What earlier batches brought on the days within reach of this one's rows; None if nothing."""
-    spark, reach = arrivals.sparkSession, math.ceil(WITHIN / timedelta(days=1))
-    stored = {int(folder.rpartition("=")[2]): folder for folder in storage.find(spark, history, "day=*")}
-    if not stored:
-        return None
-    reached = arrivals.select(F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach)).alias("day"))
-    folders = [stored[day] for (day,) in reached.where(F.col("day").isin(*stored)).distinct().collect()]
-    if not folders:
-        return None
-    return spark.read.schema(_HISTORY_SCHEMA).parquet(*folders).where(F.col("batch_no") < batch.number)
+def _add_to_history(arrivals: DataFrame, history: str, batch: Batch) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch. Return it as stored, and what earlier batches, if any, brought on the days within its reach."""
+    spark, attempt, stored = arrivals.sparkSession, uuid.uuid4().hex, Observation()
+    marked = arrivals.withColumns({"batch_no": F.lit(batch.number), "attempt": F.lit(attempt)})
+    marked.observe(stored, F.collect_set("day").alias("days")).write.parquet(history, "append", partitionBy="day")
+    reach = math.ceil(WITHIN / timedelta(days=1))
+    days = {day + shift for day in stored.get["days"] for shift in range(-reach, reach + 1)}
+    folders = [folder for folder in storage.find(spark, history, "day=*") if int(folder.rpartition("=")[2]) in days]
+    nearby = spark.read.schema(_HISTORY_SCHEMA).parquet(*folders)
+    earlier = nearby.where(F.col("batch_no") < batch.number) if batch.number else None
+    return nearby.where(F.col("attempt") == attempt), earlier
 
 
 def _new_matches(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:

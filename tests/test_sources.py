@@ -138,8 +138,13 @@ def test_a_large_base_is_rewritten_only_once_the_loads_matter(spark, tmp_path, m
     assert_rows(table.read().groupBy("version").count(), [(3, 4999), (4, 1)])
 
 
-@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(200_000, True), (500, False)])
-def test_a_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, capsys, rows_per_group, shuffled):
+@pytest.mark.parametrize(
+    ("rows_per_group", "split_bytes", "shuffled"), [(200_000, 2**10, True), (500, 2**22, True), (500, 2**10, False)]
+)
+def test_a_file_is_spread_only_if_it_has_too_few_row_groups_or_splits(
+    spark, tmp_path, capsys, monkeypatch, rows_per_group, split_bytes, shuffled
+):
+    monkeypatch.setattr(tables, "_MIN_SPLIT_BYTES", split_bytes)
     path = tmp_path / "a 100%.parquet"
     pq.write_table(pa.table({"id": range(200_000)}), path, row_group_size=rows_per_group)
     rows = tables.read_parquet(spark, str(path), "id bigint", spread=True)

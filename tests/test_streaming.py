@@ -211,8 +211,9 @@ def test_a_pickup_batch_that_fails_after_storing_its_history_is_matched_once(spa
         posts = land(tmp_path / "posts", arrow_table("forum_posts", items))
         return pickups.match_pickups(spark, topic, posts, f"{tmp_path}/matches", run)
 
+    assert_rows(run_after_landing([], []), [])
     run_after_landing([(1, at(hours=20), "Alba wins")], [21])
-    [published] = (tmp_path / "matches").glob("batch=*")
+    published = max((tmp_path / "matches").glob("batch=*"))
     published.rename(published.with_name("_unfinished"))
     lose_last_commits(tmp_path / "checkpoint")
     matches = run_after_landing([(2, at(hours=-3), "Alba wins")], [21, 44, 45])
