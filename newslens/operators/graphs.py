@@ -37,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _store_links(edges: DataFrame) -> DataFrame:
     """Distinct links from a node to a smaller one, shortened within each Arrow batch before the shuffle."""
-    return materialize(edges.mapInArrow(_contract_batches, "node bigint, parent bigint").distinct())
+    return materialize(edges.mapInArrow(contract_links, "node bigint, parent bigint").distinct())
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link every node of a batch straight to the smallest node that the batch's own edges connect it to."""
     for batch in batches:
         nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
