@@ -1,9 +1,10 @@
 """The operators with their production settings, over a folder of tables. Each query takes (spark, data_dir)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.llm import bpe, packing, pii, simhash, token_files
+from newslens.llm import bpe, exact_search, extraction, language, packing, pii, quality, simhash, token_files
+from newslens.llm.permutation_index import PermutationIndex
 from newslens.llm.tokenizer import TokenizerFile, tokenizer_path
 from newslens.sources.tables import read_parquet, table_path
 from newslens.sources.workspace import work_folder
@@ -71,3 +72,73 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(pii.format_spans(pii.spans_of("found", *pii.BASE_KINDS)), 256).alias("base_sha256"),
         pii.format_spans("found").alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article text, and its length in code points."""
+    texts = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner product that the index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, exactly the 5 others with the highest product, in 256ths."""
+    vectors = exact_search.quantise(read_table(spark, data_dir, "embeddings"), scale=256)
+    return exact_search.highest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+HIGHEST_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS numbers
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.numbers, v.numbers)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def train_quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """A model of the folder's labels that are not held out. Its only metadata is the magnitude of a text's length."""
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
+    return quality.QualityModel.train(docs, labels, metadata=["floor(log2(n_chars))"])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, the verdict at 0.3, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    score = train_quality_model(docs, data_dir).score()
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def train_language_model(docs: DataFrame) -> language.TextModel:
+    """A text model of the ``lang`` of the documents that are not held out."""
+    return language.TextModel.train(docs.where(~is_held_out()))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every page; a row has either a ``doc_id`` or a ``page_id``.
+
+    A page brings its article, its declared language and its address. A document brings its text, and its source as host.
+    """
+    docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    declared = language.declared_language("html").alias("declared")
+    of_pages = pages.select("page_id", "url", declared, extraction.main_text("html").alias("text"))
+    rows = docs.select("doc_id", F.col("source").alias("url"), "text").unionByName(of_pages, allowMissingColumns=True)
+    return language.identify_languages(rows, train_language_model(docs), ["doc_id", "page_id"], "text", "url", "declared")
