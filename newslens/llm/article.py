@@ -7,12 +7,11 @@ few texts on many different pages. The article is then the smallest element with
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
-from newslens.llm.html_tokens import FURNITURE, PROSE_TAGS, TEXT, tag_of
+from newslens.llm.html_tokens import FURNITURE, MAX_LINK_SHARE, PROSE_TAGS, TEXT, tag_of
 from newslens.llm.wrappers import GROUP, Pattern, Usage
 
 # A slot is template text if it was seen on this many times more pages than it had different texts.
 PAGES_PER_TEMPLATE_TEXT = 3
-MAX_LINK_SHARE = 0.6
 # The share of its parent's text that makes an element the article, and that which suffices if it has a headline too.
 BULK_SHARE = 0.7
 TITLED_SHARE = 0.2

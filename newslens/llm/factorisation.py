@@ -11,6 +11,8 @@ from newslens.models.arrays import sparse_product
 
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 1e-3
+# Products run wild on rows unlike any seen, so they must earn their place: what the weights can explain, they do.
+FACTOR_DECAY = 2e-2
 
 
 class SparseRows(NamedTuple):
@@ -40,8 +42,9 @@ class FactorisationMachine:
             parameters[:, 1:] = np.random.default_rng(0).normal(0, 0.01, (features, rank))
         model = cls(parameters[:, 0], parameters[:, 1:])
         mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+        decay = np.array([WEIGHT_DECAY, *[FACTOR_DECAY] * rank])
         for step, (rows, labels) in zip(range(1, steps + 1), cycle(batches)):
-            gradient = model.gradient(rows, labels) + WEIGHT_DECAY * parameters
+            gradient = model.gradient(rows, labels) + decay * parameters
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             rate = LEARNING_RATE * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)

@@ -11,8 +11,10 @@ from typing import NamedTuple
 
 TEXT = "#text"
 END = "/"
-# Ends the label of an element whose tag, role, class or id says that it is no part of the article.
+# Ends the label of an element whose tag, role, class or id says that it is no part of the article, or of a menu.
 FURNITURE = "!"
+# With more of its text in links, a list or a slot is a menu.
+MAX_LINK_SHARE = 0.6
 # Deeper elements only separate blocks, which bounds the recursion over a page.
 MAX_DEPTH = 48
 
@@ -71,7 +73,7 @@ def tag_of(label: str) -> str:
 def read_page(html: str) -> Page:
     """Tokenise a whole page. Unclosed elements end with their parent, and stray end tags are skipped."""
     reader, parts = _Reader(), _MARKUP.split(html)
-    reader.add_text(parts[0].removeprefix("﻿"))
+    reader.add_text(parts[0].removeprefix("\ufeff"))
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
         if tag and tag[0] == "/":
             reader.close(tag[1:].lower())
@@ -102,7 +104,8 @@ class _Reader:
 
     def __init__(self):
         self._page = Page([], [], [])
-        self._open: list[tuple[str, bool]] = []
+        # Each open element's tag, the place of its token if it has one, and the number of blocks before it.
+        self._open: list[tuple[str, int | None, int]] = []
         self._open_counts = Counter()
         self._depth = 0
         self._pieces: list[str] = []
@@ -135,10 +138,10 @@ class _Reader:
                 self._pop()
             label = _label(tag, attributes)
             listed = self._depth < MAX_DEPTH + label.endswith(FURNITURE)
+            self._open.append((tag, len(self._page.tokens) if listed else None, len(self._page.blocks)))
             if listed:
                 self._page.tokens.append(label)
                 self._depth += 1
-            self._open.append((tag, listed))
             self._open_counts[tag] += 1
 
     def _open_inline(self, tag: str, attributes: str) -> None:
@@ -166,16 +169,21 @@ class _Reader:
         return self._page
 
     def _pop(self) -> str:
-        (tag, listed), tokens = self._open.pop(), self._page.tokens
+        (tag, place, first_block), (tokens, blocks, link_chars) = self._open.pop(), self._page
         self._open_counts[tag] -= 1
         if self._link_level is not None and self._link_level > len(self._open):
             self._link_level = None
-        if listed:
-            self._depth -= 1
-            if tokens[-1] in (TEXT, END):
-                tokens.append(END)
-            else:
-                tokens.pop()
+        if place is None:
+            return tag
+        self._depth -= 1
+        if first_block == len(blocks):
+            tokens.pop()
+            return tag
+        tokens.append(END)
+        # A menu must not share its slot with a list of the article that happens to be its sibling.
+        is_list = tag in ("ul", "ol") and not tokens[place].endswith(FURNITURE)
+        if is_list and sum(link_chars[first_block:]) > MAX_LINK_SHARE * sum(map(len, blocks[first_block:])):
+            tokens[place] += FURNITURE
         return tag
 
     def _end_block(self) -> None:

@@ -53,9 +53,9 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int, effort: float = 2.5) -> DataFrame:
         """Each query's ``k`` nearest found, but for the row with its own id: query_id, rank from 1, vec_id and score.
 
-        The score is the exact inner product in double precision, and ties go to the smaller id. Of a shard of ``n``
-        vectors, ``effort * sqrt(k * n)`` are reranked, and all that tie with the last of them. The default recalls
-        over 95% even of vectors that are spread evenly in 64 dimensions, which is the hardest case.
+        The score is the exact inner product in double precision, and ties go to the smaller id. Of a shard's ``n``
+        distinct vectors, ``effort * sqrt(k * n)`` are reranked, each with all its copies. The default recalls about
+        97% even of vectors that are spread evenly in 64 dimensions, where an index has no clusters to lean on.
         """
         permuted = _with_nearest(_usable(queries), self.pivots, self.prefix)
         return search_in_tiles(self.rows, permuted, partial(_search_tile, k, effort), k, "double")
@@ -100,7 +100,8 @@ class InvertedFiles:
 def _search_tile(k: int, effort: float, block: Vectors, shard: Vectors) -> Iterator[Found]:
     wanted, posted = (padded_matrix(side.table["nearest"].combine_chunks()) for side in (block, shard))
     files = InvertedFiles(posted, max(wanted.max(), posted.max()) + 1)
-    depth = min(max(math.ceil(effort * math.sqrt(k * len(posted))), k + 1), len(posted))
+    distinct = np.unique(shard.values, axis=0, return_index=True)[1]
+    depth = min(max(math.ceil(effort * math.sqrt(k * len(distinct))), k + 1), len(distinct))
     lengths, directions = np.linalg.norm(shard.values, axis=1), unit_rows(shard.values)
     centre = directions.mean(axis=0)
     covariance = directions.T @ directions / len(directions) - np.outer(centre, centre)
@@ -110,7 +111,8 @@ def _search_tile(k: int, effort: float, block: Vectors, shard: Vectors) -> Itera
         distances = files.footrule(wanted[place])
         spread = math.sqrt(max(query @ covariance @ query, 0)) / (distances.std() or 1)
         promise = lengths * (query @ centre + spread * (distances.mean() - distances))
-        candidates = np.flatnonzero((promise >= np.partition(promise, -depth)[-depth]) & (shard.ids != block.ids[place]))
+        least = np.partition(promise[distinct], -depth)[-depth]
+        candidates = np.flatnonzero((promise >= least) & (shard.ids != block.ids[place]))
         scores = (shard.values[candidates] * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k]
         yield place, candidates[best], scores[best]

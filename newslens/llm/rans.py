@@ -125,6 +125,8 @@ class Coder:
             ids = segment[start : start + len(lanes)] = self._owners[slots.view(np.int64)].astype(np.intp)
             states[:] = self._sizes[ids] * (states >> self._bits) + slots - self._starts[ids]
             drained = np.flatnonzero(states < _LOWEST_STATE)
+            if position + len(drained) > len(words):
+                raise CorruptDataError("the block ends before its ids do; is this its frequency table?")
             states[drained] = states[drained] << 32 | words[position : position + len(drained)]
             position += len(drained)
         if zlib.crc32(segment) != checkpoint["crc32"]:

@@ -20,6 +20,8 @@ GROUP = "()"
 MAX_POSITIONS = 8
 # A slot remembers this many different texts and pages, which is enough to tell a few rotating texts from content.
 SKETCH_SIZE = 32
+# Siblings with one label are compared this many levels down.
+FEATURE_DEPTH = 5
 
 
 class Usage(NamedTuple):
@@ -133,27 +135,45 @@ def _same_groups(first: Pattern, second: Pattern) -> bool:
     return all(_labels([a]) == _labels([b]) for a, b in zip(first.parts, second.parts) if a.label == GROUP)
 
 
-def _features(pattern: Pattern, depth: int = 3) -> set:
-    """The labels and texts just below a pattern, by which namesakes are told apart."""
-    if pattern.usage:
-        return {*pattern.usage.texts[:3], "links" if 2 * pattern.usage.link_chars > pattern.usage.chars else "words"}
-    return {pattern.label}.union(*[_features(part, depth - 1) for part in pattern.parts if depth])
+class _Features(NamedTuple):
+    """What tells namesakes apart: the labels that a pattern may hold, those that it must, and texts that it has held."""
+
+    allowed: set[str]
+    required: set[str]
+    texts: set[int]
+
+    @staticmethod
+    def of(pattern: Pattern) -> "_Features":
+        features, level = _Features(set(), set(), set()), [(pattern, True)]
+        for _ in range(FEATURE_DEPTH):
+            for part, required in level:
+                label = "#links" if part.usage and 2 * part.usage.link_chars > part.usage.chars else part.label
+                features.allowed.add(label)
+                features.required.update([label] * (required and label != GROUP))
+                features.texts.update(part.usage.texts if part.usage else ())
+            level = [(inner, required and not inner.optional) for part, required in level for inner in part.parts]
+        return features
+
+    def likeness(self, other: Self) -> float:
+        shared = len(self.allowed & other.allowed) + 1
+        lacking = len(self.required - other.allowed) + len(other.required - self.allowed)
+        return (shared / (shared + 2 * lacking)) ** 2 + 0.01 * shared + 0.5 * bool(self.texts & other.texts)
 
 
 def _align(first: Sequence[Pattern], second: Sequence[Pattern]) -> Iterator[tuple[Pattern, bool]]:
     """Both lists merged in order, each part with whether it had a partner. Partners form the heaviest rising chain."""
-    places, features = defaultdict(list), [_features(part) for part in second]
+    places, features = defaultdict(list), [_Features.of(part) for part in second]
     for j, part in enumerate(second):
         for member in _members(part):
             places[member.label].append(j)
     # The best chain that ends at or before each place of the second list, as (place, weight, linked pairs).
     chains = [(-1, 0.0, None)]
     for i, part in enumerate(first):
-        own = _features(part)
+        own = _Features.of(part)
         for j in sorted({j for member in _members(part) for j in places[member.label]}, reverse=True):
             at = bisect_left(chains, j, key=itemgetter(0))
             _, weight, pairs = chains[at - 1]
-            weight += 0.1 + (len(own & features[j]) / len(own | features[j])) ** 2
+            weight += own.likeness(features[j])
             if at == len(chains) or chains[at][0] > j or chains[at][1] < weight:
                 chains[at : bisect_left(chains, weight, at, key=itemgetter(1))] = [(j, weight, (i, j, pairs))]
     partners, pairs = [(len(first), len(second))], chains[-1][2]
