@@ -1,8 +1,9 @@
 """Operators on the headline history: rows of ``message_id``, ``sent_at``, ``source`` and ``text``."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank
@@ -64,25 +65,34 @@ def syndicated(headlines: DataFrame) -> DataFrame:
     return spread.where(F.col("sources") >= 2)
 
 
+def time_slot(time: str, length: timedelta) -> Column:
+    """The slot that a time falls into, when all time is cut into slots of one length."""
+    return F.window(time, f"{_micros(length)} microseconds")
+
+
 def activity_spans(headlines: DataFrame, gap: timedelta) -> DataFrame:
     """Reduce each source's messages to one span per time slot of length ``gap``.
 
     No session can end inside a slot, so the spans determine the sessions, and even the busiest source has only
     as many of them as there are slots.
     """
-    slot = F.window("sent_at", f"{_micros(gap)} microseconds")
-    slots = headlines.where(F.col("source").isNotNull()).groupBy("source", slot)
+    slots = headlines.where(F.col("source").isNotNull()).groupBy("source", time_slot("sent_at", gap))
     return slots.agg(
         F.min("sent_at").alias("started_at"), F.max("sent_at").alias("ended_at"), F.count("*").alias("messages")
     ).drop("window")
 
 
+def number_sessions(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
+    """Add ``session``, which the spans of one key share wherever they overlap or lie at most ``gap`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(F.unix_micros(end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", reached.isNull() | (F.unix_micros(start) - reached > _micros(gap)))
+    return marked.withColumn("session", F.count_if("opens").over(in_order)).drop("opens")
+
+
 def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each source's spans, or earlier sessions, wherever they overlap or lie at most ``gap`` apart."""
-    in_order = Window.partitionBy("source").orderBy("started_at")
-    reached = F.max(F.unix_micros("ended_at")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", reached.isNull() | (F.unix_micros("started_at") - reached > _micros(gap)))
-    sessions = marked.withColumn("session", F.count_if("opens").over(in_order)).groupBy("source", "session")
+    sessions = number_sessions(spans, ["source"], "started_at", "ended_at", gap).groupBy("source", "session")
     return sessions.agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -90,11 +100,11 @@ def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     ).drop("session")
 
 
-def pickups(headlines: DataFrame, posts: DataFrame, within: timedelta) -> DataFrame:
+def pickups(headlines: DataFrame, posts: DataFrame, within: timedelta, also_by: Sequence[str] = ()) -> DataFrame:
     """Pair each post with the messages of the same source and text that were sent at most ``within`` before it.
 
     Time is cut into slots of that length and made part of the join key, so a post meets only the copies of its
-    headline from two slots, not those of the whole history.
+    headline from two slots, not those of the whole history. Both sides must agree in ``also_by`` as well.
     """
     width = _micros(within)
     sent, posted = F.unix_micros("sent_at"), F.unix_micros("posted_at")
@@ -102,7 +112,7 @@ def pickups(headlines: DataFrame, posts: DataFrame, within: timedelta) -> DataFr
     nearby = grid_join(
         headlines.withColumn("slot", sent - F.pmod(sent, width)),
         posts.withColumn("slot", F.explode(F.array(post_slot - width, post_slot))),
-        ["source", "text", "slot"],
+        ["source", "text", "slot", *also_by],
     )
     in_time = nearby.where((posted - sent).between(0, width))
     return in_time.select("item_id", "message_id", "source", "sent_at", "posted_at")

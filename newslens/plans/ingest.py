@@ -105,7 +105,8 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages sent over 24 hours after their publisher last sent the same headline, or for the first time."""
-    return repeats.suppress_repeats(spark, table_path(data_dir, "news_messages"), *inputs.fresh_run(spark, "repeats"))
+    kept = repeats.suppress_repeats(spark, table_path(data_dir, "news_messages"), *inputs.fresh_run(spark, "repeats"))
+    return kept.read().drop("last_repeat_at")
 
 
 def stream_source_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,52 @@
-"""Suppressing a publisher's repeats of a headline, without remembering every headline forever.
+"""Suppressing a publisher's repeats of a headline, without the stream remembering any headline.
 
 The messages of one (source, text) form bursts, which end after a quiet day; the first message of each is kept.
-A late message can become the first of a burst or join two bursts, so a burst is written, and its pair forgotten,
-only when the watermark has passed it.
+A late message can become the first of a burst or join two bursts, however late it is. The bursts therefore live in
+the output table, which merges them, and not in the stream's state.
 """
 
-import logging
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.sources import storage
+from newslens.operators.headlines import number_sessions, time_slot
+from newslens.sources.batches import Batch
+from newslens.sources.upserts import UpsertTable
 from newslens.streaming.enrich import stream_headlines
 from newslens.streaming.runner import StreamRun
 
-log = logging.getLogger(__name__)
+QUIET_TIME = timedelta(hours=24)
+KEPT_SCHEMA = "message_id bigint, source string, text string, sent_at timestamp, last_repeat_at timestamp"
 
-QUIET_TIME = "24 hours"
-KEPT_SCHEMA = "message_id bigint, source string, text string, sent_at timestamp"
 
+def kept_messages(spark: SparkSession, path: str) -> UpsertTable:
+    """One row per kept message, with the time of the last repeat that it suppresses."""
 
-def suppress_repeats(
-    spark: SparkSession, topic: str, output: str, run: StreamRun, max_lateness: str = "14 days"
-) -> DataFrame:
-    """Append to a table the messages that do not repeat what their publisher sent in the 24 hours before.
+    def merge(bursts: DataFrame) -> DataFrame:
+        numbered = number_sessions(bursts, ["source", "text"], "sent_at", "last_repeat_at", QUIET_TIME)
+        return _first_messages(numbered, F.col("session"))
 
-    ``max_lateness`` trades memory for tolerance. Up to it, arrival order does not matter. A message that is later
-    still meets no memory of its time; Spark counts those that it skips in the query's progress.
+    return UpsertTable(spark, path, KEPT_SCHEMA, merge)
+
+
+def suppress_repeats(spark: SparkSession, topic: str, output: str, run: StreamRun) -> UpsertTable:
+    """Keep a table of the messages that do not repeat what their publisher sent in the 24 hours before.
+
+    No message is too late or too early to count, and a batch costs only what it brings.
     """
+    table = kept_messages(spark, output)
+
+    def update(messages: DataFrame, batch: Batch) -> bool:
+        # No burst ends within a slot, so even the most repeated headline is one row a day before it is shuffled.
+        return table.upsert(_first_messages(messages, time_slot("sent_at", QUIET_TIME)), batch)
+
     messages = stream_headlines(spark, topic, run, spread=False).where(F.col("text").isNotNull())
-    bursts = (
-        messages.withWatermark("sent_at", max_lateness)
-        .groupBy("source", "text", F.session_window("sent_at", QUIET_TIME))
-        .agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
-    )
-    query = run.to_sink(_first_messages(bursts), "parquet", path=output)
-    skipped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-    if skipped:
-        log.warning("%d bursts came over %s late and were skipped; raise max_lateness", skipped, max_lateness)
-    return kept_messages(spark, output, run.checkpoint)
-
-
-def kept_messages(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """Every message that a stopped job has kept: the settled ones in its table, and those still held as state."""
-    settled = spark.read.schema(KEPT_SCHEMA).parquet(output)
-    if not storage.find(spark, checkpoint, "commits/[0-9]*"):
-        return settled
-    held = spark.read.load(checkpoint, format="statestore").select("value.*").toDF("source", "text", "burst", "first")
-    return settled.unionByName(_first_messages(held))
-
-
-def _first_messages(bursts: DataFrame) -> DataFrame:
-    return bursts.select("first.message_id", "source", "text", "first.sent_at")
+    run.to_batches(messages.withColumn("last_repeat_at", F.col("sent_at")), update)
+    return table
+
+
+def _first_messages(bursts: DataFrame, period: Column) -> DataFrame:
+    first, last = F.min(F.struct("sent_at", "message_id")), F.max("last_repeat_at")
+    joined = bursts.groupBy("source", "text", period).agg(first.alias("first"), last.alias("last_repeat_at"))
+    return joined.select("first.message_id", "source", "text", "first.sent_at", "last_repeat_at")

@@ -15,15 +15,13 @@ from newslens.sources.batches import Batch
 BatchWriter = Callable[[DataFrame, Batch], bool]
 
 # Used unless the session sets them. State lives on disk rather than on the heap, only its changes are uploaded
-# with each batch, no key is read merely to count the keys, and the rows of a hot key are merged into sessions before
-# they are shuffled.
+# with each batch, and no key is read merely to count the keys.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
