@@ -1,37 +1,40 @@
 """Nearest neighbours by cosine between two large sets of ``text`` and ``embedding``.
 
-The N targets are divided into about sqrt(N) cells, and a query is compared only with the targets of its nearest
-cells. How many cells that takes is measured, not guessed: a sample of the queries is answered exactly.
+The index is a pyramid of tables. The lowest level holds all targets, and each level above it one in ``CELL_ROWS`` of
+the level below. Every row lies in the cell of its nearest row one level up, so cells have the same mean size however
+many targets there are. A query descends along a beam of its nearest cells, at a cost that grows with the number of
+levels. How wide the beam must be is measured, not guessed: a sample of the queries is answered exactly.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.ratings import side
-from newslens.models.arrays import to_lists, to_matrix, unit_rows
-from newslens.models.encoder import MAX_TABLE_NUMBERS, with_embedding
-from newslens.models.kmeans import nearest_centres, refine, sample_vectors
+from newslens.models.arrays import to_matrix, unit_rows
+from newslens.models.encoder import with_embedding
+from newslens.operators.skew import Salting, in_tiles
 from newslens.session import run_together
 from newslens.sources.workspace import materialize
 
-# The centres are sampled targets. Up to this many are also refined by k-means on a larger sample.
-MAX_REFINED_CELLS = 4096
-SAMPLE_PER_CELL = 32
-REFINING_PASSES = 10
+CELL_ROWS = 128
 TRIAL_QUERIES = 500
+# The beam with which a target looks for its own cell.
+PLACING_BEAM = 4
 # A crowded cell is cut into tiles of about this many queries by this many targets, each its own group.
 TILE_ROWS = 20_000
 
 _QUERIES_AT_ONCE = 256
-_ROUNDING = 1e-9
 _MATCH_SCHEMA = "text string, match string, similarity double"
 
+# A level's rows of ``text``, ``embedding`` and ``cell``, and how its crowded cells are cut.
+_Level = tuple[DataFrame, Salting]
+
 
 def other_side_matches(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each distinct left- or right-rated heading, the most similar heading of the other side."""
@@ -50,99 +53,97 @@ def other_side_matches(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def nearest_neighbours(queries: DataFrame, targets: DataFrame, slack: float = 0.02, recall: float = 0.98) -> DataFrame:
     """For each query ``text``, a target's text as ``match`` and their true cosine ``similarity``.
 
-    For about ``recall`` of the queries no target is more than ``slack`` closer. Both inputs are read several
-    times, so they should be stored tables.
+    For about ``recall`` of the queries no target is more than ``slack`` closer. The queries are read several times,
+    so they should be a stored table.
     """
-    trial = queries.orderBy(F.xxhash64("text")).limit(TRIAL_QUERIES).select("embedding")
-    trial, target_count = unit_rows(to_matrix(trial.toArrow()["embedding"])), targets.count()
-    if not target_count or not len(trial):
-        return queries.sparkSession.createDataFrame([], _MATCH_SCHEMA)
-    centres = _centres(targets, min(math.isqrt(target_count), MAX_TABLE_NUMBERS // trial.shape[1]))
     # Targets with one vector are interchangeable, so one of them stands for all.
-    distinct = targets.groupBy("embedding").agg(F.min("text").alias("text"))
-    indexed = materialize(distinct.withColumn("cell", _cells(centres, np.arange(len(centres)), 1)[0]))
-    target_tiles = _tiles_per_cell(indexed, len(centres))
-    occupied = np.flatnonzero(target_tiles)
-    probes = int(np.quantile(_cells_needed(indexed, trial, centres, occupied, slack), recall, method="higher"))
-
-    routed = materialize(queries.select("text", "embedding", _cells(centres, occupied, probes).alias("cell")))
-    routed = routed.withColumn("cell", F.explode("cell"))
-    query_tiles = _tiles_per_cell(routed, len(centres))
-    tile = ["cell", "query_tile", "target_tile"]
-    asking = _in_tiles(routed, "query_tile", query_tiles, "target_tile", target_tiles).groupBy(tile)
-    offered = _in_tiles(indexed, "target_tile", target_tiles, "query_tile", query_tiles).groupBy(tile)
-    candidates = asking.cogroup(offered).applyInArrow(_best_in_tile, _MATCH_SCHEMA)
-    best = candidates.groupBy("text").agg(F.max(F.struct("similarity", "match")).alias("best"))
-    return best.select("text", "best.match", "best.similarity")
-
-
-def _centres(targets: DataFrame, cells: int) -> np.ndarray:
-    if cells > MAX_REFINED_CELLS:
-        return unit_rows(sample_vectors(targets, cells))
-    sample = unit_rows(sample_vectors(targets, cells * SAMPLE_PER_CELL))
-    return refine(sample[:cells], sample, REFINING_PASSES)
-
-
-def _cells(centres: np.ndarray, among: np.ndarray, n: int) -> Column:
-    """The ``n`` cells out of ``among`` that are nearest to each row's embedding."""
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        return to_lists(among[nearest_centres(unit_rows(to_matrix(embeddings)), centres[among], n)].astype(np.int32))
-
-    return nearest_cells("embedding")
-
-
-def _cells_needed(
-    indexed: DataFrame, trial: np.ndarray, centres: np.ndarray, occupied: np.ndarray, slack: float
-) -> list[int]:
-    """For each trial query, how many of its nearest cells it takes to meet a target within ``slack`` of its best."""
-
-    def nearness(cells: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        return centres[cells] @ asked.T - (centres[cells] ** 2).sum(axis=1, keepdims=True) / 2
-
-    def nearness_if_good(vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        return np.where(vectors @ trial.T >= best - slack, nearness(cells, trial), -np.inf)
-
-    best = _greatest_over_targets(indexed, lambda vectors, _: vectors @ trial.T)
-    enough = _greatest_over_targets(indexed, nearness_if_good)
-    return [(nearness(occupied, query[None]) >= least - _ROUNDING).sum() for query, least in zip(trial, enough)]
-
-
-def _greatest_over_targets(indexed: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The column maxima of a targets x trial queries matrix, which ``measure`` computes from vectors and cells."""
-
+    distinct = materialize(targets.groupBy("embedding").agg(F.min("text").alias("text")))
+    asking = queries.select("text", "embedding")
+    trial = asking.orderBy(F.xxhash64("text")).limit(TRIAL_QUERIES).toArrow()
+    if not len(trial) or not (levels := _build_levels(distinct)):
+        return queries.sparkSession.createDataFrame([], _MATCH_SCHEMA)
+    beam = _beam_needed(trial, levels, slack, recall) if len(levels) > 1 else 1
+    return _descend(asking.withColumn("beam", F.lit(beam)), levels).select("text", "match", "similarity")
+
+
+def _build_levels(targets: DataFrame) -> list[_Level]:
+    """From the top down. A hash of its text decides up to which level a target reaches."""
+    draw = (F.pmod(F.xxhash64(F.lit("level"), "text"), F.lit(2**53)) + 1) / 2**53
+    height = F.floor(-F.log(draw) / math.log(CELL_ROWS))
+    top = targets.agg(F.max(height)).first()[0]
+    levels = []
+    for least in reversed(range(0 if top is None else top + 1)):
+        rows = targets.where(height >= least).withColumn("beam", F.lit(PLACING_BEAM))
+        placed = _descend(rows, levels).withColumn("cell", F.xxhash64("match")) if levels else _at_the_top(rows)
+        stored = materialize(placed.select("text", "embedding", "cell"))
+        levels.append((stored, Salting.of(stored, ["cell"], TILE_ROWS)))
+    return levels
+
+
+def _at_the_top(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(0).cast("bigint"))
+
+
+def _descend(queries: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+    """Add to rows of ``text``, ``embedding`` and ``beam`` the last level's best ``match`` and its similarity."""
+    routed = _at_the_top(queries)
+    for level in levels[:-1]:
+        nearest = materialize(_nearest_in_cells(routed, level, whole_beam=True))
+        routed = nearest.select("text", "embedding", "beam", F.explode("found.cell").alias("cell"))
+    best = _nearest_in_cells(routed, levels[-1], whole_beam=False).withColumn("best", F.get("found", 0))
+    return best.select("text", "embedding", "beam", "best.*")
+
+
+def _nearest_in_cells(routed: DataFrame, level: _Level, whole_beam: bool) -> DataFrame:
+    """Each query's nearest rows in the cells that it is routed to, as ``found``: a beam of cells, or else one text."""
+    asking, offered, tile = in_tiles(routed, Salting.of(routed, ["cell"], TILE_ROWS), *level)
+    name = "cell" if whole_beam else "match"
+    offered = offered.withColumn("name", F.xxhash64("text") if whole_beam else F.col("text"))
+    found = f"array<struct<similarity: double, {name}: {offered.schema['name'].dataType.simpleString()}>>"
+    schema = f"text string, embedding array<double>, beam int, found {found}"
+    per_tile = asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(partial(_nearest_in_tile, name), schema)
+    ranked = F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, F.col("beam"))
+    return per_tile.groupBy("text", "beam").agg(F.first("embedding").alias("embedding"), ranked.alias("found"))
+
+
+def _nearest_in_tile(name: str, queries: pa.Table, targets: pa.Table) -> pa.Table:
+    beams = queries["beam"].to_numpy()
+    wanted = np.minimum(beams if name == "cell" else np.ones_like(beams), len(targets))
+    places, similarities = [np.zeros(0, np.int64)], [np.zeros(0)]
+    if wanted.any():
+        asked, offered = unit_rows(to_matrix(queries["embedding"])), unit_rows(to_matrix(targets["embedding"]))
+        for rows in np.array_split(np.arange(len(asked)), math.ceil(len(asked) / _QUERIES_AT_ONCE)):
+            cosines = (asked[rows] @ offered.T).clip(-1, 1)
+            order = np.argpartition(-cosines, np.unique(wanted[rows]) - 1)[:, : wanted[rows].max()]
+            kept = np.arange(order.shape[1]) < wanted[rows, None]
+            places.append(order[kept])
+            similarities.append(np.take_along_axis(cosines, order, axis=1)[kept])
+    names = targets["name"].take(np.concatenate(places)).combine_chunks()
+    pairs = pa.StructArray.from_arrays([np.concatenate(similarities), names], ["similarity", name])
+    found = pa.ListArray.from_arrays(np.append(0, wanted.cumsum()), pairs)
+    return queries.select(["text", "embedding", "beam"]).append_column("found", found)
+
+
+def _beam_needed(trial: pa.Table, levels: Sequence[_Level], slack: float, recall: float) -> int:
+    """The narrowest power of two with which enough trial queries come within ``slack`` of their best."""
+    targets = levels[-1][0]
+    best = _best_similarities(targets, unit_rows(to_matrix(trial["embedding"])))
+    enough, asking = dict(zip(trial["text"].to_pylist(), best - slack)), targets.sparkSession.createDataFrame(trial)
+    beams, size = [1, 2, 4, 8, 16], targets.count()
+    while beams[0] < size:
+        found = _descend(asking.withColumn("beam", F.explode(F.lit(beams))), levels).drop("embedding").toPandas()
+        shares = (found["similarity"] >= found["text"].map(enough)).groupby(found["beam"]).mean()
+        if shares.max() >= recall:
+            return int(shares.index[shares >= recall][0])
+        beams = [2 * beams[-1], 4 * beams[-1]]
+    return size
+
+
+def _best_similarities(targets: DataFrame, trial: np.ndarray) -> np.ndarray:
     def batch_maxima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = measure(unit_rows(to_matrix(batch["embedding"])), batch["cell"].to_numpy()).max(axis=0)
+            values = (unit_rows(to_matrix(batch["embedding"])) @ trial.T).max(axis=0)
             yield pa.record_batch({"query": np.arange(len(values)), "value": values})
 
-    maxima = indexed.select("cell", "embedding").mapInArrow(batch_maxima, "query bigint, value double")
+    maxima = targets.select("embedding").mapInArrow(batch_maxima, "query bigint, value double")
     return maxima.groupBy("query").max("value").toArrow().sort_by("query")[1].to_numpy()
-
-
-def _tiles_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    tiles = np.zeros(cells, np.int32)
-    for cell, size in rows.groupBy("cell").count().collect():
-        tiles[cell] = math.ceil(size / TILE_ROWS)
-    return tiles
-
-
-def _in_tiles(rows: DataFrame, own: str, own_tiles: np.ndarray, other: str, other_tiles: np.ndarray) -> DataFrame:
-    """Put each row into one of its cell's ``own`` strips, and copy it to every ``other`` strip that crosses it."""
-    counts = pa.table({"cell": np.arange(len(own_tiles), dtype=np.int32), own: own_tiles, other: other_tiles})
-    return (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(counts).where(F.col(other) > 0)), "cell")
-        .withColumn(own, F.pmod(F.hash("text"), own))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-    )
-
-
-def _best_in_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
-    if not len(queries) or not len(targets):
-        return pa.table({"text": queries["text"][:0], "match": targets["text"][:0], "similarity": np.empty(0)})
-    asked, offered = unit_rows(to_matrix(queries["embedding"])), unit_rows(to_matrix(targets["embedding"]))
-    chunks = np.array_split(asked, math.ceil(len(asked) / _QUERIES_AT_ONCE))
-    best = np.concatenate([(chunk @ offered.T).argmax(axis=1) for chunk in chunks])
-    similarity = (asked * offered[best]).sum(axis=1).clip(-1, 1)
-    return pa.table({"text": queries["text"], "match": targets["text"].take(best), "similarity": similarity})

@@ -4,55 +4,69 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 aggregate, and joins inside stateful streams, are left alone; those are salted here.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslens.sources.workspace import materialize
+
 ROWS_PER_PIECE = 50_000
-# Any key beyond the heaviest 256 holds under 0.4% of the rows, and is joined the ordinary way.
-MAX_HOT_KEYS = 256
+# This many 64-bit hashes make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def _stored_keys(keys: DataFrame) -> DataFrame | None:
+    """All of a table of key hashes: as a broadcast if its size allows, and else stored. None if it is empty."""
+    fetched = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if len(fetched) > MAX_BROADCAST_KEYS:
+        return materialize(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(fetched)) if len(fetched) else None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Salting:
     """Into how many pieces each hot key of a table is cut. Found once, it serves every join on that table."""
 
     keys: tuple[str, ...]
-    pieces_by_hash: dict[int, int]
+    # The ``_hash`` and ``_pieces`` of all hot keys, if there are any.
+    hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Find the keys with more than ``ROWS_PER_PIECE`` rows, in one pre-aggregated pass over their hashes."""
-        sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > ROWS_PER_PIECE)
-        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        heaviest = sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(tuple(keys), {key: min(most, math.ceil(size / ROWS_PER_PIECE)) for key, size in heaviest})
+    def of(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> Self:
+        """Find the keys with more rows than a piece holds, in one pre-aggregated pass over their hashes.
+
+        Unless ``piece_rows`` fixes their size, a key is cut into no more pieces than the shuffle can spread.
+        """
+        pieces = F.ceil(F.count("*") / (piece_rows or ROWS_PER_PIECE))
+        if not piece_rows:
+            pieces = F.least(pieces, F.lit(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(pieces.cast("int").alias("_pieces"))
+        return cls(tuple(keys), _stored_keys(sizes.where(F.col("_pieces") > 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)`` for an inner, left, semi or anti join, where ``rows`` has the hot keys."""
-        if not self.pieces_by_hash:
+        if self.hot is None:
             return rows.join(lookup, list(self.keys), how)
         joined = self.scatter(rows, "_salt").join(self.replicate(lookup, "_salt"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row into one piece of its key. The piece follows from the row, so a retried task agrees."""
-        return rows.withColumn(salt, F.pmod(F.hash(*rows.columns), self._pieces()))
+        return self._with_pieces(rows).withColumn(salt, F.pmod(F.hash(*rows.columns), "_pieces")).drop("_pieces")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row into every piece of its key."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        return self._with_pieces(rows).withColumn(salt, every_piece).drop("_pieces")
 
-    def _pieces(self) -> Column:
-        if not self.pieces_by_hash:
-            return F.lit(1)
-        hashes = F.lit(list(self.pieces_by_hash)).cast("array<bigint>")
-        pieces = F.map_from_arrays(hashes, F.lit(list(self.pieces_by_hash.values())))
-        return F.coalesce(F.try_element_at(pieces, F.xxhash64(*self.keys)), F.lit(1))
+    def _with_pieces(self, rows: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn("_pieces", F.lit(1))
+        marked = rows.withColumn("_hash", F.xxhash64(*self.keys)).join(self.hot, "_hash", "left")
+        return marked.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_hash")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,8 +77,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join where a key may be hot on either side or both: each piece of one meets each of the other."""
     by_left, by_right = Salting.of(left, keys), Salting.of(right, keys)
-    if not by_right.pieces_by_hash:
+    if by_right.hot is None:
         return by_left.join(left, right)
+    left, right, tile = in_tiles(left, by_left, right, by_right)
+    return left.join(right, tile).drop("_row", "_column")
+
+
+def in_tiles(
+    left: DataFrame, by_left: Salting, right: DataFrame, by_right: Salting
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides copied so that any two rows with one key share exactly one tile, and the columns that name a tile."""
     left = by_right.replicate(by_left.scatter(left, "_row"), "_column")
     right = by_left.replicate(by_right.scatter(right, "_column"), "_row")
-    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+    return left, right, [*by_left.keys, "_row", "_column"]
+
+
+def touched_by(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``history`` whose keys hash like some of ``batch``: all with its keys, and next to no other.
+
+    Unless the batch has millions of keys, the history is filtered where it is read and the rest is never shuffled.
+    """
+    hashed = F.xxhash64(*keys)
+    wanted = _stored_keys(batch.select(hashed.alias("_hash")).distinct())
+    return history.limit(0) if wanted is None else history.join(wanted, hashed == F.col("_hash"), "left_semi")

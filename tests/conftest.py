@@ -79,6 +79,5 @@ def as_if_large(monkeypatch, setting):
     """Makes small inputs take the paths meant for large ones: salted keys, no broadcasts, many Arrow batches."""
     monkeypatch.setattr("newslens.operators.skew.ROWS_PER_PIECE", 3)
     monkeypatch.setattr("newslens.operators.graphs.MAX_BROADCAST_NODES", 0)
-    monkeypatch.setattr("newslens.models.neighbours.TILE_ROWS", 25)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

@@ -38,6 +38,25 @@ def test_a_hot_key_is_cut_into_even_pieces(spark):
     assert pieces.agg(F.max("count")).first()[0] < 1.1 * skew.ROWS_PER_PIECE
 
 
+@pytest.mark.parametrize("broadcast_keys", [1000, 10])
+def test_every_one_of_many_hot_keys_is_cut(spark, as_if_large, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows, lookup = spark.range(9000).selectExpr("id % 300 AS key", "id"), spark.range(300).toDF("key")
+    salting = skew.Salting.of(rows, ["key"])
+    pieces = salting.scatter(rows, "salt").groupBy("key").agg(F.count_distinct("salt").alias("pieces"))
+    assert pieces.where("pieces > 4").count() == 300
+    assert_rows(salting.join(rows, lookup), rows)
+
+
+def test_a_history_is_cut_to_the_keys_of_a_batch_without_a_shuffle(spark, as_if_large, capsys):
+    history_rows, batch = spark.range(100).selectExpr("id % 10 AS key"), spark.range(2).toDF("key")
+    touched = skew.touched_by(history_rows, batch, ["key"])
+    touched.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(touched, [(0,), (1,)] * 10)
+    assert_rows(skew.touched_by(history_rows, batch.limit(0), ["key"]), [])
+
+
 def test_a_grid_join_equals_the_plain_one(spark, as_if_large):
     left = spark.range(60).selectExpr("if(id < 40, id % 2, id) AS key", "id AS a")
     right = spark.range(60).selectExpr("if(id < 20, 0, if(id < 40, 41, id - 39)) AS key", "id AS b")
