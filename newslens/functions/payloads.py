@@ -1,5 +1,7 @@
 """Reading and writing the JSON that travels between jobs."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,25 +18,28 @@ HEADLINE_FIELDS = {
 COUNT_FIELDS = {"word": "string", "count": "bigint"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# Names the parts of the envelope. No text can know it, so none can close the envelope itself.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def parse_object(text: ColumnOrName, fields: dict[str, str]) -> Column:
     """The given fields of a text that is exactly one valid JSON object, else null.
 
     On its own ``from_json`` keeps the readable half of a cut-off object and ignores whatever follows a complete
-    one. The text is therefore parsed inside an envelope, which closes only if the text is whole. The result is
-    parsed once however many filters read it, and must be selected as a top-level column.
+    one. The text is therefore parsed as the first of two elements of a list, whose second is read only if the text
+    is whole. The result is parsed once however many filters read it, and must be selected as a top-level column.
     """
     members = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<struct<{members}>>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{members}, {_SEAL}: boolean>>, damage string",
         _STRICT,
     )
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(whole, F.get(parsed["items"], 0))
+        items = parsed[_SEAL]
+        whole = parsed["damage"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]
+        return F.when(whole, F.get(items, 0).dropFields(_SEAL))
 
     return F.explode(F.transform(F.array(envelope), only_item))
 

@@ -6,6 +6,7 @@ Reading pages is the whole cost of the corpus jobs. Tags are therefore cut by on
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -50,30 +51,34 @@ class _Page:
         self.tags: list[str | None] = [None] * len(names)
         self.ends = [len(names)] * len(names)
         self._open: list[int] = []
+        self._open_by_tag: dict[str, list[int]] = defaultdict(list)
         for place, tag in enumerate(map(str.lower, names)):
             if is_whole[place] and is_end[place]:
-                self._close(place, (tag,))
+                if same := self._open_by_tag.get(tag):
+                    self._close(place, same[-1])
             elif is_whole[place]:
                 self._start(place, tag)
 
     def _start(self, place: int, tag: str) -> None:
         if tag in IMPLIED_ENDS:
-            self._close(place, *IMPLIED_ENDS[tag])
+            ended, barrier = map(self._innermost, IMPLIED_ENDS[tag])
+            if ended > barrier:
+                self._close(place, ended)
         self.tags[place] = tag
         if tag in VOID_TAGS:
             self.ends[place] = place
         else:
             self._open.append(place)
+            self._open_by_tag[tag].append(place)
 
-    def _close(self, place: int, tags: Collection[str], barriers: Collection[str] = ()) -> None:
-        """End the innermost open element with one of the tags, and all within it."""
-        for start in reversed(self._open):
-            if self.tags[start] in tags:
-                while self.ends[start] != place:
-                    self.ends[self._open.pop()] = place
-                return
-            if self.tags[start] in barriers:
-                return
+    def _innermost(self, tags: Collection[str]) -> int:
+        """Where the innermost open element with one of the tags starts, or -1. It never walks the open elements."""
+        return max((same[-1] for tag in tags if (same := self._open_by_tag.get(tag))), default=-1)
+
+    def _close(self, place: int, start: int) -> None:
+        """End an open element, and all within it."""
+        while self.ends[start] != place:
+            self.ends[self._open_by_tag[self.tags[self._open.pop()]].pop()] = place
 
 
 @dataclass(slots=True)

@@ -99,7 +99,8 @@ def story_links(listings: DataFrame) -> DataFrame:
 
 def listing_page_urls(listings: DataFrame, first_page: int = 2) -> DataFrame:
     """For each story list, the pages from ``first_page`` to the greatest last page that any fetch announced."""
-    return _planned_pages(listings.withColumn("last_link", _extract(_read_last_page_link, "string")), first_page)
+    paged = listings.where(F.col("html").contains("pager-last"))
+    return _planned_pages(paged.withColumn("last_link", _extract(_read_last_page_link, "string")), first_page)
 
 
 def missed_listing_pages(listings: DataFrame, first_page: int = 2) -> DataFrame:

@@ -77,6 +77,9 @@ TAGS = [
     """["Workers' Rights",'Tax, "Jobs"']""",
 ]
 NOT_OBJECTS = [
+    '{"word":"a","count":1}],"x":[1',
+    '{"word":"a","count":1}],"closed":true}',
+    '{"word":"a","count":1},{}]}',
     None,
     "",
     " ",

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from datetime import date
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -177,3 +178,10 @@ def test_any_text_can_be_read(page):
     tree = parse_html(page)
     assert tree.text() != ""
     assert all(link.tag == "a" and link.get("never") is None for link in tree.all("a"))
+
+
+@pytest.mark.parametrize("unit", ["<p>x</b>", "<p>x<li></li>"])
+def test_a_megabyte_of_stray_tags_is_read_in_linear_time(unit):
+    started, repeats = time.process_time(), 2**20 // len(unit)
+    assert parse_html(unit * repeats).text() == "x" * repeats
+    assert time.process_time() - started < 10
