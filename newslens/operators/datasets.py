@@ -13,6 +13,7 @@ SPLIT_SEED = 2018
 SHUFFLE_SEED = 12
 
 _DRAWS = 1_000_000
+_COPIES_PER_TASK = 100_000
 
 
 def _draw(seed: int, keys: Sequence[ColumnOrName]) -> Column:
@@ -30,6 +31,15 @@ def drop_missing(rows: DataFrame, columns: Sequence[str] = ("label", "text")) ->
     return rows.where(is_filled(*columns))
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0, so that rows without an id can each be told apart."""
+    last = F.col("_copies") - 1
+    stretches = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK)))
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies")).withColumn("_first", stretches)
+    numbers = F.explode(F.sequence("_first", F.least(last, F.col("_first") + _COPIES_PER_TASK - 1)))
+    return counted.repartition(*rows.columns, "_first").select(*rows.columns, numbers.alias("copy"))
+
+
 def train_test_split(
     rows: DataFrame, keys: Sequence[str], train_share: float = 0.9, seed: int = SPLIT_SEED
 ) -> DataFrame:

@@ -1,12 +1,15 @@
 """CSV files and link lists. What these functions write, they read back unharmed."""
 
 import csv
+import io
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,9 +29,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_HEADER_READERS = 64
-_HEADER_BYTES, _RECORD_BYTES = 2**13, 2**17
-_ENDS_IN_CARRIAGE_RETURN = re.compile(r'(?:"[^"]*+"|[^"\r\n])*+\r')
+_FIRST_RECORD = re.compile(rb'((?:(?<![^,|"])"[^"]*+"|(?<=[^,|"])"++|[^"\r\n])*+)(\r\n?|\n)')
+_append_by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 def write_csv(rows: DataFrame, path: str, sep: str = COMMA, header: bool = True) -> None:
@@ -37,62 +39,93 @@ def write_csv(rows: DataFrame, path: str, sep: str = COMMA, header: bool = True)
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str | None = None,
-    sep: str = COMMA,
-    header: bool = True,
+    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = COMMA, header: bool = True
 ) -> DataFrame:
-    """Read CSV with multi-line fields. A schema names the columns by position; without one, all are strings."""
-    line_end = None if header else _line_end(spark, path)
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, schema=schema, sep=sep, header=header, lineSep=line_end)
+    """Read CSV files of one layout, with multi-line fields. Each file may have its own line end.
+
+    A schema names the columns by position. Without one all are strings, and a deviating header is an error.
+    """
+    if header:
+        return _scan(spark, path, schema, sep, header=True, enforceSchema=schema is not None)
+    # Left to itself, Spark takes a file's first line break for its record end even if it lies inside a quoted field.
+    by_line_end = defaultdict(list)
+    for file, _, line_end in _first_records(spark, [path]):
+        by_line_end[line_end].append(file)
+    scans = [_scan(spark, files, schema, sep, lineSep=line_end) for line_end, files in by_line_end.items()]
+    return reduce(_append_by_name, scans) if scans else _scan(spark, path, schema, sep)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header and multi-line fields, inferring the types in a pass of its own."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path, header=True, inferSchema=True)
+def read_csv_inferred(spark: SparkSession, path: str, text_columns: int = 0) -> DataFrame:
+    """Read CSV with a header and multi-line fields, inferring the types in a pass of its own.
+
+    The first ``text_columns`` stay strings even if they look like numbers, so that ``01`` and ``1`` remain two values.
+    """
+    inferred = _scan(spark, path, None, COMMA, header=True, inferSchema=True).schema
+    return read_csv(spark, path, StructType([*_strings(inferred.names[:text_columns]), *inferred[text_columns:]]))
 
 
 def read_csv_by_name(spark: SparkSession, paths: Sequence[str], sep: str = COMMA) -> DataFrame:
     """Append CSV files whose headers differ, matching columns by name; what a file lacks is null.
 
-    Spark would force the first file's header on all of them. Here only the first line of each file is looked at
-    beforehand, and the files are read in one scan per distinct header, however many there are.
+    Spark would force the first file's header on all of them. Here tasks first find each file's header, and the files
+    are then read in one scan per distinct header, however many there are.
     """
-
-    def files_in(path: str) -> list[str]:
-        # Only for a single path does Spark heed a stream's log, and so leave out the files of its failed batches.
-        return storage.input_files(spark.read.text(path, recursiveFileLookup=True))
-
     by_header = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        files = sorted(set().union(*pool.map(files_in, paths)))
-        for file, names in zip(files, pool.map(lambda file: _column_names(spark, file, sep), files)):
-            if names:
-                by_header[names].append(storage.escape_glob(file))
-    if not by_header:
+    for file, record, _ in _first_records(spark, paths):
+        by_header[record].append(file)
+    layouts = [(_column_names(record, sep), files) for record, files in by_header.items() if record]
+    if not layouts:
         raise FileNotFoundError(f"no CSV file with a header in {list(paths)}")
-    scans = [
-        read_csv(spark, group, StructType([StructField(name, StringType()) for name in names]), sep)
-        for names, group in by_header.items()
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+    return reduce(_append_by_name, [_scan(spark, files, _strings(names), sep, header=True) for names, files in layouts])
 
 
-def _column_names(spark: SparkSession, file: str, sep: str) -> tuple[str, ...]:
-    """The names in a file's header. A nameless column, such as a saved index, is named as pandas would name it."""
-    cells = next(csv.reader(storage.read_head(spark, file, _HEADER_BYTES).splitlines(), delimiter=sep), [])
-    return tuple(cell or f"Unnamed: {place}" for place, cell in enumerate(cells))
+def _scan(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str | None, sep: str, **options
+) -> DataFrame:
+    return spark.read.options(**CSV_READ_OPTIONS).csv(paths, schema=schema, sep=sep, **options)
 
 
-def _line_end(spark: SparkSession, path: str | list[str]) -> str | None:
-    """The line feed, unless the first record ends otherwise.
+def _strings(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
-    Left to itself, Spark takes the first line break for the record end even if it lies inside a quoted field.
-    """
-    files = storage.input_files(spark.read.text(path))
-    head = storage.read_head(spark, files[0], _RECORD_BYTES) if files else ""
-    return None if _ENDS_IN_CARRIAGE_RETURN.match(head) else "\n"
+
+def _column_names(header: str, sep: str) -> list[str]:
+    """A nameless column, such as a saved index, is named as pandas would name it."""
+    cells = next(csv.reader(io.StringIO(header), delimiter=sep))
+    return [cell or f"Unnamed: {place}" for place, cell in enumerate(cells)]
+
+
+def _first_records(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str, str]]:
+    """For each non-empty file, in order: a pattern that names it, its whole first record and that record's line end."""
+
+    def lines_in(path: str) -> DataFrame:
+        # Only for a single path does Spark heed a stream's log, and so leave out the files of its failed batches.
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        opening = lines.where(F.col("_metadata.file_block_start") == 0)
+        return opening.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
+
+    lines = reduce(DataFrame.union, map(lines_in, paths))
+    found = lines.mapInArrow(_find_first_records, "file string, record string, line_end string").collect()
+    return sorted({(storage.escape_glob(unquote(file)), record, line_end) for file, record, line_end in found})
+
+
+def _find_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    heads, records = defaultdict(bytes), {}
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        ends = runs.run_ends.to_pylist()
+        for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            for line in batch["value"][start:end]:
+                if records.get(file):
+                    break
+                was_open, heads[file] = bool(heads[file]), (heads[file] + line.as_py() + b"\n").lstrip(b"\r\n")
+                if not was_open or b'"' in line.as_py():
+                    records[file] = _FIRST_RECORD.match(heads[file])
+    for file, match in records.items():
+        record, line_end = match.groups() if match else (heads[file].partition(b"\n")[0], b"\n")
+        yield pa.record_batch(
+            {"file": [file], "record": [record.decode(errors="replace")], "line_end": [line_end.decode()]}
+        )
 
 
 def write_link_list(links: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from newslens.functions.urls import REPLAYED
 from newslens.operators.corpus import headline_pool
 from newslens.sources import storage
 from newslens.sources.tables import stream_parquet
-from newslens.sources.text_files import PIPE, read_csv_by_name
+from newslens.sources.text_files import PIPE, read_csv
 from newslens.sources.topics import HeadlineTopic
 from newslens.sources.workspace import materialize
 from newslens.streaming.runner import StreamRun
@@ -64,7 +64,7 @@ def replay_corpus(
     With an interval in ``run``, one batch goes out per interval, which paces the replay.
     """
     backlog = Backlog(spark, f"{run.checkpoint}/backlog", batch_size)
-    backlog.add(headline_pool(read_csv_by_name(spark, [corpus], PIPE)), "corpus")
+    backlog.add(headline_pool(read_csv(spark, corpus, sep=PIPE)), "corpus")
     topic = HeadlineTopic(spark, output)
     topic.create()
     run.to_batches(backlog.stream().withColumn("source", F.lit(REPLAYED)), topic.publish)
