@@ -76,15 +76,6 @@ def row_group_count(spark: SparkSession, path: str) -> int:
         return len(reader.getRowGroups())
 
 
-def read_head(spark: SparkSession, path: str, size: int) -> str:
-    """The first ``size`` bytes of a UTF-8 file, compressed or not."""
-    files, location = _resolve(spark, path)
-    raw = files.open(location)
-    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(files.getConf()).getCodec(location)
-    with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        return bytes(stream.readNBytes(size)).decode("utf-8-sig", errors="replace")
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file. An existing one is an error."""
     files, location = _resolve(spark, path)
@@ -132,3 +123,23 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     with drafted(spark, path) as draft:
         write(draft)
     return True
+
+
+class RollingPaths:
+    """Files or folders that supersede each other. Only those that this very object has written are ever removed."""
+
+    def __init__(self):
+        self._written: list[str] = []
+
+    def write_once(self, spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
+        """As the function ``write_once``."""
+        is_new = write_once(spark, path, write)
+        if is_new:
+            self._written.append(path)
+        return is_new
+
+    def remove_oldest(self, spark: SparkSession, keep: int) -> None:
+        """Remove all but the last ``keep`` of them."""
+        while len(self._written) > keep:
+            files, location = _resolve(spark, self._written.pop(0))
+            files.delete(location, True)

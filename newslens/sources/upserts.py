@@ -1,11 +1,12 @@
 """A keyed table on plain Parquet, for results that are updated in place."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.sources import storage
+from newslens.sources.batches import Batch
 
 # What reading one more load costs apart from its rows, as Spark reckons it for a file.
 _OPEN_COST_BYTES = 4 * 2**20
@@ -20,7 +21,8 @@ class UpsertTable:
     ordered or grouped. A load writes only its own merged rows, so it costs what it changes, not what the table
     holds; reading merges the loads. Once there are ``compact_after`` of them and they add a quarter to the cost of
     reading, they are folded into the base of a new generation. Nothing is overwritten, so a failed load leaves the
-    table as it was. Only the last generation is read: earlier ones may be expired by a retention rule.
+    table as it was. Only the last generation is read. A running stream removes the generations that it has itself
+    superseded twice; those of earlier runs are left to a retention rule.
     """
 
     spark: SparkSession
@@ -28,6 +30,7 @@ class UpsertTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
+    _made: storage.RollingPaths = field(default_factory=storage.RollingPaths, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, load: object) -> bool:
         """Merge ``rows`` into the table; return False, changing nothing, if a load of that name is in it."""
@@ -35,15 +38,18 @@ class UpsertTable:
             return False
         if self._is_worth_compacting():
             self.compact()
+            # Only a stream's last batch is ever retried, so older loads need not be remembered. Other loads must be.
+            if isinstance(load, Batch):
+                self._made.remove_oldest(self.spark, keep=2)
         target = f"{self._folder(self._generation())}/load-{load}"
         return storage.write_once(self.spark, target, self.merge(rows).write.parquet)
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
+    def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, one per key. ``select_keys`` may drop whole keys before their rows are merged."""
         parts = self._parts()
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(*parts)
+        rows = select_keys(self.spark.read.schema(self.schema).parquet(*parts))
         return rows if len(parts) == 1 else self.merge(rows).select(rows.columns)
 
     def read_load(self, load: object) -> DataFrame:
@@ -52,8 +58,8 @@ class UpsertTable:
 
     def compact(self) -> None:
         """Start a new generation whose base holds the current rows."""
-        with storage.drafted(self.spark, self._folder(self._generation() + 1)) as draft:
-            self.read().write.parquet(f"{draft}/base")
+        folder = self._folder(self._generation() + 1)
+        self._made.write_once(self.spark, folder, lambda draft: self.read().write.parquet(f"{draft}/base"))
 
     def _is_worth_compacting(self) -> bool:
         """Sizes are looked at every ``compact_after`` loads, so a large base is not rewritten for a few small ones."""

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators.feeds import DEFAULT_FORUM
 from newslens.operators.records import RECORD_SCHEMA, decode_records
+from newslens.sources.batches import Batch
 from newslens.sources.topics import ProcessedTopic
 from newslens.streaming.collect import collect_all
 from newslens.streaming.enrich import label
 from newslens.streaming.runner import StreamRun
 
+ECHO_ROWS = 20
+
 
 def stream_processed(spark: SparkSession, topic: str, run: StreamRun) -> DataFrame:
     """The processed topic as a stream of messages that are about to be decoded."""
@@ -29,10 +32,17 @@ def index_records(spark: SparkSession, topic: str, output: str, run: StreamRun,
     records = decode_records(stream_processed(spark, topic, run))
     run.stage("table").to_sink(records, "parquet", partition_by=("kind",), path=output)
     if echo:
-        run.stage("echo").to_sink(records, "console", truncate="false")
+        run.stage("echo").to_batches(ProcessedTopic(spark, topic).stream(run.batch_limit), _echo)
     return read_index(spark, output)
 
 
+def _echo(messages: DataFrame, batch: Batch) -> bool:
+    """Only the rows that are printed are fetched and decoded."""
+    print(f"Batch {batch.number}, up to {ECHO_ROWS} records:")
+    decode_records(messages.limit(ECHO_ROWS)).show(ECHO_ROWS, truncate=200)
+    return True
+
+
 def feeds_to_index(
     spark: SparkSession,
     responses: str,

@@ -46,15 +46,18 @@ def track_frequent_words(spark: SparkSession, topic: str, run: StreamRun, capaci
     """Track the headline topic's frequent entity words with ``capacity`` counters, however many words there are.
 
     The summary after each batch is stored in the checkpoint and built from that of the batch before, so a retried
-    batch is not counted twice.
+    batch is not counted twice. Of the summaries that it has written, the job keeps the last two.
     """
+    summaries = storage.RollingPaths()
 
     def update(headlines: DataFrame, batch: Batch) -> bool:
         def write(path: str) -> None:
             summary = read_frequent_words(spark, run.checkpoint, capacity).add(entity_word_counts(headlines))
             storage.write_json(spark, path, asdict(summary))
 
-        return storage.write_once(spark, f"{run.checkpoint}/summaries/after-{batch.number:08d}.json", write)
+        is_new = summaries.write_once(spark, f"{run.checkpoint}/summaries/after-{batch.number:08d}.json", write)
+        summaries.remove_oldest(spark, keep=2)
+        return is_new
 
     run.to_batches(stream_headlines(spark, topic, run).select("text"), update)
     return read_frequent_words(spark, run.checkpoint, capacity)

@@ -14,6 +14,7 @@ from newslens.functions.text import entity_words
 from newslens.operators.headlines import activity_spans, merge_sessions
 from newslens.operators.ranking import latest_per_key, top_per_group
 from newslens.operators.records import decode_counts, decode_headlines
+from newslens.operators.skew import touched_by
 from newslens.sources.batches import Batch
 from newslens.sources.upserts import UpsertTable
 from newslens.streaming.enrich import stream_headlines
@@ -93,7 +94,8 @@ def word_totals_table(spark: SparkSession, path: str) -> UpsertTable:
 def keep_word_totals(spark: SparkSession, topic: str, output: str, run: StreamRun) -> UpsertTable:
     """Keep one current total per entity word of the processed topic, adding up runs whose counts restarted.
 
-    A second table holds each word's greatest count per run, which repeated and late records cannot lower.
+    A second table holds each word's greatest count per run, which repeated and late records cannot lower. A batch
+    merges only the rows of its own words from it.
     """
 
     def greatest(rows: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def keep_word_totals(spark: SparkSession, topic: str, output: str, run: StreamRu
 
     def update(counts: DataFrame, batch: Batch) -> bool:
         peaks.upsert(counts, batch)
-        changed = peaks.read().join(peaks.read_load(batch), "word", "left_semi").groupBy("word")
+        changed = peaks.read(partial(touched_by, batch=peaks.read_load(batch), keys=["word"])).groupBy("word")
         sums = changed.agg(
             F.sum("count").alias("total"), F.count("*").alias("runs"), F.max("written_at").alias("updated_at")
         )

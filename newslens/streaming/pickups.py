@@ -2,7 +2,7 @@
 
 A stream-stream join must either drop late rows or keep both whole streams as state. This job appends both to a
 Parquet history instead, and joins each batch only with the days of it that the batch's own rows can reach. The
-history has a folder per day, so a batch's cost does not grow with it, and old days can be expired.
+history has a folder per day, so old days can be expired, and only its rows with the batch's own headlines are shuffled.
 """
 
 import math
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from newslens.functions.dates import utc_day
 from newslens.functions.urls import hostname
 from newslens.operators.headlines import pickups
+from newslens.operators.skew import touched_by
 from newslens.sources import storage
 from newslens.sources.batches import Batch, read_batches
 from newslens.sources.tables import SCHEMAS, stream_parquet
+from newslens.sources.workspace import materialize
 from newslens.streaming.enrich import stream_headlines
 from newslens.streaming.runner import StreamRun
 
@@ -67,10 +69,14 @@ def _new_matches(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame:
     new_messages, landed_posts = _messages(arrivals), _posts(arrivals)
     if earlier is None:
         return pickups(new_messages, landed_posts, WITHIN)
+    related = materialize(touched_by(earlier, arrivals, ["source", "text"]))
     # A batch that failed halfway and was retried is in the history twice.
-    old_messages, old_posts = _messages(earlier).distinct(), _posts(earlier)
+    old_messages, old_posts = _messages(related).distinct(), _posts(related)
     new_posts = landed_posts.join(old_posts, "item_id", "left_anti")
-    return pickups(new_messages.union(old_messages), new_posts, WITHIN).union(pickups(new_messages, old_posts, WITHIN))
+    # New posts meet all messages, and old posts only the new ones, in a single join.
+    posts = new_posts.withColumn("new_post", F.lit(True)).union(old_posts.withColumn("new_post", F.lit(False)))
+    offered = new_messages.withColumn("new_post", F.explode(F.lit([True, False])))
+    return pickups(offered.union(old_messages.withColumn("new_post", F.lit(True))), posts, WITHIN, ["new_post"])
 
 
 def _messages(arrivals: DataFrame) -> DataFrame:

@@ -42,6 +42,20 @@ def test_a_headerless_file_may_have_any_line_ends(spark, tmp_path, line_end):
     assert_rows(text_files.read_csv(spark, str(tmp_path), header=False), [("positive", "a, b"), ("negative", "c")])
 
 
+def test_each_headerless_file_has_its_own_line_end_whatever_its_first_field_holds(spark, tmp_path):
+    long = "x" * 200_000
+    contents = [f'a,"{long}\r\ny"\nb,fine\n', 'c,"two\nlines"\r\nd,ok\r\n', 'e,5" nail\r\nf,"q"\r\n', "g,last", ""]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    texts = [f"{long}\r\ny", "fine", "two\nlines", "ok", '5" nail', "q", "last"]
+    assert_rows(text_files.read_csv(spark, str(tmp_path), header=False), zip("abcdefg", texts))
+
+
+def test_a_header_may_be_of_any_length(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{'n' * 20_000},last\n1,2\n")
+    assert_rows(text_files.read_csv_by_name(spark, [str(tmp_path)]).select("last"), [("2",)])
+
+
 def test_files_with_different_headers_are_matched_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',url,heading\n0,u1,"two\nlines"\n')
     (tmp_path / "b [copy] 100%.csv").write_bytes("\ufeffheading,url,tags\r\nh2,u2,[]\r\n".encode())
@@ -122,6 +136,16 @@ def test_upserts_survive_compaction_retries_and_failed_loads(spark, tmp_path):
     assert_rows(table.read(), [("a", 3), ("b", 5), ("c", 1), (None, 1)])
 
 
+def test_a_stream_removes_only_the_old_generations_that_it_made(spark, tmp_path):
+    schema = "key string, version int"
+    table = UpsertTable(spark, str(tmp_path), schema, newest_versions, compact_after=1)
+    for number in range(6):
+        assert table.upsert(frame(spark, schema, [(f"k{number % 3}", number)]), Batch(1, number))
+    assert not table.upsert(frame(spark, schema, [("k0", 9)]), Batch(1, 5))
+    assert sorted(int(folder.name[-8:]) for folder in tmp_path.glob("generation-*")) == [0, 4, 5]
+    assert_rows(table.read(), [("k0", 3), ("k1", 4), ("k2", 5)])
+
+
 def test_a_large_base_is_rewritten_only_once_the_loads_matter(spark, tmp_path, monkeypatch):
     def versions(keys: int, version: int):
         return spark.range(keys).selectExpr("md5(string(id)) AS key", f"{version} AS version")

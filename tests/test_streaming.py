@@ -1,7 +1,6 @@
 """Streaming jobs give the same results whatever the arrival order, batch boundaries, retries and restarts."""
 
 import json
-import logging
 from datetime import date
 from pathlib import Path
 
@@ -70,7 +69,7 @@ RESTARTED = {
     "stream_sliding_top_words": (panels.keep_top_words, HEADLINES, current_rows),
     "stream_source_sessions": (panels.keep_sessions, HEADLINES, current_rows),
     "stream_ingest_metrics": (monitor.record_metrics, HEADLINES, monitor.total_metrics),
-    "stream_dedup_expiring": (repeats.suppress_repeats, HEADLINES, unchanged),
+    "stream_dedup_expiring": (repeats.suppress_repeats, HEADLINES, current_rows),
     "stream_forum_pickups": (pickups.match_pickups, {**HEADLINES, "posts": "forum_posts"}, unchanged),
 }
 
@@ -82,8 +81,6 @@ def test_shuffled_arrivals_a_retry_and_a_restart_change_nothing(spark, odd_table
     arguments = {"output": str(tmp_path / "output"), "run": StreamRun(str(tmp_path / "checkpoint"), batch_limit=1)}
     if job in (enrich.label, index.feeds_to_index):
         arguments["models"] = odd_tables
-    if job is repeats.suppress_repeats:
-        arguments["max_lateness"] = "30 days"
 
     def run_after_landing(*thirds: int):
         for parameter, table_name in sources.items():
@@ -173,21 +170,37 @@ def test_a_backfill_adds_to_the_live_totals_once(spark, tmp_path, run):
     assert published.select("batch_no").distinct().count() == 5
 
 
-def test_settled_bursts_are_written_and_forgotten(spark, tmp_path, run, caplog):
+def test_a_late_repeat_joins_two_bursts(spark, tmp_path, run):
     def run_after_landing(*rows: tuple):
-        topic = land(tmp_path / "topic", messages(*rows))
-        kept = repeats.suppress_repeats(spark, topic, str(tmp_path / "kept"), run, max_lateness="3 days")
-        return [number for (number,) in rows_of(kept.select("message_id"))]
+        kept = repeats.suppress_repeats(spark, land(tmp_path / "topic", messages(*rows)), str(tmp_path / "kept"), run)
+        return [number for (number,) in rows_of(kept.read().select("message_id"))]
 
     apart = [(1, at(), "a"), (2, at(hours=48), "a"), (3, at(hours=72, microseconds=1), "a")]
     assert run_after_landing(*apart) == [1, 2, 3]
     assert run_after_landing((4, at(hours=24), "a")) == [1, 3]
-    assert run_after_landing((5, at(days=20), "b")) == [1, 3, 5]
-    assert_rows(spark.read.parquet(str(tmp_path / "kept")).select("message_id"), [(1,), (3,)])
-    assert_rows(spark.read.load(run.checkpoint, format="statestore").select("key.text"), [("b",)])
-    with caplog.at_level(logging.WARNING):
-        run_after_landing((6, at(days=1), "far too late"))
-    assert "raise max_lateness" in caplog.text
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_no_message_is_too_late_or_too_early_to_be_kept(spark, tmp_path, run, batches):
+    sent = [
+        (1, at(days=27), "a"),
+        (2, at(days=400), "b"),
+        (3, at(days=28), "c"),
+        (4, at(days=1), "a"),
+        (5, at(days=28), "a"),
+    ]
+    for part in np.array_split(np.arange(len(sent)), batches):
+        repeats.suppress_repeats(spark, land(tmp_path / "topic", messages(*sent).take(part)), f"{tmp_path}/kept", run)
+    assert_rows(repeats.kept_messages(spark, f"{tmp_path}/kept").read().select("message_id"), [(1,), (2,), (3,), (4,)])
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_echo_prints_only_the_start_of_a_batch(spark, tmp_path, run, capsys):
+    counts = [(n, 1, 0, at(), json.dumps({"word": "echoed", "count": n})) for n in range(500)]
+    topic = land(tmp_path / "topic", arrow_table("processed_messages", counts))
+    assert index.index_records(spark, topic, f"{tmp_path}/index", run, echo=True).count() == 500
+    printed = capsys.readouterr().out
+    assert printed.startswith("Batch 0") and printed.count("|echoed|") == index.ECHO_ROWS
 
 
 @pytest.mark.parametrize(("max_lateness", "mentions"), [(None, 2), ("2 days", 1)])
@@ -204,6 +217,15 @@ def test_frequent_words_survive_a_retry_and_a_restart(spark, tmp_path, run):
     assert (summary.total, summary.counts) == (3, {"alba": 2, "brill": 1})
 
 
+def test_a_run_keeps_only_its_last_two_summaries(spark, tmp_path):
+    for number in range(4):
+        topic = land(tmp_path / "topic", messages((number, at(), "Alba")))
+    assert monitor.track_frequent_words(
+        spark, topic, StreamRun(f"{tmp_path}/state", batch_limit=1)
+    ).counts == {"alba": 4}
+    assert len(list((tmp_path / "state" / "summaries").glob("after-*"))) == 2
+
+
 def test_a_pickup_batch_that_fails_after_storing_its_history_is_matched_once(spark, tmp_path, run):
     def run_after_landing(sent: list[tuple], posted: list[int]):
         topic = land(tmp_path / "topic", messages(*sent))
