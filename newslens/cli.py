@@ -45,6 +45,7 @@ JOBS: dict[str, Callable] = {
     "count-words": enrich.count_words,
     "backfill-words": enrich.backfill_words,
     "index": index.index_records,
+    "compact-index": history.compact_index,
     "live": index.feeds_to_index,
     "hourly-counts": panels.keep_hourly_counts,
     "top-words": panels.keep_top_words,
@@ -68,10 +69,11 @@ JOBS: dict[str, Callable] = {
     "train-bias": training.train_bias,
     "train-sentiment": training.train_sentiment,
     "train-category": training.train_category,
+    "train-on-encoder": training.train_encoder_classifiers,
     "pages-to-model": training.pages_to_bias_model,
     "score": language.score_table,
+    "categorize": language.categorize_table,
     "train-vectors": language.learn_vocabulary,
-    "train-tagger": language.train_tagger,
     "tag": language.tag_headlines,
     "embed": language.embed_in_context,
     "find-topics": language.find_topics,
@@ -83,6 +85,7 @@ JOBS: dict[str, Callable] = {
 # How an option is read, by the type of its parameter; any other is a plain string.
 _OPTION_TYPES = {
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     list[str]: {"nargs": "+"},
@@ -94,6 +97,7 @@ _OPTION_HELP = {
     "card_class": "HTML class of an outlet's card",
     "centres": "centres.json, as saved by find-topics",
     "clusters": "number of topics",
+    "copies_share": "greatest share of the training weight for the copies of one example; 1 for no limit",
     "corpus": "stored corpus of rated articles",
     "cutoff": "keep articles before this day, as YYYY-MM-DD",
     "data": "folder with NAME.parquet for each table",
@@ -101,15 +105,17 @@ _OPTION_HELP = {
     "encoder": "Parquet table of token, token_id and vector",
     "epochs": "passes over the training rows",
     "examples": "CSV of labelled texts",
+    "features": "number of buckets into which words are hashed",
     "forum": "name of the forum to follow",
     "listings": "Parquet table of fetched listing pages",
     "loads": "number of steps in which the shards are merged",
     "max_lateness": 'how late a row may arrive, such as "7 days"',
     "memory": "folder for the fingerprints of published headlines",
+    "min_count": "fewest uses that give a word a vector",
     "model": "folder of the model",
     "models": "folder that holds the models",
     "name": "name under which the corpus is taken once",
-    "network": "ONNX file of a BERT-style encoder",
+    "networks": "Parquet table of pretrained networks: name, vocabulary, labels and ONNX model",
     "output": "where the job writes",
     "pages": "Parquet table of fetched story pages",
     "posts": "Parquet table of landed forum posts",
@@ -120,7 +126,7 @@ _OPTION_HELP = {
     "shards": "the crawl's backups",
     "stories": "Parquet table of fetched story pages",
     "table": "Parquet table to read",
-    "tagger": "model saved by train-tagger",
+    "tagger": "Parquet table of a trained tagger: feature, value, tag and weight",
     "test": "CSV of test examples",
     "topic": "topic to read: a folder, or kafka://host:port/topic",
     "train": "CSV of training examples",

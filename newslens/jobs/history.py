@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslens.operators import feeds, sketches
+from newslens.operators import feeds, records, sketches
 from newslens.operators.headlines import decode_messages
 from newslens.sources.tables import SCHEMAS, read_parquet
-from newslens.sources.topics import HeadlineTopic
+from newslens.sources.topics import HeadlineTopic, ProcessedTopic
 from newslens.sources.workspace import save_table
 
 # Parquet's second version stores sorted numbers as packed differences, which are shorter the more there are.
@@ -22,6 +22,14 @@ def summarize_days(spark: SparkSession, topic: str, output: str) -> DataFrame:
     return save_table(sketches.distinct_summaries(decode_messages(HeadlineTopic(spark, topic).read())), output)
 
 
+def compact_index(spark: SparkSession, topic: str, output: str) -> DataFrame:
+    """Rewrite the processed messages without retried batches and superseded counts; each day's totals stay.
+
+    The result can be read, and compacted again, as a processed topic.
+    """
+    return save_table(records.compact(ProcessedTopic(spark, topic).read(spread=True)), output)
+
+
 def remember_headlines(spark: SparkSession, topic: str, memory: str) -> DataFrame:
     """Add messages to the stored memory of what was published, at about five bytes per headline or fewer.
 

@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank
 from newslens.models import evaluation, naive_bayes
-from newslens.models.classifier import MAX_LABELS, TextClassifier
-from newslens.models.encoder import WordTable
-from newslens.models.labelling import FALLBACK_CATEGORY
+from newslens.models.classifier import TextClassifier
+from newslens.models.encoder import Encoder, model_size_limit
+from newslens.models.labelling import FALLBACK_CATEGORY, with_predictions
+from newslens.models.naive_bayes import COPIES_SHARE, FEATURES
+from newslens.models.pretrained import ENCODER, EncoderClassifier, PretrainedNetwork
 from newslens.models.softmax import Epoch, train_head
 from newslens.models.subwords import MAX_INPUT_LENGTH
 from newslens.operators import datasets
 from newslens.operators.corpus import DEFAULT_CUTOFF, clean
-from newslens.operators.datasets import TEST, TRAIN, as_examples, drop_missing, train_test_split
+from newslens.operators.datasets import TEST, TRAIN, as_examples, drop_missing, number_copies, train_test_split
 from newslens.operators.skew import salted_join
 from newslens.session import run_together
 from newslens.sources import storage
-from newslens.sources.tables import SCHEMAS, read_parquet
-from newslens.sources.text_files import PIPE, read_csv, read_csv_by_name, read_csv_inferred
+from newslens.sources.tables import SCHEMAS, read_parquet, read_table
+from newslens.sources.text_files import PIPE, read_csv, read_csv_inferred
 from newslens.sources.workspace import collect_bounded, materialize
 from newslens.streaming.runner import StreamRun
 from newslens.streaming.stories import scrape_stories
@@ -34,6 +36,7 @@ from newslens.streaming.stories import scrape_stories
 log = logging.getLogger(__name__)
 
 LOG_FILE = "training_log.json"
+HEAD_EPOCHS = 5
 
 
 @dataclass(frozen=True)
@@ -41,51 +44,85 @@ class Training:
     """A finished training: the usable examples with their ``split``, the model, its reloaded copy and the log."""
 
     examples: DataFrame
-    model: TextClassifier
-    reloaded: TextClassifier
+    model: TextClassifier | EncoderClassifier
+    reloaded: TextClassifier | EncoderClassifier
     log: dict
 
 
-def train_classifier(examples: DataFrame, folder: str) -> Training:
-    """Fit naive Bayes on the train rows of (split, label, text), evaluate it on the test rows, and save it.
-
-    The saved model is loaded and evaluated again before it is published.
-    """
-    spark = examples.sparkSession
+def train_classifier(
+    examples: DataFrame, folder: str, features: int = FEATURES, copies_share: float = COPIES_SHARE
+) -> Training:
+    """Fit naive Bayes on the train rows of (split, label, text), evaluate it on the test rows, and save it."""
     usable = materialize(drop_missing(examples))
-    tested = usable.where(F.col("split") == TEST)
+    fit = partial(naive_bayes.fit, usable.where(F.col("split") == TRAIN), features, copies_share)
+    model, entries = run_together(examples.sparkSession, [fit, partial(_class_counts, usable)])
+    return _publish(usable, model, folder, entries | {"vocabulary_size": len(model.word_scores.words)})
 
-    def report(model: TextClassifier) -> list[dict]:
-        return _records(evaluation.classification_report(model.with_prediction(tested)), "kind", "label")
 
-    fit = partial(naive_bayes.fit, usable.where(F.col("split") == TRAIN))
-    count_classes = partial(_records, datasets.class_balance(usable, "split"), "split", "rank")
-    model, balance = run_together(spark, [fit, count_classes])
-    with storage.drafted(spark, folder) as draft:
-        model.save(spark, draft)
-        reloaded = TextClassifier.load(spark, draft)
-        before, after = run_together(spark, [partial(report, model), partial(report, reloaded)])
-        entries = {
-            "examples": sum(row["examples"] for row in balance),
-            "class_counts": balance,
-            "vocabulary_size": len(model.word_scores.words),
-            "test_report": before,
-            "test_report_after_reload": after,
-        }
-        _write_log(spark, draft, entries)
-    return Training(usable, model, reloaded, entries)
+def train_on_encoder(
+    examples: DataFrame, folder: str, encoder: PretrainedNetwork, epochs: int = HEAD_EPOCHS
+) -> Training:
+    """As ``train_classifier``, but fit a softmax head on an unchanged encoder's sentence vectors.
 
+    Texts without a word piece are left out. Epochs are kept beside the model, from where a stopped training goes on.
+    """
+    embedded = materialize(drop_missing(examples).withColumn("embedding", encoder.embed("text")))
+    usable = embedded.dropna(subset="embedding")
+    entries = _class_counts(usable)
+    labels = sorted(row["label"] for row in entries["class_counts"] if row["split"] == TRAIN)
+    if not labels:
+        raise ValueError("there are no labelled examples to train on")
+    history = train_head(usable, labels, len(usable.first()["embedding"]), epochs, f"{folder.rstrip('/')}-epochs")
+    model = EncoderClassifier(encoder, labels, history[-1].weights)
+    return _publish(usable, model, folder, entries | {"epochs": [epoch.figures() for epoch in history]})
+
+
+def train_bias(
+    spark: SparkSession,
+    corpus: str,
+    model: str,
+    networks: str | None = None,
+    features: int = FEATURES,
+    copies_share: float = COPIES_SHARE,
+) -> Training:
+    """Learn ``bias_rating`` from ``heading`` alone, on 90% of a pipe-separated corpus.
+
+    The model is naive Bayes or, given a table of pretrained ``networks``, a head on its encoder.
+    """
+    examples = _split(read_csv(spark, corpus, sep=PIPE), "row_id", label="bias_rating", text="heading")
+    return _train(examples, model, networks, features, copies_share)
 
-def train_bias(spark: SparkSession, corpus: str, model: str) -> Training:
-    """Learn ``bias_rating`` from ``heading`` alone, on 90% of a pipe-separated corpus."""
-    rows = read_csv_by_name(spark, [corpus], PIPE)
-    return train_classifier(_split_by_id(rows, "row_id", label="bias_rating", text="heading"), model)
 
+def train_sentiment(
+    spark: SparkSession,
+    examples: str,
+    model: str,
+    networks: str | None = None,
+    features: int = FEATURES,
+    copies_share: float = COPIES_SHARE,
+) -> Training:
+    """Learn the sentiment on 90% of a headerless CSV of sentiment, text and, optionally, a numeric id.
 
-def train_sentiment(spark: SparkSession, examples: str, model: str) -> Training:
-    """Learn the sentiment on 90% of a headerless CSV of sentiment, text and, optionally, a numeric id."""
+    The model is naive Bayes or, given a table of pretrained ``networks``, a head on its encoder.
+    """
     rows = _named_by_position(read_csv(spark, examples, header=False))
-    return train_classifier(_split_by_id(rows, "example_id", label="label", text="text"), model)
+    return _train(_split(rows, "example_id", label="label", text="text"), model, networks, features, copies_share)
+
+
+def train_encoder_classifiers(
+    spark: SparkSession, data: str, networks: str, models: str, epochs: int = HEAD_EPOCHS
+) -> dict[str, Training]:
+    """Train the bias and sentiment classifiers on a pretrained encoder, from the tables of a data folder."""
+    encoder = PretrainedNetwork.load(spark, networks, ENCODER)
+    corpus, sentiments = (
+        read_table(spark, data, name, spread=True) for name in ("corpus_shards", "sentiment_examples")
+    )
+    examples = {
+        "bias": _split(corpus, "row_id", label="bias_rating", text="heading"),
+        "sentiment": _split(sentiments, "example_id", label="sentiment", text="text"),
+    }
+    steps = [partial(train_on_encoder, rows, f"{models}/{task}", encoder, epochs) for task, rows in examples.items()]
+    return dict(zip(examples, run_together(spark, steps)))
 
 
 def train_category(spark: SparkSession, train: str, test: str, encoder: str, model: str, epochs: int = 3) -> DataFrame:
@@ -95,11 +132,11 @@ def train_category(spark: SparkSession, train: str, test: str, encoder: str, mod
     a folder beside the model, from which a stopped training goes on.
     """
     train_rows, test_rows = (
-        _named_by_position(read_csv_inferred(spark, path)).withColumn("split", F.lit(split))
+        _named_by_position(read_csv_inferred(spark, path, text_columns=2)).withColumn("split", F.lit(split))
         for split, path in ((TRAIN, train), (TEST, test))
     )
     examples = materialize(train_rows.unionByName(test_rows, allowMissingColumns=True))
-    vocabulary = WordTable.collect(read_parquet(spark, encoder, SCHEMAS["encoder_vocab"]))
+    vocabulary = Encoder.of(read_parquet(spark, encoder, SCHEMAS["encoder_vocab"]))
     history = train_category_head(examples, vocabulary, f"{model.rstrip('/')}-epochs", epochs, MAX_INPUT_LENGTH)
     row_counts = dict(examples.groupBy("split").count().collect())
     with storage.drafted(spark, model) as draft:
@@ -113,19 +150,19 @@ def train_category(spark: SparkSession, train: str, test: str, encoder: str, mod
 
 
 def train_category_head(
-    examples: DataFrame, encoder: WordTable, folder: str, epochs: int = 3, max_tokens: int | None = None
+    examples: DataFrame, encoder: Encoder, folder: str, epochs: int = 3, max_tokens: int | None = None
 ) -> list[Epoch]:
     """Train a softmax head on the mean vectors of (split, label, text) rows, saving each epoch in ``folder``.
 
     The vectors are computed once. Rows without a label or without a known word are left out.
     """
-    embedding = encoder.embed("text", max_tokens)["embedding"].alias("embedding")
-    features = materialize(drop_missing(examples).select("split", "label", embedding))
+    embedded = encoder.with_embedding(drop_missing(examples), "text", max_tokens)
+    features = materialize(embedded.select("split", "label", "embedding"))
     per_label = features.where(F.col("split") == TRAIN).groupBy("label").agg(F.count("embedding").alias("usable"))
     classes = _records(per_label, "label")
     if not any(row["usable"] for row in classes):
         raise ValueError("there are no labelled examples with a known word to train on")
-    return train_head(features.dropna(), [row["label"] for row in classes], encoder.vectors.shape[1], epochs, folder)
+    return train_head(features.dropna(), [row["label"] for row in classes], encoder.width, epochs, folder)
 
 
 def pages_to_bias_model(spark: SparkSession, pages: str, output: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -160,10 +197,36 @@ def validate_on_unseen_outlets(corpus: DataFrame, folds: int = 5) -> tuple[DataF
     return predictions, per_fold
 
 
-def _split_by_id(rows: DataFrame, id_column: str, label: str, text: str) -> DataFrame:
-    """Examples split by their id. Where a file has none the text decides, so its repeats stay on one side."""
+def _train(examples: DataFrame, folder: str, networks: str | None, features: int, copies_share: float) -> Training:
+    if networks:
+        return train_on_encoder(examples, folder, PretrainedNetwork.load(examples.sparkSession, networks, ENCODER))
+    return train_classifier(examples, folder, features, copies_share)
+
+
+def _class_counts(usable: DataFrame) -> dict:
+    balance = _records(datasets.class_balance(usable, "split"), "split", "rank")
+    return {"examples": sum(row["examples"] for row in balance), "class_counts": balance}
+
+
+def _publish(usable: DataFrame, model: TextClassifier | EncoderClassifier, folder: str, entries: dict) -> Training:
+    """Save the model and load it again. One pass over the test rows evaluates both before the folder appears."""
+    spark, reports = usable.sparkSession, ("test_report", "test_report_after_reload")
+    with storage.drafted(spark, folder) as draft:
+        model.save(spark, draft)
+        reloaded = type(model).load(spark, draft)
+        scored = with_predictions(usable.where(F.col("split") == TEST), dict(zip(reports, (model, reloaded))))
+        both = scored.unpivot("label", list(reports), "report", "prediction")
+        entries = entries | {name: [] for name in reports}
+        for row in _records(evaluation.classification_report(both, "report"), "kind", "label"):
+            entries[row.pop("report")].append(row)
+        _write_log(spark, draft, entries)
+    return Training(usable, model, reloaded, entries)
+
+
+def _split(rows: DataFrame, id_column: str, label: str, text: str) -> DataFrame:
+    """Examples split by their id or, in a file without one, by their content and their number among its copies."""
     if id_column not in rows.columns:
-        return train_test_split(as_examples(rows, label, text), ["text"])
+        return train_test_split(number_copies(as_examples(rows, label, text)), ["label", "text", "copy"]).drop("copy")
     rows = rows.withColumn(id_column, F.col(id_column).cast("bigint"))
     return train_test_split(as_examples(rows, label, text, keep=[id_column]), [id_column])
 
@@ -178,7 +241,7 @@ def _named_by_position(rows: DataFrame) -> DataFrame:
 
 
 def _records(report: DataFrame, *order: str) -> list[dict]:
-    rows = collect_bounded(report, 4 * MAX_LABELS, "rows in a report per label").to_pylist()
+    rows = collect_bounded(report, model_size_limit(report.sparkSession), "rows in a report per label").to_pylist()
     return sorted(rows, key=lambda row: [row[name] for name in order])
 
 

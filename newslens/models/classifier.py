@@ -1,5 +1,6 @@
 """Linear text classifiers: those that this library trains, and ready-made ones on the frozen encoder."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -12,13 +13,12 @@ from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName, argmax
 from newslens.models.arrays import to_lists, to_matrix
-from newslens.models.encoder import WORD_TABLE_SCHEMA, WordTable, cut_words
+from newslens.models.encoder import WORD_TABLE_SCHEMA, Encoder, WordTable, cut_words, model_size_limit
 from newslens.sources import storage
 from newslens.sources.tables import read_table
 from newslens.sources.workspace import collect_bounded
 
 TASKS = ("sentiment", "category", "bias")
-MAX_LABELS = 128
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,17 +38,21 @@ class TextClassifier:
     abstains: bool = False
     # The encoder's input length, for a model trained with one.
     max_tokens: int | None = None
+    # If set, ``word_scores`` lists not words but their CRC-32 modulo this number.
+    features: int | None = None
 
     @classmethod
     def on_encoder(
-        cls, encoder: WordTable, labels: Sequence[str], weights: np.ndarray, intercepts: Sequence[float], **options
+        cls, encoder: Encoder, labels: Sequence[str], weights: np.ndarray, intercepts: Sequence[float], **options
     ) -> Self:
         """The classifier that applies one row of ``weights`` per label to a text's mean vector."""
-        word_scores = WordTable(encoder.words, np.column_stack([encoder.vectors @ row for row in weights]))
+        word_scores = encoder.word_scores(weights)
         return cls(list(labels), word_scores, [float(value) for value in intercepts], averaged=True, **options)
 
     def score_batch(self, word_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The matrix of label scores, and which rows the model abstains from."""
+        if self.features:
+            word_lists = _hashed(word_lists, self.features)
         pooled, known = self.word_scores.pool(word_lists, self.averaged, self.max_tokens)
         scores = pooled + self.intercepts if pooled.size else np.tile(self.intercepts, (len(word_lists), 1))
         return scores, (known == 0) & self.abstains
@@ -91,6 +95,13 @@ class TextClassifier:
         return cls(word_scores=WordTable.from_arrow(table), **settings)
 
 
+def _hashed(word_lists: pa.ListArray, features: int) -> pa.ListArray:
+    distinct = word_lists.flatten().dictionary_encode()
+    hashes = np.fromiter(map(zlib.crc32, distinct.dictionary.cast(pa.binary()).to_pylist()), np.int64)
+    offsets = np.append(0, word_lists.value_lengths().fill_null(0).to_numpy().cumsum())
+    return pa.ListArray.from_arrays(offsets, pa.array(hashes % features).cast(pa.string()).take(distinct.indices))
+
+
 def predict_together(models: dict[str, TextClassifier], text: ColumnOrName) -> Column:
     """A struct with each model's best label under the model's name. The text is cut into words only once."""
 
@@ -104,8 +115,9 @@ def predict_together(models: dict[str, TextClassifier], text: ColumnOrName) -> C
 
 def supplied_classifiers(spark: SparkSession, folder: str) -> dict[str, TextClassifier]:
     """By task, the ready-made classifiers in a folder with the tables ``supplied_models`` and ``encoder_vocab``."""
-    encoder = WordTable.collect(read_table(spark, folder, "encoder_vocab"))
-    rows = collect_bounded(read_table(spark, folder, "supplied_models"), len(TASKS) * MAX_LABELS, "model classes")
+    encoder = Encoder.of(read_table(spark, folder, "encoder_vocab"))
+    most_classes = model_size_limit(spark) // encoder.width
+    rows = collect_bounded(read_table(spark, folder, "supplied_models"), most_classes, "model classes")
 
     def classifier(task: str) -> TextClassifier:
         model = rows.filter(pc.equal(rows["task"], task)).sort_by("label")

@@ -17,8 +17,9 @@ from newslens.operators.skew import salted_join
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 WORD_TABLE_SCHEMA = "token string, vector array<double>"
 
-# The most numbers that a table sent to every task may hold: 256 MB of doubles.
+# The most numbers that a table sent to every task may hold, unless the session's setting says otherwise: 256 MB.
 MAX_TABLE_NUMBERS = 2**25
+SIZE_SETTING = "spark.newslens.maxModelNumbers"
 
 
 def cut_words(lowered: pa.Array) -> pa.ListArray:
@@ -46,7 +47,7 @@ class WordTable:
     def collect(cls, vocabulary: DataFrame) -> Self:
         """Fetch a vocabulary table, after checking that it is small enough to send to tasks."""
         if not fits_in_tasks(vocabulary):
-            raise ValueError(f"the vocabulary holds more than {MAX_TABLE_NUMBERS:,} numbers; keep its frequent tokens")
+            raise ValueError(f"the model is too large to send to every task; raise {SIZE_SETTING} if memory allows")
         return cls.from_arrow(vocabulary.select("token", "vector").toArrow())
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -60,7 +61,7 @@ class WordTable:
         """For each list of words: the mean (or sum) of its known words' vectors, zero if none, and their number."""
         if max_tokens is not None:
             word_lists = pc.list_slice(word_lists, 0, max_tokens)
-        places = self._places_of(word_lists.flatten())
+        places = self.places_of(word_lists.flatten())
         owners = list_owners(word_lists)[places >= 0]
         known = np.bincount(owners, minlength=len(word_lists))
         sums = sparse_product(owners, places[places >= 0], 1.0, len(word_lists), self.vectors)
@@ -77,7 +78,7 @@ class WordTable:
 
         return mean_vector(F.lower(text))
 
-    def _places_of(self, occurrences: pa.Array) -> np.ndarray:
+    def places_of(self, occurrences: pa.Array) -> np.ndarray:
         """Each word's row, or -1. The hash table is built of the batch's few distinct words, not of the vocabulary."""
         distinct = occurrences.dictionary_encode()
         in_batch = pc.index_in(self.words, value_set=distinct.dictionary)
@@ -86,26 +87,67 @@ class WordTable:
         return places[distinct.indices.to_numpy()]
 
 
+def model_size_limit(spark: SparkSession) -> int:
+    """The most numbers in a model that is sent to every task."""
+    return int(spark.conf.get(SIZE_SETTING, str(MAX_TABLE_NUMBERS)))
+
+
 def fits_in_tasks(vocabulary: DataFrame) -> bool:
     """Whether a vocabulary table is small enough for every task to hold a copy."""
-    return (vocabulary.agg(F.sum(F.size("vector"))).first()[0] or 0) <= MAX_TABLE_NUMBERS
+    return (vocabulary.agg(F.sum(F.size("vector"))).first()[0] or 0) <= model_size_limit(vocabulary.sparkSession)
 
 
-def with_embedding(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Add ``known_words`` and ``embedding``, the mean vector of the text's known words (null if there are none).
+@dataclass(frozen=True, eq=False)
+class Encoder:
+    """A vocabulary of any size. One that fits in a task is applied there, without a shuffle; a larger one is joined."""
 
-    A vocabulary that fits in a task is applied there, without a shuffle. A larger one is joined.
-    """
-    if not fits_in_tasks(vocabulary):
-        return _with_joined_embedding(rows, text, vocabulary)
-    table = WordTable.from_arrow(vocabulary.select("token", "vector").toArrow())
-    return rows.select("*", evaluated_once(table.embed(text)).alias("pooled")).select(*rows.columns, "pooled.*")
+    vocabulary: DataFrame
+    in_tasks: WordTable | None
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> Self:
+        """From a table of ``token`` and ``vector``."""
+        rows = vocabulary.select("token", "vector")
+        return cls(rows, WordTable.from_arrow(rows.toArrow()) if fits_in_tasks(rows) else None)
+
+    @property
+    def width(self) -> int:
+        """The numbers in a vector."""
+        return self.in_tasks.vectors.shape[1] if self.in_tasks else self.vocabulary.select(F.size("vector")).first()[0]
+
+    def with_embedding(self, rows: DataFrame, text: str, max_tokens: int | None = None) -> DataFrame:
+        """Add ``known_words`` and ``embedding``, the mean vector of the text's known words (null if there are none)."""
+        if not self.in_tasks:
+            return _with_joined_embedding(rows, text, self.vocabulary, self.width, max_tokens)
+        pooled = evaluated_once(self.in_tasks.embed(text, max_tokens))
+        return rows.select("*", pooled.alias("pooled")).select(*rows.columns, "pooled.*")
+
+    def word_scores(self, weights: np.ndarray) -> WordTable:
+        """Each word's product with each row of ``weights``. Only these, not the vectors, need to fit in a task."""
+
+        def products(vectors: np.ndarray) -> np.ndarray:
+            return np.column_stack([vectors @ row for row in weights])
+
+        @F.arrow_udf("array<double>")
+        def scored(vectors: pa.Array) -> pa.Array:
+            return to_lists(products(to_matrix(vectors)))
+
+        if self.in_tasks:
+            return WordTable(self.in_tasks.words, products(self.in_tasks.vectors))
+        return WordTable.collect(self.vocabulary.withColumn("vector", scored("vector")))
+
+
+def with_embedding(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+    """``Encoder.with_embedding`` for a vocabulary table."""
+    return Encoder.of(vocabulary).with_embedding(rows, text)
 
 
-def _with_joined_embedding(rows: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
-    width = vocabulary.select(F.size("vector")).first()[0]
+def _with_joined_embedding(
+    rows: DataFrame, text: str, vocabulary: DataFrame, width: int, max_tokens: int | None
+) -> DataFrame:
     keyed = rows.withColumn("digest", F.sha2(text, 256))
-    occurrences = keyed.select("digest", text).distinct().select("digest", F.explode(words(text)).alias("token"))
+    taken = F.slice(words(text), 1, max_tokens) if max_tokens else words(text)
+    occurrences = keyed.select("digest", text).distinct().select("digest", F.explode(taken).alias("token"))
     mean = F.array(*[F.avg(F.col("vector")[place]) for place in range(width)])
     pooled = (
         salted_join(occurrences, vocabulary, ["token"])

@@ -16,14 +16,14 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("examples") / F.sum("examples").over(Window.partitionBy("label")))
 
 
-def classification_report(predictions: DataFrame) -> DataFrame:
-    """Precision, recall, F1 and support for every true or predicted class, then their macro and weighted means."""
+def classification_report(predictions: DataFrame, *by: str) -> DataFrame:
+    """Per group: precision, recall, F1 and support of every true or predicted class, and their two kinds of mean."""
     is_truth = F.col("role") == "label"
     hits, support, predicted = F.count_if(is_truth & F.col("hit")), F.count_if(is_truth), F.count_if(~is_truth)
     classes = (
         predictions.withColumn("hit", F.col("label") == F.col("prediction"))
-        .unpivot("hit", ["label", "prediction"], "role", "class")
-        .groupBy("class")
+        .unpivot([*by, "hit"], ["label", "prediction"], "role", "class")
+        .groupBy(*by, "class")
         .agg(
             _ratio(hits, predicted).alias("precision"),
             _ratio(hits, support).alias("recall"),
@@ -32,8 +32,8 @@ def classification_report(predictions: DataFrame) -> DataFrame:
         )
     )
     # Every row of the report is a weighted mean over classes: one of them, all alike, or all by support.
-    # A weightless row that is no class keeps the two means in the report when there are no examples.
-    no_class = predictions.sparkSession.range(1, numPartitions=1).toDF("support")
+    # A weightless row that is no class keeps the two means in an ungrouped report when there are no examples.
+    no_class = predictions.sparkSession.range(0 if by else 1, numPartitions=1).toDF("support")
     kind, is_class = F.col("kind"), F.col("class").isNotNull()
     weight = F.when(kind == "weighted", F.col("support")).otherwise(is_class.cast("int"))
     means = [_ratio(F.sum(F.col(name) * weight), F.sum(weight)).alias(name) for name in _MEASURES]
@@ -41,7 +41,7 @@ def classification_report(predictions: DataFrame) -> DataFrame:
         classes.unionByName(no_class, allowMissingColumns=True)
         .withColumn("kind", F.explode(F.lit(["class", "macro", "weighted"])))
         .where(is_class | (kind != "class"))
-        .groupBy("kind", F.when(kind == "class", F.col("class")).otherwise("").alias("label"))
+        .groupBy(*by, "kind", F.when(kind == "class", F.col("class")).otherwise("").alias("label"))
         .agg(*means, F.sum("support").alias("support"))
     )
 

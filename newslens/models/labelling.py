@@ -1,5 +1,6 @@
 """Loading the three classifiers, of whatever kind, and labelling headlines with them."""
 
+from collections import defaultdict
 from functools import partial
 from typing import Protocol
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from newslens.functions.text import is_blank
 from newslens.models.classifier import TASKS, TextClassifier, predict_together, supplied_classifiers
 from newslens.models.external import FunctionClassifier, PipelineClassifier
+from newslens.models.networks import LongTexts
+from newslens.models.pretrained import CATEGORY, EncoderClassifier, PretrainedNetwork, apply_heads
 from newslens.session import run_together
 from newslens.sources import storage
 from newslens.sources.tables import table_path
@@ -18,6 +21,7 @@ FALLBACK_CATEGORY = "General"
 # How a saved model is loaded, by the entry of its folder that tells its kind.
 _LOADERS = {
     "model.json": TextClassifier.load,
+    "head.json": EncoderClassifier.load,
     "model.onnx": FunctionClassifier.load_onnx,
     "stages": PipelineClassifier.load,
 }
@@ -38,27 +42,44 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     raise FileNotFoundError(f"{folder} holds no model: expected one of {', '.join(_LOADERS)}")
 
 
-def load_classifiers(spark: SparkSession, folder: str) -> dict[str, Classifier]:
-    """The classifier of each task, from a folder of ready-made models or one with a saved model per task."""
+def load_classifiers(spark: SparkSession, folder: str, networks: str | None = None) -> dict[str, Classifier]:
+    """The classifier of each task, from a folder of ready-made models or one with a saved model per task.
+
+    Given a table of pretrained ``networks``, the category comes from the one of that name, which gets each text uncut.
+    """
+    given = {}
+    if networks:
+        given["category"] = PretrainedNetwork.load(spark, networks, CATEGORY).classifier(LongTexts.UNCUT)
     if storage.exists(spark, table_path(folder, "supplied_models")):
-        return supplied_classifiers(spark, folder)
-    loaded = run_together(spark, [partial(load_classifier, spark, f"{folder}/{task}") for task in TASKS])
-    return dict(zip(TASKS, loaded))
+        return supplied_classifiers(spark, folder) | given
+    tasks = [task for task in TASKS if task not in given]
+    loaded = run_together(spark, [partial(load_classifier, spark, f"{folder}/{task}") for task in tasks])
+    return dict(zip(tasks, loaded)) | given
+
+
+def with_predictions(rows: DataFrame, classifiers: dict[str, Classifier]) -> DataFrame:
+    """Add each model's label for ``text`` under its name. Models that read the same words or vectors share them."""
+    linear, by_encoder = {}, defaultdict(dict)
+    for name, model in classifiers.items():
+        if isinstance(model, TextClassifier):
+            linear[name] = model
+        elif isinstance(model, EncoderClassifier):
+            by_encoder[model.encoder.digest][name] = model
+        else:
+            rows = model.with_prediction(rows, name)
+    shared = [apply_heads(heads, next(iter(heads.values())).encoder.embed("text")) for heads in by_encoder.values()]
+    for labels in [predict_together(linear, "text"), *shared] if linear else shared:
+        rows = rows.withColumn("_labels", labels).select("*", "_labels.*").drop("_labels")
+    return rows
 
 
 def label_headlines(headlines: DataFrame, classifiers: dict[str, Classifier]) -> DataFrame:
     """Rename ``text`` to ``heading`` and add ``sentiment``, ``category`` and ``bias_rating``.
 
-    Sentiment and rating are lists of one label. A blank heading, or one that a model has no label for, gets an
-    empty list and the fallback category.
+    Sentiment and rating are lists of one label. A blank heading, or one that a model fails on or has no label
+    for, gets an empty list and the fallback category.
     """
-    linear = {task: model for task, model in classifiers.items() if isinstance(model, TextClassifier)}
-    labelled = headlines.withColumn("blank", is_blank("text"))
-    if linear:
-        labelled = labelled.withColumn("linear", predict_together(linear, "text")).select("*", "linear.*")
-    for task in TASKS:
-        if task not in linear:
-            labelled = classifiers[task].with_prediction(labelled, task)
+    labelled = with_predictions(headlines.withColumn("blank", is_blank("text")), classifiers)
 
     def label(task: str) -> Column:
         return F.when(~F.col("blank"), F.col(task))

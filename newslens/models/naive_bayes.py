@@ -1,48 +1,49 @@
-"""Multinomial naive Bayes with add-one smoothing. Training is counting, so it takes only aggregations."""
+"""Multinomial naive Bayes with add-one smoothing. Training is counting, in two scans of the examples.
 
-from functools import partial
+Every word counts. Words are hashed into ``features`` buckets, which bounds the model however large the data is.
+
+Naive Bayes takes each copy of a text for new evidence, so a much-copied one would drown out the rest of its class. All
+copies of one example therefore weigh at most ``copies_share`` of the examples, though never less than a single one.
+A share of 1 gives every copy its full weight.
+"""
+
+import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import words
-from newslens.models.classifier import MAX_LABELS, TextClassifier
+from newslens.models.classifier import TextClassifier
 from newslens.models.encoder import WordTable, cut_words
-from newslens.session import run_together
-from newslens.sources.workspace import collect_bounded, materialize
 
-# The model knows the most frequent words only, which keeps its size fixed however large the training data is.
-VOCABULARY_SIZE = 2**18
-# Naive Bayes takes each copy of a text for new evidence, so a much-copied one would drown out the rest of its class.
-# All copies of one example therefore weigh at most this share of the examples.
-COPIES_WEIGHT = 0.01
+FEATURES = 2**20
+COPIES_SHARE = 0.01
+# Stands in each example beside its words, so that the same aggregation counts the examples.
+_ROW = -1
 
 
-def fit(examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> TextClassifier:
+def fit(examples: DataFrame, features: int = FEATURES, copies_share: float = COPIES_SHARE) -> TextClassifier:
     """Learn ``label`` from ``text``."""
-    documents = examples.withColumn("count", F.lit(1))
-    return _from_counts(documents, _occurrences(examples.select("label", "text")), vocabulary_size)
+    counts = _count(examples.select("label", "text"), features, copies_share)
+    if counts.empty:
+        raise ValueError("there are no labelled examples to train on")
+    return _from_counts(counts, features)
 
 
-def cross_predict(examples: DataFrame, folds: int) -> DataFrame:
+def cross_predict(
+    examples: DataFrame, folds: int, features: int = FEATURES, copies_share: float = COPIES_SHARE
+) -> DataFrame:
     """Add a ``prediction`` made, for each row, by a model that saw only the rows of the other values of ``fold``.
 
     The texts are counted once and scored once, however many folds there are. Where the other folds have no rows,
     the prediction is null.
     """
-    documents = materialize(examples.groupBy("fold", "label").count())
-    occurrences = _occurrences(examples.select("fold", "label", "text"))
-    occurrences = materialize(occurrences.groupBy("fold", "label", "token").agg(F.sum("count").alias("count")))
-
-    def fit_without(fold: int) -> TextClassifier | None:
-        others = F.col("fold") != fold
-        if documents.where(others).isEmpty():
-            return None
-        return _from_counts(documents.where(others), occurrences.where(others), VOCABULARY_SIZE)
-
-    models = run_together(examples.sparkSession, [partial(fit_without, fold) for fold in range(folds)])
+    counts = _count(examples.select("fold", "label", "text"), features, copies_share)
+    others = [counts[counts["fold"] != fold] for fold in range(folds)]
+    models = [None if rest.empty else _from_counts(rest, features) for rest in others]
 
     @F.arrow_udf("string")
     def held_out_label(row_folds: pa.Array, lowered: pa.Array) -> pa.Array:
@@ -56,27 +57,37 @@ def cross_predict(examples: DataFrame, folds: int) -> DataFrame:
     return examples.withColumn("prediction", held_out_label("fold", F.lower("text")))
 
 
-def _occurrences(examples: DataFrame) -> DataFrame:
-    """One row per word of each example, as ``token``, with the example's weight as ``count``."""
-    keyed = examples.withColumn("example", F.xxhash64(*examples.columns))
-    copies = keyed.groupBy("example").agg(F.count("*").alias("copies"))
-    heaviest = copies.agg(F.greatest(F.sum("copies") * COPIES_WEIGHT, F.lit(1))).scalar()
-    weights = copies.select("example", (heaviest / F.col("copies")).alias("count"))
-    # Fewer than 1 / COPIES_WEIGHT examples can have so many copies.
-    weighted = keyed.join(F.broadcast(weights.where(F.col("count") < 1)), "example", "left").fillna(1.0, ["count"])
-    return weighted.withColumn("token", F.explode(words("text")))
-
-
-def _from_counts(documents: DataFrame, occurrences: DataFrame, vocabulary_size: int) -> TextClassifier:
-    """The model for the ``count`` of texts by ``label``, and of word occurrences by ``label`` and ``token``."""
-    classes = collect_bounded(documents.groupBy("label").sum("count"), MAX_LABELS, "labels").sort_by("label")
-    labels, sizes = classes[0].to_pylist(), classes[1].to_numpy()
-    if not labels:
-        raise ValueError("there are no labelled examples to train on")
-    per_label = [F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in labels]
-    counts = occurrences.groupBy("token").agg(F.array(*per_label).alias("vector"), F.sum("count").alias("total"))
-    frequent = WordTable.from_arrow(counts.orderBy(F.desc("total"), "token").limit(vocabulary_size).toArrow())
-    smoothed = frequent.vectors + 1
-    word_scores = WordTable(frequent.words, np.log(smoothed / smoothed.sum(axis=0)))
-    priors = np.log((sizes + 1) / (sizes + 1).sum())
-    return TextClassifier(labels, word_scores, priors.tolist(), averaged=False)
+def _much_copied(keyed: DataFrame, share: float) -> list[int]:
+    """At most ``2 / share`` values of ``example``, among them all that have more than that share of the rows."""
+    if not 1e-4 <= share <= 1:
+        raise ValueError("copies_share must lie between 0.0001 and 1")
+    most = math.ceil(2 / share)
+    # With this many counters the sketch is off by less than a quarter of the share.
+    total, frequent = keyed.agg(F.count("*"), F.expr(f"approx_top_k(example, {most}, {10 * most})")).first()
+    return [example for example, copies in frequent or [] if copies > max(share * total / 2, 1)]
+
+
+def _count(examples: DataFrame, features: int, copies_share: float) -> pd.DataFrame:
+    """The ``count`` of each ``bucket`` by the columns beside ``text``, and its ``weight`` with copies discounted."""
+    keyed = examples.withColumn("example", F.xxhash64(*examples.columns).bitwiseOR(1))
+    # Suspects are counted apart and exactly, so the sketch's error never reaches the model. The others share key 0.
+    suspect = F.when(F.col("example").isin(_much_copied(keyed, copies_share)), F.col("example")).otherwise(0)
+    words_and_row = F.array_append(words("text"), F.lit(None).cast("string"))
+    occurrences = keyed.withColumn("example", suspect).withColumn("word", F.explode(words_and_row))
+    bucket = F.coalesce(F.crc32("word") % features, F.lit(_ROW)).alias("bucket")
+    keys = [*examples.drop("text").columns, "example"]
+    counts = occurrences.groupBy(*keys, bucket).count().toArrow().to_pandas().sort_values([*keys, "bucket"])
+    copies = counts[counts["bucket"] == _ROW].groupby("example")["count"].sum()
+    discounts = (max(copies_share * copies.sum(), 1) / copies).clip(upper=1).where(copies.index != 0, 1)
+    return counts.assign(weight=counts["count"] * counts["example"].map(discounts))
+
+
+def _from_counts(counts: pd.DataFrame, features: int) -> TextClassifier:
+    is_row = counts["bucket"] == _ROW
+    sizes = counts[is_row].groupby("label")["count"].sum() + 1
+    by_bucket = counts[~is_row].groupby(["bucket", "label"])["weight"].sum().unstack(fill_value=0)
+    smoothed = by_bucket.reindex(columns=sizes.index, fill_value=0).to_numpy(float) + 1
+    buckets = pa.array(by_bucket.index, pa.int64()).cast(pa.string())
+    word_scores = WordTable(buckets, np.log(smoothed / smoothed.sum(axis=0)))
+    priors = np.log(sizes / sizes.sum()).tolist()
+    return TextClassifier(sizes.index.tolist(), word_scores, priors, averaged=False, features=features)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newslens.models.arrays import sum_over_batches, to_matrix
 from newslens.models.classifier import TextClassifier
-from newslens.models.encoder import WordTable
+from newslens.models.encoder import Encoder
 from newslens.operators.datasets import TRAIN
 from newslens.sources import storage
 
@@ -41,7 +41,7 @@ class Epoch:
         """This epoch's point on the learning curve."""
         return {name: value for name, value in vars(self).items() if name not in ("labels", "weights")}
 
-    def as_classifier(self, encoder: WordTable, max_tokens: int | None = None) -> TextClassifier:
+    def as_classifier(self, encoder: Encoder, max_tokens: int | None = None) -> TextClassifier:
         """The head joined to the encoder whose vectors it was trained on."""
         weights = np.array(self.weights)
         return TextClassifier.on_encoder(encoder, self.labels, weights[:, :-1], weights[:, -1], max_tokens=max_tokens)

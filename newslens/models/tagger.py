@@ -1,4 +1,4 @@
-"""Named entities from a supplied tagger. ``lexicon.LexiconTagger`` is one that needs no labelled data."""
+"""Named entities from a supplied tagger. ``perceptron.PerceptronTagger`` is one that is stored as a table."""
 
 from collections.abc import Callable, Iterator
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName
+from newslens.functions import text as text_functions
 from newslens.models.arrays import list_owners
 
 # Takes a batch of token lists and returns one IOB tag, such as "B-PER", "I-PER" or "O", per token of the batch.
@@ -17,13 +18,9 @@ Tagger = Callable[[pa.ListArray], pa.Array]
 # The entity types of each output column, as the common tag sets spell them. Other types are ignored.
 TYPES_BY_COLUMN = {
     "people": ("PER", "PERSON"),
-    "places": ("LOC", "LOCATION", "GPE"),
+    "places": ("LOC", "LOCATION", "GPE", "PLACE"),
     "organizations": ("ORG", "ORGANIZATION"),
 }
-
-# Unlike ``functions.text.tokens``, this keeps hyphenated words, O'Names and U.N. whole, and splits off a final 's.
-WORD_END = r"[\p{L}\p{M}\p{N}]*+(?:(?:-|['’](?![sS]\b))[\p{L}\p{M}\p{N}]++)*+"
-_TOKEN = rf"(?:\p{{Lu}}\.){{2,}}+|[\p{{L}}\p{{N}}]{WORD_END}|['’][sS]\b|\P{{IsWhite_Space}}"
 _COLUMN_NUMBERS = {kind: number for number, kinds in enumerate(TYPES_BY_COLUMN.values()) for kind in kinds}
 
 
@@ -59,11 +56,11 @@ def _mentions(text: ColumnOrName, load_tagger: Callable[[], Tagger]) -> Column:
         for token_lists in batches:
             yield _chunk(token_lists, tagger(token_lists))
 
-    return tagged(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    return tagged(text_functions.tokens(text))
 
 
 def _chunk(token_lists: pa.ListArray, tags: pa.Array) -> pa.ListArray:
-    """Join tagged tokens into names. A name starts at a B tag, at a change of type, or with a new text."""
+    """Join tagged tokens by spaces. A name starts at a B tag, at a change of type, or with a new text."""
     tokens, rows, distinct = token_lists.flatten(), list_owners(token_lists), tags.dictionary_encode()
     if len(tags) != len(tokens):
         raise ValueError(f"the tagger gave {len(tags)} tags for {len(tokens)} tokens")

@@ -1,8 +1,8 @@
 """Word vectors learned from counts: positive pointwise mutual information, reduced by a truncated SVD.
 
 Such vectors are about as good as word2vec's (Levy, Goldberg and Dagan, 2015). Here the vocabulary stays a
-distributed table, and the result does not depend on the partitioning; only a basis over a fixed number of
-context words leaves the cluster.
+distributed table, and the result does not depend on the partitioning; every neighbour counts, hashed into
+a fixed number of contexts, and only a basis over those leaves the cluster.
 """
 
 from functools import partial
@@ -16,10 +16,10 @@ from newslens.functions.columns import evaluated_once
 from newslens.functions.text import words
 from newslens.models.arrays import list_owners, sparse_product, sum_over_batches, to_lists, unit_rows
 from newslens.models.encoder import END, PAD, START, UNKNOWN
-from newslens.operators.ranking import number_rows, top
+from newslens.operators.ranking import number_rows
 from newslens.sources.workspace import materialize
 
-CONTEXT_WORDS = 10_000
+CONTEXTS = 2**14
 # Flattening the context frequencies keeps rare contexts from dominating the mutual information.
 CONTEXT_SMOOTHING = 0.75
 SVD_PASSES = 3
@@ -28,18 +28,16 @@ MARKS = (PAD, UNKNOWN, START, END)
 
 
 def train_word_vectors(
-    texts: DataFrame, width: int = 32, window: int = 5, min_count: int = 3, seed: int = 0
+    texts: DataFrame, width: int = 32, window: int = 5, min_count: int = 3, seed: int = 0, contexts: int = CONTEXTS
 ) -> DataFrame:
     """An encoder vocabulary, ``token``, ``token_id`` and ``vector``, for the words of the column ``text``.
 
-    Words that are used among the same neighbours get vectors with a high cosine. Ids follow frequency, after the
-    encoder's four marks, whose vectors are zero.
+    Every word that occurs ``min_count`` times gets a row, and those used among the same neighbours get vectors with a
+    high cosine. Ids follow frequency, after the encoder's four marks, whose vectors are zero.
     """
     sentences = materialize(texts.select(words("text").alias("words")), spread=True)
-    counts = sentences.select(F.explode("words").alias("token")).groupBy("token").count()
-    vocabulary = materialize(counts.where(F.col("count") >= min_count))
-    profiles = materialize(_context_profiles(sentences, vocabulary, window))
-    contexts = min(CONTEXT_WORDS, vocabulary.count())
+    counts = materialize(sentences.select(F.explode("words").alias("token")).groupBy("token").count())
+    profiles = materialize(_context_profiles(sentences, counts, window, min_count, contexts))
     basis = _principal_contexts(profiles.select("profile", "count"), contexts, width, seed)
 
     @F.arrow_udf("array<float>")
@@ -73,28 +71,32 @@ def _neighbour_counts(sentences: DataFrame, window: int) -> DataFrame:
     return counts.select(directions, F.col("count").alias("together"))
 
 
-def _context_profiles(sentences: DataFrame, vocabulary: DataFrame, window: int) -> DataFrame:
-    """Add to each word its ``profile``: the context words that it attracts, at most ``CONTEXT_WORDS`` entries."""
+def _context_profiles(sentences: DataFrame, counts: DataFrame, window: int, min_count: int, contexts: int) -> DataFrame:
+    """Add to each frequent word its ``profile``: the contexts that it attracts or, if there is none, its own."""
+
+    def context_of(word_hash: Column) -> Column:
+        return F.pmod(word_hash, F.lit(contexts)).cast("int").alias("context")
 
     def information(met: Column) -> Column:
         value = F.log(met["together"] / F.col("total") / met["chance"])
         return F.struct(met["context"].alias("context"), value.alias("value"))
 
-    contexts = top(vocabulary, [F.desc("count"), "token"], CONTEXT_WORDS).select(
-        F.xxhash64("token").alias("neighbour"),
-        (F.col("rank") - 1).alias("context"),
-        F.pow("count", CONTEXT_SMOOTHING).alias("mass"),
-    )
-    contexts = contexts.withColumn("chance", F.col("mass") / contexts.agg(F.sum("mass")).scalar())
+    own_context = context_of(F.xxhash64("token"))
+    masses = counts.groupBy(own_context).agg(F.sum(F.pow("count", CONTEXT_SMOOTHING)).alias("mass"))
+    chances = masses.withColumn("chance", F.col("mass") / masses.agg(F.sum("mass")).scalar())
     rows = (
         _neighbour_counts(sentences, window)
-        .join(F.broadcast(contexts), "neighbour")
+        .groupBy("word", context_of(F.col("neighbour")))
+        .agg(F.sum("together").alias("together"))
+        .join(F.broadcast(chances), "context")
         .groupBy("word")
         .agg(F.collect_list(F.struct("context", "chance", "together")).alias("met"), F.sum("together").alias("total"))
     )
     profile = F.sort_array(F.filter(F.transform("met", information), lambda entry: entry["value"] > 0))
     profiles = rows.select("word", evaluated_once(profile).alias("profile")).where(F.size("profile") > 0)
-    return vocabulary.join(profiles, F.xxhash64("token") == F.col("word")).drop("word")
+    alone = F.array(F.struct(own_context, F.lit(1.0).alias("value")))
+    vocabulary = counts.where(F.col("count") >= min_count).join(profiles, F.xxhash64("token") == F.col("word"), "left")
+    return vocabulary.select("token", "count", F.coalesce("profile", alone).alias("profile"))
 
 
 def _entries(profiles: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,10 +1,14 @@
 """The processed topic's JSON messages as typed records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import first_label
+from newslens.functions.dates import utc_day
 from newslens.functions.payloads import COUNT_FIELDS, HEADLINE_FIELDS, count_json, headline_json, parse_object
+from newslens.operators.ranking import latest_per_key
+from newslens.operators.skew import salted_join
+from newslens.sources.workspace import materialize
 
 HEADLINE, COUNT, INVALID = "headline", "count", "invalid"
 
@@ -28,16 +32,19 @@ def with_record(messages: DataFrame) -> DataFrame:
     return messages.select("*", parse_object("payload", RECORD_FIELDS).alias("record"))
 
 
+def _kind(record: Column) -> Column:
+    return F.when(record.isNull(), INVALID).when(record["word"].isNotNull(), COUNT).otherwise(HEADLINE).alias("kind")
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` per message. A message that is no JSON object keeps its payload in ``raw``."""
     record = F.col("record")
-    kind = F.when(record.isNull(), INVALID).when(record["word"].isNotNull(), COUNT).otherwise(HEADLINE)
     return with_record(messages).select(
         "message_id",
         "run_id",
         "batch_no",
         "written_at",
-        kind.alias("kind"),
+        _kind(record),
         "record.*",
         F.when(record.isNull(), F.col("payload")).alias("raw"),
     )
@@ -76,3 +83,29 @@ def decode_counts(messages: DataFrame) -> DataFrame:
 def final_counts(messages: DataFrame) -> DataFrame:
     """Each word's last ``count`` among the messages of a single run of this library's jobs, where totals only grow."""
     return decode_counts(messages).groupBy("word").agg(F.max("count").alias("count"))
+
+
+def drop_retries(messages: DataFrame) -> DataFrame:
+    """Of equal payloads in one batch of one run, keep those written first: they are true repeats, the rest retries."""
+    keyed = messages.withColumn("digest", F.coalesce(F.unhex(F.sha2("payload", 256)), F.lit(b"")))
+    key = ["run_id", "batch_no", "digest"]
+    times = keyed.groupBy(key).agg(F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at"))
+    # Few batches are retried, so this table is usually small enough to broadcast, and the payloads are not shuffled.
+    retried = materialize(times.where(F.col("first_at") < F.col("last_at")).drop("last_at"))
+    marked = salted_join(keyed, retried, key, "left")
+    return marked.where(F.col("written_at") == F.coalesce("first_at", "written_at")).select(messages.columns)
+
+
+def compact(messages: DataFrame) -> DataFrame:
+    """The messages with their UTC ``day`` and ``kind``, without retries and superseded counts.
+
+    Of a word's counts in one run and day only the greatest stays, and of equal ones that with the smallest id.
+    """
+    columns = ["message_id", "run_id", "batch_no", "written_at", "day", "kind", "payload"]
+    decoded = with_record(drop_retries(messages)).withColumns(
+        {"day": utc_day("written_at"), "kind": _kind(F.col("record"))}
+    )
+    stored = materialize(decoded.select(*columns, "record.word", "record.count"))
+    counts = stored.where(F.col("kind") == COUNT).withColumn("earliness", F.bitwise_not("message_id"))
+    daily = latest_per_key(counts, ["run_id", "word", "day"], ["count", "earliness"])
+    return stored.where(F.col("kind") != COUNT).select(columns).union(daily.select(columns))

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.jobs.training import train_classifier
+from newslens.jobs import history
+from newslens.jobs.training import train_classifier, train_encoder_classifiers
 from newslens.models.labelling import label_headlines, load_classifiers
 from newslens.operators import records
 from newslens.operators.datasets import train_test_split
@@ -13,6 +14,7 @@ from newslens.operators.entities import entity_word_counts
 from newslens.plans import inputs
 from newslens.session import run_together
 from newslens.sources.tables import table_path
+from newslens.sources.topics import ProcessedTopic
 from newslens.sources.workspace import work_folder
 from newslens.streaming import enrich, index
 
@@ -28,6 +30,18 @@ def enrich_news_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, [partial(train_classifier, rows, f"{models}/{task}") for task, rows in examples.items()])
 
     topic = enrich.enrich(spark, table_path(data_dir, "news_messages"), models, *inputs.fresh_run(spark, "enrich"))
+    return _final_state(topic)
+
+
+def enrich_stream_with_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's output with tagged names, sentiment and bias from an encoder, and a neural category."""
+    tagger, networks = table_path(data_dir, "supplied_tagger"), table_path(data_dir, "supplied_networks")
+    topic, models = table_path(data_dir, "news_messages"), work_folder(spark, "models")
+    train_encoder_classifiers(spark, data_dir, networks, models)
+    return _final_state(enrich.enrich(spark, topic, models, *inputs.fresh_run(spark, "enrich"), tagger, networks))
+
+
+def _final_state(topic: ProcessedTopic) -> DataFrame:
     labelled = records.decode_records(topic.read()).where(F.col("kind") == records.HEADLINE)
     totals = records.final_counts(topic.read()).withColumn("kind", F.lit(records.COUNT))
     return labelled.select("kind", *records.RECORD_FIELDS).unionByName(totals, allowMissingColumns=True)
@@ -54,6 +68,12 @@ def index_processed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("message_id", "written_at", "kind", *records.RECORD_FIELDS, "raw")
 
 
+def compact_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed messages without the copies that retried batches left, and with one count per word, run and day."""
+    output = f"{work_folder(spark, 'compact')}/index"
+    return history.compact_index(spark, table_path(data_dir, "processed_messages"), output)
+
+
 def feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live chain from both feeds to the index, and count its headlines by source and labels."""
     responses, posts = table_path(data_dir, "feed_responses"), table_path(data_dir, "forum_posts")

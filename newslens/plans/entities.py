@@ -7,7 +7,7 @@ from newslens.functions import text
 from newslens.jobs import language
 from newslens.operators import entities, records
 from newslens.plans import inputs
-from newslens.sources.tables import read_table, table_path
+from newslens.sources.tables import table_path
 from newslens.sources.workspace import materialize, work_folder
 from newslens.streaming import enrich, monitor, panels
 from newslens.streaming.replay import DEFAULT_BATCH_SIZE
@@ -20,11 +20,10 @@ def headline_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.headlines(spark, data_dir).select("message_id", text.entities("text").alias("entities"))
 
 
-def tagged_named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's people, places and organizations, from a tagger trained on the history's own use of capitals."""
-    topic, folder = table_path(data_dir, "news_messages"), work_folder(spark, "tagger")
-    language.train_tagger(spark, topic, f"{folder}/model")
-    return language.tag_headlines(spark, topic, f"{folder}/model", f"{folder}/entities")
+def tagged_named_entities(spark: SparkSession, data_dir: str, tagger: str | None = None) -> DataFrame:
+    """Each message's people, places and organizations, from a trained tagger, by default the folder's own."""
+    topic, output = table_path(data_dir, "news_messages"), f"{work_folder(spark, 'tagger')}/entities"
+    return language.tag_headlines(spark, topic, tagger or table_path(data_dir, "supplied_tagger"), output)
 
 
 def entity_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +57,17 @@ def running_entity_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.final_counts(topic.read())
 
 
-def tagged_entity_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running word count with a trained tagger, in which sentence starts and Title Case do not count as names."""
-    topic, model = table_path(data_dir, "news_messages"), f"{work_folder(spark, 'tagger')}/model"
-    language.train_tagger(spark, topic, model)
-    return records.final_counts(enrich.count_words(spark, topic, *inputs.fresh_run(spark, "words"), model).read())
+def tagged_entity_word_counts(spark: SparkSession, data_dir: str, tagger: str | None = None) -> DataFrame:
+    """The running word count over the names that a trained tagger finds, by default the folder's own."""
+    topic, tagger = table_path(data_dir, "news_messages"), tagger or table_path(data_dir, "supplied_tagger")
+    return records.final_counts(enrich.count_words(spark, topic, *inputs.fresh_run(spark, "words"), tagger).read())
 
 
-def backfill_corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_corpus_word_counts(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The running word totals after the corpus was fed in on top of the live ones, and how much of each it added."""
     live, corpus = table_path(data_dir, "news_messages"), table_path(data_dir, "corpus_shards")
     output, run = inputs.fresh_run(spark, "backfill")
     before = materialize(records.final_counts(enrich.count_words(spark, live, output, run).read()))
-    # Even a small corpus is taken in several batches.
-    batch_size = min(DEFAULT_BATCH_SIZE, read_table(spark, data_dir, "corpus_shards").count() // 2 + 1)
     topic = enrich.backfill_words(spark, corpus, live, output, run, batch_size)
     both = records.final_counts(topic.read()).join(before.toDF("word", "live"), "word", "left")
     return both.select("word", "count", (F.col("count") - F.coalesce("live", F.lit(0))).alias("backfilled"))

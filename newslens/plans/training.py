@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import evaluated_once
-from newslens.jobs import training
+from newslens.jobs import language, training
 from newslens.models import evaluation
 from newslens.models.classifier import TASKS, supplied_classifiers
-from newslens.models.encoder import WordTable
+from newslens.models.encoder import Encoder
 from newslens.models.labelling import FALLBACK_CATEGORY
 from newslens.operators import datasets
 from newslens.plans import inputs
@@ -79,13 +79,32 @@ def bias_model_unseen_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_head_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category head's learning curve: train loss and test accuracy before training and after each of 3 epochs."""
-    encoder = WordTable.collect(read_table(spark, data_dir, "encoder_vocab"))
+    encoder = Encoder.of(read_table(spark, data_dir, "encoder_vocab"))
     examples = read_table(spark, data_dir, "category_examples", spread=True)
     history = training.train_category_head(examples, encoder, work_folder(spark, "epochs"))
     schema = "epoch int, train_rows bigint, test_rows bigint, train_loss double, test_accuracy double"
     return spark.createDataFrame(pa.Table.from_pylist([epoch.figures() for epoch in history]), schema)
 
 
+def train_encoder_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable bias and sentiment example with its split, its sentence vector's length and its prediction."""
+    networks, models = table_path(data_dir, "supplied_networks"), work_folder(spark, "models")
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, number: total + number * number))
+    ids = {"bias": "row_id", "sentiment": "example_id"}
+    results = [
+        done.examples.select(F.lit(task), ids[task], "label", "split", length, done.model.predict_from("embedding"))
+        for task, done in training.train_encoder_classifiers(spark, data_dir, networks, models).items()
+    ]
+    return reduce(DataFrame.union, results).toDF("task", "id", "label", "split", "vector_norm", "prediction")
+
+
+def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category example with the prediction of the pretrained neural classifier."""
+    examples, networks = table_path(data_dir, "category_examples"), table_path(data_dir, "supplied_networks")
+    scored = language.categorize_table(spark, examples, networks, f"{work_folder(spark, 'scores')}/examples")
+    return scored.select("example_id", "text", "label", "prediction")
+
+
 def batch_score_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ready-made category model's class scores and top label for every category example."""
     model = supplied_classifiers(spark, data_dir)["category"]

@@ -24,6 +24,8 @@ SCHEMAS = {
     "category_examples": "example_id bigint, split string, label string, text string",
     "encoder_vocab": "token string, token_id bigint, vector array<float>",
     "supplied_models": "task string, label string, weights array<float>, intercept double",
+    "supplied_tagger": "feature string, value string, tag string, weight int",
+    "supplied_networks": "name string, vocabulary array<string>, labels array<string>, model binary",
 }
 
 # With less to read, a task is not worth starting.

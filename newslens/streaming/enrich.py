@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newslens.functions.payloads import count_json, headline_json
 from newslens.functions.text import Extractor, entities, is_blank
 from newslens.models.labelling import label_headlines, load_classifiers
-from newslens.models.lexicon import LexiconTagger
+from newslens.models.perceptron import PerceptronTagger
 from newslens.models.tagger import tagged_entities
 from newslens.models.versions import load_latest
 from newslens.operators.corpus import headline_pool
@@ -30,14 +30,21 @@ def stream_headlines(spark: SparkSession, topic: str, run: StreamRun, spread: bo
 
 
 def enrich(
-    spark: SparkSession, topic: str, models: str, output: str, run: StreamRun, tagger: str | None = None
+    spark: SparkSession,
+    topic: str,
+    models: str,
+    output: str,
+    run: StreamRun,
+    tagger: str | None = None,
+    networks: str | None = None,
 ) -> ProcessedTopic:
     """The main job: publish every headline with its three labels, and the new total of every word that changed.
 
-    Labelling is stateless; the only state is one count per word.
+    Labelling is stateless; the only state is one count per word. With a table of pretrained ``networks``, the
+    category comes from its classifier, and a heading on which that fails gets the fallback category.
     """
     headlines = stream_headlines(spark, topic, run)
-    labelled = label_headlines(headlines, load_classifiers(spark, models))
+    labelled = label_headlines(headlines, load_classifiers(spark, models, networks))
     return _publish(multiplex(labelled, entity_word_counts(headlines, _extractor(spark, tagger))), output, run)
 
 
@@ -99,7 +106,7 @@ def _count_words(topic: str, backlog: Backlog, output: str, run: StreamRun, tagg
 def _extractor(spark: SparkSession, tagger: str | None) -> Extractor:
     if tagger is None:
         return entities
-    trained = LexiconTagger.load(spark, tagger)
+    trained = PerceptronTagger.load(spark, tagger)
     return partial(tagged_entities, load_tagger=lambda: trained)
 
 

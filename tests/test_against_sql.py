@@ -7,6 +7,7 @@ from tests.support import assert_rows, duck
 
 QUERIES, STATEMENTS = catalog.queries(), catalog.sql_statements()
 SALTED = [
+    "compact_index",
     "drop_false_center_rows",
     "entity_cooccurrence",
     "source_lean_propagation",

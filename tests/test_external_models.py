@@ -88,6 +88,13 @@ def test_headings_that_a_function_cannot_label_get_the_fallbacks(spark):
     assert_rows(labelled, [("known", ["seen"], "seen", ["seen"]), *unlabelled])
 
 
+def test_a_model_that_raises_on_one_text_costs_only_that_text_its_label(spark):
+    model = FunctionClassifier(lambda: lambda texts: [str(60 // int(text)) for text in texts.to_pylist()])
+    texts = frame(spark, "text string", [(str(number),) for number in (1, 2, 0, 3, 4, 5)]).coalesce(1)
+    labelled = label_headlines(texts, dict.fromkeys(("sentiment", "category", "bias"), model))
+    assert_rows(labelled.select("category"), [(label,) for label in ("60", "30", "General", "20", "15", "12")])
+
+
 def test_a_network_classifies_the_whole_text_and_not_only_its_start():
     ids = {"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "[SEP]": 3, "goal": 40, "vote": 50}
 

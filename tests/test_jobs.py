@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newslens import cli
 from newslens.jobs import corpus, training
 from newslens.models.classifier import TextClassifier
-from newslens.models.encoder import WordTable
+from newslens.models.encoder import Encoder
 from newslens.plans import catalog, enrichment
 from newslens.plans import training as training_queries
 from newslens.sources.tables import read_table
@@ -122,7 +122,7 @@ def test_shards_may_be_loaded_in_any_order_and_twice(spark, odd_tables, tmp_path
 
 
 def test_stopped_training_resumes_to_the_same_curve(spark, tables, tmp_path):
-    encoder = WordTable.collect(read_table(spark, tables, "encoder_vocab"))
+    encoder = Encoder.of(read_table(spark, tables, "encoder_vocab"))
     examples = read_table(spark, tables, "category_examples").repartition(5)
     training.train_category_head(examples, encoder, str(tmp_path), epochs=1)
     saved_at = (tmp_path / "epoch-0001.json").stat().st_mtime_ns

@@ -2,7 +2,6 @@
 
 import random
 import unicodedata
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,10 @@ from newslens.models.encoder import cut_words, with_embedding
 from newslens.models.subwords import Subwords
 from newslens.models.word_vectors import MARKS, train_word_vectors
 from newslens.operators.datasets import drop_missing, train_test_split
-from newslens.plans import embeddings, entities, inputs
+from newslens.plans import embeddings, inputs
 from newslens.sources.tables import read_table
 from tests.odd_tables import TEXTS
-from tests.support import arrow_table, assert_rows, at, frame, gain_over_guessing, land, rows_of, sql_rows
+from tests.support import assert_rows, frame, gain_over_guessing, rows_of, sql_rows
 
 EXAMPLES = "label string, text string"
 HEADING_VECTORS = "SELECT heading, embedding FROM corpus JOIN text_vectors v ON v.text = heading"
@@ -44,7 +43,7 @@ def test_naive_bayes_agrees_with_mllib(spark, tables):
         NaiveBayes(labelCol="class", predictionCol="best_index"),
     ]
     expected = Pipeline(stages=stages).fit(examples).transform(examples)
-    scored = naive_bayes.fit(examples).with_scores(examples, "text", "")
+    scored = naive_bayes.fit(examples, features=2**32).with_scores(examples, "text", "")
     assert_rows(scored.select("example_id", "best_index"), expected.select("example_id", "best_index"))
 
 
@@ -68,6 +67,30 @@ def test_a_saved_classifier_predicts_as_before(spark, tmp_path, texts):
     assert reloaded.where("text = 'unknown'").first().prediction == "É"
 
 
+def test_the_weight_of_copies_is_a_parameter(spark):
+    rows = frame(spark, EXAMPLES, [("a", "x y")] * 90 + [("b", "x")] * 10)
+    for share, weight in ((1, 90), (0.2, 20), (0.01, 1)):
+        scores = naive_bayes.fit(
+            rows.union(frame(spark, EXAMPLES, [("a", "z")])), copies_share=share
+        ).word_scores.vectors
+        assert np.exp(np.ptp(scores[:, 0])) == pytest.approx((weight + 1) / 2, rel=0.01)
+
+
+def test_every_word_and_any_number_of_labels_count_in_two_scans(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = frame(spark, EXAMPLES, [(f"label {n}", f"rare{n} common") for n in range(200)])
+    model = naive_bayes.fit(rows.mapInArrow(counted, rows.schema))
+    assert scanned.value == 2 * 200
+    assert model.with_prediction(rows).where("prediction = label").count() == 200
+    assert len(naive_bayes.fit(rows, features=8).word_scores.words) == 8
+
+
 def test_training_without_examples_is_an_error(spark):
     with pytest.raises(ValueError, match="no labelled examples"):
         naive_bayes.fit(frame(spark, EXAMPLES, []))
@@ -200,9 +223,10 @@ def test_other_side_headlines_are_nearly_the_nearest(spark, any_tables):
         assert_nearly_nearest([row[1:] for row in found if row[0] == own], sides[own], sides[other])
 
 
-@pytest.mark.parametrize("refined_cells", [0, neighbours.MAX_REFINED_CELLS])
-def test_neighbours_among_structureless_vectors_with_a_crowded_cell(spark, as_if_large, monkeypatch, refined_cells):
-    monkeypatch.setattr(neighbours, "MAX_REFINED_CELLS", refined_cells)
+@pytest.mark.parametrize("cell_rows", [16, neighbours.CELL_ROWS])
+def test_neighbours_among_structureless_vectors_with_a_crowded_cell(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 150)
     vectors = np.random.default_rng(0).standard_normal((1800, 16))
     vectors[::3] = 1 + vectors[::3] / 1000
     queries, targets = ({str(n): vectors[n].tolist() for n in range(side, 1800, 2)} for side in (0, 1))
@@ -229,6 +253,13 @@ def test_words_used_alike_get_the_closest_vectors(spark):
     assert with_embedding(texts, "text", vocabulary).where("known_words = 3").count() == 600
 
 
+def test_words_with_only_rare_neighbours_or_none_get_vectors_too(spark):
+    pairs = spark.range(18_000).selectExpr("concat('a', id DIV 3, ' b', id DIV 3) AS text")
+    others = frame(spark, "text string", [(text,) for n in range(3) for text in (f"shy once{n}", "alone")])
+    vectors = train_word_vectors(pairs.union(others), width=8).where(F.exists("vector", lambda number: number != 0))
+    assert vectors.count() == 12_002 and vectors.where("token IN ('shy', 'alone')").count() == 2
+
+
 def test_vectors_learned_from_the_headlines_tell_categories_apart(spark, tables):
     examples = drop_missing(inputs.examples(spark, tables, "category"))
     rows = with_embedding(examples, "text", embeddings.train_word_vectors(spark, tables)).dropna().toPandas()
@@ -238,34 +269,6 @@ def test_vectors_learned_from_the_headlines_tell_categories_apart(spark, tables)
     assert accuracy > rows.label[~train].value_counts(normalize=True).max() + 0.2
 
 
-def test_the_trained_tagger_is_not_misled_by_sentence_starts_or_title_case(spark, tmp_path):
-    # Made-up headlines about made-up names.
-    history = [
-        f"Exclusive: {subject} {verb} budget plan with Ada O'Brill near Corvo on Monday"
-        for subject in ("senator", "new party leader")
-        for verb in ("rejects", "praises")
-    ]
-    probes = [
-        "Senator rejects Dune & Sons",
-        "Exclusive: Ada O'Brill's Party Praises New Budget Plan Near New Alba With Fenn Party On Monday",
-        "O'Brill praises Corvo, Corvo praises O'Brill",
-        None,
-        "Ben van Gale rejects U.N. budget",
-    ]
-    rows = [(n, at(), None, text and text.encode()) for n, text in enumerate(probes + history)]
-    land(tmp_path / "news_messages.parquet", arrow_table("news_messages", rows))
-    assert_rows(
-        entities.tagged_named_entities(spark, str(tmp_path)).where(F.col("message_id") < len(probes)),
-        [
-            (0, ["Dune & Sons"], [], [], ["Dune & Sons"]),
-            (1, ["Ada O'Brill", "New Alba", "Fenn Party"], ["Ada O'Brill"], ["New Alba"], ["Fenn Party"]),
-            (2, ["O'Brill", "Corvo"], ["O'Brill"], ["Corvo"], []),
-            (3, [], [], [], []),
-            (4, ["Ben van Gale", "U.N."], ["Ben van Gale"], [], ["U.N."]),
-        ],
-    )
-
-
 def test_any_iob_tagger_can_be_supplied(spark):
     tags = ["B-PERSON", "I-PERSON", "B-PERSON", "O", "I-GPE", "B-DATE"]
     texts = frame(spark, "text string", [("ada brill ben in corvo today",)])
@@ -277,9 +280,3 @@ def test_a_name_never_runs_from_one_text_into_the_next(spark):
     texts = frame(spark, "text string", [("ada brill",), ("",), ("ben",)]).coalesce(1)
     all_inside = tagger.per_sentence(lambda tokens: ["I-PER"] * len(tokens))
     assert_rows(texts.select(tagger.tagged_entities("text", lambda: all_inside)), [(["ada brill"],), ([],), (["ben"],)])
-
-
-def test_the_running_count_takes_its_words_from_the_tagged_names(spark, any_tables):
-    tagged = rows_of(entities.tagged_named_entities(spark, any_tables).select("entities"))
-    expected = Counter(regex.sub("[^a-z0-9 ]", "", " ".join(" ".join(names) for (names,) in tagged).lower()).split())
-    assert_rows(entities.tagged_entity_word_counts(spark, any_tables), expected.items())
