@@ -76,7 +76,8 @@ def _prune(pattern: Pattern, parent: str, in_article: bool) -> _Region | None:
     # A name such as "with-sidebar", or a form around the whole page, describes the layout and not the content.
     if tag not in _NEVER_LAYOUT and not in_article and _holds_story(region):
         return region
-    return _region(tag, list(_headlines(region))) if "header" in pattern.label and (in_article or _varies(pattern)) else None
+    heads_the_article = "header" in pattern.label and (in_article or _varies(pattern))
+    return _region(tag, list(_headlines(region))) if heads_the_article else None
 
 
 def _holds_story(region: _Region) -> bool:
@@ -111,7 +112,8 @@ def _narrower(region: _Region) -> _Region | None:
     total = sum(part.chars for part in present)
     containers.sort(key=lambda part: -part.chars)
     for part in containers:
-        if "h1" in part.tags and (part.tags & _LANDMARKS or _has_paragraphs(part) and part.chars >= TITLED_SHARE * total):
+        has_body = _has_paragraphs(part) and part.chars >= TITLED_SHARE * total
+        if "h1" in part.tags and (part.tags & _LANDMARKS or has_body):
             return part
     if any(part.tag == "p" and part.repeated for part in present):
         return None

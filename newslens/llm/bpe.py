@@ -51,7 +51,8 @@ def decode(ids: ColumnOrName, tokenizer: TokenizerFile) -> Column:
 
 def _check_supported(spec: dict) -> None:
     model, last_step = spec["model"], [{}, *text_steps(spec)][-1]
-    plain = model.get("type") == "BPE" and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+    variants = ("dropout", "continuing_subword_prefix", "ignore_merges")
+    plain = model.get("type") == "BPE" and not any(map(model.get, variants))
     on_bytes = last_step.get("type") == "ByteLevel" and not last_step["add_prefix_space"]
     decodable = not spec["decoder"] or spec["decoder"]["type"] == "ByteLevel"
     if not (plain and on_bytes and decodable and has_literal_added_tokens(spec)):

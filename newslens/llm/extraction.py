@@ -38,7 +38,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Each row's ``page_id``, ``url`` and ``text``: the article's blocks, with single spaces inside and newlines between.
+    """Each row's ``page_id``, ``url`` and ``text``: the article's blocks, one per line, with single spaces.
 
     ``wrappers`` are inferred from ``pages`` unless stored ones are given. A page whose address has no host, or whose
     host has no wrapper, is judged by itself. Null html, and a page of nothing but furniture, give the empty text.

@@ -25,7 +25,9 @@ _INLINE_TAGS = frozenset(
     "span strike strong sub sup time tt u var button label svg".split()
 )
 _IGNORED_TAGS = frozenset("html head body area base col embed img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog form fieldset select button label svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "nav menu header footer aside dialog form fieldset select button label svg template".split()
+)
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pager pagination toolbar header masthead topbar footer "
     "contentinfo copyright sidebar aside complementary widget related recommended share sharing social notice notices "

@@ -54,6 +54,7 @@ SUFFIXES = {
     "tr": "tr",
     "zh": "cn tw",
 }
+_VERDICT = "struct<language: string, confidence: double, text_language: string>"
 
 
 def declared_language(html: ColumnOrName) -> Column:
@@ -70,7 +71,8 @@ def _trigrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each byte trigram of the words' lower-cased letters, with a space at both ends: its word and its bucket."""
     letters = pc.ascii_trim(pc.utf8_lower(words), string.punctuation)
     mixed = pc.invert(pc.utf8_is_alpha(letters))
-    letters = pc.replace_with_mask(letters, mixed, pc.replace_substring_regex(letters.filter(mixed), r"[^\pL\pM]+", " "))
+    cleaned = pc.replace_substring_regex(letters.filter(mixed), r"[^\pL\pM]+", " ")
+    letters = pc.replace_with_mask(letters, mixed, cleaned)
     line = pc.binary_join(pa.ListArray.from_arrays([0, len(letters)], letters), " ")[0].as_py()
     signs = np.frombuffer(f" {line} ".encode(), np.uint8).astype(np.uint32)
     middles = np.flatnonzero(signs != ord(" "))
@@ -89,7 +91,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class TextModel:
-    """``log_chances[bucket, language]`` of a trigram. The first language is ``UNDETERMINED``, to which all are alike."""
+    """``log_chances[bucket, language]`` of a trigram. To the first language, ``UNDETERMINED``, all are alike."""
 
     languages: tuple[str, ...]
     log_chances: np.ndarray
@@ -103,7 +105,8 @@ class TextModel:
         languages = (UNDETERMINED, *names.to_pylist())
         [counts] = sum_over_batches(labelled, partial(_count_trigrams, languages), [(2**BUCKET_BITS, len(languages))])
         # Smoothing by a share, not by a count, gives an unseen trigram the same chance in large and small languages.
-        observed = np.divide(counts, counts.sum(axis=0), out=np.full_like(counts, 1 / len(counts)), where=counts.any(axis=0))
+        counts[:, ~counts.any(axis=0)] = 1
+        observed = counts / counts.sum(axis=0)
         return cls(languages, np.log(0.99 * observed + 0.01 / len(counts)))
 
     def likelihoods(self, text: ColumnOrName) -> Column:
@@ -161,10 +164,8 @@ def identify_languages(
     for place, votes in _tally(evidence, ["declared"], len(languages)).collect():
         tallies[place] = votes
     located = salted_join(evidence, _neighbourhoods(evidence, len(languages)), ["host"], "left")
-    levels = [
-        F.coalesce(level, "votes").alias(level) for level in ("suffix_votes", "domain_votes", "host_votes")
-    ]
-    fuse = batch_udf(partial(_fuse, languages, tallies), "struct<language: string, confidence: double, text_language: string>")
+    levels = [F.coalesce(level, "votes").alias(level) for level in ("suffix_votes", "domain_votes", "host_votes")]
+    fuse = batch_udf(partial(_fuse, languages, tallies), _VERDICT)
     fused = located.select("keys", fuse(F.struct("votes", "declared", "suffix", *levels)).alias("verdict"))
     return fused.select("keys.*", "verdict.*")
 
@@ -174,7 +175,9 @@ def keep_languages(
 ) -> DataFrame:
     """The rows whose ``doc_id`` has a confident verdict for one of ``languages``, by default for any known one."""
     known = F.col("language") != UNDETERMINED if languages is None else F.col("language").isin(*languages)
-    judged = verdicts.select("doc_id", evaluated_once(known & (F.col("confidence") >= min_confidence)).alias("accepted"))
+    judged = verdicts.select(
+        "doc_id", evaluated_once(known & (F.col("confidence") >= min_confidence)).alias("accepted")
+    )
     # Rejects are the smaller side, which Spark broadcasts when their stored size allows it.
     rejected = materialize(judged.where(~F.col("accepted")).select("doc_id"))
     return docs.where(F.col("doc_id").isNotNull()).join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
@@ -195,7 +198,7 @@ def _neighbourhoods(evidence: DataFrame, width: int) -> DataFrame:
 
 
 def _fuse(languages: Sequence[str], tallies: np.ndarray, rows: pa.StructArray) -> pa.StructArray:
-    """``tallies[d, l]`` are the votes for language ``l`` among the rows that declare ``d``, where 0 is no declaration."""
+    """``tallies[d, l]`` are the votes for language ``l`` among the rows that declare ``d``; 0 is no declaration."""
     votes, declared, suffixes, *levels = rows.flatten()
     own, certain = to_matrix(votes), np.eye(len(languages))
     prior = _normalised(np.maximum(tallies.sum(axis=0) - own, 0) + 1)

@@ -42,7 +42,9 @@ def _cut(window: int, lists: pa.Array) -> pa.Array:
     starts = (np.arange(len(owners)) - first_piece[owners]) * window
     cuts = np.append(bounds[owners] + starts, bounds[-1])
     fields = [starts, np.diff(cuts), checksums(ids.to_numpy(), cuts), sizes[owners], as_lists(cuts, ids)]
-    return as_lists(first_piece, pa.StructArray.from_arrays(fields, ["start", "length", "ids_crc32", "doc_tokens", "ids"]))
+    return as_lists(
+        first_piece, pa.StructArray.from_arrays(fields, ["start", "length", "ids_crc32", "doc_tokens", "ids"])
+    )
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3, salts: int = 1024) -> DataFrame:

@@ -52,7 +52,7 @@ class QualityModel:
     ) -> Self:
         """Learn ``labels``' 0/1 ``quality`` from the whole texts of at most ``max_examples`` of the labelled ``docs``.
 
-        The sample is chosen by a hash of ``doc_id``. Each of ``metadata`` is a categorical SQL expression over ``docs``.
+        The sample is chosen by a hash of ``doc_id``. ``metadata`` are categorical SQL expressions over ``docs``.
         Null labels are skipped, repeated ones are averaged, and without any the model scores every text one half.
         """
         known = labels.where(F.col("quality").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -61,7 +61,8 @@ class QualityModel:
         chosen = F.broadcast(docs.sparkSession.createDataFrame(sample, targets.schema))
         inputs = docs.select("doc_id", _inputs(metadata).alias("inputs")).join(chosen, "doc_id")
         described = inputs.select("doc_id", "target", batch_udf(_describe, _FEATURES)("inputs").alias("features"))
-        examples = described.dropDuplicates(["doc_id"]).withColumn("order", F.xxhash64("doc_id")).toArrow().sort_by("order")
+        distinct = described.dropDuplicates(["doc_id"]).withColumn("order", F.xxhash64("doc_id"))
+        examples = distinct.toArrow().sort_by("order")
 
         features, answers = examples["features"].combine_chunks(), examples["target"].to_numpy()
         statistics = to_matrix(features.field("statistics")) if len(examples) else np.zeros((1, STATISTICS))
@@ -91,7 +92,9 @@ class QualityModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
         stored = storage.read_json(spark, path)
-        weights, factors, means, spreads = (np.array(stored[name]) for name in ("weights", "factors", "means", "spreads"))
+        weights, factors, means, spreads = (
+            np.array(stored[name]) for name in ("weights", "factors", "means", "spreads")
+        )
         return cls(FactorisationMachine(weights, factors), means, spreads, tuple(stored["metadata"]))
 
     def _design(self, features: pa.StructArray) -> SparseRows:
@@ -146,6 +149,7 @@ def _describe(inputs: pa.StructArray) -> pa.StructArray:
 
 def _word_traits(words: pa.Array, stems: pa.Array) -> list[pa.Array]:
     """Length, case, digits, signs and sentence ends of each word; a text's statistics are their means."""
+    final_signs = pc.subtract(pc.binary_length(words), pc.binary_length(pc.ascii_rtrim(words, string.punctuation)))
     return [
         pc.log1p(pc.utf8_length(words)),
         pc.utf8_is_upper(words),
@@ -153,6 +157,6 @@ def _word_traits(words: pa.Array, stems: pa.Array) -> list[pa.Array]:
         pc.utf8_is_alpha(stems),
         pc.match_substring_regex(words, "[0-9]"),
         pc.equal(pc.ascii_trim(words, string.punctuation), ""),
-        pc.greater(pc.subtract(pc.binary_length(words), pc.binary_length(pc.ascii_rtrim(words, string.punctuation))), 1),
+        pc.greater(final_signs, 1),
         pc.not_equal(pc.ascii_rtrim(words, ".!?"), words),
     ]

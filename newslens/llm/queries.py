@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint of 3-word shingles, in hex, and the smallest id that it reaches in steps of 3 bits."""
+    """Each document's fingerprint of 3-word shingles, and the smallest id that it reaches in steps of 3 bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
@@ -81,7 +81,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector whose id is divisible by 20, the 20 others with the largest inner product that the index finds."""
+    """For each vector whose id is divisible by 20, the 20 others with the largest inner products found."""
     vectors = read_table(spark, data_dir, "embeddings")
     return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
@@ -135,10 +135,12 @@ def train_language_model(docs: DataFrame) -> language.TextModel:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and every page; a row has either a ``doc_id`` or a ``page_id``.
 
-    A page brings its article, its declared language and its address. A document brings its text, and its source as host.
+    A page brings its article, its declared language and its address. A document brings its text and its source.
     """
     docs, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
     declared = language.declared_language("html").alias("declared")
     of_pages = pages.select("page_id", "url", declared, extraction.main_text("html").alias("text"))
     rows = docs.select("doc_id", F.col("source").alias("url"), "text").unionByName(of_pages, allowMissingColumns=True)
-    return language.identify_languages(rows, train_language_model(docs), ["doc_id", "page_id"], "text", "url", "declared")
+    return language.identify_languages(
+        rows, train_language_model(docs), ["doc_id", "page_id"], "text", "url", "declared"
+    )

@@ -84,7 +84,8 @@ class Ring:
     def chain(self, start: int, length: int) -> int:
         """The bits of ``length`` consecutive segments."""
         places = [(start + step) % self.segments for step in range(length)]
-        return sum(2 ** (BITS * (place + 1) // self.segments) - 2 ** (BITS * place // self.segments) for place in places)
+        edges = [2 ** (BITS * place // self.segments) for place in range(self.segments + 1)]
+        return sum(edges[place + 1] - edges[place] for place in places)
 
     def probes(self) -> list[tuple[int, int]]:
         """Pairs of a chain's start and a mask. Two near fingerprints agree under the mask of a chain within budget."""
@@ -103,7 +104,7 @@ class Ring:
 def near_duplicate_groups(
     docs: DataFrame, text: ColumnOrName = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that links lead to, its own included.
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id it reaches, its own included.
 
     Fingerprints link if at most ``max_distance`` bits differ. Null and blank texts have the fingerprint 0, which links
     like any other. An id must name one text; repeated rows each get the same result, and rows without an id get none.
@@ -123,7 +124,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one row of each group of ``near_duplicate_groups``, that with the smallest ``doc_id``, with all its columns."""
+    """Keep one row of each group of ``near_duplicate_groups``: the whole row with the smallest ``doc_id``."""
     groups = near_duplicate_groups(docs, "text", shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     kept = docs.select("doc_id", F.struct("*").alias("row")).join(leaders, "doc_id", "left_semi")

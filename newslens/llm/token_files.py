@@ -160,5 +160,7 @@ def _read(spark: SparkSession, path: str, start: int, end: int | None, column: s
                     yield pa.record_batch([*columns, described], ["doc_id", "start", "n_tokens", column.split()[0]])
 
     after_first, after_last = np.searchsorted(shard_starts, wanted).tolist()
-    blocks = read_parquet(spark, f"{path}/blocks", _BLOCKS).where(F.col("shard").between(after_first - 1, after_last - 1))
+    blocks = read_parquet(spark, f"{path}/blocks", _BLOCKS).where(
+        F.col("shard").between(after_first - 1, after_last - 1)
+    )
     return blocks.mapInArrow(decode, f"doc_id bigint, start bigint, n_tokens bigint, {column}")

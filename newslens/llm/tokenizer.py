@@ -103,7 +103,9 @@ def has_literal_added_tokens(spec: dict) -> bool:
     """Whether all added tokens look like ``<|name|>`` and are matched just as they are written."""
     options = ("normalized", "single_word", "lstrip", "rstrip")
     added = spec["added_tokens"]
-    return all(re.fullmatch(r"<\|[a-z]\w*\|>", token["content"]) and not any(map(token.get, options)) for token in added)
+    return all(
+        re.fullmatch(r"<\|[a-z]\w*\|>", token["content"]) and not any(map(token.get, options)) for token in added
+    )
 
 
 class WordwiseEncoder:

@@ -82,4 +82,6 @@ def search_in_tiles(
     by_shard = dealt(rows, "shard", shards, "block", blocks).groupBy("shard", "block")
     by_block = dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
     found = by_shard.cogroup(by_block).applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {score_type}")
-    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    return top_per_group(
+        found, ["query_id"], [F.desc("score"), "vec_id"], k
+    ).select("query_id", "rank", "vec_id", "score")

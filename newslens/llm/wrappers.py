@@ -35,7 +35,9 @@ class Usage(NamedTuple):
     def plus(self, other: Self) -> Self:
         """Both together. The order of adding does not matter."""
         texts, pages = sorted({*self.texts, *other.texts}), sorted({*self.pages, *other.pages})
-        return Usage(self.chars + other.chars, self.link_chars + other.link_chars, texts[:SKETCH_SIZE], pages[:SKETCH_SIZE])
+        return Usage(
+            self.chars + other.chars, self.link_chars + other.link_chars, texts[:SKETCH_SIZE], pages[:SKETCH_SIZE]
+        )
 
 
 class Pattern(NamedTuple):
@@ -73,7 +75,9 @@ class Pattern(NamedTuple):
 
 
 def _as_lists(pattern: Pattern) -> list:
-    return [pattern.label, [_as_lists(part) for part in pattern.parts], pattern.optional, pattern.repeated, pattern.usage]
+    return [
+        pattern.label, [_as_lists(part) for part in pattern.parts], pattern.optional, pattern.repeated, pattern.usage
+    ]
 
 
 def _from_lists(label: str, parts: list, optional: bool, repeated: bool, usage: list | None) -> Pattern:
@@ -136,7 +140,7 @@ def _same_groups(first: Pattern, second: Pattern) -> bool:
 
 
 class _Features(NamedTuple):
-    """What tells namesakes apart: the labels that a pattern may hold, those that it must, and texts that it has held."""
+    """What tells namesakes apart: the labels that a pattern may hold, those that it must, and texts it has held."""
 
     allowed: set[str]
     required: set[str]

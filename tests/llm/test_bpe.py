@@ -41,7 +41,9 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, path, library, set
     docs = with_clashes(documents(spark, ODD_TEXTS), "ids").coalesce(1).withColumn("ids", bpe.encode("text", tokenizer))
     result = docs.select("doc_id", "ids", tokenizer.encode("text", end_id=7), bpe.decode("ids", tokenizer))
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in ODD_TEXTS]
-    assert_rows(result, [(n, own, [*own, 7], library.decode(own, skip_special_tokens=False)) for n, own in enumerate(ids)])
+    assert_rows(
+        result, [(n, own, [*own, 7], library.decode(own, skip_special_tokens=False)) for n, own in enumerate(ids)]
+    )
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -74,7 +76,9 @@ def test_the_trie_walk_equals_merging_by_rank_on_all_short_words():
 
 def test_null_lists_and_unknown_ids_decode_to_nothing(spark, path, library):
     rows = frame(spark, "ids array<int>", [(None,), ([],), ([-5, None, 99_999, 400],)])
-    assert_rows(rows.coalesce(1).select(bpe.decode("ids", TokenizerFile(spark, path))), [("",), ("",), (library.decode([400]),)])
+    assert_rows(
+        rows.coalesce(1).select(bpe.decode("ids", TokenizerFile(spark, path))), [("",), ("",), (library.decode([400]),)]
+    )
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, path):

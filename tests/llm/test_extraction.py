@@ -31,8 +31,7 @@ def ends_of_matches(pattern: Pattern, tokens: list[str], starts: set[int]) -> se
     """A plain matcher: where in ``tokens`` a match can end, if it begins at one of ``starts``."""
 
     def once(places: set[int]) -> set[int]:
-        steps = pattern.parts if pattern.label == GROUP else [TEXT] if pattern.label == TEXT else [pattern.label, *pattern.parts, END]
-        for step in steps:
+        for step in {GROUP: pattern.parts, TEXT: [TEXT]}.get(pattern.label, [pattern.label, *pattern.parts, END]):
             if isinstance(step, str):
                 places = {place + 1 for place in places if tokens[place : place + 1] == [step]}
             else:
@@ -55,7 +54,9 @@ def test_mismatches_become_optional_and_repeated_parts():
 @pytest.mark.parametrize("seed", range(60))
 def test_a_wrapper_matches_all_its_pages_and_each_block_finds_one_slot(seed):
     draw = random.Random(seed)
-    pieces = ["<div>", "<div>", "</div>", "</div>", "<div class=a>", "<p>", "</p>", "<h2>", "<ul><li>", "</ul>", "x", "y"]
+    pieces = [
+        "<div>", "<div>", "</div>", "</div>", "<div class=a>", "<p>", "</p>", "<h2>", "<ul><li>", "</ul>", "x", "y"
+    ]
     pages = ["".join(draw.choices(pieces, k=draw.randrange(60))) for _ in range(8)]
     wrapper = wrapper_of(pages)
 
@@ -70,29 +71,32 @@ def test_a_wrapper_matches_all_its_pages_and_each_block_finds_one_slot(seed):
 
 def test_blocks_lose_markup_and_keep_their_characters():
     page = (
-        "<title>t</title><script>a='<p>'</script><!-- <p>c --><P title='a>b'> A&amp;B&nbsp;\n <b>bo</b>ld<br>line &#233;"
-        "<p>1 < 2 <button>Share</button><span class=ad>Buy <span>it</span> now</span>ok<br> <br>next<style>p{}"
+        "<title>t</title><script>a='<p>'</script><!-- <p>c --><P title='a>b'> A&amp;B&nbsp;\n <b>bo</b>ld<br>line"
+        " &#233;<p>1 < 2 <button>Share</button><span class=ad>Buy <span>it</span> now</span>ok<br> <br>next<style>p{}"
     )
     assert read_page(page).blocks == ["A&B bold line é", "1 < 2 ok", "next"]
 
 
 LAYOUTS = {
     "semantic": (
-        "<header><h1>Site</h1>{menu}</header><div class=cookie-notice>{fixed}</div><main><article><header><h1>{title}</h1>"
-        "</header>{first}<div class=ad>{rotating}</div>{rest}<footer>{menu}</footer></article><section id=comments>"
-        "<article>{other}</article></section></main><aside>{other}</aside><form><p>{fixed}</p></form>"
+        "<header><h1>Site</h1>{menu}</header><div class=cookie-notice>{fixed}</div><main><article><header>"
+        "<h1>{title}</h1></header>{first}<div class=ad>{rotating}</div>{rest}<footer>{menu}</footer></article>"
+        "<section id=comments><article>{other}</article></section></main><aside>{other}</aside><form><p>{fixed}</p></form>"
     ),
     "named": (
         "<div class='page has-sidebar'><div id=mainNav>{menu}</div><div class=post><h1>{title}</h1>{first}{rest}</div>"
-        "<div class=sidebar>{other}</div><div class=comment-list>{other}{other}</div></div><div class=footer>{fixed}</div>"
+        "<div class=sidebar>{other}</div><div class=comment-list>{other}{other}</div></div>"
+        "<div class=footer>{fixed}</div>"
     ),
     "meaningless names": (
-        "<div class=x1>{menu}</div>{notice}<div class=k><h1>{title}</h1><div class=q>{first}<div class=z>{rotating}</div>"
-        "{rest}</div><div class=r><h3>More</h3>{menu}</div></div><div class=w>{other}</div><div class=y>{fixed}</div>"
+        "<div class=x1>{menu}</div>{notice}<div class=k><h1>{title}</h1><div class=q>{first}"
+        "<div class=z>{rotating}</div>{rest}</div><div class=r><h3>More</h3>{menu}</div></div>"
+        "<div class=w>{other}</div><div class=y>{fixed}</div>"
     ),
     "bare": "<div>{menu}</div>{notice}<div><h1>{title}</h1>{first}{rest}</div><div>{other}</div><div><p>{fixed}</div>",
     "table": (
-        "<form><table><tr><td>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{rotating}<tr><td>{fixed}</table>"
+        "<form><table><tr><td>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{rotating}"
+        "<tr><td>{fixed}</table>"
     ),
     "headline apart": "<div>{menu}</div><h1>{title}</h1><div class=a>{first}{rest}</div><div class=b>{fixed}</div>",
     "flat": "<p class=top>{fixed}</p>{menu}<h1>{title}</h1>{first}{rest}<p class=bottom>{rotating}</p>",
@@ -107,7 +111,9 @@ def made_up_page(layout: str, number: int) -> tuple[str, list[str]]:
         title=title,
         first=f"<p>{paragraphs[0]}</p>" + "".join(form.format(text) for form, text in extras),
         rest="".join(f"<p><a href=/x>{text[:5]}</a>{text[5:]}" for text in paragraphs[1:]),
-        menu="<ul>" + "".join(f"<li><a href=/{n}>{prose(number + n, 2)}</a>" for n in range(draw.randint(3, 7))) + "</ul>",
+        menu="<ul>" + "".join(
+            f"<li><a href=/{n}>{prose(number + n, 2)}</a>" for n in range(draw.randint(3, 7))
+        ) + "</ul>",
         fixed=prose(-1, 15),
         notice=f"<div><p>{prose(-2, 15)}</p></div>" * (number % 2),
         rotating=prose(-3 - number % 2, 12),
@@ -151,7 +157,8 @@ def test_odd_rows_and_a_hot_host_however_they_are_partitioned(spark, as_if_large
 
 
 def test_pages_are_whole_even_if_their_shape_did_not_fit_the_stored_wrapper(spark):
-    page = "".join(f"<div class={'ab'[n % 2]}{chr(97 + n % 26)}{chr(97 + n // 26 % 26)}{chr(97 + n // 676)}>{n}</div>" for n in range(2500))
+    as_letters = str.maketrans("0123456789", "qwzxkjvbcf")
+    page = "".join(f"<div class={str(n).translate(as_letters)}>{n}</div>" for n in range(2500))
     [(_, _, text)] = rows_of(extraction.extract_main_text(frame(spark, PAGES, [(1, "a.example", page)])))
     assert text.split() == [str(n) for n in range(2500)]
 
@@ -164,6 +171,8 @@ def test_the_sample_pages_give_their_article_elements(spark, tables):
     expected = []
     for page_id, url, page in table_rows(tables, "pages", "page_id", "url", "html"):
         blocks = re.search("<article>(.*)</article>", page, re.DOTALL)[1].split("<p>")
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, tables), expected)

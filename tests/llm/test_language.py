@@ -48,7 +48,9 @@ def test_markup_suffix_domain_and_host_each_decide_an_ambiguous_text(spark, mode
 
 
 def test_only_confident_verdicts_for_wanted_languages_are_kept(spark, model):
-    docs = with_clashes(documents(spark, [*SENTENCES.values(), " ".join([SENTENCES["de"]] * 9000), "hotel", "", None]), "accepted")
+    docs = with_clashes(
+        documents(spark, [*SENTENCES.values(), " ".join([SENTENCES["de"]] * 9000), "hotel", "", None]), "accepted"
+    )
     verdicts = language.identify_languages(docs, model).cache()
     assert_rows(language.keep_languages(docs, verdicts, min_confidence=0.9), docs.where("doc_id < 4"))
     assert_rows(language.keep_languages(docs, verdicts, ["de"], 0.9), docs.where("doc_id IN (0, 3)"))

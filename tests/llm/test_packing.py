@@ -22,7 +22,9 @@ def assert_gapless(placements: list[tuple], window: int) -> None:
     assert list(filled) == list(range(len(filled))) and max(filled.values()) <= window
 
 
-@pytest.mark.parametrize(("pieces", "median", "least_fill"), [(300, 600, 0.98), (10**6, 600, 0.998), (10**6, 1200, 0.99)])
+@pytest.mark.parametrize(
+    ("pieces", "median", "least_fill"), [(300, 600, 0.98), (10**6, 600, 0.998), (10**6, 1200, 0.99)]
+)
 def test_a_plan_uses_each_piece_once_and_wastes_little(pieces, median, least_fill):
     lengths = np.random.default_rng(0).lognormal(np.log(median), 0.9, pieces).astype(int) % 4096 + 1
     histogram = np.bincount(lengths, minlength=4097)

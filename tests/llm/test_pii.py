@@ -33,10 +33,17 @@ PATTERNS = {
 
 
 def spans_by_pattern(text: str) -> list[tuple]:
-    return [(kind, *found.span()) for kind, (form, valid) in PATTERNS.items() for found in re.finditer(form, text) if valid(found[0])]
+    return [
+        (kind, *found.span())
+        for kind, (form, valid) in PATTERNS.items()
+        for found in re.finditer(form, text)
+        if valid(found[0])
+    ]
 
 
-PIECES = [*"@@...+ -()a_é٣🎉İ", "0", "1", "25", "256", "007", "x.example", "1.2.3", "4111 1111", "4111111111111111", "55512345"]
+PIECES = [
+    *"@@...+ -()a_é٣🎉İ", "0", "1", "25", "256", "007", "x.example", "1.2.3", "4111 1111", "4111111111111111", "55512345"
+]
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
@@ -70,7 +77,9 @@ def test_hostile_texts_take_linear_time(unit):
 
 
 def test_the_query_on_sample_and_odd_texts(spark, tables, tmp_path):
-    texts = [*ODD_TEXTS, f"{ODD_TEXTS[-1]} ada@x.example", *[text for (text,) in table_rows(tables, "documents", "text")]]
+    texts = [
+        *ODD_TEXTS, f"{ODD_TEXTS[-1]} ada@x.example", *[text for (text,) in table_rows(tables, "documents", "text")]
+    ]
     expected = []
     for number, text in enumerate(texts):
         spans = spans_by_pattern(text or "")

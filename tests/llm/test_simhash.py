@@ -72,9 +72,13 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch
     for changing_bits in (range(64), range(20), range(40, 64)):
         prints.append(draw.getrandbits(64))
         for _ in range(60):
-            prints.append(prints[-1] ^ sum(1 << bit for bit in draw.sample(changing_bits, draw.choice([0, 2, 3, 3, 4]))))
+            prints.append(
+                prints[-1] ^ sum(1 << bit for bit in draw.sample(changing_bits, draw.choice([0, 2, 3, 3, 4])))
+            )
     draw.shuffle(prints)
-    rows = frame(spark, "doc_id bigint, fingerprint bigint", [(n, bits - (bits >> 63 << 64)) for n, bits in enumerate(prints)])
+    rows = frame(
+        spark, "doc_id bigint, fingerprint bigint", [(n, bits - (bits >> 63 << 64)) for n, bits in enumerate(prints)]
+    )
     assert_rows(simhash.group_fingerprints(rows).drop("fingerprint"), enumerate(components_by_hand(prints, 3)))
 
 

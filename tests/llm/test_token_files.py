@@ -64,7 +64,9 @@ def test_files_hold_the_documents_in_id_order(spark, tmp_path, as_if_large, voca
     starts = accumulate((len(ids or []) for _, ids in rows), initial=0)
     expected = [(doc_id, start, len(ids or []), ids or []) for (doc_id, ids), start in zip(rows, starts)]
     assert_rows(read_token_files(spark, f"{tmp_path}/corpus"), expected)
-    assert_rows(read_token_files(spark, f"{tmp_path}/corpus", 700, 1500), [row for row in expected if 700 <= row[1] < 1500])
+    assert_rows(
+        read_token_files(spark, f"{tmp_path}/corpus", 700, 1500), [row for row in expected if 700 <= row[1] < 1500]
+    )
 
 
 @pytest.mark.parametrize("bad", [300, -1, None])

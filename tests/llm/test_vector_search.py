@@ -19,7 +19,9 @@ UNUSABLE = [(100, None), (200, [1.0, None]), (300, [math.nan, 1.0]), (400, [-mat
 def best_by_brute_force(vectors: dict, asked: list[int], k: int) -> list[tuple]:
     found = []
     for query in asked:
-        scores = [(sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors if other != query]
+        scores = [
+            (sum(a * b for a, b in zip(vectors[query], vectors[other])), other) for other in vectors if other != query
+        ]
         ranked = sorted(scores, key=lambda pair: (-pair[0], pair[1]))[:k]
         found += [(query, rank, other, score) for rank, (score, other) in enumerate(ranked, 1)]
     return found
@@ -46,10 +48,14 @@ def test_recall_on_the_sample_table(spark, data_root):
 
 
 @pytest.mark.parametrize(("length_spread", "shift"), [(0, 0), (0.5, 0), (0.3, 1)])
-def test_recall_over_several_shards_with_uneven_lengths_and_a_common_direction(spark, monkeypatch, length_spread, shift):
+def test_recall_over_several_shards_with_uneven_lengths_and_a_common_direction(
+    spark, monkeypatch, length_spread, shift
+):
     monkeypatch.setattr(vector_tiles, "SHARD_ROWS", 3000)
     draw = np.random.default_rng(0)
-    vectors = dict(enumerate(((draw.standard_normal((6000, 64)) + shift) * draw.lognormal(0, length_spread, (6000, 1))).tolist()))
+    vectors = dict(
+        enumerate(((draw.standard_normal((6000, 64)) + shift) * draw.lognormal(0, length_spread, (6000, 1))).tolist())
+    )
     rows = frame(spark, VECTORS, vectors.items())
     found = PermutationIndex.build(rows).search(rows.where("vec_id < 20"), 20)
     assert_recall(rows_of(found), vectors, list(range(20)), 20)
@@ -72,7 +78,9 @@ def test_without_candidates_there_are_no_rows(spark, tmp_path, query, rows):
 def test_the_highest_products_equal_their_sql(spark, tables):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{tables}/embeddings.parquet").create_view("embeddings")
-        assert_rows(queries.highest_products(spark, tables), connection.sql(queries.HIGHEST_PRODUCTS_SQL).to_arrow_table())
+        assert_rows(
+            queries.highest_products(spark, tables), connection.sql(queries.HIGHEST_PRODUCTS_SQL).to_arrow_table()
+        )
 
 
 @pytest.mark.parametrize(("largest", "k"), [(2, 5), (300, 1), (2**30, 4), (3, 500)])
