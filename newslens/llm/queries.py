@@ -32,15 +32,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def place_documents(docs: DataFrame) -> DataFrame:
-    """Tokenise ``docs`` and pack them into sequences of 4,096 ids: each piece's origin, checksum and place."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenise ``docs`` and cut those that exceed a sequence of 4,096 ids."""
     ids = TokenizerFile(docs.sparkSession, tokenizer_path(TOKENIZER)).encode("text", end_id=SEQUENCE_END_ID)
-    return packing.pack_pieces(packing.cut_documents(docs, ids).drop("ids"))
+    return packing.cut_documents(docs, ids)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``place_documents`` for all documents."""
-    return place_documents(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences: each piece's origin, checksum and place."""
+    return packing.pack_pieces(document_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def token_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

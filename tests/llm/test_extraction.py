@@ -81,7 +81,8 @@ LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1>{menu}</header><div class=cookie-notice>{fixed}</div><main><article><header>"
         "<h1>{title}</h1></header>{first}<div class=ad>{rotating}</div>{rest}<footer>{menu}</footer></article>"
-        "<section id=comments><article>{other}</article></section></main><aside>{other}</aside><form><p>{fixed}</p></form>"
+        "<section id=comments><article>{other}</article></section></main><aside>{other}</aside>"
+        "<form><p>{fixed}</p></form>"
     ),
     "named": (
         "<div class='page has-sidebar'><div id=mainNav>{menu}</div><div class=post><h1>{title}</h1>{first}{rest}</div>"

@@ -1,5 +1,7 @@
 """Each stage's decision takes effect on what the stage before it kept."""
 
+from collections import defaultdict
+
 import corpus_pipeline
 from newslens.llm import queries
 from newslens.sources.workspace import materialize
@@ -33,8 +35,10 @@ def test_each_stage_catches_what_was_planted_for_it(spark, small_tables, tmp_pat
     assert kept[3][9004].endswith(" [EMAIL]") and docs.where("n_chars <> length(text)").isEmpty()
     assert all(text == kept[2][doc_id] for doc_id, text in kept[3].items() if "[" not in text)
 
-    sizes = corpus_pipeline.run(spark, folder).groupBy("doc_id").sum("length")
-    assert_rows(sizes, [(doc_id, len(library_ids(text)) + 1) for doc_id, text in kept[3].items()])
+    packed = defaultdict(list)
+    for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, folder).select("doc_id", "start", "ids")):
+        packed[doc_id] += ids
+    assert packed == {doc_id: [*library_ids(text), 2] for doc_id, text in kept[3].items()}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
