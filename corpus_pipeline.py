@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. ``packing.assemble_sequences`` turns the last one's rows into padded sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm.language import identify_languages, keep_languages
+from newslens.llm.packing import pack_pieces
 from newslens.llm.pii import redact
-from newslens.llm.queries import place_documents, read_table, train_language_model, train_quality_model
+from newslens.llm.queries import document_pieces, read_table, train_language_model, train_quality_model
 from newslens.llm.simhash import drop_near_duplicates
 from newslens.sources.workspace import materialize
 
@@ -35,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece of them its place in a sequence of 4,096 ids."""
-    return place_documents(docs)
+    """Tokenise the documents, and give each piece, with its ids, a place in a sequence of 4,096."""
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [
