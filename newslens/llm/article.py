@@ -1,10 +1,12 @@
 """Which slots of a wrapper hold the article.
 
 Furniture is cut away first: elements that name themselves as such, slots that hold links, and slots that show the same
-few texts on many different pages. The article is then the smallest element with the bulk of what is left.
+few texts on many different pages. The article is then the smallest element with the bulk of what is left, less the
+repeated records, such as comments and teasers, that follow its paragraphs.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 from newslens.llm.html_tokens import FURNITURE, MAX_LINK_SHARE, PROSE_TAGS, TEXT, tag_of
@@ -41,7 +43,7 @@ def article_blocks(wrapper: Pattern) -> list[int]:
         if "h1" not in inner.tags:
             headlines = [block for part in region.parts for h1 in _headlines(part) for block in h1.blocks] or headlines
         region = inner
-    return sorted(headlines + region.blocks)
+    return sorted(headlines + [block for part in _without_records(region) for block in part.blocks])
 
 
 def _region(tag: str, parts: list[_Region], repeated: bool = False) -> _Region | None:
@@ -103,9 +105,26 @@ def _headlines(region: _Region) -> Iterator[_Region]:
             yield from _headlines(part)
 
 
+def _is_records(region: _Region) -> bool:
+    """Whether the bulk of a region is a repeated box of several fields that has no heading, as a section would."""
+    if region.repeated and region.tag in ("div", "article") and len(region.parts) > 1:
+        return not region.tags & {"h1", "h2", "h3"}
+    return any(part.chars >= BULK_SHARE * region.chars and _is_records(part) for part in region.parts)
+
+
+def _without_records(region: _Region) -> list[_Region]:
+    """The parts on this page, but for records after the first paragraphs. An ``article`` is taken at its word."""
+    kept, after_body = [], False
+    for part in region.parts:
+        if part.blocks and not (after_body and _is_records(part)):
+            kept.append(part)
+            after_body = after_body or region.tag != "article" and _has_paragraphs(part)
+    return kept
+
+
 def _narrower(region: _Region) -> _Region | None:
-    """The part that holds the article, or None if ``region`` is the article. Only parts on this page can be."""
-    present = [part for part in region.parts if part.blocks]
+    """The part that holds the article, or None if ``region`` is the article."""
+    present = _without_records(region)
     containers = [part for part in present if part.tag not in PROSE_TAGS and part.tag not in (TEXT, "h1")]
     if region.tag == "article" or not containers:
         return None
@@ -120,6 +139,10 @@ def _narrower(region: _Region) -> _Region | None:
     for part in containers:
         if part.tags & _LANDMARKS and part.chars >= TITLED_SHARE * total:
             return part
+    for headline, part in pairwise(present):
+        is_body = part.tag == "div" and _has_paragraphs(part) and part.chars >= 2 * TITLED_SHARE * total
+        if "h1" in headline.tags and is_body:
+            return part
     largest = containers[0]
     is_data_table = largest.tag == "table" and not (_has_paragraphs(largest) or "h1" in largest.tags)
     is_paragraph = all(part.tag == TEXT and not part.repeated for part in largest.parts)

@@ -100,6 +100,8 @@ LAYOUTS = {
         "<tr><td>{fixed}</table>"
     ),
     "headline apart": "<div>{menu}</div><h1>{title}</h1><div class=a>{first}{rest}</div><div class=b>{fixed}</div>",
+    "unnamed comments": "<div class=a><h1>{title}</h1>{first}{rest}<div class=b><h3>Talk</h3>{comments}</div></div>",
+    "unnamed comments apart": "<h1>{title}</h1><div class=a>{first}{rest}</div>{comments}<div class=b>{other}</div>",
     "flat": "<p class=top>{fixed}</p>{menu}<h1>{title}</h1>{first}{rest}<p class=bottom>{rotating}</p>",
 }
 
@@ -115,6 +117,9 @@ def made_up_page(layout: str, number: int) -> tuple[str, list[str]]:
         menu="<ul>" + "".join(
             f"<li><a href=/{n}>{prose(number + n, 2)}</a>" for n in range(draw.randint(3, 7))
         ) + "</ul>",
+        comments="".join(
+            f"<div class=c><b>{n}</b><p>{prose(number * n + 999, 60)}</div>" for n in range(1, number % 6)
+        ),
         fixed=prose(-1, 15),
         notice=f"<div><p>{prose(-2, 15)}</p></div>" * (number % 2),
         rotating=prose(-3 - number % 2, 12),
