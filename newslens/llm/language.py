@@ -173,7 +173,10 @@ def identify_languages(
 def keep_languages(
     docs: DataFrame, verdicts: DataFrame, languages: Sequence[str] | None = None, min_confidence: float = 0.5
 ) -> DataFrame:
-    """The rows whose ``doc_id`` has a confident verdict for one of ``languages``, by default for any known one."""
+    """The rows whose ``doc_id`` has a confident verdict for one of ``languages``, by default for any known one.
+
+    Rows without an id are dropped, and so are all rows of an id that has any other verdict.
+    """
     known = F.col("language") != UNDETERMINED if languages is None else F.col("language").isin(*languages)
     judged = verdicts.select(
         "doc_id", evaluated_once(known & (F.col("confidence") >= min_confidence)).alias("accepted")

@@ -82,7 +82,7 @@ def _digits(text: str) -> list[int]:
 def _email(text: str, at: int, after: int, floor: int) -> _Candidate:
     start = _skip_back(text, at, floor, _ALPHANUMERIC + "._%+-")
     labels = _group_ends(text, after, _ALPHANUMERIC + "-", ".")
-    return (start, labels[-1], True) if start < at and len(labels) > 1 else (at, after, False)
+    return (start, labels[-1], True) if start < at and len(labels) > 1 else (at, at, False)
 
 
 def _ip(text: str, at: int, after: int, floor: int) -> _Candidate:
@@ -130,7 +130,7 @@ def _iban(text: str, at: int, after: int, floor: int) -> _Candidate:
         shaped = 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit()
         if shaped and int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
             return start, end, True
-    return at, after, False
+    return at, at, False
 
 
 def _social_security(text: str, at: int, after: int, floor: int) -> _Candidate:
@@ -138,19 +138,19 @@ def _social_security(text: str, at: int, after: int, floor: int) -> _Candidate:
     end = [start, *_group_ends(text, start, _DIGITS, " -", 3)][-1]
     number = "".join(map(str, _digits(text[start:end])))
     issued = "000" < number[:3] < "900" and number[:3] != "666" and number[3:5] != "00" and number[5:] != "0000"
-    return (start, end, True) if len(number) == 9 and issued else (at, after, False)
+    return (start, end, True) if len(number) == 9 and issued else (at, at, False)
 
 
 def _account(text: str, at: int, after: int, floor: int) -> _Candidate:
     start = _number_start(text, at, after)
     end = [start, *_group_ends(text, start, _ALPHANUMERIC, "-", 8)][-1]
-    return (start, end, True) if end - start <= 34 and len(_digits(text[start:end])) >= 6 else (at, after, False)
+    return (start, end, True) if end - start <= 34 and len(_digits(text[start:end])) >= 6 else (at, at, False)
 
 
 def _secret(text: str, at: int, after: int, floor: int) -> _Candidate:
     sign = _skip(text, after, " \"'")
     if not text.startswith((":", "="), sign):
-        return at, after, False
+        return at, at, False
     start = _skip(text, sign + 1, " \"'")
     end = _skip_back(text, _skip(text, start, _ALPHANUMERIC + "!#$%&*+-./=?@^_~"), start, ".")
     return start, end, end - start >= 8 and bool(_digits(text[start:end]))

@@ -65,7 +65,7 @@ def write_token_files(
     with storage.drafted(spark, path) as draft:
         blocks.write.options(**_FRAMING).parquet(f"{draft}/blocks")
         sizes = dict(read_parquet(spark, f"{draft}/blocks", _BLOCKS).groupBy("shard").sum("n_tokens").collect())
-        starts = offsets_of(np.array([sizes.get(shard, 0) for shard in range(shards)]))
+        starts = offsets_of(np.array([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)]))
         storage.write_bytes(spark, f"{draft}/frequencies.bin", table.to_bytes())
         storage.write_json(spark, f"{draft}/manifest.json", {"format": "rans-1", "shard_starts": starts.tolist()})
 

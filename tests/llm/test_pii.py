@@ -62,6 +62,7 @@ def test_base_spans_equal_the_patterns(text):
         ('api_token = "0a1b2c3d4e5f" but the token: bucket', [("secret", "0a1b2c3d4e5f")]),
         ("see https://a.example/users/ada, or https://a.example/about.", [("url", "https://a.example/users/ada")]),
         ("İ🎉 ftp://ada:pw@host/x", [("url", "ftp://ada:pw@host/x")]),
+        ("Kontonummer: 12345678", [("account", "12345678")]),
         ("account", []),
     ],
 )
