@@ -29,6 +29,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A record and its line end. A quote opens a field only at its start or after another quote; elsewhere it is text.
 _FIRST_RECORD = re.compile(rb'((?:(?<![^,|"])"[^"]*+"|(?<=[^,|"])"++|[^"\r\n])*+)(\r\n?|\n)')
 _append_by_name = partial(DataFrame.unionByName, allowMissingColumns=True)
 
@@ -110,16 +111,18 @@ def _first_records(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str,
 
 
 def _find_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    heads, records = defaultdict(bytes), {}
+    heads, records = defaultdict(bytearray), {}
     for batch in batches:
         runs = pc.run_end_encode(batch["file"])
         ends = runs.run_ends.to_pylist()
         for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            for line in batch["value"][start:end]:
+            for line in map(pa.BinaryScalar.as_py, batch["value"][start:end]):
                 if records.get(file):
                     break
-                was_open, heads[file] = bool(heads[file]), (heads[file] + line.as_py() + b"\n").lstrip(b"\r\n")
-                if not was_open or b'"' in line.as_py():
+                is_first = not heads[file]
+                heads[file] += (line + b"\n").lstrip(b"\r\n") if is_first else line + b"\n"
+                # A record that is still open after its first line can only be closed by a quote.
+                if is_first or b'"' in line:
                     records[file] = _FIRST_RECORD.match(heads[file])
     for file, match in records.items():
         record, line_end = match.groups() if match else (heads[file].partition(b"\n")[0], b"\n")
