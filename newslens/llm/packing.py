@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName
 from newslens.llm.batches import as_lists, batch_udf, checksums, list_offsets, offsets_of
-from newslens.llm.packing_plan import Layout, plan_layouts
+from newslens.llm.packing_plan import dissolve_wasteful, plan_layouts
 from newslens.sources.workspace import materialize
 
 WINDOW = 4096
@@ -47,34 +47,77 @@ def _cut(window: int, lists: pa.Array) -> pa.Array:
     )
 
 
-def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3, salts: int = 1024) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    window: int = WINDOW,
+    depth: int = 3,
+    max_padding: float = 0.01,
+    keep_ids: bool = True,
+    salts: int = 1024,
+) -> DataFrame:
     """Add ``sequence_id``, dense from 0, and ``offset``, gapless from 0 in each sequence, to ``cut_documents``' rows.
 
-    Other columns are carried along, so drop ``ids`` first if only the placement is needed. ``depth`` is the most
-    pieces in a solved layout; residual layouts may hold any number. The pieces of one length are numbered in ``salts``
-    groups, so a length that most documents share is no bottleneck. Pieces of equal length are placed by ``doc_id``
-    and ``start``, never by partitioning. A length that is null or outside 1 to ``window`` is a ``ValueError``.
+    ``depth`` is the most pieces in a solved layout; residual layouts may hold any number. Pieces stay whole unless that
+    leaves more than ``max_padding``. Then those of the emptiest layouts are strung together and cut where a sequence
+    ends; a ``max_padding`` of 1 forbids that. Without ``keep_ids`` the ids are neither stored nor shuffled.
+
+    Other columns are carried along. The pieces of one length are numbered in ``salts`` groups, so a length that most
+    documents share is no bottleneck. Pieces of equal length are placed by their values, never by partitioning. A length
+    that is null or outside 1 to ``window`` is a ``ValueError``.
     """
-    spark = pieces.sparkSession
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)).alias("salt")
-    stored = materialize(pieces.select("length", salt, F.struct("*").alias("piece")))
+    keyed = pieces.select("length", salt, F.struct("*").alias("piece"))
+    stored = materialize(keyed if keep_ids else keyed.withColumn("piece", F.col("piece").dropFields("ids")))
     group_sizes = materialize(stored.groupBy("length", "salt").count())
     solved, residual = plan_layouts(_histogram(group_sizes, window), depth)
-    # Nearly every layout uses up a length or a solved count, so the slots are a small multiple of the window.
-    slots = F.broadcast(spark.createDataFrame(_slots(solved + residual)))
+    layouts, loose = dissolve_wasteful(solved + residual, window, max_padding)
+
+    # The loose pieces are placed as if in one last sequence without an end.
+    slots = _slots([*[(Counter(lengths), repeats) for lengths, repeats in layouts], (loose, 1)])
+    placed = _place(stored, group_sizes, slots[: len(slots) - len(loose)])
+    if not loose:
+        return placed
+    with_ids = (stored if keep_ids else keyed).where(F.col("length").isin(list(loose)))
+    cut = _cut_at_sequence_ends(_place(with_ids, group_sizes, slots[-len(loose) :]), window)
+    return placed.unionByName(cut if keep_ids else cut.drop("ids"))
+
 
+def _place(keyed: DataFrame, group_sizes: DataFrame, slots: pa.Table) -> DataFrame:
+    """Number the pieces of each length, and return those whose numbers ``slots`` take, each with its place."""
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start"))
+    in_order = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start", "piece.ids_crc32")
     shifts = group_sizes.select("length", "salt", earlier.alias("earlier")).hint("shuffle_hash")
-    ranked = stored.join(shifts, ["length", "salt"]).withColumn("rank", F.col("earlier") + in_group - 1)
+    rank = F.col("earlier") + F.row_number().over(in_order) - 1
+    ranked = keyed.join(shifts, ["length", "salt"]).withColumn("rank", rank)
     fits = (F.col("length") == F.col("_length")) & F.col("rank").between(F.col("_first_rank"), F.col("_end_rank") - 1)
-    return ranked.join(slots, fits).select(
-        *[F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns],
+    carried = [name for name in keyed.schema["piece"].dataType.names if name not in ("sequence_id", "offset")]
+    # Nearly every layout uses up a length or a solved count, so the slots are a small multiple of the window.
+    return ranked.join(F.broadcast(keyed.sparkSession.createDataFrame(slots)), fits).select(
+        *[F.col("piece")[name].alias(name) for name in carried],
         F.expr("_first_sequence + (rank - _first_rank) div _per_sequence").alias("sequence_id"),
         F.expr("_offset + (rank - _first_rank) % _per_sequence * _length").alias("offset"),
     )
 
 
+def _cut_at_sequence_ends(strung: DataFrame, window: int) -> DataFrame:
+    """Turn one endless sequence into sequences of a window. A piece that crosses an end becomes two."""
+    room, skipped = window - F.col("offset") % window, F.col("_skipped")
+    cuts = F.array_compact(F.array(F.lit(0), F.when(F.col("length") > room, room)))
+    moved = strung.withColumn("_skipped", F.explode(cuts)).withColumn("offset", F.col("offset") + skipped)
+    length = F.least(F.col("length") - skipped, room)
+    parts = moved.withColumns(
+        {
+            "start": F.col("start") + skipped,
+            "length": length,
+            "ids": F.slice("ids", (skipped + 1).cast("int"), length.cast("int")),
+            "sequence_id": F.col("sequence_id") + F.expr(f"offset div {window}"),
+            "offset": F.col("offset") % window,
+        }
+    )
+    checksum = batch_udf(lambda ids: pa.array(checksums(ids.flatten().to_numpy(), list_offsets(ids))), "bigint")
+    return parts.withColumn("ids_crc32", checksum("ids")).drop("_skipped")
+
+
 def _histogram(group_sizes: DataFrame, window: int) -> np.ndarray:
     valid = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     counts = group_sizes.groupBy(valid).sum("count").toArrow()
@@ -85,12 +128,12 @@ def _histogram(group_sizes: DataFrame, window: int) -> np.ndarray:
     return histogram
 
 
-def _slots(layouts: list[Layout]) -> pa.Table:
+def _slots(layouts: list[tuple[Counter, int]]) -> pa.Table:
     """One row for each length of each layout: which pieces of that length it takes, and where they go."""
     rows, used, sequence = [], Counter(), 0
     for lengths, repeats in layouts:
         offset = 0
-        for length, count in Counter(lengths).items():
+        for length, count in lengths.items():
             rows.append((length, used[length], used[length] + count * repeats, count, sequence, offset))
             used[length] += count * repeats
             offset += count * length

@@ -40,7 +40,7 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences: each piece's origin, checksum and place."""
-    return packing.pack_pieces(document_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+    return packing.pack_pieces(document_pieces(read_table(spark, data_dir, "documents")), keep_ids=False)
 
 
 def token_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,19 @@ def test_sequences_give_back_every_id_however_the_rows_are_partitioned(spark, as
     assert sorted(one for ids in sequences for one in ids if one) == sorted(given)
 
 
+def test_lengths_that_cannot_fit_together_are_cut_rather_than_padded(spark):
+    rows = {n: list(range(n, n + 9 + n % 2)) for n in range(100)}
+    pieces = packing.cut_documents(frame(spark, IDS, rows.items()), window=16)
+    assert packing.pack_pieces(pieces, window=16, max_padding=1).count() == 100
+    placed, joined = rows_of(packing.pack_pieces(pieces, window=16)), defaultdict(list)
+    for doc_id, start, length, checksum, _, ids, *_ in placed:
+        assert (start, length, checksum) == (len(joined[doc_id]), len(ids), crc32(ids))
+        joined[doc_id] += ids
+    assert joined == rows and len({row[6] for row in placed}) <= 950 // 16 + 2
+    assert_gapless([(row[6], row[7], row[2]) for row in placed], 16)
+    assert_rows(packing.pack_pieces(pieces, window=16, keep_ids=False), [row[:5] + row[6:] for row in placed])
+
+
 def test_an_empty_table_has_no_pieces_and_an_overlong_piece_is_refused(spark):
     assert_rows(packing.pack_pieces(packing.cut_documents(frame(spark, IDS, []))), [])
     with pytest.raises(ValueError, match="between 1 and 2"):
