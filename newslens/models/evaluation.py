@@ -10,6 +10,11 @@ def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up alike in any order, so equal predictions give equal reports down to the last digit."""
+    return F.sum(value.cast("decimal(38, 22)")).cast("double")
+
+
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """Per label and prediction, its ``examples`` and their ``share`` of the label's."""
     cells = predictions.groupBy("label", "prediction").agg(F.count("*").alias("examples"))
@@ -36,7 +41,7 @@ def classification_report(predictions: DataFrame, *by: str) -> DataFrame:
     no_class = predictions.sparkSession.range(0 if by else 1, numPartitions=1).toDF("support")
     kind, is_class = F.col("kind"), F.col("class").isNotNull()
     weight = F.when(kind == "weighted", F.col("support")).otherwise(is_class.cast("int"))
-    means = [_ratio(F.sum(F.col(name) * weight), F.sum(weight)).alias(name) for name in _MEASURES]
+    means = [_ratio(_exact_sum(F.col(name) * weight), F.sum(weight)).alias(name) for name in _MEASURES]
     return (
         classes.unionByName(no_class, allowMissingColumns=True)
         .withColumn("kind", F.explode(F.lit(["class", "macro", "weighted"])))
