@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -134,26 +135,48 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="newslens", description="News headline analytics on Apache Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.annotation is StreamRun:
-                _add_stream_options(command)
-            elif job is run_query and parameter.name == "name":
-                command.add_argument("name", choices=catalog.queries(), metavar="NAME", help="one of: %(choices)s")
-            else:
-                _add_option(command, parameter)
-    return parser
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    meaning = _OPTION_HELP[parameter.name]
+@dataclass(frozen=True)
+class CommandLine:
+    """A program with one subcommand per job, and the help for each parameter that its jobs have."""
+
+    name: str
+    description: str
+    jobs: dict[str, Callable]
+    option_help: dict[str, str]
+
+    def parser(self) -> argparse.ArgumentParser:
+        """The parser of the program's arguments."""
+        parser = argparse.ArgumentParser(prog=self.name, description=self.description)
+        commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+        for name, job in self.jobs.items():
+            description = inspect.getdoc(job).replace("``", "")
+            summary = description.splitlines()[0].replace("%", "%%")
+            command = commands.add_parser(name, help=summary, description=description)
+            for parameter in list(inspect.signature(job).parameters.values())[1:]:
+                if parameter.annotation is StreamRun:
+                    _add_stream_options(command)
+                elif job is run_query and parameter.name == "name":
+                    command.add_argument("name", choices=catalog.queries(), metavar="NAME", help="one of: %(choices)s")
+                else:
+                    _add_option(command, parameter, self.option_help[parameter.name])
+        return parser
+
+    def run(self, arguments: Sequence[str] | None = None) -> None:
+        """Run one job. A job with an interval runs until it is stopped or one of its streams fails."""
+        options = vars(self.parser().parse_args(arguments))
+        job = self.jobs[options.pop("job")]
+        keeps_running = options.get("interval")
+        if "checkpoint" in options:
+            options["run"] = StreamRun(options.pop("checkpoint"), options.pop("interval"), options.pop("batch_limit"))
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
+        spark = SparkSession.getActiveSession() or get_session()
+        job(spark, **options)
+        if keeps_running:
+            spark.streams.awaitAnyTermination()
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str) -> None:
     if parameter.default is parameter.empty:
         presence = {"required": True, "help": meaning}
     else:
@@ -169,15 +192,5 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A job with an interval runs until it is stopped or one of its streams fails."""
-    options = vars(build_parser().parse_args(arguments))
-    job = JOBS[options.pop("job")]
-    keeps_running = options.get("interval")
-    if "checkpoint" in options:
-        options["run"] = StreamRun(options.pop("checkpoint"), options.pop("interval"), options.pop("batch_limit"))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or get_session()
-    job(spark, **options)
-    if keeps_running:
-        spark.streams.awaitAnyTermination()
+    """Run one job."""
+    CommandLine("newslens", "News headline analytics on Apache Spark.", JOBS, _OPTION_HELP).run(arguments)
