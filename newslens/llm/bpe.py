@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from newslens.functions.columns import ColumnOrName
-from newslens.llm.batches import as_lists, batch_udf, list_offsets, offsets_of
+from newslens.llm.batches import as_lists, batch_udf, list_offsets, offsets_of, slices
 from newslens.llm.tokenizer import IDS, TokenizerFile, WordwiseEncoder, has_literal_added_tokens, text_steps, vocabulary
 
 # Sorted words are walked in tries of this many, which bounds memory and loses next to no shared prefix.
@@ -49,6 +49,18 @@ def decode(ids: ColumnOrName, tokenizer: TokenizerFile) -> Column:
     return batch_udf(lambda lists: decoder()(lists), "string")(ids)
 
 
+def encode_and_decode(text: ColumnOrName, tokenizer: TokenizerFile) -> Column:
+    """A struct of a text's ``ids`` and what they decode to, as ``text``. One worker does both, to save memory."""
+    _check_supported(tokenizer.spec)
+    encoder, decoder = tokenizer.per_worker(_trie_encoder), tokenizer.per_worker(_decoder)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder()(texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays([*map(decoder(), slices(ids))])], ["ids", "text"])
+
+    return batch_udf(both, "struct<ids: array<int>, text: string>")(text)
+
+
 def _check_supported(spec: dict) -> None:
     model, last_step = spec["model"], [{}, *text_steps(spec)][-1]
     variants = ("dropout", "continuing_subword_prefix", "ignore_merges")

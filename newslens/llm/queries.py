@@ -54,12 +54,12 @@ def token_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE ids, the SHA-256 of those ids in decimal, and that of the text they decode to."""
     tokenizer = TokenizerFile(spark, tokenizer_path(TOKENIZER))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.withColumn("coded", bpe.encode_and_decode("text", tokenizer)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 
