@@ -74,7 +74,9 @@ def _build_levels(targets: DataFrame) -> list[_Level]:
     levels = []
     for least in reversed(range(0 if top is None else top + 1)):
         rows = targets.where(height >= least).withColumn("beam", F.lit(PLACING_BEAM))
-        placed = _descend(rows, levels).withColumn("cell", F.xxhash64("match")) if levels else _at_the_top(rows)
+        # A row that heads a cell lies in it even if another is as near, so that no query ends in an empty cell.
+        head = F.when(height > least, F.col("text")).otherwise(F.col("match"))
+        placed = _descend(rows, levels).withColumn("cell", F.xxhash64(head)) if levels else _at_the_top(rows)
         stored = materialize(placed.select("text", "embedding", "cell"))
         levels.append((stored, Salting.of(stored, ["cell"], TILE_ROWS)))
     return levels

@@ -235,6 +235,11 @@ def test_neighbours_among_structureless_vectors_with_a_crowded_cell(spark, monke
     assert_rows(neighbours.nearest_neighbours(asked, offered.limit(0)), [])
 
 
+def test_every_query_finds_a_match_when_all_targets_tie(spark):
+    rows = spark.range(1, 900).selectExpr("string(id) AS text", "array(double(id), 0D) AS embedding")
+    assert neighbours.nearest_neighbours(rows, rows).where("similarity = 1").count() == 899
+
+
 def test_words_used_alike_get_the_closest_vectors(spark):
     themes = [
         (["striker", "keeper", "winger"], ["kicks", "heads", "passes"], ["ball", "goal", "corner"]),
