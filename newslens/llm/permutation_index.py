@@ -13,12 +13,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm.batches import batch_udf
 from newslens.llm.vector_tiles import Found, Vectors, is_finite, padded_matrix, search_in_tiles
 from newslens.models.arrays import to_lists, unit_rows
+from newslens.sources import storage
 from newslens.sources.workspace import materialize
 
 _ROWS_AT_ONCE = 1024
@@ -42,14 +43,29 @@ class PermutationIndex:
 
         The pivots are drawn from a sample of at most ``4 * pivots`` rows, chosen by a hash of their ids.
         """
+        if not 0 < pivots < 2**15:
+            raise ValueError("the number of pivots must fit a SMALLINT")
         usable = _usable(vectors)
         sample = usable.orderBy(F.xxhash64("vec_id")).limit(4 * pivots).toArrow()["embedding"].combine_chunks()
-        directions = unit_rows(padded_matrix(sample))
+        directions = unit_rows(padded_matrix(sample).astype(float))
         firsts = np.sort(np.unique(directions, axis=0, return_index=True)[1]) if len(sample) else []
         chosen = directions[firsts[:pivots]]
         prefix = min(prefix, len(chosen))
         return cls(chosen, prefix, materialize(_with_nearest(usable, chosen, prefix)))
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, which appears complete or not at all."""
+        spark = self.rows.sparkSession
+        with storage.drafted(spark, path) as draft:
+            self.rows.write.parquet(f"{draft}/rows")
+            storage.write_json(spark, f"{draft}/pivots.json", {"pivots": self.pivots.tolist(), "prefix": self.prefix})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        stored = storage.read_json(spark, f"{path}/pivots.json")
+        return cls(np.array(stored["pivots"], ndmin=2), stored["prefix"], spark.read.parquet(f"{path}/rows"))
+
     def search(self, queries: DataFrame, k: int, effort: float = 2.5) -> DataFrame:
         """Each query's ``k`` nearest found, but for the row with its own id: query_id, rank from 1, vec_id and score.
 
@@ -62,16 +78,16 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     return rows.where(F.col("vec_id").isNotNull() & is_finite("embedding") & F.exists("embedding", lambda x: x != 0))
 
 
 def _with_nearest(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     def nearest(lists: pa.Array) -> pa.Array:
         parts = np.array_split(padded_matrix(lists, pivots.shape[1]), math.ceil(len(lists) / _ROWS_AT_ONCE))
-        return to_lists(np.vstack([np.argsort(-part @ pivots.T)[:, :prefix].astype(np.int32) for part in parts]))
+        return to_lists(np.vstack([np.argsort(-part @ pivots.T)[:, :prefix].astype(np.int16) for part in parts]))
 
-    return vectors.withColumn("nearest", batch_udf(nearest, "array<int>")("embedding"))
+    return vectors.withColumn("nearest", batch_udf(nearest, "array<smallint>")("embedding"))
 
 
 class InvertedFiles:
@@ -102,10 +118,11 @@ def _search_tile(k: int, effort: float, block: Vectors, shard: Vectors) -> Itera
     files = InvertedFiles(posted, max(wanted.max(), posted.max()) + 1)
     distinct = np.unique(shard.values, axis=0, return_index=True)[1]
     depth = min(max(math.ceil(effort * math.sqrt(k * len(distinct))), k + 1), len(distinct))
-    lengths, directions = np.linalg.norm(shard.values, axis=1), unit_rows(shard.values)
+    vectors = shard.values.astype(float)
+    lengths, directions = np.linalg.norm(vectors, axis=1), unit_rows(vectors)
     centre = directions.mean(axis=0)
     covariance = directions.T @ directions / len(directions) - np.outer(centre, centre)
-    for place, query in enumerate(block.values):
+    for place, query in enumerate(block.values.astype(float)):
         # Permutations see only directions. Scaled to the shard's known mean and spread, a distance estimates the
         # product with a row's direction, so that a long row can rank above a slightly closer short one.
         distances = files.footrule(wanted[place])
@@ -113,6 +130,6 @@ def _search_tile(k: int, effort: float, block: Vectors, shard: Vectors) -> Itera
         promise = lengths * (query @ centre + spread * (distances.mean() - distances))
         least = np.partition(promise[distinct], -depth)[-depth]
         candidates = np.flatnonzero((promise >= least) & (shard.ids != block.ids[place]))
-        scores = (shard.values[candidates] * query).sum(axis=1)
+        scores = (vectors[candidates] * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k]
         yield place, candidates[best], scores[best]
