@@ -123,7 +123,8 @@ def _nearest_in_tile(name: str, queries: pa.Table, targets: pa.Table) -> pa.Tabl
     names = targets["name"].take(np.concatenate(places)).combine_chunks()
     pairs = pa.StructArray.from_arrays([np.concatenate(similarities), names], ["similarity", name])
     found = pa.ListArray.from_arrays(np.append(0, wanted.cumsum()), pairs)
-    return queries.select(["text", "embedding", "beam"]).append_column("found", found)
+    embeddings = queries["embedding"].cast(pa.list_(pa.float64()))
+    return pa.table({"text": queries["text"], "embedding": embeddings, "beam": queries["beam"], "found": found})
 
 
 def _beam_needed(trial: pa.Table, levels: Sequence[_Level], slack: float, recall: float) -> int:
