@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working memory is some ten times the input that is handled at once.
-SLICE_BYTES = 8 * 2**20
+# Working memory is some thirty times the input that is handled at once.
+SLICE_BYTES = 4 * 2**20
 
 
 def slices(values: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:

@@ -117,7 +117,9 @@ def near_duplicate_groups(
 def group_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``. Copies are searched as one fingerprint."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(_links(distinct, Ring.for_size(distinct.count(), max_distance)))
+    # Storing the links keeps every task to one Python worker; a second would stay in the executor's memory for good.
+    links = materialize(_links(distinct, Ring.for_size(distinct.count(), max_distance)))
+    components = connected_components(links)
     groups = distinct.join(components, "node", "left")
     lookup = groups.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return salted_join(prints, materialize(lookup), ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
