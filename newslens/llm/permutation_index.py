@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -22,6 +23,9 @@ from newslens.models.arrays import to_lists, unit_rows
 from newslens.sources import storage
 from newslens.sources.workspace import materialize
 
+# Reranking goes twice as deep while more than this many of its 20 best finds came from the later half of it.
+LATE_FINDS = 1
+_WATCHED_FINDS = 20
 _ROWS_AT_ONCE = 1024
 
 
@@ -70,8 +74,8 @@ class PermutationIndex:
         """Each query's ``k`` nearest found, but for the row with its own id: query_id, rank from 1, vec_id and score.
 
         The score is the exact inner product in double precision, and ties go to the smaller id. Of a shard's ``n``
-        distinct vectors, ``effort * sqrt(k * n)`` are reranked, each with all its copies. The default recalls about
-        97% even of vectors that are spread evenly in 64 dimensions, where an index has no clusters to lean on.
+        distinct vectors, at least ``effort * sqrt(k * n)`` are reranked, each with all its copies. A query goes deeper
+        for as long as that pays, as it does inside a tight cluster, whose permutations are all much alike.
         """
         permuted = _with_nearest(_usable(queries), self.pivots, self.prefix)
         return search_in_tiles(self.rows, permuted, partial(_search_tile, k, effort), k, "double")
@@ -117,7 +121,7 @@ def _search_tile(k: int, effort: float, block: Vectors, shard: Vectors) -> Itera
     wanted, posted = (padded_matrix(side.table["nearest"].combine_chunks()) for side in (block, shard))
     files = InvertedFiles(posted, max(wanted.max(), posted.max()) + 1)
     distinct = np.unique(shard.values, axis=0, return_index=True)[1]
-    depth = min(max(math.ceil(effort * math.sqrt(k * len(distinct))), k + 1), len(distinct))
+    depth = max(math.ceil(effort * math.sqrt(k * len(distinct))), k + 1)
     vectors = shard.values.astype(float)
     lengths, directions = np.linalg.norm(vectors, axis=1), unit_rows(vectors)
     centre = directions.mean(axis=0)
@@ -128,8 +132,12 @@ def _search_tile(k: int, effort: float, block: Vectors, shard: Vectors) -> Itera
         distances = files.footrule(wanted[place])
         spread = math.sqrt(max(query @ covariance @ query, 0)) / (distances.std() or 1)
         promise = lengths * (query @ centre + spread * (distances.mean() - distances))
-        least = np.partition(promise[distinct], -depth)[-depth]
-        candidates = np.flatnonzero((promise >= least) & (shard.ids != block.ids[place]))
-        scores = (vectors[candidates] * query).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
-        yield place, candidates[best], scores[best]
+        others, bars = shard.ids != block.ids[place], np.sort(promise[distinct])[::-1]
+        for reach in (depth * 2**doublings for doublings in count()):
+            candidates = np.flatnonzero(others & (promise >= bars[:reach][-1]))
+            scores = (vectors[candidates] * query).sum(axis=1)
+            best = np.argsort(-scores, kind="stable")
+            leading = promise[candidates[best[:_WATCHED_FINDS]]]
+            if reach >= len(bars) or (leading <= bars[reach // 2]).sum() <= LATE_FINDS:
+                break
+        yield place, candidates[best[:k]], scores[best[:k]]

@@ -61,6 +61,16 @@ def test_recall_over_several_shards_with_uneven_lengths_and_a_common_direction(
     assert_recall(rows_of(found), vectors, list(range(20)), 20)
 
 
+@pytest.mark.parametrize("noise", [1e-5, 0.1])
+def test_recall_when_a_third_of_the_vectors_are_near_copies(spark, noise):
+    values = np.random.default_rng(1).standard_normal((6000, 64))
+    values[::3] = values[0] + noise * values[::3]
+    vectors = dict(enumerate(values.tolist()))
+    rows = frame(spark, VECTORS, vectors.items())
+    found = PermutationIndex.build(rows).search(rows.where("vec_id < 21"), 20)
+    assert_recall(rows_of(found), vectors, list(range(21)), 20)
+
+
 def test_neighbours_among_copies_and_odd_vectors(spark, as_if_large):
     vectors = {n: [1.0, 0.5] for n in range(60)} | {60: [2.0], 61: [-1.0, 0.25, 3.0]}
     rows = frame(spark, VECTORS, [*vectors.items(), (1, vectors[1]), (500, [0.0, 0.0]), (600, []), *UNUSABLE])
