@@ -169,7 +169,8 @@ def _read_back(states: list[tuple[int, int]]) -> list[int]:
 
 
 def _trie_encoder(content: str) -> WordwiseEncoder:
-    return WordwiseEncoder(content, Merges(json.loads(content)).encode_words)
+    spec = json.loads(content)
+    return WordwiseEncoder(spec, Merges(spec).encode_words)
 
 
 def _decoder(content: str) -> Callable[[pa.Array], pa.Array]:

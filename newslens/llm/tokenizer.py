@@ -25,7 +25,7 @@ from newslens.llm.batches import as_lists, batch_udf, list_offsets
 
 IDS = pa.list_(pa.int32())
 # A worker remembers encoded words until they take this much memory. Common words come early, so they are among them.
-MEMORY_BYTES = 64 * 2**20
+MEMORY_BYTES = 24 * 2**20
 
 # The normaliser and pre-tokeniser of lower-casing tokenizers that drop white space and mark the ends of words.
 _WORD_END_STEPS = [
@@ -111,8 +111,8 @@ def has_literal_added_tokens(spec: dict) -> bool:
 class WordwiseEncoder:
     """Cuts texts into the words that the tokenizer's model sees, and has ``encode_words`` encode the new ones."""
 
-    def __init__(self, content: str, encode_words: Callable[[list[str]], pa.Array]):
-        spec, tokenizer = json.loads(content), Tokenizer.from_str(content)
+    def __init__(self, spec: dict, encode_words: Callable[[list[str]], pa.Array]):
+        tokenizer = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._drops_white_space = text_steps(spec) == _WORD_END_STEPS
         added = "|".join(re.escape(token["content"]) for token in spec["added_tokens"])
@@ -194,4 +194,4 @@ def _library_encoder(content: str) -> Callable[[pa.Array], pa.Array]:
         ids = np.fromiter(chain.from_iterable(encode(lines)), np.int32)
         return as_lists(np.append(0, np.flatnonzero(np.isin(ids, last_ids)) + 1), ids)
 
-    return WordwiseEncoder(content, encode_words)
+    return WordwiseEncoder(spec, encode_words)

@@ -31,8 +31,8 @@ def library(path) -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder(path) -> WordwiseEncoder:
-    content = Path(path).read_text(encoding="utf-8")
-    return WordwiseEncoder(content, bpe.Merges(json.loads(content)).encode_words)
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    return WordwiseEncoder(spec, bpe.Merges(spec).encode_words)
 
 
 def test_odd_texts_encode_and_decode_as_in_the_library(spark, path, library, setting):
