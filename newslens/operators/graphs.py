@@ -44,15 +44,21 @@ def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Link every node of a batch straight to the smallest node that the batch's own edges connect it to."""
     for batch in batches:
         nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
-        roots = np.arange(len(nodes))
-        while (roots[ends[0]] != roots[ends[1]]).any():
-            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
+        roots = unite(np.arange(len(nodes)), ends)
         linked = roots != np.arange(len(nodes))
         yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 
 
+def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each place's smallest connected place, from what that was before the edges in the two rows of ``ends``."""
+    roots = roots.copy()
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to the parent's smallest neighbour."""
     onward = links.groupBy("node").agg(F.min("parent")).toDF("parent", "smallest")
