@@ -2,14 +2,15 @@
 
 Furniture is cut away first: elements that name themselves as such, slots that hold links, and slots that show the same
 few texts on many different pages. The article is then the smallest element with the bulk of what is left, less the
-repeated records, such as comments and teasers, that follow its paragraphs.
+repeated records, such as comments and teasers, that follow its paragraphs, and with the headline and lead that stand
+before it.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Set
+from itertools import dropwhile, pairwise, takewhile
 from typing import NamedTuple, Self
 
-from newslens.llm.html_tokens import FURNITURE, MAX_LINK_SHARE, PROSE_TAGS, TEXT, tag_of
+from newslens.llm.html_tokens import FURNITURE, HEADING_TAGS, MAX_LINK_SHARE, PROSE_TAGS, TEXT, tag_of
 from newslens.llm.wrappers import GROUP, Pattern, Usage
 
 # A slot is template text if it was seen on this many times more pages than it had different texts.
@@ -17,9 +18,11 @@ PAGES_PER_TEMPLATE_TEXT = 3
 # The share of its parent's text that makes an element the article, and that which suffices if it has a headline too.
 BULK_SHARE = 0.7
 TITLED_SHARE = 0.2
+# The most that the author's name and date take of a comment.
+BYLINE_SHARE = 0.2
 
 _LANDMARKS = {"article", "main"}
-_SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
+_SUBHEADINGS = HEADING_TAGS - {"h1"}
 _NEVER_LAYOUT = {"nav", "aside", "header", "footer", "dialog", "template"}
 
 
@@ -36,14 +39,29 @@ class _Region(NamedTuple):
 
 def article_blocks(wrapper: Pattern) -> list[int]:
     """The places, in page order, of the article's blocks in the page that was last aligned with ``wrapper``."""
-    region, headlines = _prune(wrapper, "html", False), []
+    region, opening = _prune(wrapper, "html", False), []
     if region is None:
         return []
     while inner := _narrower(region):
         if "h1" not in inner.tags:
-            headlines = [block for part in region.parts for h1 in _headlines(part) for block in h1.blocks] or headlines
+            opening = _opening(region, inner, opening)
         region = inner
-    return sorted(headlines + [block for part in _without_records(region) for block in part.blocks])
+    return sorted({block for part in (*opening, *_without_records(region)) for block in part.blocks})
+
+
+def _opening(region: _Region, body: _Region, outer: list[_Region]) -> list[_Region]:
+    """The headline and lead of a ``body`` that has no headline itself. ``outer`` is what was found further out."""
+    headlines = [headline for headline in _headings(region, {"h1"}) if headline.blocks]
+    before = [part for part in takewhile(lambda part: part is not body, region.parts) if part.blocks]
+    if body.tags & _LANDMARKS:
+        return headlines or outer
+    if headlines:
+        return headlines + [part for part in dropwhile(lambda part: "h1" not in part.tags, before) if _is_prose(part)]
+    return outer + list(takewhile(_is_prose if outer else lambda part: part.tag in _SUBHEADINGS, reversed(before)))
+
+
+def _is_prose(region: _Region) -> bool:
+    return (region.tag in PROSE_TAGS or "p" in region.tags) and not _is_records(region)
 
 
 def _region(tag: str, parts: list[_Region], repeated: bool = False) -> _Region | None:
@@ -75,11 +93,13 @@ def _prune(pattern: Pattern, parent: str, in_article: bool) -> _Region | None:
     region = _region(tag, parts, pattern.repeated)
     if region is None or not pattern.label.endswith(FURNITURE):
         return region
-    # A name such as "with-sidebar", or a form around the whole page, describes the layout and not the content.
-    if tag not in _NEVER_LAYOUT and not in_article and _holds_story(region):
+    # A name such as "sidebar-left", or a form around the whole page, may describe the layout and not the content.
+    wraps_page = tag == "form" and parent == "html" and len(parts) < len(members) and _has_paragraphs(region)
+    if wraps_page or tag not in _NEVER_LAYOUT and not in_article and _holds_story(region):
         return region
-    heads_the_article = "header" in pattern.label and (in_article or _varies(pattern))
-    return _region(tag, list(_headlines(region))) if heads_the_article else None
+    if "header" in pattern.label and (in_article or _varies(pattern)):
+        return _region(tag, list(_headings(region, HEADING_TAGS if in_article else {"h1"})))
+    return None
 
 
 def _holds_story(region: _Region) -> bool:
@@ -97,28 +117,43 @@ def _varies(pattern: Pattern, in_headline: bool = False) -> bool:
     return any(_varies(part, in_headline or tag_of(pattern.label) == "h1") for part in pattern.parts)
 
 
-def _headlines(region: _Region) -> Iterator[_Region]:
-    if region.tag == "h1":
+def _headings(region: _Region, tags: Set[str]) -> Iterator[_Region]:
+    if region.tag in tags:
         yield region
-    elif "h1" in region.tags:
+    elif region.tags & tags:
         for part in region.parts:
-            yield from _headlines(part)
+            yield from _headings(part, tags)
+
 
+def _is_record(region: _Region) -> bool:
+    """Whether it is a repeated box of several fields that has no heading, as a section would."""
+    is_box = region.repeated and region.tag in ("div", "article") and len(region.parts) > 1
+    return is_box and not region.tags & {"h1", "h2", "h3"}
 
-def _is_records(region: _Region) -> bool:
-    """Whether the bulk of a region is a repeated box of several fields that has no heading, as a section would."""
-    if region.repeated and region.tag in ("div", "article") and len(region.parts) > 1:
+
+def _is_comment(region: _Region) -> bool:
+    """Whether a box within an ``article`` is an untitled article of its own, or a record that starts with a byline."""
+    if region.tag == "article":
         return not region.tags & {"h1", "h2", "h3"}
-    return any(part.chars >= BULK_SHARE * region.chars and _is_records(part) for part in region.parts)
+    if not _is_record(region):
+        return False
+    return region.parts[0].tag not in PROSE_TAGS and region.parts[0].chars < BYLINE_SHARE * region.chars
+
+
+def _is_records(region: _Region, is_one: Callable[[_Region], bool] = _is_record) -> bool:
+    """Whether records make up the bulk of a region."""
+    bulk = [part for part in region.parts if part.chars >= BULK_SHARE * region.chars]
+    boxed = sum(part.chars for part in region.parts if is_one(part))
+    return is_one(region) or boxed >= BULK_SHARE * region.chars or any(_is_records(part, is_one) for part in bulk)
 
 
 def _without_records(region: _Region) -> list[_Region]:
-    """The parts on this page, but for records after the first paragraphs. An ``article`` is taken at its word."""
-    kept, after_body = [], False
+    """The parts on this page, but for records after the first paragraphs. An ``article`` loses only its comments."""
+    kept, after_body, is_one = [], False, _is_comment if region.tag == "article" else _is_record
     for part in region.parts:
-        if part.blocks and not (after_body and _is_records(part)):
+        if part.blocks and not (after_body and _is_records(part, is_one)):
             kept.append(part)
-            after_body = after_body or region.tag != "article" and _has_paragraphs(part)
+            after_body = after_body or _has_paragraphs(part)
     return kept
 
 
@@ -139,6 +174,9 @@ def _narrower(region: _Region) -> _Region | None:
     for part in containers:
         if part.tags & _LANDMARKS and part.chars >= TITLED_SHARE * total:
             return part
+    tags = [part.tag for part in present]
+    if "h1" in tags and tags.count("section") > 1:
+        return None
     for headline, part in pairwise(present):
         is_body = part.tag == "div" and _has_paragraphs(part) and part.chars >= 2 * TITLED_SHARE * total
         if "h1" in headline.tags and is_body:

@@ -20,6 +20,7 @@ MAX_DEPTH = 48
 
 # Tags that an article's body strings together in any order and number.
 PROSE_TAGS = frozenset("p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var button label svg".split()
@@ -32,7 +33,13 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pager pagination toolbar header masthead topbar footer "
     "contentinfo copyright sidebar aside complementary widget related recommended share sharing social notice notices "
     "alert cookie cookies consent gdpr popup modal dialog banner ad ads advert adverts advertisement advertising "
-    "sponsor sponsored promo form login signup subscribe newsletter comment comments reply replies discussion".split()
+    "sponsor sponsored promo form login signup subscribe newsletter comment comments reply replies discussion "
+    "alertdialog adslot adunit adsbygoogle commentlist respond "
+    "werbung anzeige publicite publicidad kommentar kommentare commentaire commentaires comentario comentarios".split()
+)
+# Classes such as "has-sidebar", "tag-social" and "comments-open" say what an element has or is about, not what it is.
+_MODIFIER_CLASS = re.compile(
+    r"(?:has|with|without|no|layout|tag|category|topic|content-sidebar)[-_].*|(?:comments|ads?)-(?:open|closed|free)"
 )
 # The open elements that a start tag closes. Every block closes a paragraph.
 _CELLS = {"p", "td", "th"}
@@ -93,14 +100,24 @@ def _label(tag: str, attributes: str) -> str:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         # The id of a heading or paragraph is usually made from its words.
         names = f"{values.get('class', '')} {'' if tag in PROSE_TAGS or tag == 'h1' else values.get('id', '')}".split()
-        words = map(str.lower, _NAME_WORD.findall(" ".join([*names, values.get("role", "")])))
-        hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        furniture = furniture or hidden or not _FURNITURE_WORDS.isdisjoint(words)
+        furniture = furniture or _is_hidden(values) or _is_named_furniture(tag, names, values)
         name = "." + "-".join(_NAME_WORD.findall(names[0])) if names else ""
         tag = values["role"] if values.get("role") in ("main", "article") else tag
     return tag + name + FURNITURE if furniture else tag + name
 
 
+def _is_hidden(values: dict[str, str]) -> bool:
+    styled = _HIDING_STYLE.search(values.get("style", ""))
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(styled)
+
+
+def _is_named_furniture(tag: str, names: list[str], values: dict[str, str]) -> bool:
+    telling = [name for name in names if not _MODIFIER_CLASS.fullmatch(name)]
+    words = _NAME_WORD.findall(" ".join([*telling, values.get("role", "")]))
+    found = _FURNITURE_WORDS.intersection(map(str.lower, [*words, values.get("aria-label", "")]))
+    return bool(found - {"header"} if tag in HEADING_TAGS else found)
+
+
 class _Reader:
     """The state between two tags of a page."""
 
@@ -152,7 +169,8 @@ class _Reader:
         elif tag == "a":
             self._link_level = len(self._open) if "href" in attributes.lower() else None
         elif _label(tag, attributes).endswith(FURNITURE) and not attributes.endswith("/"):
-            self._muted = [tag]
+            # In a code listing, a class such as "comment" only picks a colour.
+            self._muted = [] if tag == "span" and self._open_counts["pre"] else [tag]
 
     def close(self, tag: str) -> None:
         if tag in self._muted[:1]:

@@ -77,6 +77,10 @@ def test_blocks_lose_markup_and_keep_their_characters():
     assert read_page(page).blocks == ["A&B bold line é", "1 < 2 ok", "next"]
 
 
+def test_a_code_listing_keeps_its_highlighted_comments():
+    assert read_page("<pre>x = 1 <span class=comment># one</span><button>Copy</button></pre>").blocks == ["x = 1 # one"]
+
+
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1>{menu}</header><div class=cookie-notice>{fixed}</div><main><article><header>"
@@ -103,6 +107,33 @@ LAYOUTS = {
     "unnamed comments": "<div class=a><h1>{title}</h1>{first}{rest}<div class=b><h3>Talk</h3>{comments}</div></div>",
     "unnamed comments apart": "<h1>{title}</h1><div class=a>{first}{rest}</div>{comments}<div class=b>{other}</div>",
     "flat": "<p class=top>{fixed}</p>{menu}<h1>{title}</h1>{first}{rest}<p class=bottom>{rotating}</p>",
+    "modifier class": "<div>{menu}</div><h1>{title}</h1><div class='entry has-ads'>{first}{rest}</div>",
+    "topic classes": (
+        "<article class='post category-social tag-advertising comments-open'><h2>{title}</h2>{first}{rest}</article>"
+        "<aside>{other}</aside>"
+    ),
+    "layout class": (
+        "<div class=content-sidebar-wrap><div><h2>{title}</h2>{first}{rest}</div><div class=sidebar>{other}</div></div>"
+    ),
+    "form around the page": "<form><div>{menu}</div><div><h2>{title}</h2>{first}{rest}</div><div>{fixed}</div></form>",
+    "lesser headline in a header": "<article><header><h2>{title}</h2></header>{first}{rest}</article>",
+    "lesser headline apart": "<div>{menu}</div><div><h2>{title}</h2><div class=a>{first}{rest}</div></div>",
+    "heading named header": "<nav>{menu}</nav><div><h2 class=section-header>{title}</h2>{first}{rest}</div>",
+    "comments in the article": "<article><h1>{title}</h1>{first}{rest}<section><h3>Talk</h3>{comments}</article>",
+    "comments as articles": (
+        "<article><h1>{title}</h1>{first}{rest}<section><article>{other}</article><article>{other}</article></section>"
+    ),
+    "names in German": "<div><h1>{title}</h1>{first}<div class=werbung>{other}</div>{rest}<div id=kommentare>{other}",
+    "joined names": "<div><h1>{title}</h1>{first}<div class=adslot>{other}</div>{rest}<ol class=commentlist>{other}",
+    "accessibility marks": (
+        "<div><h1>{title}</h1>{first}<div aria-label=Advertisement>{other}</div>{rest}<div aria-hidden=true>{other}"
+    ),
+    "body split by an advert": (
+        "<div><div class=a><h1>{title}</h1>{first}</div><div class=ad>{rotating}</div><div class=b>{rest}</div></div>"
+    ),
+    "sections": "<main><h1>{title}</h1><section>{first}</section><section>{rest}</section></main><div>{fixed}</div>",
+    "lead in a box": "<div><h1>{title}</h1><div class=a>{first}</div><div class=b>{rest}</div></div><div>{fixed}</div>",
+    "lead beside the headline": "<div>{menu}</div><main><h1>{title}</h1>{first}<div class=b>{rest}</div></main>",
 }
 
 
