@@ -1,6 +1,6 @@
 """Personal data in text, found by anchor expansion.
 
-One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, the ends of schemes and cue words. A small
+One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, colons, schemes and cue words. A small
 deterministic parser then expands each anchor to a candidate and validates it. A parser goes on after its last
 candidate, valid or not, so spans of one kind never overlap and the time is linear in the text.
 
@@ -9,10 +9,14 @@ candidate, valid or not, so spans of one kind never overlap and the time is line
 ``card``     13 to 19 digits that pass the Luhn check, perhaps with single spaces or hyphens between them
 ``phone``    a plus sign and 9 to 15 digits, perhaps with spaces, brackets, dots and hyphens
 ``url``      a web address that holds a login, or whose path or query names a user or a session
+``ipv6``     a valid IPv6 address of three or more groups
+``contact``  a telephone number without a plus sign after its cue, or an email address that spells out ``[at]``
+``street``   a house number and a capitalised name before a word such as ``Street``, or a number after ``-straße``
 ``account``  after its cue word: an IBAN that passes its check, a social security number or another account number
 ``secret``   the value assigned to a password, key or token
 """
 
+import ipaddress
 import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -27,12 +31,19 @@ from newslens.llm.batches import batch_udf
 
 # Kinds that are told by their form alone, and all kinds, in the order in which spans are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "url", "account", "secret")
+KINDS = (*BASE_KINDS, "url", "ipv6", "contact", "street", "account", "secret")
 
 _DIGITS = string.digits
 _ALPHANUMERIC = string.ascii_letters + _DIGITS
 _ACCOUNT_CUES = ("account", "acct", "passport", "customer id", "konto", "kontonummer", "compte", "cuenta")
 _SECRET_CUES = ("password", "passwd", "secret", "token", "apikey", "api key", "api_key", "api-key", "access_key")
+_PHONE_CUES = ("tel", "telephone", "phone", "mobile", "fax", "telefon", "telefono")
+_SPELLED_ATS = ("[at]", "(at)")
+_SPELLED_DOTS = (".", "[dot]", "(dot)", " [dot] ", " (dot) ")
+_STREET_CUES = ("street", "avenue", "road", "boulevard", "lane")
+# Anchors are sought in a copy of the text that has a question mark for each sign beyond ASCII.
+_STREET_ENDINGS = ("stra?e ", "strasse ")
+_MAX_STREET_WORDS = 3
 # Words that may stand between a cue and its number, and the parts of an address that point to a person.
 _FILLERS = ("no", "nr", "num", "number", "id", "is")
 _PERSONAL_URL_PARTS = ("/~", "/user/", "/users/", "/profile/", "user=", "username=", "email=", "token=", "session=")
@@ -113,6 +124,57 @@ def _url(text: str, at: int, after: int, floor: int) -> _Candidate:
     return start, end, start < at and personal
 
 
+def _ipv6(text: str, at: int, after: int, floor: int) -> _Candidate:
+    start, end = _skip_back(text, at, floor, string.hexdigits), _skip(text, after, string.hexdigits + ":")
+    address = text[start:end]
+    in_word = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
+    if in_word or len(address.replace(":", " ").split()) < 3 or not _digits(address):
+        return start, end, False
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return start, end, False
+    return start, end, True
+
+
+def _spelled_email(text: str, at: int, after: int, floor: int) -> _Candidate:
+    local_end = _skip_back(text, at, floor, " ")
+    start = _skip_back(text, local_end, floor, _ALPHANUMERIC + "._%+-")
+    labels, label = [], _skip(text, after, " ")
+    while (end := _skip(text, label, _ALPHANUMERIC + "-")) > label:
+        labels.append(end)
+        label = end + next((len(dot) for dot in _SPELLED_DOTS if text[end : end + len(dot)].lower() == dot), 0)
+    return (start, labels[-1], True) if start < local_end and len(labels) > 1 else (at, at, False)
+
+
+def _street_after_number(text: str, at: int, after: int, floor: int) -> _Candidate:
+    start = at
+    if text[at].isupper() and not text[after : after + 1].isalpha():
+        for words in range(_MAX_STREET_WORDS + 1):
+            if start <= floor or text[start - 1] != " ":
+                break
+            end, start = start - 1, _skip_back(text, start - 1, floor, _ALPHANUMERIC)
+            if words and _is_house_number(text[start:end]):
+                return start, after, True
+            if not (text[start].isupper() or text[start].isdigit()):
+                break
+    return at, at, False
+
+
+def _street_before_number(text: str, at: int, after: int, floor: int) -> _Candidate:
+    start, end = at, _skip(text, after, _ALPHANUMERIC)
+    while start > floor and (text[start - 1].isalpha() or text[start - 1] == "-"):
+        start -= 1
+    valid = start < at and text[start].isupper() and _is_house_number(text[after:end])
+    return (start, end, True) if valid else (at, at, False)
+
+
+def _is_house_number(word: str) -> bool:
+    """Up to five digits and perhaps a letter. What looks like a year, as in "the 1929 Wall Street crash", is none."""
+    number = word[:-1] if word[-1:].isalpha() else word
+    return number.isdigit() and len(number) <= 5 and not 1800 <= int(number) < 2100
+
+
 def _number_start(text: str, at: int, after: int) -> int:
     """Where the number after a cue begins, or the end of the text if the cue is only part of a word."""
     if text[at - 1 : at].isalpha() or text[after : after + 1].isalpha():
@@ -123,6 +185,14 @@ def _number_start(text: str, at: int, after: int) -> int:
     return start
 
 
+def _local_phone(text: str, at: int, after: int, floor: int) -> _Candidate:
+    start = _number_start(text, at, after + text.startswith(".", after))
+    if start == len(text) or text[start] not in _DIGITS + "(":
+        return at, at, False
+    end = _skip_back(text, _skip(text, start, _DIGITS + " ()./-"), start, " ()./-")
+    return start, end, 7 <= len(_digits(text[start:end])) <= 15
+
+
 def _iban(text: str, at: int, after: int, floor: int) -> _Candidate:
     start = _number_start(text, at, after)
     for end in reversed(_group_ends(text, start, string.ascii_uppercase + _DIGITS, " ", 9)):
@@ -163,9 +233,14 @@ class Scanner:
         anchors: dict[str, list[tuple[str, _Parser]]] = {
             "@": [("email", _email)],
             "://": [("url", _url)],
+            ":": [("ipv6", _ipv6)],
             "iban": [("account", _iban)],
             **{digit: [("ip", _ip), ("card", _card)] for digit in _DIGITS},
             **{f"+{digit}": [("phone", _phone)] for digit in _DIGITS},
+            **{cue: [("contact", _local_phone)] for cue in _PHONE_CUES},
+            **{cue: [("contact", _spelled_email)] for cue in _SPELLED_ATS},
+            **{cue: [("street", _street_after_number)] for cue in _STREET_CUES},
+            **{cue: [("street", _street_before_number)] for cue in _STREET_ENDINGS},
             **{cue: [("account", _social_security)] for cue in ("ssn", "social security")},
             **{cue: [("account", _account)] for cue in _ACCOUNT_CUES},
             **{cue: [("secret", _secret)] for cue in _SECRET_CUES},

@@ -64,13 +64,26 @@ def test_base_spans_equal_the_patterns(text):
         ("İ🎉 ftp://ada:pw@host/x", [("url", "ftp://ada:pw@host/x")]),
         ("Kontonummer: 12345678", [("account", "12345678")]),
         ("account", []),
+        ("from 2001:db8::8a2e:7334, at 12:30:45, in a[1::2], dead::beef::add", [("ipv6", "2001:db8::8a2e:7334")]),
+        ("Tel. (555) 010-9999. Telephone no: 555 0100", [("contact", "(555) 010-9999"), ("contact", "555 0100")]),
+        ("tel:555-0100 hotel 5550100 phone 12 mobile", [("contact", "555-0100")]),
+        ("Write to ada [at] x [dot] example. Meet (at) noon.", [("contact", "ada [at] x [dot] example")]),
+        ("At 12b Old Mill Road or 350 5th Avenue", [("street", "12b Old Mill Road"), ("street", "350 5th Avenue")]),
+        ("Street: the 1929 Wall Street crash, 3 cars on the Road, 4 Lane, 2 Big Streetcars", []),
+        ("in der Mühlenstraße 7a, auf der Straße 3 Autos", [("street", "Mühlenstraße 7a")]),
     ],
 )
 def test_cues_and_schemes_add_spans(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in SCANNER.spans(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1 ", "token=", "account no ", "account-", "://", "IBAN ", "a"])
+@pytest.mark.parametrize(
+    "unit",
+    [
+        *["1", "1.", "a@", "+1 ", "token=", "account no ", "account-", "://", "IBAN ", "a"],
+        *["1:", "tel (", "a [at] ", "A Road", "strasse "],
+    ],
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     SCANNER.spans(unit * (200_000 // len(unit)))
