@@ -1,15 +1,12 @@
-"""Near-duplicate groups from 64-bit SimHash fingerprints, searched by the pigeonring principle (Qin and Xiao, 2018).
+"""Near-duplicate groups from 64-bit SimHash fingerprints.
 
-Cut the bits into ``m`` segments on a ring. If two fingerprints differ in at most ``d`` bits, there is a segment from
-which every chain of ``l`` consecutive segments differs in at most ``l * d / m`` bits. The first links of the chain
-give the join keys; the longer ones prune the pairs that share a key, before their whole distance is measured.
+Copies collapse into one fingerprint. Spark shuffles the distinct ones into the buckets of a ``pigeonring.Ring``, tasks
+link the near ones within each bucket, and connected components join the links of all buckets. Texts are never compared.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, islice, repeat
-from typing import Self
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +16,15 @@ from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName
 from newslens.llm.batches import batch_udf, whole_groups
+from newslens.llm.pigeonring import BITS, Buckets, NearSearch, Ring
 from newslens.operators.graphs import connected_components, contract_links
 from newslens.operators.skew import salted_join
 from newslens.session import shuffle_partitions
 from newslens.sources.workspace import materialize
 
-BITS = 64
 HASH_SEED = 42
 # A bucket with more fingerprints is cut into pieces of about this size, and each two pieces meet in a tile.
-TILE_ROWS = 2048
-# Shuffling and sorting a fingerprint costs about as much as testing this many pairs.
-_PAIRS_PER_SHUFFLE = 64
+TILE_ROWS = 32_768
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
@@ -56,51 +51,6 @@ def _fingerprint(content: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
-@dataclass(frozen=True)
-class Ring:
-    """A ring of ``segments``, more than ``max_distance``, whose chains of ``key_chain`` segments give the join keys."""
-
-    max_distance: int
-    segments: int
-    key_chain: int
-
-    @classmethod
-    def for_size(cls, fingerprints: int, max_distance: int) -> Self:
-        """The cheapest ring for so many fingerprints. All find the same links; more keys can each be wider."""
-        if not 0 <= max_distance < BITS:
-            raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
-        sizes = range(max_distance + 1, min(2 * max_distance + 2, BITS) + 1)
-        rings = [cls(max_distance, segments, chain) for segments in sizes for chain in range(1, min(segments, 8) + 1)]
-
-        def cost(ring: Self) -> float:
-            return sum(_PAIRS_PER_SHUFFLE + fingerprints / 2 ** mask.bit_count() for _, mask in ring.probes())
-
-        return min(rings, key=cost)
-
-    def budget(self, length: int) -> int:
-        """How many bits may differ in a chain of ``length`` segments."""
-        return length * self.max_distance // self.segments
-
-    def chain(self, start: int, length: int) -> int:
-        """The bits of ``length`` consecutive segments."""
-        places = [(start + step) % self.segments for step in range(length)]
-        edges = [2 ** (BITS * place // self.segments) for place in range(self.segments + 1)]
-        return sum(edges[place + 1] - edges[place] for place in places)
-
-    def probes(self) -> list[tuple[int, int]]:
-        """Pairs of a chain's start and a mask. Two near fingerprints agree under the mask of a chain within budget."""
-        spoiled_sets = [
-            spoiled
-            for spoiled in combinations(range(self.key_chain), self.budget(self.key_chain))
-            if all(count <= self.budget(step + 1) for count, step in enumerate(spoiled, 1))
-        ]
-        return [
-            (start, self.chain(start, self.key_chain) - sum(self.chain(start + step, 1) for step in spoiled))
-            for start in range(self.segments)
-            for spoiled in spoiled_sets
-        ]
-
-
 def near_duplicate_groups(
     docs: DataFrame, text: ColumnOrName = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
@@ -147,7 +97,7 @@ def _links(distinct: DataFrame, ring: Ring) -> DataFrame:
     ordered = tiles.repartition(shuffle_partitions(distinct.sparkSession), "bucket").sortWithinPartitions("bucket")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return contract_links(filter(len, map(partial(_near_pairs, ring), whole_groups(batches, "bucket"))))
+        return contract_links(filter(len, map(partial(_bucket_links, ring), whole_groups(batches, "bucket"))))
 
     return ordered.mapInArrow(link, "node bigint, parent bigint")
 
@@ -167,22 +117,10 @@ def _tiled(rows: DataFrame) -> DataFrame:
     return met.select(tile.alias("bucket"), "start", "fingerprint", "node")
 
 
-def _near_pairs(ring: Ring, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Compare each row with the next of its bucket, then with the next but one, and so on, in all buckets at once."""
-    buckets, starts, nodes = (rows[name].to_numpy() for name in ("bucket", "start", "node"))
-    prints = rows["fingerprint"].to_numpy().view(np.uint64)
-    chains = [
-        (np.array([ring.chain(start, length) for start in range(ring.segments)], np.uint64), ring.budget(length))
-        for length in range(2, ring.segments)
-    ]
-    ends, active, gap = np.searchsorted(buckets, buckets, side="right"), np.arange(len(rows)), 1
-    pairs = [np.zeros((2, 0), np.int64)]
-    while len(active := active[active + gap < ends[active]]):
-        left, differing = active, prints[active] ^ prints[active + gap]
-        for masks, budget in chains:
-            viable = np.bitwise_count(differing & masks[starts[left]]) <= budget
-            left, differing = left[viable], differing[viable]
-        left = left[np.bitwise_count(differing) <= ring.max_distance]
-        pairs.append(np.stack([nodes[left], nodes[left + gap]]))
-        gap += 1
-    return pa.record_batch(list(np.concatenate(pairs, axis=1)), ["node", "parent"])
+def _bucket_links(ring: Ring, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """For rows sorted by bucket, a link from each to the first row of its bucket that it is connected to."""
+    places, nodes = np.arange(len(rows)), rows["node"].to_numpy()
+    search = NearSearch(ring, rows["fingerprint"].to_numpy().view(np.uint64), rows["start"].to_numpy())
+    search.connect(Buckets(places, np.unique(rows["bucket"].to_numpy(), return_counts=True)[1]))
+    linked = search.roots != places
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[search.roots[linked]]})

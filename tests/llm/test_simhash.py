@@ -5,11 +5,12 @@ import re
 import string
 from itertools import combinations_with_replacement
 
+import numpy as np
 import pytest
 import xxhash
 
-from newslens.llm import queries, simhash
-from newslens.llm.simhash import Ring
+from newslens.llm import pigeonring, queries, simhash
+from newslens.llm.pigeonring import Buckets, NearSearch, Ring
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, write_tables
 from tests.support import assert_rows, frame
 
@@ -82,6 +83,36 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch
     assert_rows(simhash.group_fingerprints(rows).drop("fingerprint"), enumerate(components_by_hand(prints, 3)))
 
 
+def near_copies_of_one_text(count: int, flip_chance: float) -> np.ndarray:
+    """Distinct fingerprints around one centre. As in real texts, some bits are much less stable than others."""
+    draw = np.random.default_rng(count)
+    flips = draw.random((count, 64)) < draw.uniform(0, 2 * flip_chance, 64)
+    return draw.permutation(np.unique(np.packbits(flips, axis=1).view(np.uint64))) ^ np.uint64(0xF00DFACE12345678)
+
+
+def search_as_one_bucket(ring: Ring, prints: np.ndarray, start: int, roots: np.ndarray) -> NearSearch:
+    search = NearSearch(ring, prints, np.full(len(prints), start))
+    search.roots = roots
+    search.connect(Buckets(np.arange(len(prints)), np.array([len(prints)])))
+    return search
+
+
+@pytest.mark.parametrize(("distance", "flip_chance"), [(0, 0.05), (1, 0.03), (3, 0.05), (3, 0.1), (12, 0.3)])
+def test_splitting_a_crowded_bucket_loses_no_link(monkeypatch, distance, flip_chance):
+    monkeypatch.setattr(pigeonring, "PAIRS_PER_SORT", 1)
+    ring, prints = Ring.for_size(0, distance), near_copies_of_one_text(900, flip_chance)
+    roots = np.arange(len(prints))
+    for start in range(ring.segments):
+        roots = search_as_one_bucket(ring, prints, start, roots).roots
+    assert roots.tolist() == components_by_hand(prints.tolist(), distance)
+
+
+def test_few_of_the_pairs_of_a_crowded_bucket_are_tested():
+    prints = near_copies_of_one_text(30_000, 0.1)
+    search = search_as_one_bucket(Ring(3, 4, 1), prints, 0, np.arange(len(prints)))
+    assert 0 < search.pairs_tested < 0.1 * len(prints) ** 2 / 2
+
+
 def test_one_row_of_each_group_stays_with_its_other_columns(spark):
     rows = [(5, "a b c d"), (5, "a b c d"), (7, "A  b c d"), (None, "no id"), (-2, None), (9, ""), (8, "x y z")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), "row", "copy", "fingerprint", "component_id")
