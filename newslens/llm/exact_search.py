@@ -18,6 +18,11 @@ from newslens.llm.vector_tiles import Found, Vectors, is_finite, search_in_tiles
 
 # Bounds are held for this many queries at a time.
 _QUERIES_AT_ONCE = 32
+# So many queries try to stop from the first entries on. The others join in once those have only this share of the rows
+# left as contenders, since bounds that exclude nothing are not worth computing for all.
+_SCOUTS = 2
+_CONTENDER_SHARE = 0.02
+_FIRST_DEPTH = 16
 
 
 def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
@@ -50,51 +55,71 @@ class SortedLists:
         self._seen, self._unseen = np.zeros_like(values), np.ones_like(values)
         self.depth = 0
 
+    def __len__(self) -> int:
+        return len(self._lists)
+
     def read_on(self) -> None:
-        """Read three quarters of what is left of each list."""
+        """Read four times as deep from both ends, but no more than a third of what is left of each list."""
         count, columns = len(self._lists), np.arange(self._lists.shape[1])
-        end = self.depth + math.ceil(3 / 8 * (count - 2 * self.depth))
+        end = min(4 * self.depth or _FIRST_DEPTH, self.depth + math.ceil((count - 2 * self.depth) / 6))
         for entries in (slice(self.depth, end), slice(count - end, count - self.depth)):
             self._seen[self._rows[entries], columns] = self._lists[entries]
             self._unseen[self._rows[entries], columns] = 0
         self.depth = end
 
     def bounds(self, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each row of ``weights``, the least and the greatest score that each of ``rows`` can have."""
+        """For each row of ``weights``, the least and greatest score that each of the ascending ``rows`` can have."""
         ends = weights * self._lists[self.depth - 1], weights * self._lists[-self.depth]
+        rows = slice(None) if len(rows) == len(self._lists) else rows
         known, unseen = weights @ self._seen[rows].T, self._unseen[rows].T
         return known + np.minimum(*ends) @ unseen, known + np.maximum(*ends) @ unseen
 
 
-def _standings(lower: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` leaders by lower bound, and the outsiders that may still pass the last. Earlier wins ties."""
-    k = min(k, lower.shape[1])
-    bar = np.partition(lower, -k, axis=1)[:, [-k]]
-    above, level = lower > bar, lower == bar
-    wins_tie = np.cumsum(level, axis=1, dtype=np.int32) - level < k - above.sum(axis=1, keepdims=True)
-    leaders = above | level & wins_tie
-    return leaders, ~leaders & ((upper > bar) | (upper == bar) & wins_tie)
+class Race:
+    """Some undecided ``queries``, and the ``rows`` that may still be among their best. Earlier rows win ties."""
+
+    def __init__(self, queries: np.ndarray, weights: np.ndarray, own_rows: np.ndarray, rows: np.ndarray, k: int):
+        self.queries, self.rows = queries, rows
+        self._weights, self._own_rows, self._k = weights, own_rows, k
+
+    def advance(self, lists: SortedLists) -> list[tuple[int, np.ndarray]]:
+        """Drop the rows that can no longer qualify, and return the queries that are now decided with their winners."""
+        lower, upper = lists.bounds(self._weights[self.queries], self.rows)
+        own = self._own_rows[self.queries, None] == self.rows
+        lower[own] = upper[own] = -math.inf
+        k = min(self._k, len(self.rows))
+        bar = np.partition(lower, -k, axis=1)[:, [-k]]
+        in_reach = np.flatnonzero((upper >= bar).any(axis=0))
+        rows, lower, upper, own = self.rows[in_reach], lower[:, in_reach], upper[:, in_reach], own[:, in_reach]
+
+        above, level = lower > bar, lower == bar
+        wins_tie = np.cumsum(level, axis=1, dtype=np.int32) - level < k - above.sum(axis=1, keepdims=True)
+        leaders = above | level & wins_tie
+        rivals = ~leaders & ((upper > bar) | (upper == bar) & wins_tie)
+        going_on = rivals.any(axis=1)
+        decided = [(query, rows[won]) for query, won in zip(self.queries[~going_on], (leaders & ~own)[~going_on])]
+        self.queries, self.rows = self.queries[going_on], rows[(leaders | rivals)[going_on].any(axis=0)]
+        return decided
+
+
+def best_rows(
+    lists: SortedLists, weights: np.ndarray, own_rows: np.ndarray, k: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each query with its ``k`` best rows but for its own, if any, as soon as the lists are read deep enough."""
+    everything = np.arange(len(lists))
+    chunks = np.split(np.arange(len(weights)), range(_SCOUTS, len(weights), _QUERIES_AT_ONCE))
+    scouts, *others = [Race(queries, weights, own_rows, everything, k) for queries in chunks]
+    while running := [race for race in (scouts, *others) if len(race.queries)]:
+        lists.read_on()
+        for race in running:
+            if race is scouts or len(scouts.rows) <= _CONTENDER_SHARE * len(lists):
+                yield from race.advance(lists)
 
 
 def _search_tile(k: int, block: Vectors, shard: Vectors) -> Iterator[Found]:
     # Doubles are exact for integers below 2 ** 53 and multiply fastest; Python's integers are exact at any size.
     largest = np.abs(block.values, dtype=float) @ np.abs(shard.values, dtype=float).max(axis=0)
     weights, values = (side.values.astype(float if largest.max() < 2**52 else object) for side in (block, shard))
-    lists = SortedLists(values)
-    chunks = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / _QUERIES_AT_ONCE))
-    everything = np.arange(len(values))
-    races = [(queries, everything) for queries in chunks]
-    while races:
-        lists.read_on()
-        running, races = races, []
-        for queries, rows in running:
-            lower, upper = lists.bounds(weights[queries], rows)
-            own = block.ids[queries, None] == shard.ids[rows]
-            lower[own] = upper[own] = -math.inf
-            leaders, rivals = _standings(lower, upper, k)
-            undecided = rivals.any(axis=1)
-            for query, winners in zip(queries[~undecided], (leaders & ~own)[~undecided]):
-                scores = np.clip(values[rows[winners]] @ weights[query], -(2**63), 2**63 - 1)
-                yield query, rows[winners], scores.astype(np.int64)
-            if undecided.any():
-                races.append((queries[undecided], rows[(leaders | rivals)[undecided].any(axis=0)]))
+    own_rows = np.where(np.isin(block.ids, shard.ids), np.searchsorted(shard.ids, block.ids), -1)
+    for query, rows in best_rows(SortedLists(values), weights, own_rows, k):
+        yield query, rows, np.clip(values[rows] @ weights[query], -(2**63), 2**63 - 1).astype(np.int64)

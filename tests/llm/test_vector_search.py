@@ -115,6 +115,19 @@ def test_bounds_enclose_the_scores_and_close_in_as_the_lists_are_read():
         width = (upper - lower).sum()
 
 
+@pytest.mark.parametrize(("filled_share", "most_read"), [(0.01, 0.05), (1, 0.999)])
+def test_reading_stops_once_no_outsider_can_qualify(filled_share, most_read):
+    draw = np.random.default_rng(0)
+    values = np.floor(256 * draw.standard_normal((4000, 32))) * (draw.random((4000, 32)) < filled_share)
+    weights, lists = np.floor(256 * draw.standard_normal((70, 32))), exact_search.SortedLists(values)
+    found, depths = {}, []
+    for query, rows in exact_search.best_rows(lists, weights, np.full(70, -1), 5):
+        found[query] = set(rows)
+        depths.append(lists.depth)
+    assert found == dict(enumerate(map(set, np.argsort(-weights @ values.T, kind="stable")[:, :5])))
+    assert 2 * np.mean(depths) < most_read * len(values)
+
+
 def test_quantising_floors_and_drops_unusable_vectors(spark):
     rows = frame(spark, VECTORS, [(1, [0.999, -0.001, 0.0]), *UNUSABLE[:4]])
     assert_rows(exact_search.quantise(rows), [(1, [255, -1, 0])])
