@@ -34,6 +34,7 @@ _OPTION_HELP = {
     "queries": "Parquet table of vec_id and embedding",
     "results": "vectors per query",
     "shingle_words": "words per shingle",
+    "short_sequences": "leave a sequence unpadded if its length is a power of two",
     "threshold": "lowest score that is kept",
     "tokenizer": "local JSON file of the tokenizers library",
     "tokens": "folder written by write-tokens",

@@ -60,10 +60,18 @@ def write_tokens(spark: SparkSession, docs: str, tokenizer: str, end_id: int, ou
     token_files.write_token_files(spark.read.parquet(docs), output, file.vocabulary_size, file.encode("text", end_id))
 
 
-def pack(spark: SparkSession, tokens: str, output: str, window: int = packing.WINDOW, pad_id: int = 0) -> None:
+def pack(
+    spark: SparkSession,
+    tokens: str,
+    output: str,
+    window: int = packing.WINDOW,
+    pad_id: int = 0,
+    short_sequences: bool = False,
+) -> None:
     """Pack the documents of token files into padded training sequences."""
     pieces = packing.cut_documents(token_files.read_token_files(spark, tokens), window=window)
-    packing.assemble_sequences(packing.pack_pieces(pieces, window), window, pad_id).write.parquet(output)
+    placed = packing.pack_pieces(pieces, window, short_sequences=short_sequences)
+    packing.assemble_sequences(placed, window, pad_id, short_sequences).write.parquet(output)
 
 
 def index_vectors(spark: SparkSession, vectors: str, index: str) -> None:

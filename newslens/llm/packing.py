@@ -6,15 +6,17 @@ pieces of each length, and a piece goes to the slot with its number.
 
 from collections import Counter
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import ColumnOrName
 from newslens.llm.batches import as_lists, batch_udf, checksums, list_offsets, offsets_of
-from newslens.llm.packing_plan import dissolve_wasteful, plan_layouts
+from newslens.llm.packing_plan import dissolve_wasteful, plan_layouts, powers_of_two
+from newslens.operators.skew import touched_by
 from newslens.sources.workspace import materialize
 
 WINDOW = 4096
@@ -52,6 +54,7 @@ def pack_pieces(
     window: int = WINDOW,
     depth: int = 3,
     max_padding: float = 0.01,
+    short_sequences: bool = False,
     keep_ids: bool = True,
     salts: int = 1024,
 ) -> DataFrame:
@@ -59,7 +62,9 @@ def pack_pieces(
 
     ``depth`` is the most pieces in a solved layout; residual layouts may hold any number. Pieces stay whole unless that
     leaves more than ``max_padding``. Then those of the emptiest layouts are strung together and cut where a sequence
-    ends; a ``max_padding`` of 1 forbids that. Without ``keep_ids`` the ids are neither stored nor shuffled.
+    ends; a ``max_padding`` of 1 forbids that. ``short_sequences`` is for trainers that take any power of two unpadded:
+    what is left after the last full sequence is then cut into such, and the bound holds for the smallest corpus too.
+    Without ``keep_ids`` the ids are not stored, and are computed again only for the documents that are cut here.
 
     Other columns are carried along. The pieces of one length are numbered in ``salts`` groups, so a length that most
     documents share is no bottleneck. Pieces of equal length are placed by their values, never by partitioning. A length
@@ -70,16 +75,19 @@ def pack_pieces(
     stored = materialize(keyed if keep_ids else keyed.withColumn("piece", F.col("piece").dropFields("ids")))
     group_sizes = materialize(stored.groupBy("length", "salt").count())
     solved, residual = plan_layouts(_histogram(group_sizes, window), depth)
-    layouts, loose = dissolve_wasteful(solved + residual, window, max_padding)
+    layouts, loose = dissolve_wasteful(solved + residual, window, max_padding, short_sequences)
 
     # The loose pieces are placed as if in one last sequence without an end.
     slots = _slots([*[(Counter(lengths), repeats) for lengths, repeats in layouts], (loose, 1)])
     placed = _place(stored, group_sizes, slots[: len(slots) - len(loose)])
     if not loose:
         return placed
-    with_ids = (stored if keep_ids else keyed).where(F.col("length").isin(list(loose)))
-    cut = _cut_at_sequence_ends(_place(with_ids, group_sizes, slots[-len(loose) :]), window)
-    return placed.unionByName(cut if keep_ids else cut.drop("ids"))
+    strung = _place(stored.where(F.col("length").isin(list(loose))), group_sizes, slots[-len(loose) :])
+    full, rest = divmod(sum(length * count for length, count in loose.items()), window)
+    parts = _cut_at_sequence_ends(strung, window, full, powers_of_two(rest) if short_sequences else [rest])
+    whole, cut = parts.where("part.length = piece.length"), parts.where("part.length < piece.length")
+    cut = _with_own_ids(cut) if keep_ids else _with_own_ids(_with_ids_again(cut, pieces)).drop("ids")
+    return placed.unionByName(_moved(whole).select("piece.*")).unionByName(cut)
 
 
 def _place(keyed: DataFrame, group_sizes: DataFrame, slots: pa.Table) -> DataFrame:
@@ -99,23 +107,48 @@ def _place(keyed: DataFrame, group_sizes: DataFrame, slots: pa.Table) -> DataFra
     )
 
 
-def _cut_at_sequence_ends(strung: DataFrame, window: int) -> DataFrame:
-    """Turn one endless sequence into sequences of a window. A piece that crosses an end becomes two."""
-    room, skipped = window - F.col("offset") % window, F.col("_skipped")
-    cuts = F.array_compact(F.array(F.lit(0), F.when(F.col("length") > room, room)))
-    moved = strung.withColumn("_skipped", F.explode(cuts)).withColumn("offset", F.col("offset") + skipped)
-    length = F.least(F.col("length") - skipped, room)
-    parts = moved.withColumns(
-        {
-            "start": F.col("start") + skipped,
-            "length": length,
-            "ids": F.slice("ids", (skipped + 1).cast("int"), length.cast("int")),
-            "sequence_id": F.col("sequence_id") + F.expr(f"offset div {window}"),
-            "offset": F.col("offset") % window,
-        }
-    )
+def _cut_at_sequence_ends(strung: DataFrame, window: int, full: int, last_sizes: list[int]) -> DataFrame:
+    """Turn one endless sequence into ``full`` windows, then ``last_sizes``: a row per ``part`` of a ``piece``."""
+    begin, end = F.col("offset"), F.col("offset") + F.col("length")
+
+    def part_in(number: Column, first: Column, size: Column) -> Column:
+        start = F.greatest(begin, first)
+        fields = {"number": number, "offset": start - first, "skipped": start - begin}
+        fields["length"] = F.least(end, first + size) - start
+        return F.struct(*[value.cast("bigint").alias(name) for name, value in fields.items()])
+
+    # No piece is longer than a window, so it meets at most two full sequences.
+    numbers = [F.expr(f"offset div {window}") + step for step in (0, 1)]
+    parts = [part_in(number, number * window, F.when(number < full, window).otherwise(0)) for number in numbers]
+    firsts = accumulate(last_sizes, initial=full * window)
+    parts += [part_in(F.lit(number), *map(F.lit, last)) for number, last in enumerate(zip(firsts, last_sizes), full)]
+    met = F.explode(F.filter(F.array(*parts), lambda part: part["length"] > 0))
+    return materialize(strung.select(F.struct("*").alias("piece"), met.alias("part")))
+
+
+def _moved(parts: DataFrame) -> DataFrame:
+    """Give each ``piece`` the extent and the place of its ``part``."""
+    piece, part = F.col("piece"), F.col("part")
+    sized = piece.withField("start", piece["start"] + part["skipped"]).withField("length", part["length"])
+    numbered = sized.withField("sequence_id", piece["sequence_id"] + part["number"])
+    return parts.withColumn("piece", numbered.withField("offset", part["offset"]))
+
+
+def _with_own_ids(parts: DataFrame) -> DataFrame:
+    """Parts as pieces in their own right, with their share of the ids and its checksum."""
+    share = F.slice("piece.ids", (F.col("part.skipped") + 1).cast("int"), F.col("part.length").cast("int"))
+    pieces = _moved(parts).withColumn("piece", F.col("piece").withField("ids", share)).select("piece.*")
     checksum = batch_udf(lambda ids: pa.array(checksums(ids.flatten().to_numpy(), list_offsets(ids))), "bigint")
-    return parts.withColumn("ids_crc32", checksum("ids")).drop("_skipped")
+    return pieces.withColumn("ids_crc32", checksum("ids"))
+
+
+def _with_ids_again(parts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Fetch the ids of the parts' pieces. Catalyst applies the filter on documents before they are tokenised."""
+    identity = ["doc_id", "start", "length", "ids_crc32"]
+    wanted = touched_by(pieces.select(*identity, "ids"), parts.select("piece.doc_id"), ["doc_id"])
+    found = wanted.select(F.struct(*identity).alias("identity"), "ids").dropDuplicates(["identity"])
+    named = parts.withColumn("identity", F.struct(*[F.col("piece")[name].alias(name) for name in identity]))
+    return named.join(found, "identity").select(F.col("piece").withField("ids", F.col("ids")).alias("piece"), "part")
 
 
 def _histogram(group_sizes: DataFrame, window: int) -> np.ndarray:
@@ -141,10 +174,17 @@ def _slots(layouts: list[tuple[Counter, int]]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
 
 
-def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``input_ids`` padded to the window, and the ``doc_ids`` and ``lengths`` of its pieces."""
+def assemble_sequences(
+    placed: DataFrame, window: int = WINDOW, pad_id: int = 0, short_sequences: bool = False
+) -> DataFrame:
+    """One row per sequence: ``input_ids`` padded to the window, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    With ``short_sequences``, a sequence whose length is a power of two is not padded.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
-    sequences = placed.groupBy("sequence_id").agg(in_order, (window - F.sum("length")).cast("int").alias("padding"))
+    size = F.sum("length")
+    padding = F.when(F.lit(short_sequences) & (F.bit_count(size) == 1), 0).otherwise(window - size)
+    sequences = placed.groupBy("sequence_id").agg(in_order, padding.cast("int").alias("padding"))
     return sequences.select(
         "sequence_id",
         F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), "padding")).alias("input_ids"),

@@ -38,22 +38,35 @@ def plan_layouts(histogram: np.ndarray, depth: int = 3, classes: int = 256) -> t
     return solved, list(_pack_greedily(stock))
 
 
-def dissolve_wasteful(layouts: list[Layout], window: int, max_padding: float) -> tuple[list[Layout], Counter]:
+def dissolve_wasteful(
+    layouts: list[Layout], window: int, max_padding: float, short_sequences: bool = False
+) -> tuple[list[Layout], Counter]:
     """The layouts to keep, and the number of pieces of each length that should be cut to fit instead.
 
     Some lengths fit together badly however they are combined, as when most are just over half a window. The emptiest
-    layouts are given up until the padding, but for the rest of one last sequence, is within ``max_padding``.
+    layouts are given up until the padding, but for the rest of one last sequence, is within ``max_padding``. With
+    ``short_sequences`` a power of two is not padded, so that the last sequence needs no such allowance.
     """
-    kept, loose = sorted(layouts, key=lambda layout: -sum(layout.lengths)), Counter()
+
+    def padding_of(layout: Layout) -> int:
+        size = sum(layout.lengths)
+        return 0 if short_sequences and size.bit_count() == 1 else window - size
+
+    kept, loose = sorted(layouts, key=padding_of), Counter()
     filled = sum(sum(lengths) * repeats for lengths, repeats in kept)
-    padding = window * sum(layout.repeats for layout in kept) - filled
-    while padding >= window + max_padding * (filled + padding):
-        lengths, repeats = kept.pop()
-        padding -= (window - sum(lengths)) * repeats
-        loose.update({length: count * repeats for length, count in Counter(lengths).items()})
+    padding = sum(padding_of(layout) * layout.repeats for layout in kept)
+    while padding > (0 if short_sequences else window - 1) + max_padding * (filled + padding):
+        layout = kept.pop()
+        padding -= padding_of(layout) * layout.repeats
+        loose.update({length: count * layout.repeats for length, count in Counter(layout.lengths).items()})
     return kept, loose
 
 
+def powers_of_two(total: int) -> list[int]:
+    """The distinct powers of two that add up to ``total``, largest first."""
+    return [1 << bit for bit in reversed(range(total.bit_length())) if total >> bit & 1]
+
+
 def _combinations(total: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
     """All non-increasing tuples of ``depth`` numbers up to ``largest`` that add up to ``total``; 0 is no piece."""
     if depth == 1:

@@ -39,8 +39,9 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences: each piece's origin, checksum and place."""
-    return packing.pack_pieces(document_pieces(read_table(spark, data_dir, "documents")), keep_ids=False)
+    """All documents packed into sequences of 4,096 ids or a power of two: each piece's origin, checksum and place."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces, short_sequences=True, keep_ids=False)
 
 
 def token_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Packed sequences hold every id once, without gaps and with little padding."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from newslens.llm import packing, queries
+from newslens.llm.batches import batch_udf
 from newslens.llm.packing_plan import plan_layouts, solve_repeats
 from tests.llm.corpus import ODD_TEXTS, crc32, with_clashes, write_tables
 from tests.support import assert_rows, frame, rows_of
@@ -55,7 +56,8 @@ def test_the_repeat_counts_meet_the_conditions_of_optimality():
 
 
 def test_the_pieces_of_odd_texts_cover_their_ids(spark, tmp_path, library_ids):
-    pieces = queries.packed_pieces(spark, write_tables(tmp_path, documents=enumerate(ODD_TEXTS)))
+    docs = queries.read_table(spark, write_tables(tmp_path, documents=enumerate(ODD_TEXTS)), "documents")
+    pieces = packing.pack_pieces(queries.document_pieces(docs), keep_ids=False)
     assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert {kind for _, kind in pieces.dtypes} == {"bigint"}
     rows, expected = rows_of(pieces), []
@@ -67,6 +69,40 @@ def test_the_pieces_of_odd_texts_cover_their_ids(spark, tmp_path, library_ids):
     assert_gapless([(row[5], row[6], row[2]) for row in rows], 4096)
 
 
+@pytest.mark.parametrize("texts", [ODD_TEXTS, ODD_TEXTS[:-1], [None]])
+def test_even_a_tiny_corpus_is_covered_with_little_padding(spark, tmp_path, library_ids, texts):
+    pieces = queries.packed_pieces(spark, write_tables(tmp_path, documents=enumerate(texts)))
+    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert {kind for _, kind in pieces.dtypes} == {"bigint"}
+    rows, ids, covered, sizes = rows_of(pieces), [[*library_ids(text), 2] for text in texts], Counter(), Counter()
+    for doc_id, start, length, checksum, total, sequence, _ in rows:
+        assert (start, checksum, total) == (covered[doc_id], crc32(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        covered[doc_id] += length
+        sizes[sequence] += length
+    assert covered == dict(enumerate(map(len, ids)))
+    assert_gapless([(row[5], row[6], row[2]) for row in rows], 4096)
+    padding = sum(4096 - size for size in sizes.values() if size.bit_count() > 1)
+    assert padding <= 0.01 * (padding + sizes.total())
+
+
+def test_a_power_of_two_is_not_padded(spark):
+    pieces = packing.cut_documents(frame(spark, IDS, [(1, list(range(1, 28)))]), window=16)
+    placed = packing.pack_pieces(pieces, window=16, short_sequences=True)
+    sequences = packing.assemble_sequences(placed, window=16, short_sequences=True).select("sequence_id", "input_ids")
+    assert_rows(sequences, enumerate([list(range(1, 17)), list(range(17, 25)), [25, 26], [27]]))
+
+
+def test_only_documents_that_are_cut_are_tokenised_again(spark, tmp_path):
+    rows = [*[(n, [n] * 16) for n in range(40)], (None, [7] * 9), (None, [7] * 9), (None, [8] * 9)]
+    frame(spark, IDS, rows).write.parquet(f"{tmp_path}/docs")
+    tokenised = spark.sparkContext.accumulator(0)
+    ids = batch_udf(lambda lists: tokenised.add(len(lists)) or lists, "array<int>")("ids")
+    pieces = with_clashes(packing.cut_documents(spark.read.parquet(f"{tmp_path}/docs"), ids, 16), "part", "identity")
+    placed = rows_of(packing.pack_pieces(pieces, window=16, max_padding=0, keep_ids=False))
+    assert len(placed) == len(rows) + 1 and tokenised.value == len(rows) + 3
+    assert_rows(packing.pack_pieces(pieces, window=16, max_padding=0).drop("ids"), placed)
+
+
 def test_sequences_give_back_every_id_however_the_rows_are_partitioned(spark, as_if_large):
     rows = [(n, [n + 1] * (5 if n % 3 == 0 else n % 41)) for n in range(120)]
     odd = [(None, [900, None, 900]), (7, rows[7][1]), (500, None)]
