@@ -36,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece, with its ids, a place in a sequence of 4,096."""
-    return pack_pieces(document_pieces(docs))
+    """Tokenise the documents, and give each piece, with its ids, a place in a sequence of at most 4,096."""
+    return pack_pieces(document_pieces(docs), short_sequences=True)
 
 
 STAGES = [
