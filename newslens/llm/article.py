@@ -6,7 +6,7 @@ repeated records, such as comments and teasers, that follow its paragraphs, and
 before it.
 """
 
-from collections.abc import Callable, Iterator, Set
+from collections.abc import Callable, Iterator, Sequence, Set
 from itertools import dropwhile, pairwise, takewhile
 from typing import NamedTuple, Self
 
@@ -15,6 +15,10 @@ from newslens.llm.wrappers import GROUP, Pattern, Usage
 
 # A slot is template text if it was seen on this many times more pages than it had different texts.
 PAGES_PER_TEMPLATE_TEXT = 3
+# Up to so many paragraphs that stand among varying ones on every page are notices, given this many different pages.
+# More of them mean that the pages are versions of one article.
+MAX_NOTICES = 2
+PAGES_PER_NOTICE = 8
 # The share of its parent's text that makes an element the article, and that which suffices if it has a headline too.
 BULK_SHARE = 0.7
 TITLED_SHARE = 0.2
@@ -80,11 +84,17 @@ def _is_furniture(usage: Usage, label: str, in_article: bool) -> bool:
     return linked or len(usage.pages) >= PAGES_PER_TEMPLATE_TEXT * len(usage.texts)
 
 
+def _notices(usage: Usage) -> Sequence[int]:
+    return usage.constants if len(usage.pages) >= PAGES_PER_NOTICE and len(usage.constants) <= MAX_NOTICES else ()
+
+
 def _prune(pattern: Pattern, parent: str, in_article: bool) -> _Region | None:
     if pattern.label == TEXT:
         if _is_furniture(pattern.usage, parent, in_article):
             return None
-        return _Region(TEXT, [], set(), pattern.usage.chars, list(pattern.blocks), pattern.repeated)
+        notices = _notices(pattern.usage) if parent == "p" and not in_article else ()
+        blocks = [block for block, checksum in zip(pattern.blocks, pattern.checksums) if checksum not in notices]
+        return _Region(TEXT, [], set(), pattern.usage.chars, blocks, pattern.repeated)
     tag = tag_of(pattern.label)
     members = [member for part in pattern.parts for member in (part.parts if part.label == GROUP else [part])]
     parts = [part for member in members if (part := _prune(member, pattern.label, in_article or tag == "article"))]

@@ -25,25 +25,32 @@ FEATURE_DEPTH = 5
 
 
 class Usage(NamedTuple):
-    """What a text slot has held: characters, those in links, and the smallest checksums of its texts and pages."""
+    """What a text slot has held: characters, those in links, and the smallest checksums of its texts and pages.
+
+    ``constants`` are the checksums of the single blocks that it held on every page.
+    """
 
     chars: int
     link_chars: int
     texts: Sequence[int]
     pages: Sequence[int]
+    constants: Sequence[int] = ()
 
     def plus(self, other: Self) -> Self:
         """Both together. The order of adding does not matter."""
-        texts, pages = sorted({*self.texts, *other.texts}), sorted({*self.pages, *other.pages})
         return Usage(
-            self.chars + other.chars, self.link_chars + other.link_chars, texts[:SKETCH_SIZE], pages[:SKETCH_SIZE]
+            self.chars + other.chars,
+            self.link_chars + other.link_chars,
+            sorted({*self.texts, *other.texts})[:SKETCH_SIZE],
+            sorted({*self.pages, *other.pages})[:SKETCH_SIZE],
+            [checksum for checksum in self.constants if checksum in other.constants],
         )
 
 
 class Pattern(NamedTuple):
     """An element with its content, a text slot, or a ``GROUP`` of optional parts that repeats as a whole.
 
-    ``blocks`` are the places, in the page at hand, of the texts that a slot matched.
+    ``blocks`` are the places, in the page at hand, of the texts that a slot matched, and ``checksums`` are theirs.
     """
 
     label: str
@@ -52,6 +59,7 @@ class Pattern(NamedTuple):
     repeated: bool = False
     usage: Usage | None = None
     blocks: tuple[int, ...] = ()
+    checksums: tuple[int, ...] = ()
 
     def expression(self) -> str:
         """The regular expression in readable form, such as ``<ul>(<li>#text</>)+</>``."""
@@ -65,7 +73,7 @@ class Pattern(NamedTuple):
         return 1 + sum(part.size() for part in self.parts)
 
     def to_json(self) -> str:
-        """The stored form, without ``blocks``."""
+        """The stored form, without the page at hand."""
         return json.dumps(_as_lists(self), separators=(",", ":"))
 
     @staticmethod
@@ -106,12 +114,13 @@ def pattern_of(page: Page) -> Pattern:
 
 
 def _measured(pattern: Pattern, page: Page, identity: int) -> Pattern:
-    label, parts, optional, repeated, _, blocks = pattern
+    label, parts, optional, repeated, _, blocks, _ = pattern
     if label != TEXT:
         return Pattern(label, tuple([_measured(part, page, identity) for part in parts]), optional, repeated)
-    text = "".join([page.blocks[block] for block in blocks])
-    usage = Usage(len(text), sum([page.link_chars[block] for block in blocks]), [zlib.crc32(text.encode())], [identity])
-    return Pattern(TEXT, (), optional, repeated, usage, blocks)
+    texts, link_chars = [page.blocks[block] for block in blocks], sum([page.link_chars[block] for block in blocks])
+    checksums, text = tuple([zlib.crc32(text.encode()) for text in texts]), "".join(texts)
+    usage = Usage(len(text), link_chars, [zlib.crc32(text.encode())], [identity], sorted(set(checksums))[:SKETCH_SIZE])
+    return Pattern(TEXT, (), optional, repeated, usage, blocks, checksums)
 
 
 def generalise(first: Pattern, second: Pattern) -> Pattern:
@@ -121,7 +130,8 @@ def generalise(first: Pattern, second: Pattern) -> Pattern:
     optional, repeated = first.optional or second.optional, first.repeated or second.repeated
     if first.label == TEXT:
         usage = first.usage and first.usage.plus(second.usage)
-        return Pattern(TEXT, (), optional, repeated, usage, first.blocks + second.blocks)
+        matched = first.blocks + second.blocks, first.checksums + second.checksums
+        return Pattern(TEXT, (), optional, repeated, usage, *matched)
     if [part.label for part in first.parts] == [part.label for part in second.parts] and _same_groups(first, second):
         return Pattern(first.label, tuple(map(generalise, first.parts, second.parts)), optional, repeated)
     return Pattern(first.label, _fold(_resolve_mismatches(_align(first.parts, second.parts))), optional, repeated)

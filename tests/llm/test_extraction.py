@@ -107,6 +107,7 @@ LAYOUTS = {
     "unnamed comments": "<div class=a><h1>{title}</h1>{first}{rest}<div class=b><h3>Talk</h3>{comments}</div></div>",
     "unnamed comments apart": "<h1>{title}</h1><div class=a>{first}{rest}</div>{comments}<div class=b>{other}</div>",
     "flat": "<p class=top>{fixed}</p>{menu}<h1>{title}</h1>{first}{rest}<p class=bottom>{rotating}</p>",
+    "notice among the paragraphs": "<nav>{menu}</nav><div><h1>{title}</h1>{first}<p>{fixed}</p>{rest}</div>",
     "modifier class": "<div>{menu}</div><h1>{title}</h1><div class='entry has-ads'>{first}{rest}</div>",
     "topic classes": (
         "<article class='post category-social tag-advertising comments-open'><h2>{title}</h2>{first}{rest}</article>"
@@ -170,6 +171,11 @@ def test_copies_of_a_page_are_not_taken_for_a_template():
     assert articles_of([page] * 9) == [expected] * 9
 
 
+def test_versions_of_one_article_keep_their_shared_paragraphs():
+    versions = [[f"Update {n}", prose(n, 90), *[prose(-place, 20) for place in (21, 22, 23)]] for n in range(12)]
+    assert articles_of([f"<div><h1>{title}</h1><p>{'<p>'.join(rest)}</div>" for title, *rest in versions]) == versions
+
+
 @pytest.mark.parametrize("unit", ["<p>x</b>", "<div>x", "<a b='", "<!--", "</i>y", "<script>", "&#" + "9" * 5000])
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
