@@ -131,6 +131,7 @@ _OPTION_HELP = {
     "test": "CSV of test examples",
     "topic": "topic to read: a folder, or kafka://host:port/topic",
     "train": "CSV of training examples",
+    "whole_texts": "score a long text passage by passage, not by its start",
     "width": "numbers per vector",
 }
 

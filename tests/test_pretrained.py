@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
-from newslens.jobs import training
+from newslens.jobs import language, training
 from newslens.models.labelling import load_classifier
 from newslens.operators import records
 from newslens.plans import embeddings, enrichment, entities
@@ -137,6 +137,19 @@ def test_the_category_network_scores_a_table_and_beats_guessing(spark, small_tab
     assert gain_over_guessing(scored.dropna().toPandas()) > 0.3
 
 
+def test_a_long_text_can_be_scored_by_all_its_passages(spark, small_tables, by_hand, tmp_path):
+    examples = sql_rows(small_tables, "SELECT label, text FROM category_examples WHERE text IS NOT NULL")
+    text = " ".join(text for _, text in examples)
+    pieces = by_hand.pieces("category", text)
+    passages = [pieces[start : start + MOST_PIECES] for start in range(0, len(pieces), MOST_PIECES)]
+    scores = sum(len(passage) * by_hand.output("category", passage) for passage in passages)
+    table = land(tmp_path / "texts", arrow_table("text string", [(text,), (None,)]))
+    networks = table_path(small_tables, "supplied_networks")
+    scored = language.categorize_table(spark, table, networks, f"{tmp_path}/scored", whole_texts=True)
+    assert len(passages) > 1
+    assert_rows(scored, [(text, by_hand.networks["category"]["labels"][scores.argmax()]), (None, "General")])
+
+
 def test_classifiers_on_the_encoder_use_every_usable_row_and_beat_guessing(spark, tables):
     by_hand, result = ByHand(tables), training_queries.train_encoder_classifiers(spark, tables).toPandas()
     sources = {"bias": "row_id, bias_rating, heading FROM corpus_shards", "sentiment": "* FROM sentiment_examples"}
