@@ -76,12 +76,20 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one row of each group of ``near_duplicate_groups``: the whole row with the smallest ``doc_id``."""
+    """Keep one row of each group of ``near_duplicate_groups``: the whole row with the smallest ``doc_id``.
+
+    The documents meet only the ids that go. If the stored size of those allows a broadcast, no text is shuffled.
+    """
     groups = near_duplicate_groups(docs, "text", shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.select("doc_id", F.struct("*").alias("row")).join(leaders, "doc_id", "left_semi")
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    surplus = materialize(groups.groupBy("doc_id").agg(leads, F.count("*").alias("n")).where("NOT leads OR n > 1"))
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    kept, repeated_leaders = rows.join(surplus, "doc_id", "left_anti").select("row.*"), surplus.where("leads")
+    if repeated_leaders.isEmpty():
+        return kept
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
+    copies = rows.join(repeated_leaders, "doc_id", "left_semi").withColumn("copy", copy)
+    return kept.union(copies.where("copy = 1").select("row.*"))
 
 
 def _links(distinct: DataFrame, ring: Ring) -> DataFrame:
