@@ -81,11 +81,11 @@ def _is_furniture(usage: Usage, label: str, in_article: bool) -> bool:
     if in_article and (tag in ("h1", "th", "td", "dt") or label in ("p", "blockquote", *_SUBHEADINGS)):
         return False
     linked = usage.link_chars > MAX_LINK_SHARE * usage.chars and tag != "h1"
-    return linked or len(usage.pages) >= PAGES_PER_TEMPLATE_TEXT * len(usage.texts)
+    return linked or usage.page_count >= PAGES_PER_TEMPLATE_TEXT * usage.text_count
 
 
 def _notices(usage: Usage) -> Sequence[int]:
-    return usage.constants if len(usage.pages) >= PAGES_PER_NOTICE and len(usage.constants) <= MAX_NOTICES else ()
+    return usage.constants if usage.page_count >= PAGES_PER_NOTICE and len(usage.constants) <= MAX_NOTICES else ()
 
 
 def _prune(pattern: Pattern, parent: str, in_article: bool) -> _Region | None:
@@ -123,7 +123,7 @@ def _has_paragraphs(region: _Region) -> bool:
 def _varies(pattern: Pattern, in_headline: bool = False) -> bool:
     """Whether a headline in the pattern differs between pages, as a site's name does not."""
     if pattern.label == TEXT:
-        return in_headline and len(pattern.usage.texts) > 1
+        return in_headline and pattern.usage.text_count > 1
     return any(_varies(part, in_headline or tag_of(pattern.label) == "h1") for part in pattern.parts)
 
 

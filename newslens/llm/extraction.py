@@ -2,25 +2,28 @@
 
 Pages of one shape are added up where they are read. Shapes are then aligned within many small groups per host, and
 the groups with each other, so no task sees more than a share of a large host. Every step takes its input in an order
-that the data fix, which makes the wrappers independent of partitioning.
+that the data fix, which makes the wrappers independent of partitioning. Every step also records where each slot
+went, so that an aggregation can count the different texts and pages of the wrapper's slots.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from newslens.functions.columns import ColumnOrName, as_column
 from newslens.llm.addresses import host_of
 from newslens.llm.article import article_blocks
 from newslens.llm.batches import batch_udf, slices
 from newslens.llm.html_tokens import read_page
-from newslens.llm.wrappers import Pattern, generalise, pattern_of
+from newslens.llm.wrappers import Pattern, generalise, generalise_all, pattern_of
 from newslens.operators.skew import salted_join
 from newslens.sources.workspace import materialize
 
@@ -28,13 +31,18 @@ GROUPS_PER_HOST = 64
 # A shape that would grow a stored wrapper beyond this many parts is aligned with it only when its pages are extracted.
 MAX_WRAPPER_SIZE = 4000
 _PATTERNS = "host string, shape bigint, wrapper string"
+# For each slot, the checksums of its texts and those of its pages.
+_SUMS = f"{_PATTERNS}, seen array<array<array<bigint>>>"
+# A row has either a wrapper, or a shape that went into it and the wrapper's slot for each of that shape's slots.
+_ALIGNED = f"{_PATTERNS}, member bigint, slots array<int>"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row of ``host`` and ``wrapper``, a ``wrappers.Pattern`` as JSON, from rows of ``url`` and ``html``."""
-    shapes = pages.select(host_of("url").alias("host"), "html").dropna().mapInArrow(_sum_by_shape, _PATTERNS)
-    groups = _aligned(shapes, F.pmod("shape", F.lit(GROUPS_PER_HOST)))
-    return _aligned(groups, F.lit(0)).select("host", "wrapper")
+    sums = _stored(pages.select(host_of("url").alias("host"), "html").dropna(), _sum_by_shape, _SUMS)
+    wrappers, places = _merged(sums, [F.pmod("shape", F.lit(GROUPS_PER_HOST)), F.lit(0)])
+    counted = wrappers.join(_slot_totals(sums, places), ["host", "part"], "left")
+    return counted.select("host", batch_udf(_summarise, "string")(F.struct("wrapper", "totals")).alias("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -66,38 +74,93 @@ def _extract(rows: pa.StructArray) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _as_batches(patterns: Iterable[tuple[tuple[str, int], Pattern]]) -> Iterator[pa.RecordBatch]:
-    rows = ({"host": host, "shape": shape, "wrapper": pattern.to_json()} for (host, shape), pattern in patterns)
-    while some := list(islice(rows, 256)):
-        yield pa.RecordBatch.from_pylist(some)
+def _stored(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
+    """A table of the rows that ``compute`` makes of each partition. Fields that it leaves out are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = compute(batches)
+        while some := list(islice(made, 256)):
+            yield pa.RecordBatch.from_pylist(some, fields)
 
-def _sum_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return materialize(rows.mapInArrow(in_batches, schema))
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) >> 1
+
+
+def _sum_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for pages in slices(batch):
-            sums: dict[tuple[str, int], Pattern] = {}
+            alike: dict[tuple[str, int], list[Pattern]] = {}
             for host, html in zip(*pages.to_pydict().values()):
                 pattern = pattern_of(read_page(html))
-                key = host, xxhash.xxh64_intdigest(pattern.expression().encode()) >> 1
-                sums[key] = generalise(sums[key], pattern) if key in sums else pattern
-            yield from _as_batches(sums.items())
+                alike.setdefault((host, _hash(pattern.expression())), []).append(pattern)
+            for (host, shape), patterns in alike.items():
+                pattern = generalise_all(patterns)
+                seen = [[slot.usage.texts, slot.usage.pages] for slot in pattern.slots()]
+                wrapper = pattern.summary([len(texts), len(pages)] for texts, pages in seen).to_json()
+                yield {"host": host, "shape": shape, "wrapper": wrapper, "seen": seen}
+
+
+def _merged(sums: DataFrame, groups: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """Align by one grouping after another: the ``wrapper`` of each ``part``, and each shape's part and ``slots``."""
+    patterns, places = sums, None
+    for group in groups:
+        aligned = _aligned(patterns, group)
+        patterns = aligned.dropna(subset="wrapper")
+        moves = aligned.dropna(subset="member").select("host", "member", "shape", "slots")
+        if places is not None:
+            onward = salted_join(places, moves.toDF("host", "part", "target", "targets"), ["host", "part"])
+            moves = onward.select("host", "shape", "target", F.transform("slots", lambda slot: F.get("targets", slot)))
+        places = moves.toDF("host", "shape", "part", "slots")
+    return patterns.select("host", F.col("shape").alias("part"), "wrapper"), places
+
+
+def _slot_totals(sums: DataFrame, places: DataFrame) -> DataFrame:
+    """For each ``host`` and ``part``, the numbers of different texts and of different pages, slot after slot."""
+    placed = salted_join(sums.select("host", "shape", "seen"), places, ["host", "shape"])
+    slots = placed.select("host", "part", F.inline(F.arrays_zip("slots", "seen")).alias("slot", "seen"))
+    lists = slots.select("host", "part", "slot", F.posexplode("seen").alias("kind", "checksums"))
+    seen = lists.withColumn("checksum", F.explode("checksums"))
+    counts = seen.groupBy("host", "part", "slot", "kind").agg(F.count_distinct("checksum").alias("total"))
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "kind", "total")))
+    return counts.groupBy("host", "part").agg(in_order["total"].alias("totals"))
+
+
+def _summarise(rows: pa.StructArray) -> pa.Array:
+    wrappers = []
+    for row in rows.to_pylist():
+        totals = row["totals"] or []
+        wrappers.append(Pattern.from_json(row["wrapper"]).summary(zip(totals[::2], totals[1::2])).to_json())
+    return pa.array(wrappers, pa.string())
 
 
 def _aligned(patterns: DataFrame, group: Column) -> DataFrame:
-    """One pattern for each host and ``group``, whose number becomes its ``shape``."""
+    """One pattern for each host and ``group``, whose number becomes its ``shape``, and a row for each member."""
     grouped = patterns.select("host", group.alias("group"), "shape", "wrapper").repartition("host", "group")
-    return grouped.sortWithinPartitions("host", "group", "shape").mapInArrow(_align_groups, _PATTERNS)
+    return _stored(grouped.sortWithinPartitions("host", "group", "shape"), _align_groups, _ALIGNED)
 
 
-def _align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    return _as_batches((key, _align_shapes(members)) for key, members in groupby(rows, itemgetter(0, 1)))
-
-
-def _align_shapes(rows: Iterator[tuple]) -> Pattern:
-    wrapper = None
-    for _, same in groupby(rows, itemgetter(2)):
+    for (host, group), shapes in groupby(rows, itemgetter(0, 1)):
+        wrapper, members = _align_shapes(shapes)
+        yield {"host": host, "shape": group, "wrapper": wrapper.to_json()}
+        places = {mark: place for place, slot in enumerate(wrapper.slots()) for mark in slot.blocks}
+        for member, marks in members.items():
+            yield {"host": host, "shape": group, "member": member, "slots": [places[mark] for mark in marks]}
+
+
+def _align_shapes(rows: Iterator[tuple]) -> tuple[Pattern, dict[int, list[int]]]:
+    """The wrapper, and for each shape in it the marks that the shape's slots left among the wrapper's ``blocks``."""
+    wrapper, members, unused = None, {}, count()
+    for member, same in groupby(rows, itemgetter(2)):
         shape = reduce(generalise, (Pattern.from_json(row[3]) for row in same))
+        marked = {next(unused): slot for slot in shape.slots()}
+        shape = shape.with_slots(slot._replace(blocks=(mark,)) for mark, slot in marked.items())
         grown = generalise(wrapper, shape) if wrapper else shape
-        wrapper = grown if grown.size() <= MAX_WRAPPER_SIZE else wrapper
-    return wrapper or Pattern("html")
+        if grown.size() <= MAX_WRAPPER_SIZE:
+            wrapper, members[member] = grown, list(marked)
+    return wrapper or Pattern("html"), members

@@ -9,7 +9,7 @@ import json
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import NamedTuple, Self
 
@@ -18,16 +18,17 @@ from newslens.llm.html_tokens import END, FURNITURE, PROSE_TAGS, TEXT, Page, tag
 GROUP = "()"
 # Up to this many containers with one label are told apart by position, until other pages show that they repeat.
 MAX_POSITIONS = 8
-# A slot remembers this many different texts and pages, which is enough to tell a few rotating texts from content.
+# A slot whose texts and pages are counted elsewhere keeps this many checksums of each, by which alignment knows it.
 SKETCH_SIZE = 32
 # Siblings with one label are compared this many levels down.
 FEATURE_DEPTH = 5
 
 
 class Usage(NamedTuple):
-    """What a text slot has held: characters, those in links, and the smallest checksums of its texts and pages.
+    """What a text slot has held: characters, those in links, and the sorted checksums of its texts and pages.
 
-    ``constants`` are the checksums of the single blocks that it held on every page.
+    ``constants`` are the checksums of the single blocks that it held on every page. A summary has the numbers of
+    different texts and pages in ``totals``, and only the smallest of their checksums.
     """
 
     chars: int
@@ -35,16 +36,36 @@ class Usage(NamedTuple):
     texts: Sequence[int]
     pages: Sequence[int]
     constants: Sequence[int] = ()
+    totals: Sequence[int] = ()
+
+    @property
+    def text_count(self) -> int:
+        """The number of different texts."""
+        return self.totals[0] if self.totals else len(self.texts)
+
+    @property
+    def page_count(self) -> int:
+        """The number of different pages."""
+        return self.totals[1] if self.totals else len(self.pages)
+
+    def summary(self, text_count: int, page_count: int) -> Self:
+        """With the given totals in place of lists that grow with the host."""
+        texts, pages = self.texts[:SKETCH_SIZE], self.pages[:SKETCH_SIZE]
+        return Usage(self.chars, self.link_chars, texts, pages, self.constants, (text_count, page_count))
 
     def plus(self, other: Self) -> Self:
-        """Both together. The order of adding does not matter."""
-        return Usage(
+        """Both together. A summary's totals rise only as far as is certain, so no page is counted twice."""
+        both = Usage(
             self.chars + other.chars,
             self.link_chars + other.link_chars,
-            sorted({*self.texts, *other.texts})[:SKETCH_SIZE],
-            sorted({*self.pages, *other.pages})[:SKETCH_SIZE],
+            sorted({*self.texts, *other.texts}),
+            sorted({*self.pages, *other.pages}),
             [checksum for checksum in self.constants if checksum in other.constants],
         )
+        if not (self.totals or other.totals):
+            return both
+        text_count = max(self.text_count, other.text_count, len(both.texts))
+        return both.summary(text_count, max(self.page_count, other.page_count, len(both.pages)))
 
 
 class Pattern(NamedTuple):
@@ -72,6 +93,21 @@ class Pattern(NamedTuple):
         """The number of elements, slots and groups."""
         return 1 + sum(part.size() for part in self.parts)
 
+    def slots(self) -> list[Self]:
+        """The text slots, in order."""
+        return [self] if self.label == TEXT else [slot for part in self.parts for slot in part.slots()]
+
+    def with_slots(self, slots: Iterator[Self]) -> Self:
+        """The same expression around other text slots, which are taken in order."""
+        if self.label == TEXT:
+            return next(slots)
+        return Pattern(self.label, tuple([part.with_slots(slots) for part in self.parts]), self.optional, self.repeated)
+
+    def summary(self, totals: Iterable[Sequence[int]]) -> Self:
+        """With each slot's usage summarised by its numbers of different texts and pages."""
+        pairs = zip(self.slots(), totals, strict=True)
+        return self.with_slots(slot._replace(usage=slot.usage.summary(*counts)) for slot, counts in pairs)
+
     def to_json(self) -> str:
         """The stored form, without the page at hand."""
         return json.dumps(_as_lists(self), separators=(",", ":"))
@@ -243,13 +279,13 @@ def _repeat(parts: Sequence[Pattern]) -> Pattern:
     for part in parts:
         for member in _members(part):
             namesakes[member.label].append(member)
-    members = [_generalise_all(same) for same in namesakes.values()]
+    members = [generalise_all(same) for same in namesakes.values()]
     if len(members) == 1:
         return members[0]._replace(optional=all(part.optional for part in parts), repeated=True)
     return Pattern(GROUP, tuple(member._replace(optional=True, repeated=True) for member in members), False, True)
 
 
-def _generalise_all(patterns: Sequence[Pattern]) -> Pattern:
-    """By halves, so that a long run costs n log n."""
+def generalise_all(patterns: Sequence[Pattern]) -> Pattern:
+    """A pattern that matches whatever any of them matches. By halves, so that a long run costs n log n."""
     half = len(patterns) // 2
-    return generalise(_generalise_all(patterns[:half]), _generalise_all(patterns[half:])) if half else patterns[0]
+    return generalise(generalise_all(patterns[:half]), generalise_all(patterns[half:])) if half else patterns[0]

@@ -206,6 +206,25 @@ def test_pages_are_whole_even_if_their_shape_did_not_fit_the_stored_wrapper(spar
     assert text.split() == [str(n) for n in range(2500)]
 
 
+def assert_articles(spark, pages: list[str], articles: list[list[str]]) -> None:
+    rows = frame(spark, PAGES, [(n, "https://a.example/", page) for n, page in enumerate(pages)]).repartition(3)
+    texts = dict(rows_of(extraction.extract_main_text(rows).select("page_id", "text")))
+    wrong = sum(texts[n] != "\n".join(blocks) for n, blocks in enumerate(articles))
+    assert not wrong, f"{wrong} of {len(pages)} pages are wrong"
+
+
+@pytest.mark.parametrize("adverts, is_template", [(60, True), (100, True), (101, False)])
+def test_rotating_texts_are_counted_over_all_pages_of_a_host(spark, adverts, is_template):
+    pages, articles = [], []
+    for n in range(300):
+        title, first, last, advert = prose(n, 6), prose(1000 + n, 40), prose(2000 + n, 40), f"Offer {n % adverts}"
+        menus = "<nav>Home</nav>" * (n % 7)
+        pages.append(f"{menus}<div><h1>{title}</h1><p>{first}</p><div class=z>{advert}</div><p>{last}</p></div>")
+        articles.append([title, first, last] if is_template else [title, first, advert, last])
+    assert_articles(spark, pages + pages[:30], articles + articles[:30])
+    assert articles_of(pages) == articles
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert_rows(extraction.extract_main_text(frame(spark, PAGES, [])), [])
 
