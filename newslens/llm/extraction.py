@@ -1,9 +1,12 @@
-"""The main text of web pages, through one wrapper per host that is inferred from all of the host's pages.
+"""The main text of web pages, through wrappers that are inferred from all of a host's pages.
 
 Pages of one shape are added up where they are read. Shapes are then aligned within many small groups per host, and
 the groups with each other, so no task sees more than a share of a large host. Every step takes its input in an order
 that the data fix, which makes the wrappers independent of partitioning. Every step also records where each slot
 went, so that an aggregation can count the different texts and pages of the wrapper's slots.
+
+A host whose shapes do not fit one wrapper gets several. Its shapes are aligned layout by layout, so that pages with
+the same containers share their statistics.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -22,15 +25,17 @@ from newslens.functions.columns import ColumnOrName, as_column
 from newslens.llm.addresses import host_of
 from newslens.llm.article import article_blocks
 from newslens.llm.batches import batch_udf, slices
-from newslens.llm.html_tokens import read_page
-from newslens.llm.wrappers import Pattern, generalise, generalise_all, pattern_of
+from newslens.llm.html_tokens import PROSE_TAGS, TEXT, read_page, tag_of
+from newslens.llm.wrappers import GROUP, Pattern, generalise, generalise_all, pattern_of
 from newslens.operators.skew import salted_join
 from newslens.sources.workspace import materialize
 
 GROUPS_PER_HOST = 64
-# A shape that would grow a stored wrapper beyond this many parts is aligned with it only when its pages are extracted.
+# A shape that would grow a wrapper beyond this many parts starts a further wrapper of its host.
 MAX_WRAPPER_SIZE = 4000
-_PATTERNS = "host string, shape bigint, wrapper string"
+# Patterns of any size are joined if the result is at most this many times as large as the smaller.
+ALIKE_GROWTH = 1.5
+_PATTERNS = "host string, shape bigint, layout bigint, wrapper string"
 # For each slot, the checksums of its texts and those of its pages.
 _SUMS = f"{_PATTERNS}, seen array<array<array<bigint>>>"
 # A row has either a wrapper, or a shape that went into it and the wrapper's slot for each of that shape's slots.
@@ -38,11 +43,26 @@ _ALIGNED = f"{_PATTERNS}, member bigint, slots array<int>"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row of ``host`` and ``wrapper``, a ``wrappers.Pattern`` as JSON, from rows of ``url`` and ``html``."""
+    """Rows of ``host``, ``part``, ``shapes`` and ``wrapper``, a ``wrappers.Pattern`` as JSON, from ``url``, ``html``.
+
+    Every host has the part 0. Any further part lists the ``shapes`` of the pages that it serves instead.
+    """
     sums = _stored(pages.select(host_of("url").alias("host"), "html").dropna(), _sum_by_shape, _SUMS)
-    wrappers, places = _merged(sums, [F.pmod("shape", F.lit(GROUPS_PER_HOST)), F.lit(0)])
-    counted = wrappers.join(_slot_totals(sums, places), ["host", "part"], "left")
-    return counted.select("host", batch_udf(_summarise, "string")(F.struct("wrapper", "totals")).alias("wrapper"))
+    by_shape, by_layout = (F.pmod(key, F.lit(GROUPS_PER_HOST)) for key in ("shape", "layout"))
+    wrappers, places = _merged(sums, [by_shape, F.lit(0)])
+    divided = wrappers.where(F.col("part") != 0).select("host").distinct()
+    if not divided.isEmpty():
+        groups = [F.xxhash64("layout", by_shape), F.col("layout"), by_layout, F.lit(0)]
+        again = _merged(salted_join(sums, divided, ["host"], "left_semi"), groups)
+        wrappers, places = (
+            salted_join(first, divided, ["host"], "left_anti").unionByName(second)
+            for first, second in zip((wrappers, places), again)
+        )
+    further = places.where(F.col("part") != 0).groupBy("host", "part")
+    shapes = further.agg(F.sort_array(F.collect_list("shape")).alias("shapes"))
+    counted = wrappers.join(_slot_totals(sums, places), ["host", "part"], "left").join(shapes, ["host", "part"], "left")
+    wrapper = batch_udf(_summarise, "string")(F.struct("wrapper", "totals"))
+    return counted.select("host", "part", "shapes", wrapper.alias("wrapper"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -52,9 +72,12 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     host has no wrapper, is judged by itself. Null html, and a page of nothing but furniture, give the empty text.
     Repeated rows each get their result, and copies of a page never make its article count as template text.
     """
-    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers.select("host", "wrapper")
+    wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
     located = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    wrapped = salted_join(located, wrappers, ["host"], "left")
+    keys = ["host"]
+    if "shapes" in wrappers.columns and not (further := wrappers.dropna(subset="shapes")).isEmpty():
+        located, keys = _with_parts(located, further), ["host", "part"]
+    wrapped = salted_join(located, wrappers.select(*keys, "wrapper"), keys, "left")
     return wrapped.select("page_id", "url", main_text("html", "wrapper").alias("text"))
 
 
@@ -74,6 +97,26 @@ def _extract(rows: pa.StructArray) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _with_parts(pages: DataFrame, further: DataFrame) -> DataFrame:
+    """Add the ``part`` that serves each page. Only the pages of hosts with ``further`` wrappers are parsed for it."""
+    hosts = further.select("host").distinct()
+    divided, others = (salted_join(pages, hosts, ["host"], how) for how in ("left_semi", "left_anti"))
+    shaped = materialize(divided.withColumn("shape", batch_udf(_shapes, "bigint")("html")), spread=True)
+    parts = further.select("host", F.explode("shapes").alias("shape"), "part")
+    placed = salted_join(shaped, parts, ["host", "shape"], "left").drop("shape")
+    return placed.unionByName(others, allowMissingColumns=True).fillna({"part": 0})
+
+
+def _shapes(pages: pa.Array) -> pa.Array:
+    return pa.array([_hash(pattern_of(read_page(html or "")).expression()) for html in pages.to_pylist()], pa.int64())
+
+
+def _containers(pattern: Pattern) -> set[str]:
+    """The labels that make up a page's layout, whatever prose it holds."""
+    inner = set().union(*map(_containers, pattern.parts))
+    return inner if pattern.label in (TEXT, GROUP) or tag_of(pattern.label) in PROSE_TAGS else inner | {pattern.label}
+
+
 def _stored(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str) -> DataFrame:
     """A table of the rows that ``compute`` makes of each partition. Fields that it leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -101,7 +144,8 @@ def _sum_by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 pattern = generalise_all(patterns)
                 seen = [[slot.usage.texts, slot.usage.pages] for slot in pattern.slots()]
                 wrapper = pattern.summary([len(texts), len(pages)] for texts, pages in seen).to_json()
-                yield {"host": host, "shape": shape, "wrapper": wrapper, "seen": seen}
+                layout = _hash(" ".join(sorted(_containers(pattern))))
+                yield {"host": host, "shape": shape, "layout": layout, "wrapper": wrapper, "seen": seen}
 
 
 def _merged(sums: DataFrame, groups: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
@@ -138,29 +182,41 @@ def _summarise(rows: pa.StructArray) -> pa.Array:
 
 
 def _aligned(patterns: DataFrame, group: Column) -> DataFrame:
-    """One pattern for each host and ``group``, whose number becomes its ``shape``, and a row for each member."""
-    grouped = patterns.select("host", group.alias("group"), "shape", "wrapper").repartition("host", "group")
+    """The patterns of each host and ``group``, whose number becomes the first one's ``shape``, and their members."""
+    grouped = patterns.select("host", group.alias("group"), "shape", "layout", "wrapper").repartition("host", "group")
     return _stored(grouped.sortWithinPartitions("host", "group", "shape"), _align_groups, _ALIGNED)
 
 
 def _align_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (host, group), shapes in groupby(rows, itemgetter(0, 1)):
-        wrapper, members = _align_shapes(shapes)
-        yield {"host": host, "shape": group, "wrapper": wrapper.to_json()}
-        places = {mark: place for place, slot in enumerate(wrapper.slots()) for mark in slot.blocks}
-        for member, marks in members.items():
-            yield {"host": host, "shape": group, "member": member, "slots": [places[mark] for mark in marks]}
-
-
-def _align_shapes(rows: Iterator[tuple]) -> tuple[Pattern, dict[int, list[int]]]:
-    """The wrapper, and for each shape in it the marks that the shape's slots left among the wrapper's ``blocks``."""
-    wrapper, members, unused = None, {}, count()
-    for member, same in groupby(rows, itemgetter(2)):
-        shape = reduce(generalise, (Pattern.from_json(row[3]) for row in same))
+        for number, (wrapper, layout, members) in enumerate(_align_shapes(shapes)):
+            key = {"host": host, "shape": _hash(f"{group} {number}") if number else group}
+            yield key | {"layout": layout, "wrapper": wrapper.to_json()}
+            places = {mark: place for place, slot in enumerate(wrapper.slots()) for mark in slot.blocks}
+            for member, marks in members.items():
+                yield key | {"member": member, "slots": [places[mark] for mark in marks]}
+
+
+def _align_shapes(rows: Iterator[tuple]) -> Iterator[tuple[Pattern, int, dict[int, list[int]]]]:
+    """Each wrapper, its first layout, and for each shape in it the marks that its slots left among the ``blocks``."""
+    wrapper, first_layout, members, unused = None, None, {}, count()
+    for (member, layout), same in groupby(rows, itemgetter(2, 3)):
+        shape = reduce(generalise, (Pattern.from_json(row[4]) for row in same))
         marked = {next(unused): slot for slot in shape.slots()}
         shape = shape.with_slots(slot._replace(blocks=(mark,)) for mark, slot in marked.items())
-        grown = generalise(wrapper, shape) if wrapper else shape
-        if grown.size() <= MAX_WRAPPER_SIZE:
-            wrapper, members[member] = grown, list(marked)
-    return wrapper or Pattern("html"), members
+        if wrapper and (grown := _grown(wrapper, shape)):
+            wrapper = grown
+        else:
+            if wrapper:
+                yield wrapper, first_layout, members
+            wrapper, first_layout, members = shape, layout, {}
+        members[member] = list(marked)
+    yield wrapper, first_layout, members
+
+
+def _grown(wrapper: Pattern, shape: Pattern) -> Pattern | None:
+    """Both aligned, or None if the shape does not fit."""
+    grown = generalise(wrapper, shape)
+    size = grown.size()
+    return grown if size <= MAX_WRAPPER_SIZE or size <= ALIKE_GROWTH * min(wrapper.size(), shape.size()) else None

@@ -10,7 +10,7 @@ from newslens.sources.workspace import save_table
 
 
 def extract(spark: SparkSession, pages: str, output: str) -> None:
-    """Write each host's wrapper to ``output/wrappers`` and each page's article to ``output/texts``."""
+    """Write each host's wrappers to ``output/wrappers`` and each page's article to ``output/texts``."""
     rows = spark.read.parquet(pages)
     extract_main_text(rows, save_table(infer_wrappers(rows), f"{output}/wrappers")).write.parquet(f"{output}/texts")
 

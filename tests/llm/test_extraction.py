@@ -225,6 +225,31 @@ def test_rotating_texts_are_counted_over_all_pages_of_a_host(spark, adverts, is_
     assert articles_of(pages) == articles
 
 
+def test_a_host_that_outgrows_one_wrapper_loses_its_boilerplate_in_every_layout(spark):
+    rows, expected = [], []
+    # The first layout is too large by itself, and the others are together.
+    for layout, boxes in enumerate([2100, *[350] * 7]):
+        names = [f"{layout}a{n}".translate(str.maketrans("0123456789", "qwzxkjvbcf")) for n in range(boxes)]
+        menu = "".join(f"<div class={name}>{name}</div>" for name in names)
+        for n in range(9 * layout, 9 * layout + 9):
+            title, first, last, tag = prose(n, 6), prose(1000 + n, 40), prose(2000 + n, 40), f"h{2 + n % 3}"
+            page = (
+                f"<nav>{menu}</nav><div class={names[0]}><header><h1>{title}</h1></header><p>{first}<p>{prose(-1, 15)}"
+                f"<div class=z>{prose(-2, 12)}</div><{tag}>Part {n}</{tag}><p>{last}</div>"
+            )
+            rows.append((n, "https://a.example/", page))
+            expected.append(f"{title}\n{first}\nPart {n}\n{last}")
+    for page, blocks in [made_up_page("meaningless names", n) for n in range(12)]:
+        rows.append((len(rows), "https://b.example/", page))
+        expected.append("\n".join(blocks))
+    rows += [(len(rows), "https://a.example/", None), (len(rows) + 1, None, "no host")]
+    expected += ["", "no host"]
+    texts = extraction.extract_main_text(frame(spark, PAGES, rows).repartition(3)).select("page_id", "text").collect()
+    wrong = sum(text != expected[n] for n, text in texts)
+    assert sorted(n for n, _ in texts) == list(range(len(rows)))
+    assert not wrong, f"{wrong} of {len(rows)} pages are wrong"
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert_rows(extraction.extract_main_text(frame(spark, PAGES, [])), [])
 
