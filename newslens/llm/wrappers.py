@@ -60,7 +60,7 @@ class Usage(NamedTuple):
             self.link_chars + other.link_chars,
             sorted({*self.texts, *other.texts}),
             sorted({*self.pages, *other.pages}),
-            [checksum for checksum in self.constants if checksum in other.constants],
+            sorted(set(self.constants).intersection(other.constants)),
         )
         if not (self.totals or other.totals):
             return both
@@ -155,7 +155,7 @@ def _measured(pattern: Pattern, page: Page, identity: int) -> Pattern:
         return Pattern(label, tuple([_measured(part, page, identity) for part in parts]), optional, repeated)
     texts, link_chars = [page.blocks[block] for block in blocks], sum([page.link_chars[block] for block in blocks])
     checksums, text = tuple([zlib.crc32(text.encode()) for text in texts]), "".join(texts)
-    usage = Usage(len(text), link_chars, [zlib.crc32(text.encode())], [identity], sorted(set(checksums))[:SKETCH_SIZE])
+    usage = Usage(len(text), link_chars, [zlib.crc32(text.encode())], [identity], sorted(set(checksums)))
     return Pattern(TEXT, (), optional, repeated, usage, blocks, checksums)
 
 

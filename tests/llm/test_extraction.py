@@ -166,6 +166,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert articles_of(pages) == list(expected)
 
 
+def test_a_notice_among_the_paragraphs_goes_even_if_one_article_is_long():
+    pages, articles = map(list, zip(*[made_up_page("notice among the paragraphs", number) for number in range(13)]))
+    more = [prose(5000 + n, 20) for n in range(201 - len(articles[-1]))]
+    pages[-1] = pages[-1].removesuffix("</div>") + "".join(f"<p>{text}" for text in more) + "</div>"
+    articles[-1] += more
+    wrong = sum(found != blocks for found, blocks in zip(articles_of(pages), articles))
+    assert not wrong, f"{wrong} of {len(pages)} pages are wrong"
+
+
 def test_copies_of_a_page_are_not_taken_for_a_template():
     page, expected = made_up_page("named", 1)
     assert articles_of([page] * 9) == [expected] * 9
