@@ -99,9 +99,10 @@ def train_encoder_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every category example with the prediction of the pretrained neural classifier."""
+    """Every category example with the prediction of the pretrained neural classifier for its whole text."""
     examples, networks = table_path(data_dir, "category_examples"), table_path(data_dir, "supplied_networks")
-    scored = language.categorize_table(spark, examples, networks, f"{work_folder(spark, 'scores')}/examples")
+    output = f"{work_folder(spark, 'scores')}/examples"
+    scored = language.categorize_table(spark, examples, networks, output, whole_texts=True)
     return scored.select("example_id", "text", "label", "prediction")
 
 

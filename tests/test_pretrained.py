@@ -50,6 +50,11 @@ class ByHand:
             return "General"
         return self.networks["category"]["labels"][self.output("category", pieces).argmax()]
 
+    def category_of_whole(self, pieces: list[str]) -> str:
+        passages = [pieces[start : start + MOST_PIECES] for start in range(0, len(pieces), MOST_PIECES)]
+        scores = sum(len(passage) * self.output("category", passage) for passage in passages)
+        return self.networks["category"]["labels"][scores.argmax()] if pieces else "General"
+
     def names(self, text: str | None) -> list[list[str]]:
         tokens = regex.findall(r"[\p{L}\p{M}\p{N}]+|\P{White_Space}", text or "")
         words = [*map(str.lower, tokens), ""]
@@ -131,9 +136,7 @@ def test_contextual_vectors_equal_the_encoder_on_single_passages(spark, folder,
 def test_the_category_network_scores_a_table_and_beats_guessing(spark, small_tables, by_hand):
     scored = training_queries.batch_score(spark, small_tables)
     examples = sql_rows(small_tables, "SELECT example_id, text, label FROM category_examples")
-    assert_rows(
-        scored, [(*row, by_hand.category(by_hand.pieces("category", row[1])[:MOST_PIECES])) for row in examples]
-    )
+    assert_rows(scored, [(*row, by_hand.category_of_whole(by_hand.pieces("category", row[1]))) for row in examples])
     assert gain_over_guessing(scored.dropna().toPandas()) > 0.3
 
 
@@ -150,6 +153,18 @@ def test_a_long_text_can_be_scored_by_all_its_passages(spark, small_tables, by_h
     assert_rows(scored, [(text, by_hand.networks["category"]["labels"][scores.argmax()]), (None, "General")])
 
 
+def test_a_long_example_is_scored_by_more_than_its_start(spark, small_tables, by_hand, tmp_path):
+    examples = dict(sql_rows(small_tables, "SELECT label, string_agg(text, ' ') FROM category_examples GROUP BY 1"))
+    opening, rest = sorted(filter(None, examples.values()), key=len)[-2:]
+    text = " ".join([*(opening.split() * MOST_PIECES)[:MOST_PIECES], *(rest.split() * MOST_PIECES)[: 6 * MOST_PIECES]])
+    land(tmp_path / "category_examples.parquet", arrow_table("category_examples", [(1, "test", None, text)]))
+    land(tmp_path / "supplied_networks.parquet", pq.read_table(table_path(small_tables, "supplied_networks")))
+    pieces = by_hand.pieces("category", text)
+    expected = by_hand.category_of_whole(pieces)
+    assert expected != by_hand.category(pieces[:MOST_PIECES])
+    assert_rows(training_queries.batch_score(spark, str(tmp_path)).select("prediction"), [(expected,)])
+
+
 def test_classifiers_on_the_encoder_use_every_usable_row_and_beat_guessing(spark, tables):
     by_hand, result = ByHand(tables), training_queries.train_encoder_classifiers(spark, tables).toPandas()
     sources = {"bias": "row_id, bias_rating, heading FROM corpus_shards", "sentiment": "* FROM sentiment_examples"}
