@@ -15,12 +15,15 @@ END = "/"
 FURNITURE = "!"
 # With more of its text in links, a list or a slot is a menu.
 MAX_LINK_SHARE = 0.6
-# Deeper elements only separate blocks, which bounds the recursion over a page.
+# Below this depth a chain of namesakes counts as one element, and an element with as many levels again inside it only
+# separates blocks. That bounds the recursion over a page.
 MAX_DEPTH = 48
 
 # Tags that an article's body strings together in any order and number.
 PROSE_TAGS = frozenset("p h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The outermost of each of these stays a token however much is nested around and inside it.
+_TELLING_KINDS = frozenset([FURNITURE, "article", "main", "ul", "ol", "dl"])
 _INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var button label svg".split()
@@ -118,15 +121,52 @@ def _is_named_furniture(tag: str, names: list[str], values: dict[str, str]) -> b
     return bool(found - {"header"} if tag in HEADING_TAGS else found)
 
 
+def _heights(tokens: list[str], chained: set[int]) -> dict[int, int]:
+    """The number of levels inside each element, by the place of its label. ``chained`` elements add no level."""
+    heights, around = {-1: 0}, [-1]
+    for place, token in enumerate(tokens):
+        if token == END:
+            inner = around.pop()
+            heights[around[-1]] = max(heights[around[-1]], heights[inner] + (inner not in chained))
+        elif token != TEXT:
+            heights[place] = 0
+            around.append(place)
+    return heights
+
+
+def _without_middle_levels(tokens: list[str], chained: set[int]) -> list[str]:
+    """Shorten long chains of nested elements. All text stays, as does the structure at both ends of a chain."""
+    kept, heights, around, open_kinds = [], _heights(tokens, chained), [], Counter()
+    for place, token in enumerate(tokens):
+        listed = True
+        if token == END:
+            listed, kind = around.pop()
+            open_kinds[kind] -= 1
+        elif token != TEXT:
+            kind = None
+            if len(around) >= MAX_DEPTH and (place in chained or heights[place] >= MAX_DEPTH):
+                kind = FURNITURE if token.endswith(FURNITURE) else tag_of(token)
+                listed = kind in _TELLING_KINDS and not open_kinds[kind]
+            around.append((listed, kind))
+            open_kinds[kind] += 1
+        if listed:
+            kept.append(token)
+    return kept
+
+
 class _Reader:
     """The state between two tags of a page."""
 
     def __init__(self):
         self._page = Page([], [], [])
-        # Each open element's tag, the place of its token if it has one, and the number of blocks before it.
-        self._open: list[tuple[str, int | None, int]] = []
+        # Each open element's tag, the place of its token, and the characters and link characters before it.
+        self._open: list[tuple[str, int, int, int]] = []
         self._open_counts = Counter()
-        self._depth = 0
+        self._too_deep = False
+        # The places of deep elements that hold only a namesake, or end in an unclosed one.
+        self._chained: set[int] = set()
+        self._last_place, self._last_unclosed = 0, False
+        self._all_chars = self._all_link_chars = 0
         self._pieces: list[str] = []
         self._link_chars = 0
         self._link_level: int | None = None
@@ -155,12 +195,9 @@ class _Reader:
             self._end_block()
             while self._open and self._open[-1][0] in _CLOSES.get(tag, _CLOSED_BY_ANY_BLOCK):
                 self._pop()
-            label = _label(tag, attributes)
-            listed = self._depth < MAX_DEPTH + label.endswith(FURNITURE)
-            self._open.append((tag, len(self._page.tokens) if listed else None, len(self._page.blocks)))
-            if listed:
-                self._page.tokens.append(label)
-                self._depth += 1
+            self._open.append((tag, len(self._page.tokens), self._all_chars, self._all_link_chars))
+            self._page.tokens.append(_label(tag, attributes))
+            self._too_deep = self._too_deep or len(self._open) > MAX_DEPTH
             self._open_counts[tag] += 1
 
     def _open_inline(self, tag: str, attributes: str) -> None:
@@ -179,30 +216,34 @@ class _Reader:
             self._link_level = None
         elif self._open_counts.get(tag):
             self._end_block()
-            while self._pop() != tag:
+            while self._pop(tag) != tag:
                 pass
 
     def finish(self) -> Page:
         self._end_block()
         while self._open:
             self._pop()
+        if self._too_deep:
+            return self._page._replace(tokens=_without_middle_levels(self._page.tokens, self._chained))
         return self._page
 
-    def _pop(self) -> str:
-        (tag, place, first_block), (tokens, blocks, link_chars) = self._open.pop(), self._page
+    def _pop(self, end_tag: str | None = None) -> str:
+        (tag, place, chars_before, link_chars_before), tokens = self._open.pop(), self._page.tokens
         self._open_counts[tag] -= 1
         if self._link_level is not None and self._link_level > len(self._open):
             self._link_level = None
-        if place is None:
-            return tag
-        self._depth -= 1
-        if first_block == len(blocks):
+        if chars_before == self._all_chars:
             tokens.pop()
             return tag
+        if len(self._open) >= MAX_DEPTH:
+            ends_in_namesake = tokens[-1] == END and tokens[self._last_place] == tokens[place]
+            if ends_in_namesake and (self._last_unclosed or self._last_place == place + 1):
+                self._chained.add(place)
+            self._last_place, self._last_unclosed = place, tag != end_tag
         tokens.append(END)
         # A menu must not share its slot with a list of the article that happens to be its sibling.
         is_list = tag in ("ul", "ol") and not tokens[place].endswith(FURNITURE)
-        if is_list and sum(link_chars[first_block:]) > MAX_LINK_SHARE * sum(map(len, blocks[first_block:])):
+        if is_list and self._all_link_chars - link_chars_before > MAX_LINK_SHARE * (self._all_chars - chars_before):
             tokens[place] += FURNITURE
         return tag
 
@@ -217,4 +258,6 @@ class _Reader:
             self._page.tokens.append(TEXT)
             self._page.blocks.append(text)
             self._page.link_chars.append(self._link_chars)
+            self._all_chars += len(text)
+            self._all_link_chars += self._link_chars
         self._pieces, self._link_chars = [], 0

@@ -175,6 +175,26 @@ def test_a_notice_among_the_paragraphs_goes_even_if_one_article_is_long():
     assert not wrong, f"{wrong} of {len(pages)} pages are wrong"
 
 
+@pytest.mark.parametrize("unclosed", [60, 2000])
+@pytest.mark.parametrize("layout", ["semantic", "meaningless names", "bare", "comments in the article"])
+def test_the_article_is_found_below_any_number_of_unclosed_elements(layout, unclosed):
+    pages, articles = zip(*[made_up_page(layout, number) for number in range(12)])
+    found = articles_of(["<div>" * unclosed + page for page in pages])
+    wrong = sum(own != blocks for own, blocks in zip(found, articles))
+    assert not wrong, f"{wrong} of {len(pages)} pages are wrong"
+
+
+def test_an_article_and_a_menu_stay_apart_with_deep_nesting_around_and_inside_them():
+    deep, title, body = "<div>" * 200, prose(1, 6), prose(2, 40)
+    page = f"{deep}<ul><li>{deep}<a href=/>Home</a></ul><article><h1>{title}</h1>{deep}<p>{body}</article>Imprint"
+    assert articles_of([page]) == [[title, body]]
+
+
+def test_pages_that_differ_at_every_level_are_aligned_however_deep_they_are():
+    wrapper = wrapper_of([f"<div><p>x</p><{tag}>y</{tag}>" * 500 + "<p>z</p></div>" * 500 for tag in ("h2", "h3")])
+    assert sum(slot.usage.chars for slot in wrapper.slots()) == 3000
+
+
 def test_copies_of_a_page_are_not_taken_for_a_template():
     page, expected = made_up_page("named", 1)
     assert articles_of([page] * 9) == [expected] * 9
