@@ -4,21 +4,30 @@ The index is a pyramid of tables. The lowest level holds all targets, and each l
 the level below. Every row lies in the cell of its nearest row one level up, so cells have the same mean size however
 many targets there are. A query descends along a beam of its nearest cells, at a cost that grows with the number of
 levels. How wide the beam must be is measured, not guessed: a sample of the queries is answered exactly.
+
+The beam widens as the targets grow, so a query is never copied for each of its cells. The small upper levels are
+broadcast and searched where the query lies. The cells of any other level are dealt into a few large shards, and a
+query goes once to each shard that it needs, with the list of its cells there.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.ratings import side
-from newslens.models.arrays import to_matrix, unit_rows
+from newslens.models.arrays import list_owners, to_matrix, unit_rows
 from newslens.models.encoder import with_embedding
-from newslens.operators.skew import Salting, in_tiles
+from newslens.operators.skew import Salting
 from newslens.session import run_together
 from newslens.sources.workspace import materialize
 
@@ -26,14 +35,117 @@ CELL_ROWS = 128
 TRIAL_QUERIES = 500
 # The beam with which a target looks for its own cell.
 PLACING_BEAM = 4
-# A crowded cell is cut into tiles of about this many queries by this many targets, each its own group.
-TILE_ROWS = 20_000
+# A task holds at most about this many targets, and this many numbers (160 MB). A fuller shard is cut into tiles.
+TILE_ROWS = 625_000
+TILE_NUMBERS = 20_000_000
+# An upper level with at most this many numbers (32 MB) is broadcast.
+MAX_BROADCAST_NUMBERS = 4_000_000
 
-_QUERIES_AT_ONCE = 256
+# Shards are planned to fill this share of a tile, which leaves room for uneven cells.
+_SHARD_FILL = 0.8
+_COSINES_AT_ONCE = 2**21
 _MATCH_SCHEMA = "text string, match string, similarity double"
+_QUERY_SCHEMA = "text string, embedding array<double>, beam int"
+_QUERY_COLUMNS = ["text", "embedding", "beam"]
+
+
+@dataclass(frozen=True, eq=False)
+class _Tile:
+    """Rows of a level inside a task. Those of ``cells[n]`` lie between ``bounds[n]`` and ``bounds[n + 1]``."""
+
+    cells: np.ndarray
+    bounds: np.ndarray
+    vectors: np.ndarray
+    names: pa.Array
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Self:
+        """From at least one row of ``name``, ``embedding`` and ``cell``, sorted by cell."""
+        cells, starts = np.unique(rows["cell"].to_numpy(), return_index=True)
+        vectors = unit_rows(to_matrix(rows["embedding"]))
+        return cls(cells, np.append(starts, len(rows)), vectors, rows["name"].combine_chunks())
+
+    def nearest(self, vectors: np.ndarray, cells: pa.ListArray, wanted: np.ndarray) -> pa.ListArray:
+        """For each unit vector, ``similarity`` and ``name`` of its ``wanted`` nearest rows in its ``cells``."""
+        listed = cells.flatten().to_numpy()
+        visited = np.searchsorted(self.cells, listed).clip(max=len(self.cells) - 1)
+        here = self.cells[visited] == listed
+        askers, visited = list_owners(cells)[here], visited[here]
+        offered = np.bincount(askers, np.diff(self.bounds)[visited], len(vectors)).astype(np.int64)
+        counts = np.minimum(wanted, offered)
+        if counts.max() > 1:
+            cosines, places = self._ranked(vectors, askers, visited, offered, counts.max())
+        else:
+            cosines, places = self._best(vectors, askers, visited)
+        kept = np.arange(places.shape[1]) < counts[:, None]
+        fields = [cosines[kept].clip(-1, 1), self.names.take(places[kept])]
+        pairs = pa.StructArray.from_arrays(fields, ["similarity", "name"])
+        return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), pairs)
+
+    def _best(self, vectors: np.ndarray, askers: np.ndarray, visited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's greatest cosine and the place of that row, as two columns."""
+        best, places = np.full(len(vectors), -np.inf), np.zeros(len(vectors), np.int64)
+        for visits, start, cosines in self._cosines(vectors, askers, visited):
+            rows, nearest = askers[visits], cosines.argmax(axis=1)
+            greatest = cosines[np.arange(len(rows)), nearest]
+            places[rows] = np.where(greatest <= best[rows], places[rows], start + nearest)
+            best[rows] = np.maximum(best[rows], greatest)
+        return best[:, None], places[:, None]
+
+    def _ranked(
+        self, vectors: np.ndarray, askers: np.ndarray, visited: np.ndarray, offered: np.ndarray, n: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's ``n`` greatest cosines and the places of those rows, from its cells laid side by side."""
+        best, places = np.zeros((len(vectors), n)), np.zeros((len(vectors), n), np.int64)
+        sizes, earlier = np.diff(self.bounds)[visited], offered.cumsum() - offered
+        firsts, step = sizes.cumsum() - sizes, max(1, _COSINES_AT_ONCE // offered.max())
+        for low in range(0, len(vectors), step):
+            rows, part = slice(low, low + step), slice(*np.searchsorted(askers, [low, low + step]))
+            laid = np.full((len(offered[rows]), max(n, offered[rows].max())), -np.inf)
+            spots = (askers[part] - low) * laid.shape[1] + firsts[part] - earlier[askers[part]]
+            for visits, _, cosines in self._cosines(vectors, askers[part], visited[part]):
+                laid.ravel()[spots[visits, None] + np.arange(cosines.shape[1])] = cosines
+            chosen = laid.argpartition(-n)[:, -n:]
+            chosen = np.take_along_axis(chosen, np.argsort(-np.take_along_axis(laid, chosen, 1)), 1)
+            candidates = earlier[rows, None] + chosen
+            sources = np.searchsorted(firsts, candidates, "right") - 1
+            best[rows] = np.take_along_axis(laid, chosen, 1)
+            places[rows] = self.bounds[visited[sources]] + candidates - firsts[sources]
+        return best, places
+
+    def _cosines(
+        self, vectors: np.ndarray, askers: np.ndarray, visited: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Cell by cell: some of the visits to it, the place of its first row, and the visitors' cosines to its rows."""
+        order = np.argsort(visited)
+        for cell, run in _runs(visited[order]):
+            start, end = self.bounds[cell : cell + 2]
+            step = max(1, _COSINES_AT_ONCE // (end - start))
+            for low in range(run.start, run.stop, step):
+                visits = order[low : min(low + step, run.stop)]
+                yield visits, start, vectors[askers[visits]] @ self.vectors[start:end].T
+
+
+@dataclass(frozen=True, eq=False)
+class _Shards:
+    """A stored level's rows of ``name``, ``embedding``, ``cell`` and ``shard``, and how its crowded shards are cut."""
+
+    rows: DataFrame
+    count: int
+    salting: Salting
+
+    @classmethod
+    def of(cls, stored: DataFrame, size: int, width: int) -> Self:
+        """As few shards as memory allows, but the root of the number of cores, which keeps both sides' copies low."""
+        tile_rows = min(TILE_ROWS, TILE_NUMBERS // width)
+        cores = stored.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(size / (_SHARD_FILL * tile_rows)), math.isqrt(cores))
+        rows = stored.withColumn("shard", F.pmod("cell", F.lit(count)))
+        return cls(rows, count, Salting.of(rows, ["shard"], tile_rows))
 
-# A level's rows of ``text``, ``embedding`` and ``cell``, and how its crowded cells are cut.
-_Level = tuple[DataFrame, Salting]
+
+# A row's ``name`` is the cell that it heads or, on the lowest level, its text. That level is never broadcast.
+_Level = Broadcast | _Shards
 
 
 def other_side_matches(corpus: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -60,88 +172,136 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, slack: float = 0.
     distinct = materialize(targets.groupBy("embedding").agg(F.min("text").alias("text")))
     asking = queries.select("text", "embedding")
     trial = asking.orderBy(F.xxhash64("text")).limit(TRIAL_QUERIES).toArrow()
-    if not len(trial) or not (levels := _build_levels(distinct)):
+    if not len(trial) or not (levels := _build_levels(distinct, len(trial["embedding"][0]))):
         return queries.sparkSession.createDataFrame([], _MATCH_SCHEMA)
     beam = _beam_needed(trial, levels, slack, recall) if len(levels) > 1 else 1
-    return _descend(asking.withColumn("beam", F.lit(beam)), levels).select("text", "match", "similarity")
+    routed = _descend(asking.withColumn("beam", F.lit(beam)), levels[:-1])
+    best = _nearest_in_shards(routed, levels[-1], whole_beam=False).withColumn("best", F.get("found", 0))
+    return best.select("text", F.col("best.name").alias("match"), "best.similarity")
 
 
-def _build_levels(targets: DataFrame) -> list[_Level]:
+def _build_levels(targets: DataFrame, width: int) -> list[_Level]:
     """From the top down. A hash of its text decides up to which level a target reaches."""
     draw = (F.pmod(F.xxhash64(F.lit("level"), "text"), F.lit(2**53)) + 1) / 2**53
     height = F.floor(-F.log(draw) / math.log(CELL_ROWS))
-    top = targets.agg(F.max(height)).first()[0]
-    levels = []
-    for least in reversed(range(0 if top is None else top + 1)):
+    heights = dict(targets.groupBy(height).count().collect())
+    levels, size = [], 0
+    for least in reversed(range(max(heights, default=-1) + 1)):
         rows = targets.where(height >= least).withColumn("beam", F.lit(PLACING_BEAM))
         # A row that heads a cell lies in it even if another is as near, so that no query ends in an empty cell.
-        head = F.when(height > least, F.col("text")).otherwise(F.col("match"))
-        placed = _descend(rows, levels).withColumn("cell", F.xxhash64(head)) if levels else _at_the_top(rows)
-        stored = materialize(placed.select("text", "embedding", "cell"))
-        levels.append((stored, Salting.of(stored, ["cell"], TILE_ROWS)))
+        cell = F.when(height > least, F.hash("text")).otherwise(F.get("cells", 0))
+        name = F.hash("text") if least else F.col("text")
+        placed = _descend(rows, levels, whole_beam=False).select(name.alias("name"), "embedding", cell.alias("cell"))
+        size += heights.get(least, 0)
+        if least and size * width <= MAX_BROADCAST_NUMBERS:
+            levels.append(targets.sparkSession.sparkContext.broadcast(placed.toArrow().sort_by("cell")))
+        else:
+            levels.append(_Shards.of(materialize(placed), size, width))
     return levels
 
 
-def _at_the_top(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", F.lit(0).cast("bigint"))
+def _descend(queries: DataFrame, levels: Sequence[_Level], whole_beam: bool = True) -> DataFrame:
+    """Add to rows of ``text``, ``embedding`` and ``beam`` their ``cells`` below the levels: a beam, or else one."""
+    held = [level for level in levels if isinstance(level, Broadcast)]
+    narrowing = [not whole_beam and level is levels[-1] for level in levels]
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = [_Tile.of(level.value) for level in held]
+        for batch in batches:
+            vectors, cells, beams = unit_rows(to_matrix(batch["embedding"])), batch["cells"], batch["beam"].to_numpy()
+            for tile, narrow in zip(tiles, narrowing):
+                found = tile.nearest(vectors, cells, np.ones_like(beams) if narrow else beams)
+                cells = pa.ListArray.from_arrays(found.offsets, found.values.field("name"))
+            yield batch.select(_QUERY_COLUMNS).append_column("cells", cells)
 
+    routed = queries.select(*_QUERY_COLUMNS, F.lit([0]).alias("cells"))
+    routed = routed.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    if held:
+        routed = routed.mapInArrow(route, f"{_QUERY_SCHEMA}, cells array<int>")
+    for level, narrow in zip(levels[len(held) :], narrowing[len(held) :]):
+        nearest = _nearest_in_shards(routed, level, whole_beam=not narrow)
+        routed = materialize(nearest.select(*_QUERY_COLUMNS, F.col("found.name").alias("cells")))
+    return routed
 
-def _descend(queries: DataFrame, levels: Sequence[_Level]) -> DataFrame:
-    """Add to rows of ``text``, ``embedding`` and ``beam`` the last level's best ``match`` and its similarity."""
-    routed = _at_the_top(queries)
-    for level in levels[:-1]:
-        nearest = materialize(_nearest_in_cells(routed, level, whole_beam=True))
-        routed = nearest.select("text", "embedding", "beam", F.explode("found.cell").alias("cell"))
-    best = _nearest_in_cells(routed, levels[-1], whole_beam=False).withColumn("best", F.get("found", 0))
-    return best.select("text", "embedding", "beam", "best.*")
 
+def _nearest_in_shards(routed: DataFrame, level: _Shards, whole_beam: bool) -> DataFrame:
+    """Each query's nearest rows in its ``cells``, as ``found``: a beam of them, or else one.
 
-def _nearest_in_cells(routed: DataFrame, level: _Level, whole_beam: bool) -> DataFrame:
-    """Each query's nearest rows in the cells that it is routed to, as ``found``: a beam of cells, or else one text."""
-    asking, offered, tile = in_tiles(routed, Salting.of(routed, ["cell"], TILE_ROWS), *level)
-    name = "cell" if whole_beam else "match"
-    offered = offered.withColumn("name", F.xxhash64("text") if whole_beam else F.col("text"))
-    found = f"array<struct<similarity: double, {name}: {offered.schema['name'].dataType.simpleString()}>>"
-    schema = f"text string, embedding array<double>, beam int, found {found}"
-    per_tile = asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(partial(_nearest_in_tile, name), schema)
+    A task reads a tile first and then lets its queries stream past, so more queries need no more copies of the tile.
+    They are split into lanes only as far as it takes to keep all cores busy.
+    """
+    shards = F.lit(level.count)
+    lanes = math.ceil(routed.sparkSession.sparkContext.defaultParallelism / level.count)
+    needed = F.array_distinct(F.transform("cells", lambda cell: F.pmod(cell, shards)))
+    own_cells = F.filter("cells", lambda cell: F.pmod(cell, shards) == F.col("shard"))
+    asking = level.salting.replicate(routed.withColumn("shard", F.explode(needed)), "piece").withColumns(
+        {"cells": own_cells, "lane": F.pmod(F.hash("text"), F.lit(lanes)), "asks": F.lit(1)}
+    )
+    offered = level.salting.scatter(level.rows, "piece").withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    dealt = (
+        asking.unionByName(offered.withColumn("asks", F.lit(0)), allowMissingColumns=True)
+        .withColumn("turn", 2 * (F.col("piece") * shards + F.col("shard")) + F.col("asks"))
+        .withColumn("task", F.pmod(F.col("shard") + F.col("piece"), shards) * lanes + F.col("lane"))
+        .drop("shard", "piece", "lane", "asks")
+        .repartitionById(level.count * lanes, "task")
+        .sortWithinPartitions("turn", "cell")
+    )
+    found = f"array<struct<similarity: double, name: {level.rows.schema['name'].dataType.simpleString()}>>"
+    per_tile = dealt.mapInArrow(partial(_nearest_in_tiles, whole_beam), f"{_QUERY_SCHEMA}, found {found}")
     ranked = F.slice(F.sort_array(F.flatten(F.collect_list("found")), asc=False), 1, F.col("beam"))
-    return per_tile.groupBy("text", "beam").agg(F.first("embedding").alias("embedding"), ranked.alias("found"))
-
-
-def _nearest_in_tile(name: str, queries: pa.Table, targets: pa.Table) -> pa.Table:
-    beams = queries["beam"].to_numpy()
-    wanted = np.minimum(beams if name == "cell" else np.ones_like(beams), len(targets))
-    places, similarities = [np.zeros(0, np.int64)], [np.zeros(0)]
-    if wanted.any():
-        asked, offered = unit_rows(to_matrix(queries["embedding"])), unit_rows(to_matrix(targets["embedding"]))
-        for rows in np.array_split(np.arange(len(asked)), math.ceil(len(asked) / _QUERIES_AT_ONCE)):
-            cosines = (asked[rows] @ offered.T).clip(-1, 1)
-            order = np.argpartition(-cosines, np.unique(wanted[rows]) - 1)[:, : wanted[rows].max()]
-            kept = np.arange(order.shape[1]) < wanted[rows, None]
-            places.append(order[kept])
-            similarities.append(np.take_along_axis(cosines, order, axis=1)[kept])
-    names = targets["name"].take(np.concatenate(places)).combine_chunks()
-    pairs = pa.StructArray.from_arrays([np.concatenate(similarities), names], ["similarity", name])
-    found = pa.ListArray.from_arrays(np.append(0, wanted.cumsum()), pairs)
-    embeddings = queries["embedding"].cast(pa.list_(pa.float64()))
-    return pa.table({"text": queries["text"], "embedding": embeddings, "beam": queries["beam"], "found": found})
+    # A query's rows come from different tasks, so there is nothing to merge before they are shuffled.
+    per_query = per_tile.repartition("text", "beam").groupBy("text", "beam")
+    return per_query.agg(F.first("embedding").alias("embedding"), ranked.alias("found"))
+
+
+def _nearest_in_tiles(whole_beam: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of an even ``turn`` make a tile, and those of the next turn are its queries."""
+    parts = ((turn, batch[run]) for batch in batches for turn, run in _runs(batch["turn"].to_numpy()))
+    tile, tile_turn = None, None
+    for turn, group in groupby(parts, itemgetter(0)):
+        if turn % 2 == 0:
+            tile, tile_turn = _Tile.of(pa.Table.from_batches([rows for _, rows in group]).combine_chunks()), turn
+        elif turn - 1 == tile_turn:
+            for _, rows in group:
+                wanted = rows["beam"].to_numpy() if whole_beam else np.ones(len(rows), np.int64)
+                found = tile.nearest(unit_rows(to_matrix(rows["embedding"])), rows["cells"], wanted)
+                yield rows.select(_QUERY_COLUMNS).append_column("found", found)
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct one of some sorted values, and where it stands."""
+    distinct, starts = np.unique(values, return_index=True)
+    return zip(distinct.tolist(), (slice(*ends) for ends in pairwise([*starts.tolist(), len(values)])))
 
 
 def _beam_needed(trial: pa.Table, levels: Sequence[_Level], slack: float, recall: float) -> int:
     """The narrowest power of two with which enough trial queries come within ``slack`` of their best."""
-    targets = levels[-1][0]
-    best = _best_similarities(targets, unit_rows(to_matrix(trial["embedding"])))
-    enough, asking = dict(zip(trial["text"].to_pylist(), best - slack)), targets.sparkSession.createDataFrame(trial)
+    targets, vectors = levels[-1].rows, unit_rows(to_matrix(trial["embedding"]))
+    good = materialize(_cells_offering(targets, vectors, _best_similarities(targets, vectors) - slack))
+    numbered = pa.table({"text": np.arange(len(trial)).astype(str), "embedding": trial["embedding"]})
+    asking = targets.sparkSession.createDataFrame(numbered)
     beams, size = [1, 2, 4, 8, 16], targets.count()
     while beams[0] < size:
-        found = _descend(asking.withColumn("beam", F.explode(F.lit(beams))), levels).drop("embedding").toPandas()
-        shares = (found["similarity"] >= found["text"].map(enough)).groupby(found["beam"]).mean()
-        if shares.max() >= recall:
-            return int(shares.index[shares >= recall][0])
+        routed = _descend(asking.withColumn("beam", F.explode(F.lit(beams))), levels[:-1])
+        visits = routed.select(F.col("text").cast("bigint").alias("query"), "beam", F.explode("cells").alias("cell"))
+        served = visits.join(good, ["query", "cell"], "left_semi").groupBy("beam").agg(F.count_distinct("query"))
+        if wide_enough := [beam for beam, count in served.collect() if count / len(trial) >= recall]:
+            return min(wide_enough)
         beams = [2 * beams[-1], 4 * beams[-1]]
     return size
 
 
+def _cells_offering(targets: DataFrame, trial: np.ndarray, enough: np.ndarray) -> DataFrame:
+    """Each trial ``query``, by its number, with every ``cell`` that holds a target similar ``enough`` to it."""
+
+    def batch_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, queries = np.nonzero(unit_rows(to_matrix(batch["embedding"])) @ trial.T >= enough)
+            yield pa.record_batch({"query": queries, "cell": batch["cell"].take(rows)})
+
+    return targets.select("embedding", "cell").mapInArrow(batch_cells, "query bigint, cell int").distinct()
+
+
 def _best_similarities(targets: DataFrame, trial: np.ndarray) -> np.ndarray:
     def batch_maxima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

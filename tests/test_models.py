@@ -240,6 +240,32 @@ def test_every_query_finds_a_match_when_all_targets_tie(spark):
     assert neighbours.nearest_neighbours(rows, rows).where("similarity = 1").count() == 899
 
 
+def random_vectors(spark, seed: int, count: int = 600):
+    vectors = np.random.default_rng(seed).standard_normal((count, 16)).tolist()
+    return frame(spark, "text string, embedding array<double>", [(str(n), row) for n, row in enumerate(vectors)])
+
+
+def test_a_wide_beam_does_not_copy_a_query_for_each_of_its_cells(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    asked, offered = random_vectors(spark, 1), random_vectors(spark, 2)
+    result = neighbours.nearest_neighbours(asked, offered, slack=1e-9, recall=1.0)
+    assert_nearly_nearest(result.collect(), dict(rows_of(asked)), dict(rows_of(offered)))
+    result.explain("formatted")
+    shuffled = regex.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) <= 6 * asked.count()
+
+
+def test_neighbours_do_not_depend_on_how_the_index_is_dealt_out(spark, monkeypatch, setting):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
+    asked, offered = random_vectors(spark, 1), random_vectors(spark, 2)
+    expected = rows_of(neighbours.nearest_neighbours(asked, offered, recall=0.8))
+    monkeypatch.setattr(neighbours, "MAX_BROADCAST_NUMBERS", 0)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 60)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
+    assert_rows(neighbours.nearest_neighbours(asked, offered, recall=0.8), expected)
+
+
 def test_words_used_alike_get_the_closest_vectors(spark):
     themes = [
         (["striker", "keeper", "winger"], ["kicks", "heads", "passes"], ["ball", "goal", "corner"]),
