@@ -6,10 +6,10 @@ Hub nodes are salted, and lineage is cut every few steps with a table in the sha
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +19,13 @@ from newslens.sources.workspace import materialize
 
 # Adaptive execution plans all remaining steps anew after each shuffle, so long chains cost more than they save.
 STEPS_PER_TABLE = 4
-# Four numbers for each of this many nodes make a broadcast of about 100 MB.
-MAX_BROADCAST_NODES = 1_000_000
+# A broadcast passes through the driver in every step. Four numbers for each of this many nodes are under 1 MB.
+MAX_BROADCAST_NODES = 25_000
+# A task holds at most about this many memberships of a larger graph.
+BLOCK_ROWS = 2_000_000
+
+# From each node's numbers to rows of what it ``received``. At least one of a node's rows repeats its numbers.
+_Flows = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -98,39 +103,75 @@ def group_pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float =
     node_count, mean_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
     # In an undirected graph the scores are roughly in proportion to the strengths.
     start = nodes.withColumn("share", (1 - damping) / F.col("strength") + damping / F.lit(mean_strength))
-    with _joined_to(memberships, node_count) as with_state:
-        scores = _iterate_pagerank(with_state, start, damping, tolerance).select("node", "score")
+    flows_over = _flows_by_block if node_count > MAX_BROADCAST_NODES else _flows_by_broadcast
+    with flows_over(memberships) as flows:
+        scores = _iterate_pagerank(flows, start, damping, tolerance).select("node", "score")
     return nodes.join(scores, "node").select("member", "strength", (F.col("score") / node_count).alias("score"))
 
 
 @contextmanager
-def _joined_to(memberships: DataFrame, node_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """The cheapest way to join a few numbers per node to the memberships, again and again.
-
-    With few nodes the numbers are broadcast, and the memberships stay where they are, clustered by group.
-    """
-    if node_count > MAX_BROADCAST_NODES:
-        yield partial(Salting.of(memberships, ["node"]).join, memberships)
-        return
-    partitions = shuffle_partitions(memberships.sparkSession)
-    clustered = memberships.repartition(partitions, "group").sortWithinPartitions("group").persist()
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in their partitions for the length of the block."""
     try:
-        clustered.count()
-        yield lambda state: clustered.join(F.broadcast(state), "node")
+        rows.persist().count()
+        yield rows
     finally:
-        clustered.unpersist()
+        rows.unpersist()
 
 
-def _iterate_pagerank(
-    with_state: Callable[[DataFrame], DataFrame], start: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
+@contextmanager
+def _flows_by_broadcast(memberships: DataFrame) -> Iterator[_Flows]:
+    """With few nodes their numbers are broadcast, and the memberships stay where they are, clustered by group."""
+    received = F.col("weight") * (F.sum("share").over(Window.partitionBy("group")) - F.col("share"))
+    partitions = shuffle_partitions(memberships.sparkSession)
+    with _cached(memberships.repartition(partitions, "group").sortWithinPartitions("group")) as clustered:
+        yield lambda state: clustered.join(F.broadcast(state), "node").withColumn("received", received)
+
+
+@contextmanager
+def _flows_by_block(memberships: DataFrame) -> Iterator[_Flows]:
+    """The memberships stay in blocks of whole groups. A node sends its share to its blocks and gets a sum from each.
+
+    Nothing passes through the driver, and even a hub takes only one row per block.
+    """
+    cores = memberships.sparkSession.sparkContext.defaultParallelism
+    count = max(cores, math.ceil(memberships.count() / BLOCK_ROWS))
+    dealt = memberships.withColumn("block", F.pmod(F.hash("group"), F.lit(count))).repartitionById(count, "block")
+    with _cached(dealt.sortWithinPartitions("block")) as blocks:
+        visited = blocks.select("block", "node").distinct().repartition(count, "node")
+        with _cached(visited.groupBy("node").agg(F.collect_list("block").alias("blocks"))) as routes:
+
+            def flows(state: DataFrame) -> DataFrame:
+                routed = routes.join(state.hint("shuffle_hash"), "node").select("*", F.posexplode("blocks"))
+                carried = [F.when(F.col("pos") == 0, F.col(name)).alias(name) for name in ("strength", "previous")]
+                sent = routed.select(F.col("col").alias("block"), "node", "share", *carried)
+                schema = sent.drop("block").withColumn("received", F.col("share")).schema
+                # The state descends from the same blocks, so each step names their columns anew.
+                held = blocks.toDF(*blocks.columns).groupBy("block")
+                met = held.cogroup(sent.repartitionById(count, "block").groupBy("block"))
+                return met.applyInArrow(_received_in_block, schema).repartition(count, "node")
+
+            yield flows
+
+
+def _received_in_block(memberships: pa.Table, nodes: pa.Table) -> pa.Table:
+    places = pc.index_in(memberships["node"], nodes["node"].combine_chunks()).to_numpy()
+    groups = memberships["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+    shares = nodes["share"].fill_null(0).to_numpy()[places]
+    weights = memberships["weight"].cast(pa.float64(), safe=False).fill_null(0).to_numpy()
+    received = weights * (np.bincount(groups, shares)[groups] - shares)
+    columns = {name: nodes[name] for name in ("node", "share", "strength", "previous")}
+    columns["share"] = pc.if_else(nodes["strength"].is_valid(), nodes["share"], None)
+    return pa.table(columns | {"received": np.bincount(places, received, len(nodes))})
+
+
+def _iterate_pagerank(flows: _Flows, start: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Scores with a mean of 1. What is iterated is ``share``, a node's score per unit of strength.
 
     Each step overshoots by the factor that is best for a symmetric graph (second-order Richardson iteration),
     which takes under a third of the steps of plain power iteration.
     """
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    received = F.col("weight") * (F.sum("share").over(Window.partitionBy("group")) - F.col("share"))
     next_share = overshoot * F.col("score") / F.col("strength") + (1 - overshoot) * F.col("earlier")
     per_node = [
         (1 - damping + damping * F.sum("received")).alias("score"),
@@ -144,8 +185,7 @@ def _iterate_pagerank(
         # The error shrinks by a known factor per step, which tells how many are still needed.
         remaining = 2 * math.log(error / tolerance) / -math.log(overshoot - 1)
         for _ in range(math.ceil(min(STEPS_PER_TABLE, remaining + 1))):
-            flows = with_state(state).withColumn("received", received)
-            state = flows.groupBy("node").agg(*per_node).withColumn("share", next_share)
+            state = flows(state).groupBy("node").agg(*per_node).withColumn("share", next_share)
         state = materialize(state)
         error = _relative_error_bound(state, damping)
     return state

@@ -93,6 +93,20 @@ def test_pagerank_of_a_star_a_path_and_a_clique(spark, as_if_large):
     assert_is_pagerank(graphs.group_pagerank(frame(spark, "members array<string>, weight bigint", groups)), groups)
 
 
+def test_pagerank_steps_of_a_large_graph_broadcast_nothing(spark, monkeypatch, capsys):
+    def explained(rows, materialize=graphs.materialize):
+        if "score" in rows.columns:
+            rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", explained)
+    triangles = spark.range(15_000).selectExpr("sequence(3 * id, 3 * id + 2) AS members", "2L AS weight")
+    scores = graphs.group_pagerank(triangles).selectExpr("count(*)", "min(score)", "max(score)")
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Broadcast" not in plans
+    assert_rows(scores, [(45_000, 1 / 45_000, 1 / 45_000)])
+
+
 def test_entity_centrality_solves_the_linear_system(spark, small_tables):
     groups = sql_rows(small_tables, "SELECT any_value(entities), 1 FROM messages GROUP BY text")
     assert_is_pagerank(entities.entity_centrality(spark, small_tables), groups)
