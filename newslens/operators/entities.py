entity_cooccurrence: count wide texts' pairs in place

Symptom: On 1 million messages (35 MB) the query wrote and read 284 MB of shuffle.
Evidence: One stage wrote 143 MB as 6.6 million single pairs. Texts with hundreds of entities were cut into tiles by position, so equal pairs came up in different tasks and had to be shuffled to be added.
Fix: Cut those texts by the hash of each entity, so that one task sees every occurrence of a pair and counts it with no further shuffle. Pairs of short texts are summed first, which keeps a popular pair from filling a task. Data on which this would send more, such as short texts only, still shuffles its pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 571 -> 494 s, shuffle 2.18 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.68 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 1996 -> 1437 s, shuffle 10.73 -> 7.87 GB, spill 4.18 -> 0.00 GB, read 3.40 -> 3.82 GB, longest task 80 -> 9 s, peak JVM execution memory of a task 885 -> 457 MB; with hot keys, at 1 GB of input CPU 510 -> 452 s, shuffle 2.18 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.68 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -1,5 +1,7 @@
 """Counts, trends and the co-mention network of the entities in a column ``text``."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from newslens.sources.workspace import materialize
 
 # A text with more entities than this is cut into blocks, whose pairs are counted in different tasks.
 BLOCK_SIZE = 128
+# A task holds the counts of its cell twice, as partial and as final sums, so a cell is well under half a partition.
+CELLS_PER_PARTITION = 3
+# However few partitions the session has, there is a cell for every so many pairs.
+PAIRS_PER_CELL = 1_000_000
 
 
 def entity_word_counts(headlines: DataFrame, extract: Extractor = entities) -> DataFrame:
@@ -64,15 +70,7 @@ def cooccurrence(headlines: DataFrame, min_together: int = 2) -> DataFrame:
         .agg(F.sum("weight").alias("texts"))
         .where(F.col("texts") >= min_together)
     )
-    pairs = materialize(
-        _tiles(sets, frequent)
-        .select(F.explode("left").alias("entity_a"), "right", "weight")
-        .select("entity_a", F.explode("right").alias("entity_b"), "weight")
-        .where(F.col("entity_a") < F.col("entity_b"))
-        .groupBy("entity_a", "entity_b")
-        .agg(F.sum("weight").alias("together"))
-        .where(F.col("together") >= min_together)
-    )
+    pairs = materialize(_pair_counts(sets, frequent).where(F.col("together") >= min_together))
     for end in "ab":
         pairs = salted_join(pairs, frequent.toDF(f"entity_{end}", f"texts_{end}"), [f"entity_{end}"])
     all_texts = sets.agg(F.sum("weight")).scalar()
@@ -80,28 +78,77 @@ def cooccurrence(headlines: DataFrame, min_together: int = 2) -> DataFrame:
     return pairs.select("entity_a", "entity_b", "together", lift.alias("lift"))
 
 
-def _tiles(sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Blocks ``left`` and ``right`` of bounded size, such that each pair of a set lies in exactly one row.
+def _pair_counts(sets: DataFrame, frequent: DataFrame) -> DataFrame:
+    """In how many texts ``entity_a`` and ``entity_b`` are ``together``.
 
-    A wide set first loses the entities that are too rare to be in any reported pair.
+    Where it pays, the many pairs of wide sets are never shuffled. Entities are hashed into bands, and one task
+    counts the cell of all pairs between two bands, for which it needs only each wide set's members in those two.
+    The pairs of narrow sets are summed before they go to their cell, so a popular pair arrives there as one row.
     """
+    size = F.size("members")
+    wide = sets.where(size > BLOCK_SIZE)
+    narrow = sets.where(size.between(2, BLOCK_SIZE)).selectExpr(
+        "0 AS row", "0 AS column", "members AS left", "members AS right", "weight"
+    )
+    bands = _band_count(sets)
+    if bands is None:
+        tiles = _tiles(wide, frequent, F.floor(F.col("place") / BLOCK_SIZE))
+        return _sum_pairs(tiles.repartition(shuffle_partitions(sets.sparkSession), "left", "right").unionByName(narrow))
+
+    def band(entity: str) -> Column:
+        return F.pmod(F.hash(entity), bands)
+
+    summed = _sum_pairs(narrow).select(
+        F.least(band("entity_a"), band("entity_b")).alias("row"),
+        F.greatest(band("entity_a"), band("entity_b")).alias("column"),
+        F.array("entity_a").alias("left"),
+        F.array("entity_b").alias("right"),
+        F.col("together").alias("weight"),
+    )
+    # A row never exceeds its column, so the cells form a triangle, which is numbered column by column.
+    cell = (F.col("column") * (F.col("column") + 1) / 2 + F.col("row")).cast("int")
+    tiles = _tiles(wide, frequent, band("entity")).unionByName(summed).withColumn("cell", cell)
+    return _sum_pairs(tiles.repartitionById(bands * (bands + 1) // 2, "cell"), "cell").drop("cell")
 
-    def block(start: Column) -> Column:
-        return F.slice("members", start, BLOCK_SIZE)
 
-    def starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, size, F.lit(BLOCK_SIZE)))
+def _band_count(sets: DataFrame) -> int | None:
+    """Enough bands to keep every cell small, or None if counting by cells would not shuffle fewer names.
 
-    size = F.size("members")
-    narrow = sets.where(size.between(2, BLOCK_SIZE))
-    mentions = sets.where(size > BLOCK_SIZE).select("set_id", "weight", F.explode("members").alias("entity"))
-    wide = (
-        salted_join(mentions, frequent, ["entity"], "left_semi")
-        .groupBy("set_id", "weight")
-        .agg(F.sort_array(F.collect_list("entity")).alias("members"))
-        .withColumn("left_start", starts(F.lit(1)))
-        .withColumn("right_start", starts(F.col("left_start")))
-        .select(block(F.col("left_start")).alias("left"), block(F.col("right_start")).alias("right"), "weight")
-        .repartition(shuffle_partitions(sets.sparkSession), "left", "right")
+    It sends each member of a wide set once per band instead of once per partner, but those of narrow sets twice.
+    """
+    size = F.size("members").cast("bigint")
+    pairs, is_wide = size * (size - 1) / 2, size > BLOCK_SIZE
+    totals = sets.agg(F.sum(F.when(~is_wide, pairs)), F.sum(F.when(is_wide, pairs)), F.sum(F.when(is_wide, size)))
+    narrow_pairs, wide_pairs, wide_members = (total or 0 for total in totals.first())
+    fewest_cells = CELLS_PER_PARTITION * shuffle_partitions(sets.sparkSession)
+    bands = round(math.sqrt(2 * max(fewest_cells, (narrow_pairs + wide_pairs) / PAIRS_PER_CELL)))
+    return bands if bands * wide_members + 2 * narrow_pairs < 2 * wide_pairs else None
+
+
+def _tiles(sets: DataFrame, frequent: DataFrame, block: Column) -> DataFrame:
+    """Blocks ``left`` and ``right``, numbered ``row`` and ``column``, such that each pair of a set lies in one tile.
+
+    ``block`` numbers a member's block, from its ``place`` in the set or from the ``entity`` itself. A set first
+    loses the entities that are too rare to be in any reported pair.
+    """
+    mentions = sets.select("set_id", "weight", F.posexplode("members").alias("place", "entity"))
+    blocks = (
+        salted_join(mentions.withColumn("block", block).drop("place"), frequent, ["entity"], "left_semi")
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .groupBy("set_id", "weight", "block")
+        .agg(F.sort_array(F.collect_list("entity")))
+    )
+    left = blocks.toDF("set_id", "weight", "row", "left")
+    right = blocks.drop("weight").toDF("set_id", "column", "right")
+    return left.join(right, "set_id").where(F.col("row") <= F.col("column")).drop("set_id")
+
+
+def _sum_pairs(tiles: DataFrame, *also_by: str) -> DataFrame:
+    """Each pair's total weight in the tiles. Tiles that are partitioned by ``also_by`` are summed without a shuffle."""
+    return (
+        tiles.select(*also_by, "row", "column", F.explode("left").alias("one"), "right", "weight")
+        .select(*also_by, "row", "column", "one", F.explode("right").alias("other"), "weight")
+        .where((F.col("row") < F.col("column")) | (F.col("one") < F.col("other")))
+        .groupBy(*also_by, F.least("one", "other").alias("entity_a"), F.greatest("one", "other").alias("entity_b"))
+        .agg(F.sum("weight").alias("together"))
     )
-    return wide.union(narrow.select("members", "members", "weight"))

@@ -83,6 +83,19 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | I
     assert len(got) == len(wanted), f"{len(got)} rows, expected {len(wanted)}"
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that the shuffles of its final plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _plain(value):
     return value.replace(tzinfo=UTC) if isinstance(value, datetime) and value.tzinfo is None else value
 
