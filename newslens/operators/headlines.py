syndicated_headlines: shuffle most texts only once

Symptom: On 1 million messages (35 MB) the query wrote and read 143 MB of shuffle.
Evidence: The full texts were shuffled by text and publisher (69 MB, 871,679 rows) and then again by text (74 MB, 824,551 rows). Most headlines come once, so the partial aggregates removed little.
Fix: Partition by text once and run both aggregations there. A count over a bounded number of hash buckets first finds much-copied texts, which still collapse before they are shuffled, so a hot headline cannot fill a task. No table is broadcast.
Effect: at 1 GB of input CPU 283 -> 327 s, shuffle 1.46 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.95 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 912 -> 718 s, shuffle 8.92 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 5.72 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 278 -> 298 s, shuffle 1.46 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.95 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -11,6 +11,11 @@ from newslens.functions.urls import is_publisher
 from newslens.operators.feeds import REMOVED
 from newslens.operators.skew import grid_join
 
+# Up to this many messages per text, one shuffle of them all moves no more rows than two of the collapsed ones.
+FEW_COPIES = 2
+# Copies are counted by hash bucket. A text that does not stand out in its bucket is then a small part of a partition.
+BUCKETS_PER_PARTITION = 8
+
 
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
@@ -53,16 +58,37 @@ def unseen(candidates: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def syndicated(headlines: DataFrame) -> DataFrame:
-    """The real headlines that several publishers carry, with who had each first and when the last picked it up."""
+    """The real headlines that several publishers carry, with who had each first and when the last picked it up.
+
+    Most texts have next to no copies to collapse, so their messages are shuffled just once, by text. Much-copied
+    texts would overload a task that way; they collapse before each of two shuffles, by publisher and then by text.
+    """
     real = headlines.where(is_publisher("source") & ~is_blank("text") & ~F.col("text").contains(REMOVED))
-    pickups = real.groupBy("text", "source").agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
-    spread = pickups.groupBy("text").agg(
+    partitions = int(headlines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("text"), BUCKETS_PER_PARTITION * partitions)
+    much_copied = bucket.isin(_much_copied_buckets(real, bucket))
+    # More partitions make up for the copies, so that no task has more to sort than if they had collapsed.
+    by_text = real.where(~much_copied).repartition(FEW_COPIES * partitions, "text")
+    spread = _spread_of_texts(by_text).unionByName(_spread_of_texts(real.where(much_copied)))
+    return spread.where(F.col("sources") >= 2)
+
+
+def _much_copied_buckets(headlines: DataFrame, bucket: Column) -> list[int]:
+    """The buckets with more than few messages per text. This estimate decides a text's route, never its result."""
+    copies = F.count("*") / F.approx_count_distinct("text", rsd=0.1)
+    buckets = headlines.groupBy(bucket.alias("bucket")).agg(copies.alias("copies"))
+    return [row.bucket for row in buckets.where(F.col("copies") > FEW_COPIES).collect()]
+
+
+def _spread_of_texts(headlines: DataFrame) -> DataFrame:
+    """Each text's number of ``sources``, its first message and the last of the sources' first messages."""
+    pickups = headlines.groupBy("text", "source").agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
+    return pickups.groupBy("text").agg(
         F.count("*").alias("sources"),
         F.min_by("source", "first").alias("first_source"),
         F.min("first.sent_at").alias("first_at"),
         F.max("first.sent_at").alias("last_pickup_at"),
     )
-    return spread.where(F.col("sources") >= 2)
 
 
 def time_slot(time: str, length: timedelta) -> Column:
