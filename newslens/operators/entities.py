entity_cooccurrence: run the first count join once

Symptom: On 1 million messages the query still wrote 181 MB of shuffle, and its 925,320 pairs were shuffled three times for two joins.
Evidence: The second salted join looks for hot keys in its input, which was the unstored first join, so that join and its shuffle ran twice. The plan had 6 sort-merge joins.
Fix: Store the pairs before each salted join, not only before the first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 571 -> 494 s, shuffle 2.18 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.68 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 436 -> 185 MB; at 6 GB of input CPU 1996 -> 1437 s, shuffle 10.73 -> 7.87 GB, spill 4.18 -> 0.00 GB, read 3.40 -> 3.82 GB, longest task 80 -> 9 s, peak JVM execution memory of a task 885 -> 457 MB; with hot keys, at 1 GB of input CPU 510 -> 452 s, shuffle 2.18 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.68 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -70,9 +70,10 @@ def cooccurrence(headlines: DataFrame, min_together: int = 2) -> DataFrame:
         .agg(F.sum("weight").alias("texts"))
         .where(F.col("texts") >= min_together)
     )
-    pairs = materialize(_pair_counts(sets, frequent).where(F.col("together") >= min_together))
+    pairs = _pair_counts(sets, frequent).where(F.col("together") >= min_together)
     for end in "ab":
-        pairs = salted_join(pairs, frequent.toDF(f"entity_{end}", f"texts_{end}"), [f"entity_{end}"])
+        # A salted join reads its rows twice, first to find the hot keys.
+        pairs = salted_join(materialize(pairs), frequent.toDF(f"entity_{end}", f"texts_{end}"), [f"entity_{end}"])
     all_texts = sets.agg(F.sum("weight")).scalar()
     lift = F.col("together") / F.col("texts_a") * all_texts / F.col("texts_b")
     return pairs.select("entity_a", "entity_b", "together", lift.alias("lift"))

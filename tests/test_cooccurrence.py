@@ -41,6 +41,18 @@ def test_the_pairs_of_wide_texts_are_counted_without_being_shuffled(spark, monke
     assert 0 < sum(shuffled) < len(expected) / 10
 
 
+def test_no_join_is_run_again_to_find_hot_keys(spark, monkeypatch, capsys):
+    def explained(rows, *others, salted_join=entities.salted_join):
+        rows.explain()
+        return salted_join(rows, *others)
+
+    monkeypatch.setattr(entities, "salted_join", explained)
+    texts = [naming(1, 2, 3), naming(1, 2), naming(2, 3, 4)]
+    assert_rows(entities.cooccurrence(headlines(spark, texts)), brute_force(texts))
+    plans = capsys.readouterr().out
+    assert "texts_a" in plans and "Join" not in plans
+
+
 @pytest.mark.parametrize("min_together", [1, 2, 3])
 def test_wide_narrow_and_odd_texts_add_up(spark, as_if_large, min_together):
     wide = naming(*range(500, 640)) + " and \U0001d400lba and Ａlba"
